@@ -1,0 +1,111 @@
+"""Adding to a staged table: whole new files, or single lines by their id."""
+
+import datetime as dt
+import logging
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hitmill.errors import TableConflictError
+from hitmill.operators.deliveries import latest_deliveries
+from hitmill.operators.parsing import parse_requests
+from hitmill.sources.files import escape_glob
+from hitmill.sources.raw_log import read_lines, reporting_missing, split_lines
+from hitmill.sources.scratch import materialize
+from hitmill.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
+
+# Ids rise over time, so a delivery touches few runs of ids. The runs share a fixed number of
+# partitions, which bounds the table's folders whatever the ids are.
+BY_LINE_ID = "pmod(line_id div 4194304, 1024)"
+
+FILES_PER_COMMIT = 10_000
+
+
+def load_unseen_files(
+    spark: SparkSession,
+    input_path: str,
+    staging_path: str,
+    ledger_path: str,
+    *,
+    run_date: dt.date | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
+) -> int:
+    """Append the log files below a folder that the ledger does not list; return their number.
+
+    New files are first entered in the ledger, in numbered batches. Each batch is then appended
+    in one commit that also records its number. Wherever a run stops, the next one carries on
+    with the first batch that the staged table lacks.
+    """
+    ledger = VersionedTable(spark, ledger_path)
+    staged = VersionedTable(spark, staging_path)
+    loaded = staged.version.notes.get("file_batch", 0)
+    if loaded > ledger.version.notes.get("file_batch", 0):
+        raise TableConflictError(f"{ledger_path} is not the ledger of {staging_path}")
+    _enter_unseen_files(ledger, input_path, files_per_commit)
+
+    file_count = 0
+    for batch in range(loaded + 1, ledger.version.notes["file_batch"] + 1):
+        entries = ledger.read().where(F.col("file_batch") == batch).collect()
+        lines = read_lines(spark, [escape_glob(unquote(entry.source_file)) for entry in entries])
+        raw = split_lines(lines, keep=["source_file"])
+        staged.append(parse_requests(raw, run_date), file_batch=batch)
+        file_count += len(entries)
+    log.info("loaded %d files from %s", file_count, input_path)
+    return file_count
+
+
+def describe_loads(spark: SparkSession, staging_path: str, ledger_path: str) -> DataFrame:
+    """Per `source_file` of the ledger: the run that took it on, its staged rows and their bytes."""
+    entries = VersionedTable(spark, ledger_path).read().select("source_file", "loaded_in")
+    staged = VersionedTable(spark, staging_path)
+    if not staged.exists:
+        nothing = {"staged_rows": F.lit(0).cast("long"), "bytes_sum": F.lit(None).cast("double")}
+        return entries.withColumns(nothing)
+    per_file = (
+        staged.read()
+        .groupBy("source_file")
+        .agg(F.count("*").alias("staged_rows"), F.sum("response_bytes").alias("bytes_sum"))
+    )
+    return entries.join(per_file, "source_file", "left").fillna({"staged_rows": 0})
+
+
+def _enter_unseen_files(ledger: VersionedTable, input_path: str, files_per_commit: int) -> None:
+    with reporting_missing(input_path):
+        # Selecting only the name lists the files without opening them.
+        listing = ledger.spark.read.load(input_path, "binaryFile", recursiveFileLookup=True)
+    unseen = listing.select(F.col("_metadata.file_path").alias("source_file"))
+    if ledger.exists:
+        unseen = unseen.join(ledger.read(), "source_file", "left_anti")
+
+    run = ledger.version.notes.get("run", 0) + 1
+    last_batch = ledger.version.notes.get("file_batch", 0)
+    batches = -(-unseen.count() // files_per_commit)
+    batch = last_batch + 1 + F.pmod(F.hash("source_file"), F.lit(max(batches, 1)))
+    entries = unseen.withColumns({"loaded_in": F.lit(run), "file_batch": batch})
+    if batches or not ledger.exists:
+        ledger.append(entries, run=run, file_batch=last_batch + batches)
+    else:
+        ledger.annotate(run=run)
+
+
+def merge_lines(lines: DataFrame, staging_path: str, run_date: dt.date | None = None) -> DataFrame:
+    """Upsert shipped lines into a staged table by `line_id`, and return the table.
+
+    Each id's latest non-blank delivery replaces all rows of that id. Only the partitions that
+    the delivered ids fall in are read and rewritten.
+    """
+    table = VersionedTable(lines.sparkSession, staging_path)
+    parsed = parse_requests(split_lines(latest_deliveries(lines), keep=["line_id"]), run_date)
+    if not table.exists:
+        table.replace(parsed, BY_LINE_ID)
+        return table.read()
+    parsed = materialize(parsed)
+    # In a table that is divided in another way, an id's old rows may lie anywhere.
+    is_by_id = table.version.partition_by == BY_LINE_ID
+    partitions = table.partitions_of(parsed) if is_by_id else table.partitions
+    undelivered = table.read(partitions).join(parsed, "line_id", "left_anti")
+    table.replace_partitions(undelivered.unionByName(parsed), partitions)
+    return table.read()
