@@ -12,7 +12,7 @@ from hitmill.sources.tables import read_requests, read_table, spread
 
 # Each cell of proxy_records as text and, in numeric columns, as a number.
 PROXY_CELLS = """(
-    SELECT column_name, coalesce((cell.number + 0)::VARCHAR, cell.text) AS text, cell.number
+    SELECT column_name, if(cell.number = 0, '0', cell.text) AS text, cell.number
     FROM (
         SELECT {
             text: columns(*)::VARCHAR,
