@@ -26,8 +26,10 @@ _YEAR = r"(?!0000)\d{4}"
 
 def parse_log_date(text: ColumnOrName) -> Column:
     """Read `5/Mar/2024` or `05/MAR/2024`; null for other text and days that don't exist."""
-    month = F.find_in_set(F.lower(F.substring(text, -8, 3)), F.lit(_MONTHS))
-    iso = F.concat_ws("-", F.substring(text, -4, 4), month.cast("string"), piece(text, "/", 0))
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month_name = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    month = F.find_in_set(F.lower(month_name), F.lit(_MONTHS)).cast("string")
+    iso = F.concat_ws("-", year, month, day)
     return F.when(full_match(text, r"\d\d?/[A-Za-z]{3}/" + _YEAR), iso.try_cast("date"))
 
 

@@ -15,7 +15,8 @@ def verb(request: ColumnOrName) -> Column:
 
 def target(request: ColumnOrName) -> Column:
     """The `route?query` of a request: null without a space, empty after two spaces."""
-    return piece(request, " ", 1)
+    second_piece = F.substring_index(F.substring_index(request, " ", 2), " ", -1)
+    return F.when(as_column(request).contains(" "), second_piece)
 
 
 def route(request: ColumnOrName) -> Column:

@@ -20,7 +20,8 @@ def full_match(text: ColumnOrName, pattern: str) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only ASCII white space."""
-    return full_match(text, r"\s*+")
+    # White space sorts before `!`, so the first byte spares nearly all lines the pattern.
+    return (as_column(text) < "!") & full_match(text, r"\s*+")
 
 
 def piece(text: ColumnOrName, separator: str, position: int) -> Column:

@@ -43,8 +43,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def json_text(document: Any) -> str:
+    """A document as JSON with sorted keys and an indent of four."""
+    return json.dumps(document, sort_keys=True, indent=4)
+
+
 def write_json(spark: SparkSession, path: str, document: Any, *, replace: bool = True) -> None:
-    """Write one JSON document with sorted keys and an indent of four.
+    """Write one document as `json_text`.
 
     It is written under a hidden name and then renamed, so no reader sees half of it.
     Without `replace`, an existing document stays and `FileExistsError` is raised.
@@ -56,7 +61,7 @@ def write_json(spark: SparkSession, path: str, document: Any, *, replace: bool =
     draft = hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(f"{json.dumps(document, sort_keys=True, indent=4)}\n".encode())
+        stream.write(f"{json_text(document)}\n".encode())
     finally:
         stream.close()
 
