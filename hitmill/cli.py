@@ -1,6 +1,7 @@
 """The command line: one subcommand per job.
 
-Master, memory and all other Spark settings come from `spark-submit` or `spark-defaults.conf`.
+Master, memory and all other Spark settings come from `spark-submit`, `spark-defaults.conf` or
+`--conf`.
 """
 
 import argparse
@@ -15,11 +16,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.errors import HitmillError
-from hitmill.jobs import incremental, maintenance, report, staging
+from hitmill.jobs import loading, maintenance, report, staging
 from hitmill.logs import json_log
 from hitmill.operators.profiling import MAX_NULL_PCT, profile_columns
 from hitmill.operators.pruning import VARIETY_LIMIT
 from hitmill.plans.catalog import named_queries
+from hitmill.session import start_session
 from hitmill.sources import files
 from hitmill.sources.database import DatabaseTable
 from hitmill.sources.raw_log import read_raw_log
@@ -86,6 +88,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("hitmill", description="Web access log jobs on Spark.")
     parser.add_argument("--log-file", help="file for the JSON log (default: standard error)")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable[[Options], None], *arguments: str) -> None:
@@ -117,7 +127,7 @@ def _run(options: Options) -> None:
 
 def _screen(options: Options) -> None:
     """Print which raw fields are too sparse or too uniform, and the profile of the rest."""
-    raw = read_raw_log(_spark(), options.logs)
+    raw = read_raw_log(_spark(options), options.logs)
     screened = staging.screen_log(raw, options.max_null_pct, options.variety_limit)
     print(files.json_text(staging.screen_record(screened)))
 
@@ -125,7 +135,7 @@ def _screen(options: Options) -> None:
 def _stage(options: Options) -> None:
     """Screen and parse log files, and replace the staged table."""
     staging.stage_log(
-        _spark(),
+        _spark(options),
         options.logs,
         options.table,
         max_null_pct=options.max_null_pct,
@@ -139,17 +149,18 @@ def _stage(options: Options) -> None:
 def _report(options: Options) -> None:
     """Write and print the traffic report on a staged table."""
     report.publish_report(_table(options).read(), options.report)
-    print(files.json_text(files.read_json(_spark(), options.report)))
+    print(files.json_text(files.read_json(_spark(options), options.report)))
 
 
 def _load(options: Options) -> None:
     """Append the log files of a folder that were not loaded before."""
-    incremental.load_unseen_files(_spark(), options.logs, options.table, run_date=options.run_date)
+    spark = _spark(options)
+    loading.load_unseen_files(spark, options.logs, options.table, run_date=options.run_date)
 
 
 def _follow(options: Options) -> None:
     """Stage log files as a stream while they arrive in a folder."""
-    writer = stage_arriving_files(_spark(), options.logs, options.table, options.run_date)
+    writer = stage_arriving_files(_spark(options), options.logs, options.table, options.run_date)
     if options.every is None:
         drain(writer)
     else:
@@ -184,7 +195,7 @@ def _query(options: Options) -> None:
     query = named_queries().get(options.name)
     if query is None:
         raise HitmillError(f"there is no query named {options.name}; `queries` lists them")
-    _deliver(query(_spark(), options.data_dir), options.output)
+    _deliver(query(_spark(options), options.data_dir), options.output)
 
 
 def _queries(_: Options) -> None:
@@ -193,12 +204,19 @@ def _queries(_: Options) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _spark() -> SparkSession:
-    return SparkSession.builder.appName("hitmill").config("spark.ui.enabled", "false").getOrCreate()
+def _spark(options: Options) -> SparkSession:
+    return start_session(dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    return name, value
 
 
 def _table(options: Options) -> VersionedTable:
-    return VersionedTable(_spark(), options.table)
+    return VersionedTable(_spark(options), options.table)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

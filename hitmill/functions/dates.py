@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitmill.functions.text import ColumnOrName, as_column, full_match, piece
+from hitmill.functions.text import ColumnOrName, as_column, full_match
 
 MINUTE, HOUR, DAY, WEEK = 60, 3_600, 86_400, 604_800
 
@@ -47,8 +47,9 @@ def weekday_label(date: ColumnOrName, labels: Sequence[str] = WEEKDAY_LABELS) ->
 
 def time_text(timestamp: ColumnOrName) -> Column:
     """The three pieces after the date in `date:HH:mm:ss`, unchecked; null if one is absent."""
-    pieces = F.split(timestamp, ":", 5)
-    return F.when(F.size(pieces) >= 4, F.array_join(F.slice(pieces, 2, 3), ":"))
+    has_four_pieces = F.substring_index(timestamp, ":", 3) != as_column(timestamp)
+    first_four = F.substring_index(timestamp, ":", 4)
+    return F.when(has_four_pieces, F.substring_index(first_four, ":", -3))
 
 
 def utc_offset_seconds(offset: ColumnOrName) -> Column:

@@ -40,8 +40,11 @@ def file_type(path: ColumnOrName) -> Column:
 
 def route_template(path: ColumnOrName) -> Column:
     """The route with numeric segments as `{id}` and long hexadecimal ones as `{token}`."""
-    with_ids = F.regexp_replace(path, r"(?<![^/])\d++(?![^/])", "{id}")
-    return F.regexp_replace(with_ids, r"(?<![^/])[0-9A-Fa-f]{16,}+(?![^/])", "{token}")
+    # With a slash before every segment the patterns need no look-behind, which is slow.
+    segments = F.concat(F.lit("/"), path)
+    segments = F.regexp_replace(segments, r"/\d++(?![^/])", "/{id}")
+    segments = F.regexp_replace(segments, r"/[0-9A-Fa-f]{16,}+(?![^/])", "/{token}")
+    return F.substr(segments, F.lit(2))
 
 
 def status_code(status: ColumnOrName) -> Column:

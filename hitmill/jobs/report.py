@@ -2,18 +2,18 @@
 
 import logging
 from collections.abc import Iterable
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from hitmill.jobs.staging import stage_log
-from hitmill.operators.metrics import FIGURES, RANKINGS, figure_rows, traffic_report
+from hitmill.operators.metrics import FIGURES, RANKINGS, traffic_report
 from hitmill.sources import files
 
 log = logging.getLogger(__name__)
 
+_RECORDS = "array<struct<key string, value double>>"
+
 
 def run_access_log_job(
     spark: SparkSession, input_path: str, staging_path: str, report_path: str, **staging: Any
@@ -39,8 +39,10 @@ def write_report(spark: SparkSession, rows: Iterable[Row], report_path: str) ->
         if row.metric in key_names:
             record = {key_names[row.metric]: row.key, "requests": int(row.value)}
             document[row.metric].append(record)
+        elif row.metric == "distinct_clients":
+            document[row.metric] = int(row.value)
         else:
-            document[row.metric] = int(row.value) if row.metric == "distinct_clients" else row.value
+            document[row.metric] = row.value
     files.write_json(spark, report_path, document)
     log.info("wrote the report to %s", report_path)
 
@@ -50,13 +52,10 @@ def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     schema = [f"{r.metric} array<struct<{r.column} string, requests double>>" for r in RANKINGS]
     schema += [f"{figure} double" for figure in FIGURES]
     document = spark.read.json(files.escape_glob(report_path), ", ".join(schema), multiLine=True)
-    rankings = [
-        document.select(F.posexplode(ranking.metric).alias("place", "record")).select(
-            F.lit(ranking.metric).alias("metric"),
-            (F.col("place") + 1).alias("rank"),
-            F.col("record")[ranking.column].alias("key"),
-            F.col("record.requests").alias("value"),
-        )
-        for ranking in RANKINGS
-    ]
-    return reduce(DataFrame.unionByName, [*rankings, figure_rows(document.select(*FIGURES))])
+    rankings = [f"'{metric}', cast({metric} AS {_RECORDS})" for metric, _, _ in RANKINGS]
+    figures = [f"'{name}', cast(array(struct(NULL, {name})) AS {_RECORDS})" for name in FIGURES]
+    return (
+        document.selectExpr(f"explode(map({', '.join(rankings + figures)})) AS (metric, records)")
+        .selectExpr("metric", "posexplode(records) AS (place, record)")
+        .selectExpr("metric", "place + 1 AS rank", "record.*")
+    )

@@ -28,9 +28,8 @@ def score_clients(requests: DataFrame, labels: DataFrame, test_from: dt.date) ->
         .when(F.col("labelled_on").isNotNull(), TEST)
         .otherwise(UNLABELLED)
     )
-    clients = checkpoint(
-        behaviour(requests).join(latest_verdicts(labels), "client_ip", "left").withColumn("role", role)
-    )
+    clients = behaviour(requests).join(latest_verdicts(labels), "client_ip", "left")
+    clients = checkpoint(clients.withColumn("role", role))
     # The last digits of a fit depend on the order in which tasks finish; six are repeatable.
     score = F.round(_fit(clients.where(F.col("role") == TRAIN)), 6)
     scored = clients.withColumn("bot_score", score)
@@ -73,7 +72,8 @@ def behaviour(requests: DataFrame) -> DataFrame:
         *[F.log(variety(column)) for column in ("route", "request_date", hour, "request_time")],
         F.log(total),
     ]
-    return known(requests, "client_ip").groupBy("client_ip").agg(F.array(features).alias("features"))
+    by_client = known(requests, "client_ip").groupBy("client_ip")
+    return by_client.agg(F.array(features).alias("features"))
 
 
 def _fit(train: DataFrame) -> Column:

@@ -18,12 +18,14 @@ _CODES_PER_TRAIT = 1_000
 
 def learn_normal(history: DataFrame) -> DataFrame:
     """Per `family`: its `requests`, and a map from each coded trait value to its count."""
-    codes = _trait_codes()
+    # Like requests are counted first, so that the patterns run once for each kind.
+    kinds = history.groupBy("route", "verb", "http_status", _size_class()).agg(
+        F.max("response_bytes").alias("response_bytes"), F.count("*").alias("count")
+    )
     # Each request has one code per trait, so counting the first trait's counts the requests.
     is_first_trait = F.col("code") < _CODES_PER_TRAIT
     return (
-        history.groupBy(_family().alias("family"), *codes)
-        .count()
+        kinds.select(_family().alias("family"), *_trait_codes(), "count")
         .withColumn("code", F.explode(F.array(*_traits())))
         .groupBy("family", "code")
         .agg(F.sum("count").alias("count"))
@@ -78,13 +80,17 @@ def _family() -> Column:
     return F.concat_ws(" ", section, depth.cast("string"), http.file_type("route"))
 
 
+def _size_class() -> Column:
+    size = F.least(F.col("response_bytes").cast("double"), F.lit(2.0**64))
+    return F.when(F.col("response_bytes") >= 0, F.log2(size + 2).cast("int"))
+
+
 def _traits() -> dict[str, Column]:
     """Each trait as a small positive number; null or 0 stands for missing or unrecognized."""
-    size = F.least(F.col("response_bytes").cast("double"), F.lit(2.0**64))
     return {
         "verb_used": F.find_in_set("verb", F.lit(_VERBS)),
         "status": F.when(http.is_valid_status("http_status"), http.status_code("http_status")),
-        "response_size": F.when(F.col("response_bytes") >= 0, F.log2(size + 2)),
+        "response_size": _size_class(),
         "route_length": F.log2(F.octet_length("route") + 2),
         "route_characters": F.col("route").rlike(r"[^\w./~-]|\.\.|//").cast("int") + 1,
     }

@@ -14,7 +14,7 @@ _ATTEMPTS = 20
 
 
 def segment_clients(requests: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each client's requests, distinct routes and share of client errors, and its k-means `segment`.
+    """Each client's requests, distinct routes, share of client errors and k-means `segment`.
 
     Counts enter as logarithms, and all three figures are standardized. Most clients are small
     and share their figures with many others, so the fit runs on the distinct points, weighted.

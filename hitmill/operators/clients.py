@@ -42,7 +42,7 @@ def activity(requests: DataFrame) -> DataFrame:
 
 
 def peak_rates(requests: DataFrame, span: int = dates.MINUTE) -> DataFrame:
-    """Each client's most requests in any `span` seconds, and the first moment that ends such a span.
+    """Each client's most requests in any `span` seconds, and when it first got to that many.
 
     The sliding sum runs over one row per second and one day at a time. The end of each day is
     copied into the next, so spans that cross midnight are whole.

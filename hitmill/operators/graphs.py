@@ -52,9 +52,10 @@ def page_rank(
 
     def settle(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         totals = Observation()
+        change = F.abs(F.col("value") - F.col("previous"))
         observed = state.observe(
             totals,
-            F.coalesce(F.max(F.abs(F.col("value") - F.col("previous"))), F.lit(0.0)).alias("change"),
+            F.coalesce(F.max(change), F.lit(0.0)).alias("change"),
             F.sum("value").alias("sum"),
             # The factor at which the values lose as much per step as they gain.
             F.try_divide(F.count("*"), F.sum(F.col("value") * (1 - F.col("kept")))).alias("scale"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions import dates, http
 from hitmill.operators.selection import timed
+from hitmill.sources.scratch import materialize
 
 
 def error_episodes(
@@ -12,12 +13,13 @@ def error_episodes(
 ) -> DataFrame:
     """Unbroken runs of slots with many server errors, and the distinct clients that got one."""
     is_error = http.is_server_error("http_status")
-    slotted = timed(requests).withColumn("slot", dates.slot_start("moment", slot_seconds))
+    slot = dates.slot_start("moment", slot_seconds).alias("slot")
     # Adjoining slots keep the same distance to their row number. The window has one row per bad
     # slot of the calendar, whatever the traffic.
     run = F.col("slot") / slot_seconds - F.row_number().over(Window.orderBy("slot"))
     bad_slots = (
-        slotted.groupBy("slot")
+        timed(requests)
+        .groupBy(slot)
         .agg(F.count("*").alias("requests"), F.count_if(is_error).alias("errors"))
         .where(F.col("errors") >= min_errors)
         .where(F.col("errors") / F.col("requests") >= min_share)
@@ -30,9 +32,9 @@ def error_episodes(
         "requests": F.sum("requests").over(episode),
         "server_errors": F.sum("errors").over(episode),
     }
-    hit = slotted.where(is_error).select("slot", "client_ip").distinct()
+    hit = timed(requests.where(is_error)).select(slot, "client_ip")
     return (
-        hit.join(F.broadcast(bad_slots.withColumns(figures)), "slot")
+        hit.join(materialize(bad_slots.withColumns(figures)), "slot")
         .groupBy(*figures)
         .agg(F.count_distinct("client_ip").alias("clients_hit"))
     )
@@ -51,10 +53,9 @@ def spike_hours(requests: DataFrame, factor: float = 3) -> DataFrame:
         .withColumn("usual", F.median("requests").over(same_hour_of_week))
         .where(F.col("requests") > factor * F.col("usual"))
     )
-    # At most one row per hour of the calendar. Joined first, it spares the shuffle all the
-    # clients of ordinary hours.
+    # Joining first spares the shuffle all the clients of ordinary hours.
     clients = (
-        hourly.join(F.broadcast(spikes), "hour")
+        hourly.join(materialize(spikes), "hour")
         .groupBy("hour", "requests", "usual", "client_ip")
         .agg(F.count("client_ip").alias("sent"))
     )

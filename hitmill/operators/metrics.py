@@ -79,16 +79,16 @@ def traffic_report(requests: DataFrame) -> DataFrame:
     # ranking have the same shuffle below them and Spark runs it once.
     distinct = clients.agg(F.count_if(F.col("requests") >= 0).alias("distinct_clients"))
     parts = [
-        ranking_rows(clients, TOP_CLIENTS),
-        ranking_rows(requests_per(requests, "route"), TOP_ENDPOINTS),
-        ranking_rows(requests_per(with_status(requests), "weekday"), WORST_WEEKDAY),
-        figure_rows(distinct),
-        figure_rows(summarize_bytes(requests)),
+        _ranking_rows(clients, TOP_CLIENTS),
+        _ranking_rows(requests_per(requests, "route"), TOP_ENDPOINTS),
+        _ranking_rows(requests_per(with_status(requests), "weekday"), WORST_WEEKDAY),
+        _figure_rows(distinct),
+        _figure_rows(summarize_bytes(requests)),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def ranking_rows(counts: DataFrame, ranking: Ranking) -> DataFrame:
+def _ranking_rows(counts: DataFrame, ranking: Ranking) -> DataFrame:
     """The report rows of one ranking, from the `requests` per value of its column."""
     return top(counts, ranking.size, "requests", ranking.column).select(
         F.lit(ranking.metric).alias("metric"),
@@ -98,7 +98,7 @@ def ranking_rows(counts: DataFrame, ranking: Ranking) -> DataFrame:
     )
 
 
-def figure_rows(figures: DataFrame) -> DataFrame:
+def _figure_rows(figures: DataFrame) -> DataFrame:
     """One report row for each column of a single row of numbers."""
     numbers = [F.col(name).cast("double").alias(name) for name in figures.columns]
     return figures.unpivot([], numbers, "metric", "value").select(

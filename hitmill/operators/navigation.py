@@ -26,7 +26,7 @@ def transitions(
     requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
     """The moves between pages, each with its `probability` among those that leave its page."""
-    moves = count_moves(requests, max_pause, busy_rows)
+    moves = materialize(count_moves(requests, max_pause, busy_rows))
     return (
         with_group_totals(moves, ["from_route"], "to_route", {"leaving": (F.sum, "moves")})
         .withColumn("probability", F.col("moves") / F.col("leaving"))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitmill.operators.selection import known
+from hitmill.sources.scratch import materialize
+
 _BANDS_PER_DOUBLING = 64
 # Beyond the binary exponent of every finite double.
 _EXPONENT_LIMIT = 1_100.0
@@ -13,18 +16,15 @@ _EXPONENT_LIMIT = 1_100.0
 def exact_percentiles(
     rows: DataFrame, group: str, value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Per non-null `group`: `n`, the `total` of `value`, and a column `p<percent>` for each percent.
+    """Per non-null `group`: `n`, the `total` of `value`, and a column `p<percent>` per percent.
 
     A percentile is the value at ascending position n * percent / 100, taken upwards, so it is
     always one that occurs. Values are counted and put in narrow bands. The bands' sizes tell
-    which band holds each position, and only those bands are sorted.
+    which band holds each position, and only those bands are sorted. A band has room for fewer
+    than 200,000 distinct 32-bit floats.
     """
-    counts = (
-        rows.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", _band(F.col(value)))
-    )
+    counts = materialize(rows.groupBy(group, value).agg(F.count("*").alias("copies")))
+    counts = known(counts, group, value).withColumn("band", _band(F.col(value)))
     whole_group = Window.partitionBy(group)
     bands = (
         counts.groupBy(group, "band")

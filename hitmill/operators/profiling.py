@@ -1,10 +1,12 @@
-"""Exact column profiles of any table, each from a single scan.
+"""Exact column profiles of any table, each reading every column once.
 
 Every profile turns the columns into rows and counts each (column, value) once. The count is
 combined before the shuffle, so placeholders and hot keys travel as one row per task.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,31 +102,25 @@ def _typed_value_counts(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A row per distinct value of each column: `is_null`, its `number` and its `occurrences`.
 
     Values keep their type, since text would merge some (the repeated hour of a time zone) and
-    split others (0.0 and -0.0). Columns of one type share a slot, so the shuffled rows stay
-    narrow however wide the table is.
+    split others (0.0 and -0.0). The columns of each type are counted together, so the shuffled
+    rows stay narrow however wide the table is.
     """
-    kinds = {f.name: _widened(f.dataType) for f in table.schema if f.name not in by}
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(kinds.values()))}
-    vacant = {kind: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
-
-    def cell(name: str, kind: T.DataType) -> Column:
-        value = quoted(name)
-        filled = {**vacant, kind: value.cast(kind).alias(slots[kind])}
-        label = F.lit(name).alias("column_name")
-        return F.struct(label, value.isNull().alias("is_null"), *filled.values())
-
-    cells = table.select(*by, F.inline(F.array(*[cell(*column) for column in kinds.items()])))
-    numbers = [
-        F.col(slot).cast("double")
-        for kind, slot in slots.items()
-        if isinstance(kind, T.NumericType)
-    ]
-    return (
-        cells.groupBy(*cells.columns)
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("number", F.coalesce(*numbers, F.lit(None).cast("double")))
-        .drop(*slots.values())
-    )
+    columns_of = defaultdict(list)
+    for field in table.schema:
+        if field.name not in by:
+            columns_of[_widened(field.dataType)].append(field.name)
+
+    def counts(kind: T.DataType) -> DataFrame:
+        number = F.col("field_value") if isinstance(kind, T.NumericType) else F.lit(None)
+        return value_counts(table, columns_of[kind], by).select(
+            *by,
+            "column_name",
+            "occurrences",
+            F.isnull("field_value").alias("is_null"),
+            number.cast("double").alias("number"),
+        )
+
+    return reduce(DataFrame.union, map(counts, columns_of))
 
 
 def _widened(kind: T.DataType) -> T.DataType:

@@ -43,7 +43,8 @@ def template_traffic(requests: DataFrame) -> DataFrame:
 
 def sizes_by_file_type(requests: DataFrame) -> DataFrame:
     """Responses, bytes and the exact 50th, 95th and 99th size percentile of each file type."""
-    typed = known(requests, "route").withColumn("file_type", http.file_type("route"))
+    sized = known(requests, "route", "response_bytes")
+    typed = sized.withColumn("file_type", http.file_type("route"))
     sizes = exact_percentiles(typed, "file_type", "response_bytes", (50, 95, 99))
     return sizes.withColumnsRenamed({"n": "responses", "total": "bytes_sum"})
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hitmill.functions import dates
 from hitmill.operators.selection import timed
-from hitmill.operators.skew import BUSY_ROWS, busy_keys, by_load
+from hitmill.operators.skew import BUSY_ROWS, by_load
+from hitmill.sources.scratch import materialize
 
 MAX_PAUSE = 1_800
 
@@ -52,20 +53,53 @@ def sessionize(
     """
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        moment = F.col("moment")
-        spans = rows.withColumns({"first": moment, "last": moment, "requests": F.lit(1)})
-        return _summarize(with_session(spans, max_pause))
+        span = {"first": F.col("moment"), "last": F.col("moment"), "requests": F.lit(1)}
+        return _summarize(with_session(timed(rows, "client_ip").withColumns(span), max_pause))
 
     def busy(rows: DataFrame) -> DataFrame:
+        rows = timed(rows)
         spans = rows.groupBy("client_ip", slot(max_pause), "route").agg(
             *span_ends(),
             F.count("*").alias("requests"),
             F.sum("response_bytes").alias("response_bytes"),
         )
-        return _summarize(spans.join(slot_sessions(rows, max_pause), ["client_ip", "slot"]))
+        sessions = materialize(slot_sessions(rows, max_pause))
+        return _summarize(spans.join(sessions, ["client_ip", "slot"]))
 
-    busy_clients = busy_keys(requests, "client_ip", busy_rows)
-    return by_load(timed(requests, "client_ip"), "client_ip", busy_clients, ordinary, busy)
+    return by_load(requests, "client_ip", ordinary, busy, busy_rows)
+
+
+def daily_concurrency(sessions: DataFrame) -> DataFrame:
+    """Per day on which sessions start: their number, the most that are open when one starts, and
+    the first moment with so many. A session is open from its first through its last request.
+
+    Starts and ends are netted per second. The running sum is then taken within each day, and
+    from day to day over one row per day.
+    """
+    start, end = dates.moment_of("session_start"), dates.moment_of("session_end")
+    seconds = materialize(
+        sessions.select(F.stack(F.lit(2), start, F.lit(1), end + 1, F.lit(-1)))
+        .toDF("moment", "change")
+        .groupBy(dates.slot_start("moment", dates.DAY).alias("day"), "moment")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    )
+    days = seconds.groupBy("day").agg(F.sum("change").alias("change"))
+    overnight = F.sum("change").over(Window.orderBy("day")) - F.col("change")
+    peak = F.max(F.struct("opened_today", (-F.col("moment")).alias("earliness")))
+    so_far_today = Window.partitionBy("day").orderBy("moment")
+    return (
+        seconds.withColumn("opened_today", F.sum("change").over(so_far_today))
+        .where(F.col("starts") > 0)
+        .groupBy("day")
+        .agg(F.sum("starts").alias("sessions"), peak.alias("peak"))
+        .join(days.select("day", overnight.alias("overnight")), "day")
+        .select(
+            dates.wall_clock("day").cast("date").alias("request_date"),
+            "sessions",
+            (F.col("overnight") + F.col("peak.opened_today")).alias("peak_open"),
+            dates.wall_clock(-F.col("peak.earliness")).alias("peak_at"),
+        )
+    )
 
 
 def _summarize(spans: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +18,8 @@ _HLL_BITS = 14
 _KLL_SIZE = 2_000
 # Greenwald-Khanna summaries misplace a value by at most 1/accuracy of the positions.
 _QUANTILE_ACCURACY = 2_000
+# A frequent-items sketch with m counters counts at most 2.7/m of all rows too many.
+_COUNTERS_PER_HEAVY_VALUE = 27
 # No task merges more than about this many partial summaries.
 _MERGE_FAN_IN = 1_024
 
@@ -58,30 +61,30 @@ def daily_size_quantiles(requests: DataFrame, percents: Sequence[int] = (50, 90,
 
 
 def heavy_hitters(table: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
-    """The values that fill at least `min_share` of a text column's non-null rows.
+    """The values that fill at least `min_share` of a text column's non-null rows, in one pass.
 
-    A Misra-Gries pass with a fixed number of counters names candidates and cannot miss a heavy
-    value. A second pass counts only those, so the counts are in fact exact.
+    A frequent-items sketch has a fixed number of counters and never counts too few, so no heavy
+    value is missed. An estimate is too high by at most a tenth of `min_share` of the rows.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    # All partial summaries meet in one task, so their number must not grow with the table.
-    summarized = table.coalesce(max(_MERGE_FAN_IN, cores)).freqItems(list(columns), 0.8 * min_share)
-    values = table.unpivot([], list(map(quoted, columns)), "column_name", "field_value")
-    candidates = (
-        summarized.toDF(*columns)
-        .unpivot([], None, "column_name", "values")
-        .select("column_name", F.explode("values").alias("field_value"))
-        .withColumn("candidate", F.col("field_value"))
-    )
-    counts = (
-        values.where(F.col("field_value").isNotNull())
-        .join(F.broadcast(candidates), ["column_name", "field_value"], "left")
-        .groupBy("column_name", F.col("candidate").alias("field_value"))
-        .agg(F.count("*").alias("requests_estimate"))
-        .withColumn("total", F.sum("requests_estimate").over(Window.partitionBy("column_name")))
+    counters = F.lit(math.ceil(_COUNTERS_PER_HEAVY_VALUE / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("field_value"), counters)
+    partials = [
+        table.select(quoted(name).alias("field_value"), _merge_group())
+        .where(F.col("field_value").isNotNull())
+        .groupBy("merge_group")
+        .agg(F.lit(name).alias("column_name"), sketch.alias("sketch"), F.count("*").alias("rows"))
+        for name in columns
+    ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, counters)
+    return (
+        reduce(DataFrame.union, partials)
+        .groupBy("column_name")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("rows"))
+        .select("*", F.inline("leaders").alias("field_value", "requests_estimate"))
+        .where(F.col("requests_estimate") / F.col("rows") >= min_share)
+        .drop("leaders", "rows")
     )
-    is_heavy = F.col("requests_estimate") / F.col("total") >= min_share
-    return counts.where(F.col("field_value").isNotNull() & is_heavy).drop("total")
 
 
 def estimate_profile(table: DataFrame) -> DataFrame:
@@ -91,8 +94,7 @@ def estimate_profile(table: DataFrame) -> DataFrame:
     every split of a large table.
     """
     partials = (
-        table.withColumn("_merge_group", F.spark_partition_id() % _MERGE_FAN_IN)
-        .groupBy("_merge_group")
+        table.groupBy(_merge_group())
         .agg(F.array(*map(_column_summary, table.schema)).alias("summaries"))
         .select(F.inline("summaries"))
         .unionByName(column_names(table), allowMissingColumns=True)
@@ -113,6 +115,10 @@ def estimate_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_FAN_IN).alias("merge_group")
+
+
 def _column_summary(field: T.StructField) -> Column:
     value = quoted(field.name)
     number = (value if isinstance(field.dataType, T.NumericType) else F.lit(None)).cast("double")

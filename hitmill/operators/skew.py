@@ -33,11 +33,12 @@ def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> list[str
 def by_load(
     rows: DataFrame,
     key: str,
-    busy: Sequence[str],
     ordinary_plan: Callable[[DataFrame], DataFrame],
     busy_plan: Callable[[DataFrame], DataFrame],
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Run a plan that splits keys on the busy ones, and a cheaper one on all others."""
+    busy = busy_keys(rows, key, busy_rows)
     if not busy:
         return ordinary_plan(rows)
     is_busy = F.col(key).isin(busy)
@@ -55,6 +56,7 @@ def with_group_totals(
 
     `totals` maps each new name to `F.sum`, `F.min` or `F.max` and its input. A group is cut
     into at most `SALTS` parts by `spread_by`, and only one subtotal per part meets in a task.
+    `rows` is read twice, so materialize it first if it is costly to compute.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     parts = salted.groupBy(*keys, "salt").agg(

@@ -3,15 +3,13 @@
 A *visit* is a session of page views. Views are ordered by moment, then line id, then route.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitmill.functions import http
 from hitmill.operators.selection import timed
 from hitmill.operators.sessions import MAX_PAUSE
-from hitmill.operators.skew import BUSY_ROWS, busy_keys, by_load
+from hitmill.operators.skew import BUSY_ROWS, by_load
 from hitmill.sources.scratch import checkpoint
 
 VIEW_ORDER = ("moment", "line_id", "route")
@@ -33,11 +31,11 @@ def nearby_views(
     """(client_ip, from_route, to_route) for views of different routes in one visit, where
     `to_route` is viewed at most `reach` places after `from_route`."""
     views = by_load(
-        page_views(requests),
+        requests,
         "client_ip",
-        busy_keys(requests, "client_ip", busy_rows),
-        partial(_look_back, reach=reach, max_pause=max_pause),
-        partial(_look_back_in_chunks, reach=reach, max_pause=max_pause),
+        ordinary_plan=lambda rows: _look_back(page_views(rows), reach, max_pause),
+        busy_plan=lambda rows: _look_back_in_chunks(page_views(rows), reach, max_pause),
+        busy_rows=busy_rows,
     )
     pairs = views.select(
         "client_ip", F.explode("earlier").alias("from_route"), F.col("route").alias("to_route")

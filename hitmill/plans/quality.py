@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.jobs.staging import screen_log
-from hitmill.operators import deliveries, profiling, pruning, trends
+from hitmill.operators import deliveries, latency, profiling, pruning, trends
 from hitmill.plans import terms
 from hitmill.schemas import RAW_FIELDS
 from hitmill.sources.raw_log import split_lines
 from hitmill.sources.scratch import scratch_path
 from hitmill.sources.tables import read_requests, read_table, spread
 
+PROXY_MAX_NULL_PCT = 50
+
 # Each cell of proxy_records as text and, in numeric columns, as a number.
 PROXY_CELLS = """(
     SELECT column_name, if(cell.number = 0, '0', cell.text) AS text, cell.number
@@ -77,7 +79,7 @@ FROM {PROXY_PROFILE}"""
 def drop_high_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the proxy log's columns that are more than half null, and say which went."""
     records = read_table(spark, data_dir, "proxy_records")
-    return pruning.drop_sparse_columns(records, max_null_pct=50).findings_frame()
+    return pruning.drop_sparse_columns(records, PROXY_MAX_NULL_PCT).findings_frame()
 
 
 DROP_HIGH_NULL_COLUMNS_SQL = f"""
@@ -95,6 +97,13 @@ SELECT column_name, variety <= 5 AS dropped, if(variety <= 5, variety, NULL) AS
 FROM (SELECT column_name, distinct_count + (null_count > 0)::INT AS variety FROM {PROXY_PROFILE})"""
 
 
+def pruned_proxy_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return all rows of the proxy log without the columns that either of the two passes drops."""
+    records = read_table(spark, data_dir, "proxy_records")
+    filled = pruning.drop_sparse_columns(records, PROXY_MAX_NULL_PCT).table
+    return pruning.drop_uniform_columns(filled).table
+
+
 def profile_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the staged columns day by day, to find the days on which one broke."""
     requests = read_requests(spark, data_dir).drop("line_id", "weekday")
@@ -102,7 +111,8 @@ def profile_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_BY_DATE_SQL = f"""
-WITH texts AS (SELECT * REPLACE ((response_bytes + 0)::VARCHAR AS response_bytes) FROM staged_requests)
+WITH texts AS (
+    SELECT * REPLACE ((response_bytes + 0)::VARCHAR AS response_bytes) FROM staged_requests)
 SELECT request_date, column_name, count(*) AS row_count,
     count(*) - count(field_value) AS null_count, count(DISTINCT field_value) AS distinct_count,
     10000 * null_count > 95 * row_count AS too_many_nulls
@@ -171,3 +181,19 @@ SELECT log_file, sum(deliveries)::BIGINT AS deliveries, count(*) AS distinct_lin
     greatest(max(line_no), 0) - count(*) FILTER (line_no >= 1) AS missing_lines,
     count(*) FILTER (texts > 1) AS conflicting_lines, count(*) FILTER (is_late) AS late_lines
 FROM numbers GROUP BY log_file"""
+
+
+def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each day's lines arrived, to tell when a day's figures are complete."""
+    return latency.arrival_delays(spread(read_table(spark, data_dir, "access_lines")))
+
+
+SHIPPING_DELAYS_SQL = f"""
+SELECT received_on, len(delays) AS deliveries, {terms.percentile("delays", 50)} AS p50_seconds,
+    {terms.percentile("delays", 95)} AS p95_seconds,
+    {terms.percentile("delays", 99)} AS p99_seconds, delays[-1] AS max_seconds
+FROM (
+    SELECT received_at::DATE AS received_on, list_sort(list(delay)) AS delays
+    FROM (SELECT *, date_diff('second', {terms.UTC_TIME}, received_at) AS delay
+          FROM {terms.PARSED_LOG})
+    WHERE delay IS NOT NULL GROUP BY ALL)"""

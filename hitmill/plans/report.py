@@ -71,7 +71,8 @@ def requests_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.requests_per(read_requests(spark, data_dir), "route")
 
 
-REQUESTS_PER_ROUTE_SQL = "SELECT route, count(route) AS requests FROM staged_requests GROUP BY route"
+REQUESTS_PER_ROUTE_SQL = """
+SELECT route, count(route) AS requests FROM staged_requests GROUP BY route"""
 
 
 def top_10_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.operators import routes
+from hitmill.operators import latency, routes
 from hitmill.plans import terms
 from hitmill.sources.tables import read_requests, read_table
 
@@ -25,30 +25,37 @@ def route_template_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.template_traffic(read_requests(spark, data_dir))
 
 
-ROUTE_TEMPLATE_TRAFFIC_SQL = """
-SELECT
-    array_to_string([
-        CASE
-            WHEN regexp_full_match(segment, '[0-9]+') THEN '{id}'
-            WHEN regexp_full_match(segment, '[0-9A-Fa-f]{16,}') THEN '{token}'
-            ELSE segment
-        END
-        FOR segment IN string_split(route, '/')], '/') AS template,
+ROUTE_TEMPLATE_TRAFFIC_SQL = f"""
+SELECT {terms.TEMPLATE} AS template,
     count(*) AS requests, count(DISTINCT route) AS routes, count(DISTINCT client_ip) AS clients
 FROM staged_requests WHERE route IS NOT NULL GROUP BY template"""
 
 
+def endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each endpoint's mean, median and tail response time, to find the slow ones."""
+    return latency.response_times(read_table(spark, data_dir, "proxy_records"))
+
+
+ENDPOINT_LATENCY_SQL = f"""
+SELECT template, len(times) AS responses, mean_ms, {terms.percentile("times", 50)} AS p50_ms,
+    {terms.percentile("times", 95)} AS p95_ms, {terms.percentile("times", 99)} AS p99_ms
+FROM (
+    SELECT {terms.TEMPLATE} AS template, avg(duration_ms::FLOAT) AS mean_ms,
+        list_sort(list(duration_ms::FLOAT)) AS times
+    FROM proxy_records WHERE route IS NOT NULL AND duration_ms IS NOT NULL GROUP BY template)"""
+
+
 def bytes_by_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which file types use the bandwidth, with exact percentiles of their sizes."""
     return routes.sizes_by_file_type(read_requests(spark, data_dir))
 
 
-BYTES_BY_FILE_TYPE_SQL = r"""
-SELECT file_type, responses, bytes_sum, sizes[(50 * responses + 99) // 100] AS p50,
-    sizes[(95 * responses + 99) // 100] AS p95, sizes[(99 * responses + 99) // 100] AS p99
+BYTES_BY_FILE_TYPE_SQL = rf"""
+SELECT file_type, responses, bytes_sum, {terms.percentile("sizes", 50)} AS p50,
+    {terms.percentile("sizes", 95)} AS p95, {terms.percentile("sizes", 99)} AS p99
 FROM (
     SELECT
-        coalesce(nullif(lower(regexp_extract(route, '\.([A-Za-z0-9]{1,5})$', 1)), ''), '(none)')
+        coalesce(nullif(lower(regexp_extract(route, '\.([A-Za-z0-9]{{1,5}})$', 1)), ''), '(none)')
             AS file_type,
         count(*) AS responses, sum(response_bytes) AS bytes_sum,
         list(response_bytes ORDER BY response_bytes) AS sizes

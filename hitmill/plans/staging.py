@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.errors import HitmillError
 from hitmill.functions.dates import UNDATED
-from hitmill.jobs import incremental, maintenance, staging
+from hitmill.jobs import maintenance, merging, staging
 from hitmill.operators import deliveries
 from hitmill.plans import terms
 from hitmill.sources.database import DatabaseTable
@@ -65,9 +65,9 @@ FROM access_lines GROUP BY line_id"""
 def merge_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the shipped lines into a copy of the staged history."""
     target = VersionedTable(spark, scratch_path(spark, "staged"))
-    target.replace(read_table(spark, data_dir, "staged_requests"), incremental.BY_LINE_ID)
+    target.replace(read_table(spark, data_dir, "staged_requests"), merging.BY_LINE_ID)
     lines = read_table(spark, data_dir, "access_lines")
-    return incremental.merge_lines(lines, target.path, UNDATED)
+    return merging.merge_lines(lines, target.path, UNDATED)
 
 
 MERGE_NEW_LINES_SQL = f"""

@@ -7,13 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.functions.dates import UNDATED
 from hitmill.jobs.report import read_report
+from hitmill.operators.deliveries import DELIVERY
 from hitmill.plans import terms
 from hitmill.plans.report import METRICS_REPORT_SQL
 from hitmill.plans.staging import STAGE_ACCESS_LOG_SQL
 from hitmill.plans.visits import CLIENT_SESSIONS_SQL
-from hitmill.sources.replay import files_per_batch, replay_as_stream, write_log_files
+from hitmill.sources.replay import BATCHES, files_per_batch, replay_as_stream, write_log_files
 from hitmill.sources.scratch import scratch_path
-from hitmill.sources.tables import read_requests, read_table
+from hitmill.sources.tables import read_requests, read_table, spread
 from hitmill.sources.versioned import VersionedTable
 from hitmill.streaming import monitors, report, sessions, staging
 from hitmill.streaming.sinks import drain
@@ -23,7 +24,7 @@ WHEN = ("request_date", "request_time")
 
 def stream_stage_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage log files as they arrive in a folder, each line exactly once."""
-    folder = write_log_files(read_table(spark, data_dir, "access_lines"))
+    folder = write_log_files(spread(read_table(spark, data_dir, "access_lines"), BATCHES))
     per_batch = files_per_batch(spark.read.text(folder))
     return _run(
         spark, lambda path: staging.stage_arriving_files(spark, folder, path, UNDATED, per_batch)
@@ -35,7 +36,7 @@ STREAM_STAGE_ACCESS_LOG_SQL = STAGE_ACCESS_LOG_SQL
 
 def stream_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one staged row per line from a stream that delivers lines more than once."""
-    lines = _line_stream(spark, data_dir, *staging.DELIVERY)
+    lines = _line_stream(spark, data_dir, *DELIVERY)
     return _run(spark, lambda path: staging.upsert_lines(lines, path, UNDATED)).drop("line")
 
 

@@ -15,6 +15,20 @@ SERVER_ERROR = r"regexp_full_match(http_status, '5\d\d')"
 STATUS_CLASS = r"if(regexp_full_match(http_status, '[1-5]\d\d'), http_status[1] || 'xx', 'other')"
 PAGE = r"(starts_with(route, '/') AND regexp_matches(route, '(/[^./]*|\.html|\.php)$'))"
 
+TEMPLATE = """array_to_string([
+    CASE
+        WHEN regexp_full_match(segment, '[0-9]+') THEN '{id}'
+        WHEN regexp_full_match(segment, '[0-9A-Fa-f]{16,}') THEN '{token}'
+        ELSE segment
+    END
+    FOR segment IN string_split(route, '/')], '/')"""
+
+UTC_TIME = rf"""if(
+    {VALID_TIME} AND regexp_full_match(c4, '[+-](0\d|1[0-4])[0-5]\d\]'),
+    logged_date + try_cast(request_time AS TIME)
+        - to_hours(try_cast(c4[1:3] AS INT)) - to_minutes(try_cast(c4[1] || c4[4:5] AS INT)),
+    NULL)"""
+
 TIMED_REQUESTS = f"""(
     SELECT *, request_date + try_cast(request_time AS TIME) AS moment
     FROM staged_requests WHERE {REAL_DATE} AND {VALID_TIME})"""
@@ -67,6 +81,11 @@ def cells(table: str, columns: str) -> str:
     return f"(FROM {table} UNPIVOT INCLUDE NULLS (field_value FOR column_name IN ({columns})))"
 
 
+def percentile(ascending: str, percent: int) -> str:
+    """The value of a sorted list at so many percent of its length, taken upwards."""
+    return f"{ascending}[({percent} * len({ascending}) + 99) // 100]"
+
+
 def percent(part: str, whole: str) -> str:
     """A percentage, half up to six significant digits, in integer arithmetic."""
     scale = f"(10 ** (5 - floor(log10(100 * greatest({part}, 1) / nullif({whole}, 0)))))::HUGEINT"

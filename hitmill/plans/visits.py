@@ -34,6 +34,22 @@ SELECT client_ip, min(moment) AS session_start, max(moment) AS session_end, coun
 FROM {sessions_sql("true")} GROUP BY client_ip, session"""
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many sessions are open at each day's peak, for sizing the session store."""
+    return sessions.daily_concurrency(client_sessions(spark, data_dir))
+
+
+CONCURRENT_SESSIONS_SQL = f"""
+WITH sessions AS ({CLIENT_SESSIONS_SQL}),
+starts AS (SELECT session_start AS moment, count(*) AS started FROM sessions GROUP BY ALL),
+loads AS (
+    SELECT moment, started, count(*) AS open_sessions
+    FROM starts JOIN sessions ON moment BETWEEN session_start AND session_end GROUP BY ALL)
+SELECT moment::DATE AS request_date, sum(started)::BIGINT AS sessions,
+    max(open_sessions) AS peak_open, first(moment ORDER BY open_sessions DESC, moment) AS peak_at
+FROM loads GROUP BY ALL"""
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often visitors move from each page to each other page."""
     return navigation.transitions(read_requests(spark, data_dir))
@@ -118,4 +134,5 @@ reached (route, depth) USING KEY (route) AS (
     UNION ALL
     SELECT DISTINCT to_route, depth + 1 FROM reached JOIN moves ON route = from_route
     WHERE to_route NOT IN (SELECT route FROM recurring.reached))
-SELECT route, depth FROM (SELECT DISTINCT route FROM {PAGE_VIEWS}) LEFT JOIN reached USING (route)"""
+SELECT route, depth
+FROM (SELECT DISTINCT route FROM {PAGE_VIEWS}) LEFT JOIN reached USING (route)"""

@@ -4,13 +4,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.errors import MissingInputError
 from hitmill.functions.text import is_blank
 from hitmill.schemas import RAW, RAW_FIELDS
 
+# Spark's CSV parser fails the job on a line with more fields than this. A line that is long
+# enough to have that many sheds the fields after its eighth beforehand.
+_PARSER_FIELD_LIMIT = 20_480
+_EIGHT_FIELDS = r'(?s)^(?:(?:"(?:[^"\\]++|\\.)*+"?+)?+[^ ]*+ ?+){8}'
+
 
 def with_raw_fields(lines: DataFrame) -> DataFrame:
     """Add the eight raw fields of the column `line`.
@@ -18,7 +23,9 @@ def with_raw_fields(lines: DataFrame) -> DataFrame:
     Empty fields are null, short lines are filled with nulls and fields past the eighth are
     dropped. Each line is split on its own, so an unclosed quote never reaches the next one.
     """
-    fields = F.from_csv("line", F.lit(RAW.simpleString()), {"sep": " "})
+    is_short = F.octet_length("line") < _PARSER_FIELD_LIMIT
+    line = F.when(is_short, F.col("line")).otherwise(F.regexp_extract("line", _EIGHT_FIELDS, 0))
+    fields = F.from_csv(line, F.lit(RAW.simpleString()), {"sep": " "})
     # Behind a generator the line is split once. As a plain projection, the split would be
     # copied into every filter that mentions one of the fields.
     return lines.select("*", F.inline(F.array(fields)))
@@ -29,9 +36,15 @@ def split_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_raw_fields(lines.where(~is_blank("line"))).select(*keep, *RAW_FIELDS)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `source_file` of every file below a folder that is not empty, without opening any."""
+    with _reporting_missing(folder):
+        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(_source())
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The `source_file` and `line` of plain or compressed files, given by name, folder or glob."""
-    with reporting_missing(path):
+    with _reporting_missing(path):
         return _name_lines(spark.read.text(path))
 
 
@@ -43,12 +56,12 @@ def read_raw_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def stream_raw_log(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The eight raw fields of the files that arrive in a folder, however old they are."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    with reporting_missing(folder):
+    with _reporting_missing(folder):
         return split_lines(_name_lines(reader.text(folder)))
 
 
 @contextmanager
-def reporting_missing(path: str | list[str]) -> Iterator[None]:
+def _reporting_missing(path: str | list[str]) -> Iterator[None]:
     """Turn Spark's complaint about an absent path into a `MissingInputError`."""
     try:
         yield
@@ -58,6 +71,9 @@ def reporting_missing(path: str | list[str]) -> Iterator[None]:
         raise MissingInputError(f"the input does not exist: {path}") from error
 
 
+def _source() -> Column:
+    return F.col("_metadata.file_path").alias("source_file")
+
+
 def _name_lines(text: DataFrame) -> DataFrame:
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    return text.select(source_file, F.col("value").alias("line"))
+    return text.select(_source(), F.col("value").alias("line"))

@@ -11,9 +11,9 @@ BATCHES = 3
 
 
 def write_log_files(lines: DataFrame) -> str:
-    """Write the column `line` to several text files in scratch space, and return their folder."""
+    """Write the column `line` to text files in scratch space, and return their folder."""
     folder = scratch_path(lines.sparkSession, "log-files")
-    spread(lines.select("line"), BATCHES).write.text(folder)
+    lines.select("line").write.text(folder)
     return folder
 
 

@@ -1,9 +1,9 @@
 """A Parquet table whose changes become visible all at once or not at all.
 
 Spark's overwrite mode empties a folder before it writes, so a stopped job destroys the table.
-Here each write goes to a fresh folder under `data/`, and a small numbered document under
-`versions/` then lists the folders that make up the table. Nothing is ever deleted: folders
-that the newest version does not list can be expired once no reader needs them.
+Here Spark writes to a fresh folder under `data/`, and a small numbered document under
+`versions/` then lists the folders that make up the table. Nothing is ever deleted: the folders
+that `superseded_folders` names can be expired once no reader needs them.
 """
 
 import dataclasses
@@ -12,7 +12,7 @@ from collections.abc import Collection
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from hitmill.errors import MissingInputError, TableConflictError
 from hitmill.sources import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_COMPUTED_PARTITION = "partition_key"
+PARTITION_KEY = "partition_key"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -50,15 +50,19 @@ class VersionedTable:
 
     @property
     def partitions(self) -> set[str]:
-        """The values, as text, of the table's partitions. An undivided table has one."""
+        """The names of the table's partitions. An undivided table has one."""
         return {_partition_of(folder) for folder in self.version.folders}
 
+    @property
+    def partition_key(self) -> Column:
+        """The value that decides which partition a row belongs in."""
+        return F.expr(self.version.partition_by or "string(NULL)").alias(PARTITION_KEY)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions, present or not, that these rows belong in."""
         if self.version.partition_by is None:
             return {NULL_PARTITION}
-        values = rows.select(F.expr(self.version.partition_by).alias("value")).distinct()
-        return {value or NULL_PARTITION for (value,) in values.selectExpr("string(value)").collect()}
+        return partition_names(rows.select(self.partition_key))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions."""
@@ -79,18 +83,26 @@ class VersionedTable:
         `partition_by` is a column, or a SQL expression over the columns, with a modest number
         of values, such as dates or bucket numbers.
         """
-        folders = self._write(rows, partition_by)
-        self._commit(schema=_schema_of(rows), partition_by=partition_by, folders=folders, notes=notes)
+        schema, folders = _schema_of(rows), self._write(rows, partition_by)
+        self._commit(schema=schema, partition_by=partition_by, folders=folders, notes=notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], **notes: Any
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        carried_over: DataFrame | None = None,
+        **notes: Any,
     ) -> None:
-        """Put `rows` in the place of the given partitions and leave the others' files alone."""
+        """Put `rows` in the place of the given partitions and leave the others' files alone.
+
+        `carried_over` are rows read from those partitions that stay in them. They are already
+        grouped by partition, so they are copied without a shuffle.
+        """
         current, schema = self.version, _schema_of(rows)
         if self.exists and schema != current.schema:
             raise TableConflictError(f"{rows.schema.simpleString()} does not fit {self.path}")
         kept = [folder for folder in current.folders if _partition_of(folder) not in partitions]
-        folders = kept + self._write(rows, current.partition_by)
+        folders = kept + self._write(rows, current.partition_by, carried_over)
         self._commit(schema=schema, folders=folders, notes=current.notes | notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -101,18 +113,35 @@ class VersionedTable:
         """Change nothing but notes."""
         self._commit(notes=self.version.notes | notes)
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        path = f"{self.path}/data/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            return [folder]
-        if partition_by not in rows.columns:
-            rows = rows.withColumn(_COMPUTED_PARTITION, F.expr(partition_by))
-            partition_by = _COMPUTED_PARTITION
-        # Rebalancing gives each small partition one file and splits large ones over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        return [f"{folder}/{name}" for name in files.subfolders(self.spark, path) if "=" in name]
+    def superseded_folders(self) -> list[str]:
+        """The paths that this version does not read: replaced rows and uncommitted writes."""
+        if not self.exists:
+            raise MissingInputError(f"no table has been written at {self.path}")
+        data, in_use = f"{self.path}/data", set(self.version.folders)
+        divided = {folder.partition("/")[0] for folder in in_use if "/" in folder}
+        present = set(files.subfolders(self.spark, data)) - divided
+        for write in divided:
+            present.update(self._partition_folders(write))
+        return [f"{data}/{folder}" for folder in sorted(present - in_use)]
+
+    def _write(
+        self, rows: DataFrame, partition_by: str | None, carried_over: DataFrame | None = None
+    ) -> list[str]:
+        write = f"write_id=w{uuid.uuid4().hex}"
+        is_computed = partition_by is not None and partition_by not in rows.columns
+        computed = {PARTITION_KEY: F.expr(partition_by)} if is_computed else {}
+        columns = [] if partition_by is None else list(computed) or [partition_by]
+        if columns:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.withColumns(computed).hint("rebalance", *columns)
+        if carried_over is not None:
+            rows = rows.unionByName(carried_over.withColumns(computed))
+        rows.write.partitionBy(*columns).parquet(f"{self.path}/data/{write}")
+        return self._partition_folders(write) if columns else [write]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        names = files.subfolders(self.spark, f"{self.path}/data/{write}")
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _commit(self, **changes: Any) -> None:
         version = dataclasses.replace(self.version, number=self.version.number + 1, **changes)
@@ -124,6 +153,12 @@ class VersionedTable:
         self.version = version
 
 
+def partition_names(keys: DataFrame) -> set[str]:
+    """The names of the partitions that occur in the column `partition_key`."""
+    names = keys.select(PARTITION_KEY).distinct().select(F.col(PARTITION_KEY).cast("string"))
+    return {name or NULL_PARTITION for (name,) in names.collect()}
+
+
 def _schema_of(rows: DataFrame) -> dict[str, Any]:
     fields = [T.StructField(column.name, column.dataType) for column in rows.schema]
     return T.StructType(fields).toNullable().jsonValue()

@@ -1,5 +1,7 @@
 """Running counts over a live log: statuses, request rates, field quality and new clients."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,28 +13,29 @@ from hitmill.operators.profiling import MAX_NULL_PCT
 from hitmill.operators.selection import known, timed
 from hitmill.schemas import RAW_FIELDS
 from hitmill.sources.raw_log import split_lines
-from hitmill.sources.scratch import checkpoint, materialize
+from hitmill.sources.scratch import materialize
 from hitmill.sources.versioned import VersionedTable
-from hitmill.streaming.sinks import Sink, by_period, fitting_hours, table_writer, totals_by
+from hitmill.streaming.sinks import Sink, by_period, cached, fitting_hours, table_writer, totals_by
 
 
 def status_windows(
     requests: DataFrame, table_path: str, length: int = 600, slide: int = 300
 ) -> DataStreamWriter:
     """Requests and bytes per status class in windows of `length` seconds, one every `slide`."""
-    window = F.window(dates.wall_clock("moment"), f"{length} seconds", f"{slide} seconds")
+    window = F.window(dates.wall_clock("slot"), f"{length} seconds", f"{slide} seconds")
     add_up = totals_by(["window_start", "status_class"], {"requests": F.sum, "bytes_sum": F.sum})
 
     def apply(batch: DataFrame, sink: Sink) -> None:
-        # Summed per second first, so that only these sums are copied into overlapping windows.
-        seconds = batch.groupBy("moment", "status_class").agg(
+        slots = batch.groupBy("slot", "status_class").agg(
             F.count("*").alias("requests"), bytes_sum()
         )
-        totals = add_up(seconds.withColumn("window_start", window["start"]))
+        totals = add_up(slots.withColumn("window_start", window["start"]))
         sink.merge(totals, add_up, by_period("window_start"))
 
+    # No window begins or ends within such a slot, so only its sums are copied into the windows.
+    slot = dates.slot_start("moment", math.gcd(length, slide)).alias("slot")
     status_class = http.status_class("http_status").alias("status_class")
-    classed = timed(requests).select("moment", status_class, "response_bytes")
+    classed = timed(requests).select(slot, status_class, "response_bytes")
     return table_writer(classed, table_path, apply)
 
 
@@ -73,15 +76,15 @@ def rate_alerts(
     add_up = totals_by(["client_ip", "minute_start"], {"requests": F.sum})
 
     def apply(batch: DataFrame, alerts: Sink) -> None:
-        changes = checkpoint(add_up(batch))
         counts = VersionedTable(batch.sparkSession, f"{table_path}/counts")
-        layout = counts.version.partition_by or by_period(
-            "minute_start", period_hours or fitting_hours(changes, "minute_start")
-        )
         counts_sink = Sink(counts, alerts.batch)
-        if not counts_sink.is_done:
-            counts_sink.merge(changes, add_up, layout)
-        touched = counts.partitions_of(changes)
+        with cached(add_up(batch)) as changes:
+            layout = counts.version.partition_by or by_period(
+                "minute_start", period_hours or fitting_hours(changes, "minute_start")
+            )
+            if not counts_sink.is_done:
+                counts_sink.merge(changes, add_up, layout)
+            touched = counts.partitions_of(changes)
         alerts.rewrite(counts.read(touched).where(F.col("requests") >= limit), touched, layout)
 
     minute = dates.wall_clock(dates.slot_start("moment", dates.MINUTE)).alias("minute_start")
@@ -99,7 +102,7 @@ def new_clients(lines: DataFrame, history: DataFrame, table_path: str) -> DataSt
     add_up = totals_by(["client_ip"], {"first_received_at": F.min, "requests": F.sum})
 
     def apply(batch: DataFrame, sink: Sink) -> None:
-        sink.merge(add_up(batch).join(seen, "client_ip", "left_anti"), add_up, None)
+        sink.merge(add_up(batch).join(seen, "client_ip", "left_anti"), add_up)
 
     arrivals = split_lines(lines, keep=["received_at"]).selectExpr(
         "c0 AS client_ip", "received_at AS first_received_at", "1 AS requests"

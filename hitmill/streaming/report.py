@@ -33,7 +33,7 @@ def maintain_report(requests: DataFrame, table_path: str, report_path: str) -> D
         # The document goes first: after a stop before the commit, the batch writes it again.
         write_report(spark, rows, report_path)
         current = from_records(spark, [row.asDict() for row in rows], REPORT)
-        sink.rewrite(current, table.partitions, None)
+        sink.rewrite(current, table.partitions)
 
     return table_writer(_tally(requests), table_path, apply).outputMode("update")
 
@@ -66,7 +66,8 @@ def _tally(requests: DataFrame) -> DataFrame:
     )
 
     def entry(metric: Column, key: Column, value: Column) -> Column:
-        return F.struct(metric.alias("metric"), key.alias("key"), value.cast("double").alias("value"))
+        number = value.cast("double")
+        return F.struct(metric.alias("metric"), key.alias("key"), number.alias("value"))
 
     metric = F.col("metric")
     count = entry(metric, F.col("key"), F.col("requests"))
@@ -86,7 +87,7 @@ def _revise(previous: DataFrame, changed: DataFrame) -> DataFrame:
     newest = F.max_by("value", F.isnull("rank"))
     value = F.when(F.col("metric") == _CLIENT_COUNT, F.sum("value")).otherwise(newest)
     current = both.groupBy("metric", "key").agg(value.alias("value"))
-    sizes = [F.when(F.col("metric") == ranking.metric, ranking.size) for ranking in metrics.RANKINGS]
+    sizes = [F.when(F.col("metric") == metric, size) for metric, _, size in metrics.RANKINGS]
     longest = max(ranking.size for ranking in metrics.RANKINGS)
     ranked = top(current, longest, "value", "key", per=["metric"])
     return ranked.where(F.col("rank") <= F.coalesce(*sizes, F.lit(1)))

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from hitmill.functions import dates
 from hitmill.operators.selection import timed
 from hitmill.operators.sessions import MAX_PAUSE, slot, span_ends, with_session
-from hitmill.sources.scratch import checkpoint
 from hitmill.sources.versioned import VersionedTable
-from hitmill.streaming.sinks import Sink, by_period, fitting_hours, table_writer
+from hitmill.streaming.sinks import Sink, by_period, cached, fitting_hours, table_writer
 
 
 def maintain_sessions(
@@ -28,17 +27,23 @@ def maintain_sessions(
         spans = batch.groupBy("client_ip", slot(max_pause)).agg(
             *span_ends(), F.count("*").alias("requests")
         )
-        arrived = checkpoint(_join_spans(spans, max_pause))
-        if not sink.table.exists:
-            hours = period_hours or fitting_hours(arrived, "session_end")
-            sink.rewrite(arrived, (), by_period("session_end", hours))
-            return
-        periods = _affected_periods(sink.table, arrived, max_pause)
-        ends = {"first": dates.moment_of("session_start"), "last": dates.moment_of("session_end")}
-        candidates = sink.table.read(periods).unionByName(arrived).withColumns(ends)
-        sink.rewrite(_join_spans(candidates, max_pause), periods, None)
+        with cached(_join_spans(spans, max_pause)) as arrived:
+            if sink.table.exists:
+                periods = _affected_periods(sink.table, arrived, max_pause)
+                candidates = sink.table.read(periods).unionByName(arrived)
+                sink.rewrite(_join_spans(_as_spans(candidates), max_pause), periods)
+            else:
+                hours = period_hours or fitting_hours(arrived, "session_end")
+                sink.rewrite(arrived, (), by_period("session_end", hours))
 
-    return table_writer(timed(requests, "client_ip").select("client_ip", "moment"), table_path, apply)
+    moments = timed(requests, "client_ip").select("client_ip", "moment")
+    return table_writer(moments, table_path, apply)
+
+
+def _as_spans(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumns(
+        {"first": dates.moment_of("session_start"), "last": dates.moment_of("session_end")}
+    )
 
 
 def _join_spans(spans: DataFrame, max_pause: int) -> DataFrame:

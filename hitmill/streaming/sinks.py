@@ -1,6 +1,7 @@
 """Applying each batch of a stream to a table exactly once."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from hitmill.errors import TableConflictError
 from hitmill.functions import dates
 from hitmill.operators.skew import Combiner
-from hitmill.sources.scratch import checkpoint
 from hitmill.sources.versioned import VersionedTable
 
 ROWS_PER_PARTITION = 20_000_000
 LONGEST_PERIOD_HOURS = 28 * 24
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -24,36 +26,40 @@ class Sink:
     table: VersionedTable
     batch: int
 
+    @property
+    def receipt(self) -> dict[str, int]:
+        """The note that marks this batch as done when it is committed with the rows."""
+        return {"stream_batch": self.batch}
+
     @property
     def is_done(self) -> bool:
         """Whether the table holds this batch already, as it may after a restart."""
         last = self.table.version.notes.get("stream_batch", -1)
         if last not in (self.batch - 1, self.batch):
-            raise TableConflictError(f"{self.table.path} cannot go from batch {last} to {self.batch}")
+            raise TableConflictError(f"{self.table.path} is at batch {last}, not {self.batch}")
         return last == self.batch
 
     def append(self, rows: DataFrame) -> None:
         """Commit the batch by adding rows."""
-        self.table.append(rows, stream_batch=self.batch)
+        self.table.append(rows, **self.receipt)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str], layout: str | None) -> None:
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[str], layout: str | None = None
+    ) -> None:
         """Commit the batch by replacing partitions; a new table is divided by `layout`."""
         if self.table.exists:
-            self.table.replace_partitions(rows, partitions, stream_batch=self.batch)
+            self.table.replace_partitions(rows, partitions, **self.receipt)
         else:
-            self.table.replace(rows, layout, stream_batch=self.batch)
+            self.table.replace(rows, layout, **self.receipt)
 
-    def merge(
-        self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], layout: str | None
-    ) -> None:
+    def merge(self, changes: DataFrame, reduce: Reduction, layout: str | None = None) -> None:
         """Commit the batch by reducing its rows together with the partitions they fall in."""
         if not self.table.exists:
             self.rewrite(changes, (), layout)
             return
-        if self.table.version.partition_by:
-            changes = checkpoint(changes)
-        partitions = self.table.partitions_of(changes)
-        self.rewrite(reduce(self.table.read(partitions).unionByName(changes)), partitions, layout)
+        with cached(changes):
+            partitions = self.table.partitions_of(changes)
+            self.rewrite(reduce(self.table.read(partitions).unionByName(changes)), partitions)
 
 
 def table_writer(
@@ -83,7 +89,22 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def totals_by(keys: list[str], combiners: Mapping[str, Combiner]) -> Callable[[DataFrame], DataFrame]:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the length of a block, so that a stream leaves nothing behind per batch.
+
+    The parts that a lost executor held are computed again from the batch.
+    """
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def totals_by(keys: list[str], combiners: Mapping[str, Combiner]) -> Reduction:
     """A reduction to one row per key that can be applied again to its own results."""
     figures = [combine(name).alias(name) for name, combine in combiners.items()]
     return lambda rows: rows.groupBy(*keys).agg(*figures)

@@ -3,18 +3,14 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hitmill.jobs.incremental import BY_LINE_ID
-from hitmill.operators.deliveries import latest_deliveries
+from hitmill.jobs.merging import upsert
+from hitmill.operators.deliveries import DELIVERY
 from hitmill.operators.parsing import parse_requests
-from hitmill.schemas import STAGED_COLUMNS
-from hitmill.sources.raw_log import split_lines, stream_raw_log
+from hitmill.sources.raw_log import stream_raw_log
 from hitmill.streaming.sinks import Sink, table_writer
 
-DELIVERY = ("line_id", "received_at", "line")
-
 
 def stage_arriving_files(
     spark: SparkSession,
@@ -38,12 +34,6 @@ def upsert_lines(
     """
 
     def apply(batch: DataFrame, sink: Sink) -> None:
-        parsed = parse_requests(split_lines(latest_deliveries(batch), keep=DELIVERY), run_date)
-        sink.merge(parsed, _keep_latest, BY_LINE_ID)
+        upsert(sink.table, batch, run_date, keep_deliveries=True, **sink.receipt)
 
     return table_writer(lines.select(*DELIVERY), staging_path, apply)
-
-
-def _keep_latest(rows: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("received_at", "line", *STAGED_COLUMNS))
-    return rows.groupBy("line_id").agg(latest.alias("latest")).select("line_id", "latest.*")

@@ -23,7 +23,7 @@ ODD_CLIENTS = [
     *("010.000.000.001", "10.0.0.256", "10.0.0", "10.0.0.1\n", "255.255.255.255", "0.0.0.0"),
     *("2001:db8::1", "Host.example", "host.example"),
 ]
-ROUTES = ["/", "/", "/basket", "/checkout", "/checkout/done", "/a.html", "/b.php", "/v1.2/", "/c.css"]
+ROUTES = "/ / /basket /checkout /checkout/done /a.html /b.php /v1.2/ /c.css".split()
 ODD_ROUTES = [
     *("/A.HTML", "/x.Css", "/x.tar.gz", "/x.sixsix", "/x.", "/x.js\n", "js", ".js", "a.html"),
     *("/1/22/x3", "12", "//7//", "/0123456789abcdef", "/0123456789012345", "/0123456789abcde"),
@@ -183,6 +183,8 @@ def _proxy_records() -> pa.Table:
         {
             "record_id": cycle([2**62 + row for row in range(128)], pa.int64()),
             "logged_at": cycle([dt.datetime(2024, 3, 10, h) for h in range(6)], pa.timestamp("us")),
+            "route": cycle(["/a/1", "/a/22", "/", None, "", "12", "/a/1"], pa.string()),
+            "duration_ms": cycle([row**1.5 for row in range(60)] + [None, -1.0], pa.float64()),
             "half null": cycle([None, 127], pa.int8()),
             "over.half`null": cycle([None] * 65 + [1] * 63, pa.int16()),
             "all_null": cycle([None], pa.int32()),
