@@ -15,8 +15,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.errors import HitmillError
-from hitmill.jobs import loading, maintenance, report, staging
+from hitmill.errors import HitmillError, reporting_missing
+from hitmill.jobs import loading, maintenance, merging, report, staging
 from hitmill.logs import json_log
 from hitmill.operators.profiling import MAX_NULL_PCT, profile_columns
 from hitmill.operators.pruning import VARIETY_LIMIT
@@ -35,7 +35,9 @@ Options = argparse.Namespace
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "logs": {"help": "raw log files, plain or compressed"},
+    "lines": {"help": "Parquet table of shipped lines, with line_id, log_file, received_at, line"},
     "table": {"help": "folder of the staged table"},
+    "quarantine": {"help": "folder of the table of rejected lines"},
     "report": {"help": "path of the JSON report"},
     "name": {"help": "a name that the command `queries` lists"},
     "data_dir": {"help": "folder of the Parquet tables that the query reads"},
@@ -67,6 +69,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "action": "append",
         "help": "rewrite only this date; may be repeated",
     },
+    "--format": {"help": "Spark source of a table that another tool wrote: parquet, delta, ..."},
     "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as credentials"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its start)"},
 }
@@ -100,20 +103,23 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Callable[[Options], None], *arguments: str) -> None:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, format=None)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     add("run", _run, "logs", "table", "report", *_STAGING)
     add("screen", _screen, "logs", "--max-null-pct", "--variety-limit")
     add("stage", _stage, "logs", "table", *_STAGING)
-    add("report", _report, "table", "report")
+    add("report", _report, "table", "report", "--format")
     add("load", _load, "logs", "table", "--run-date")
     add("follow", _follow, "logs", "table", "--run-date", "--every")
+    add("validate", _validate, "lines", "table", "quarantine")
+    add("merge", _merge, "lines", "table", "--run-date")
+    add("restage", _restage, "lines", "table")
     add("compact", _compact, "table", "--date")
     add("superseded", _superseded, "table")
-    add("export", _export, "table", "url", "target", "--properties")
-    add("profile", _profile, "table", "--output")
+    add("export", _export, "table", "url", "target", "--properties", "--format")
+    add("profile", _profile, "table", "--output", "--format")
     add("query", _query, "name", "data_dir", "--output")
     add("queries", _queries)
     return parser
@@ -148,7 +154,7 @@ def _stage(options: Options) -> None:
 
 def _report(options: Options) -> None:
     """Write and print the traffic report on a staged table."""
-    report.publish_report(_table(options).read(), options.report)
+    report.publish_report(_table(options), options.report)
     print(files.json_text(files.read_json(_spark(options), options.report)))
 
 
@@ -167,14 +173,29 @@ def _follow(options: Options) -> None:
         writer.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
 
 
+def _validate(options: Options) -> None:
+    """Stage the sound shipped lines, and set the others aside with a reason."""
+    staging.stage_with_quarantine(_lines(options), options.table, options.quarantine)
+
+
+def _merge(options: Options) -> None:
+    """Upsert shipped lines into a staged table by their id."""
+    merging.merge_lines(_lines(options), options.table, options.run_date)
+
+
+def _restage(options: Options) -> None:
+    """Replace a staged table by one with exact sizes, numeric statuses and UTC times."""
+    staging.restage_exact(_lines(options), options.table)
+
+
 def _compact(options: Options) -> None:
     """Rewrite a staged table by date, without rows that were loaded twice."""
-    maintenance.compact_by_date(_table(options).read(), options.table, options.date)
+    maintenance.compact_by_date(_table(options), options.table, options.date)
 
 
 def _superseded(options: Options) -> None:
     """List the folders of a table that its current version no longer reads."""
-    for folder in _table(options).superseded_folders():
+    for folder in VersionedTable(_spark(options), options.table).superseded_folders():
         print(folder)
 
 
@@ -182,12 +203,12 @@ def _export(options: Options) -> None:
     """Replace a database table by the staged requests."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     target = DatabaseTable(options.url, options.target, properties)
-    maintenance.export_requests(_table(options).read(), target)
+    maintenance.export_requests(_table(options), target)
 
 
 def _profile(options: Options) -> None:
-    """Profile every column of a staged table."""
-    _deliver(profile_columns(_table(options).read()), options.output)
+    """Profile every column of a table."""
+    _deliver(profile_columns(_table(options)), options.output)
 
 
 def _query(options: Options) -> None:
@@ -215,8 +236,16 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _table(options: Options) -> VersionedTable:
-    return VersionedTable(_spark(options), options.table)
+def _lines(options: Options) -> DataFrame:
+    with reporting_missing(options.lines):
+        return _spark(options).read.parquet(options.lines)
+
+
+def _table(options: Options) -> DataFrame:
+    if options.format is None:
+        return VersionedTable(_spark(options), options.table).read()
+    with reporting_missing(options.table):
+        return _spark(options).read.load(options.table, options.format)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -1,5 +1,10 @@
 """The errors with which a job refuses to run."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class HitmillError(Exception):
     """A job stopped for a reason that its message explains in full."""
@@ -15,3 +20,14 @@ class RequiredFieldError(HitmillError, ValueError):
 
 class TableConflictError(HitmillError):
     """A write does not fit the table, or another writer got there first."""
+
+
+@contextmanager
+def reporting_missing(path: str | list[str]) -> Iterator[None]:
+    """Turn Spark's complaint about an absent path into a `MissingInputError`."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"the input does not exist: {path}") from error

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitmill.functions.text import ColumnOrName, as_column, full_match
+from hitmill.functions.text import ColumnOrName, as_column, ascii_lower, full_match
 
 MINUTE, HOUR, DAY, WEEK = 60, 3_600, 86_400, 604_800
 
@@ -28,7 +28,7 @@ def parse_log_date(text: ColumnOrName) -> Column:
     """Read `5/Mar/2024` or `05/MAR/2024`; null for other text and days that don't exist."""
     day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
     month_name = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    month = F.find_in_set(F.lower(month_name), F.lit(_MONTHS)).cast("string")
+    month = F.find_in_set(ascii_lower(month_name), F.lit(_MONTHS)).cast("string")
     iso = F.concat_ws("-", year, month, day)
     return F.when(full_match(text, r"\d\d?/[A-Za-z]{3}/" + _YEAR), iso.try_cast("date"))
 

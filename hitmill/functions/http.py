@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitmill.functions.text import ColumnOrName, as_column, full_match, piece
+from hitmill.functions.text import ColumnOrName, as_column, ascii_lower, full_match, piece
 
 NO_FILE_TYPE = "(none)"
 
@@ -35,7 +35,7 @@ def file_type(path: ColumnOrName) -> Column:
     """The route's ending of one to five letters or digits in lower case, else `(none)`."""
     ending = F.substring_index(path, ".", -1)
     has_ending = as_column(path).contains(".") & full_match(ending, "[A-Za-z0-9]{1,5}")
-    return F.when(has_ending, F.lower(ending)).otherwise(NO_FILE_TYPE)
+    return F.when(has_ending, ascii_lower(ending)).otherwise(NO_FILE_TYPE)
 
 
 def route_template(path: ColumnOrName) -> Column:
@@ -66,6 +66,11 @@ def is_valid_status(status: ColumnOrName) -> Column:
     return full_match(status, r"[1-5]\d\d")
 
 
+def is_served(status: ColumnOrName) -> Column:
+    """Whether the status starts with 2 or 3, as successes and redirects do."""
+    return as_column(status).startswith("2") | as_column(status).startswith("3")
+
+
 def is_client_error(status: ColumnOrName) -> Column:
     """Whether the status is three digits starting with 4."""
     return as_column(status).startswith("4") & is_valid_status(status)

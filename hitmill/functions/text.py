@@ -1,6 +1,7 @@
 """Cutting and matching text."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def is_blank(text: ColumnOrName) -> Column:
     return (as_column(text) < "!") & full_match(text, r"\s*+")
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """The text with A to Z in lower case.
+
+    Spark's `lower` builds Unicode tables on first use, which stalls each executor for seconds.
+    """
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def piece(text: ColumnOrName, separator: str, position: int) -> Column:
     """The piece at `position`, counted from 0, of the text cut at a literal separator.
 

@@ -13,7 +13,7 @@ from hitmill.operators import pruning
 from hitmill.operators.parsing import FIELD_NAMES, parse_exact_requests, parse_requests
 from hitmill.operators.profiling import MAX_NULL_PCT
 from hitmill.operators.validation import with_fault
-from hitmill.schemas import RAW_FIELDS
+from hitmill.schemas import STAGED_COLUMNS
 from hitmill.sources import files
 from hitmill.sources.raw_log import read_raw_log, split_lines
 from hitmill.sources.versioned import VersionedTable
@@ -93,7 +93,7 @@ def stage_with_quarantine(
     quarantine = VersionedTable(lines.sparkSession, quarantine_path)
     quarantine.replace(judged.where(~is_sound).select("line_id", "log_file", "line", "reason"))
     staged = VersionedTable(lines.sparkSession, staging_path)
-    staged.replace(parse_requests(judged.where(is_sound).select("line_id", *RAW_FIELDS)))
+    staged.replace(judged.where(is_sound).select("line_id", *STAGED_COLUMNS))
     return staged.read(), quarantine.read()
 
 

@@ -104,4 +104,6 @@ def _trait_codes() -> list[Column]:
 
 
 def _as_map() -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("code", "count")))
+    # Spark searches a map from its start, so the common codes go first.
+    entries = F.sort_array(F.collect_list(F.struct("count", "code")), asc=False)
+    return F.map_from_arrays(entries["code"], entries["count"])

@@ -27,7 +27,7 @@ def learn_templates(requests: DataFrame, min_variants: int = 8) -> DataFrame:
     Segments that were served (2xx or 3xx) are judged apart from those that never were, so that a
     scanner's guesses cannot turn a real endpoint beside them into a variable.
     """
-    is_served = F.substring("http_status", 1, 1).isin("2", "3")
+    is_served = http.is_served("http_status")
     routes = (
         known(requests, "route")
         .groupBy(F.col("route").alias("example"))

@@ -1,131 +1,77 @@
-"""Iterative algorithms on a table of edges (source, target).
+"""Distances and components of a table of edges (source, target).
 
 Each iteration's result goes to shared storage. Plans stay short, and a lost executor costs one
-iteration at most. Only a few totals are collected, to decide when to stop.
+iteration at most. Only a count is collected, to decide when to stop.
 """
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.operators.skew import BUSY_ROWS, with_group_totals
-from hitmill.sources.scratch import checkpoint, materialize, materialize_counted
+from hitmill.sources.scratch import materialize, materialize_counted
 
-# Closed loops of two or three pages return to where they began after this many steps.
-_STEPS_PER_CHECK = 6
 
+def hops_from(edges: DataFrame, start: str) -> DataFrame:
+    """(node, hops): the fewest edges from `start` to each node that it reaches, at any depth.
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
-    """(node, rank): PageRank over edges with a `weight`, each rank within a relative `tolerance`.
+    A crawler that pages through an archive leaves a chain of thousands of nodes with one way in
+    each. Such chains are first replaced by single long edges, so that the search does not spend
+    an iteration on every link.
+    """
+    edges = materialize(edges.where(F.col("target") != start))
+    chains = _chains(edges)
+    long_edges = (
+        edges.join(chains.select(F.col("node").alias("target")), "target", "left_anti")
+        .join(chains.withColumnRenamed("node", "source"), "source", "left")
+        .selectExpr("coalesce(head, source) AS node", "target", "coalesce(length, 0) + 1 AS length")
+    )
+    heads = _shortest_paths(materialize(long_edges), start)
+    followers = chains.join(heads.toDF("head", "hops"), "head").selectExpr("node", "hops + length")
+    return heads.union(followers).withColumn("hops", F.col("hops").cast("int"))
 
-    Dead ends hand their rank to all nodes alike, which only scales the solution. So this
-    iterates `value = 1 + damping * inflow` and normalizes at the end. If a step changes no value
-    by more than e, every value is within a factor 1 ± e of the limit, which proves the tolerance.
 
-    Closed loops shed their error only by `damping` per step. When progress has slowed to that
-    rate, the error is cancelled by power extrapolation (Haveliwala, Kamvar and others, 2003).
-    """
-    links = materialize(_sharded_links(materialize(edges), damping, busy_rows))
-    is_own = F.col("is_own")
-
-    def own(name: str) -> Column:
-        return F.max(F.when(is_own, F.col(name)))
-
-    def gather(rows: DataFrame, *values: Column) -> DataFrame:
-        carried = [own(name).alias(name) for name in ("shards", "kept")]
-        return rows.groupBy(F.col("target").alias("node")).agg(*values, *carried)
-
-    def step(state: DataFrame) -> DataFrame:
-        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        sent = state.select(F.col("node").alias("source"), shard, "value", "start")
-        value = 1 + F.sum(F.col("share") * F.col("value"))
-        return gather(
-            sent.join(links, ["source", "shard"]),
-            value.alias("value"),
-            own("value").alias("previous"),
-            own("start").alias("start"),
-        )
+def _chains(edges: DataFrame) -> DataFrame:
+    """Each `node` with a single way in, the `head` of its chain and the `length` from there.
 
-    def settle(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-        totals = Observation()
-        change = F.abs(F.col("value") - F.col("previous"))
-        observed = state.observe(
-            totals,
-            F.coalesce(F.max(change), F.lit(0.0)).alias("change"),
-            F.sum("value").alias("sum"),
-            # The factor at which the values lose as much per step as they gain.
-            F.try_divide(F.count("*"), F.sum(F.col("value") * (1 - F.col("kept")))).alias("scale"),
-        )
-        return checkpoint(observed), totals.get
-
-    # The observed traffic into a node is already close to its rank.
-    guess = (1 + F.sum("weight")).cast("double")
-    state, totals = settle(gather(links, guess.alias("value"), F.lit(0.0).alias("previous")))
-    slowest = damping**_STEPS_PER_CHECK
-    changes = [totals["change"]]
-    while totals["change"] > tolerance / (2 + tolerance):
-        start = F.col("value") * totals["scale"]
-        if len(changes) > 2 and changes[-1] > 0.6 * slowest * changes[-2]:
-            start = (start - slowest * F.col("start")) / (1 - slowest)
-            changes = changes[-1:]
-        state = state.withColumns({"value": start, "start": start})
-        for _ in range(_STEPS_PER_CHECK):
-            state = step(state)
-        state, totals = settle(state)
-        changes.append(totals["change"])
-    return state.select("node", (F.col("value") / F.lit(totals["sum"])).alias("rank"))
-
-
-def _sharded_links(edges: DataFrame, damping: float, busy_rows: int) -> DataFrame:
-    """The edges with the `share` of its value that their source passes along them.
-
-    A hub's edges are dealt into `shards` of about `busy_rows`. Each node also gets a link to
-    itself with no share, which keeps it in the result and carries its own figures.
+    Every pass lets a node skip to its head's head, which doubles the length. Nodes behind a
+    closed ring would skip forever; nothing can reach them, so the passes end when only they move.
     """
-    totals = {"leaving": (F.sum, "weight"), "degree": (F.sum, F.lit(1))}
-    shards = F.greatest(F.ceil(F.col("degree") / busy_rows), F.lit(1)).cast("int")
-    links = with_group_totals(edges, ["source"], "target", totals).select(
-        "source",
-        "target",
-        "weight",
-        F.pmod(F.hash("target"), shards).alias("shard"),
-        (damping * F.col("weight") / F.col("leaving")).alias("share"),
-        F.lit(False).alias("is_own"),
-    )
-    ends = F.stack(F.lit(2), "source", F.lit(1), "target", F.lit(0)).alias("source", "degree")
-    nodes = edges.select(ends).groupBy("source").agg(F.sum("degree").alias("degree"))
-    own_links = nodes.select(
-        "source",
-        F.col("source").alias("target"),
-        F.lit(0).alias("weight"),
-        F.lit(0).alias("shard"),
-        F.lit(0.0).alias("share"),
-        F.lit(True).alias("is_own"),
-        shards.alias("shards"),
-        F.when(F.col("degree") > 0, damping).otherwise(0.0).alias("kept"),
+    parents = edges.groupBy(F.col("target").alias("node")).agg(
+        F.min("source").alias("head"), F.count("*").alias("ways_in")
     )
-    return links.unionByName(own_links, allowMissingColumns=True)
-
+    links = parents.where("ways_in = 1").selectExpr("node", "head", "1L AS length")
+    chains, moved = materialize_counted(links)
+    moved_before = None
+    while moved not in (0, moved_before):
+        onward = chains.select("node", "head", "length").toDF("head", "next_head", "further")
+        skipped = chains.join(onward, "head", "left").selectExpr(
+            "node",
+            "coalesce(next_head, head) AS head",
+            "length + coalesce(further, 0) AS length",
+            "next_head IS NOT NULL AS has_moved",
+        )
+        moved_before = moved
+        chains, moved = materialize_counted(skipped, "has_moved")
+    return chains.drop("has_moved")
 
-def hops_from(edges: DataFrame, start: str) -> DataFrame:
-    """(node, hops): the fewest edges from `start` to each node that it reaches, at any depth.
 
-    Breadth first. Edges into nodes that are already reached are dropped at each level, so the
-    deep, sparse levels cost next to nothing.
-    """
-    level = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start).alias("node"))
-    levels = []
-    for hops in count():
-        levels.append(level.withColumn("hops", F.lit(hops)))
-        edges = materialize(edges.join(level.toDF("target"), "target", "left_anti"))
-        leaving = edges.join(level.toDF("source"), "source", "left_semi")
-        level, size = materialize_counted(leaving.select(F.col("target").alias("node")).distinct())
-        if not size:
-            return reduce(DataFrame.union, levels)
+def _shortest_paths(edges: DataFrame, start: str) -> DataFrame:
+    """(node, hops) over edges (node, target, length), by Bellman and Ford's relaxation."""
+    reached = edges.sparkSession.range(1, numPartitions=1).select(
+        F.lit(start).alias("node"), F.col("id").alias("hops"), F.lit(True).alias("is_closer")
+    )
+    known, offered = F.min("hops"), F.min("offered")
+    best = F.least(known, offered)
+    closer = 1
+    while closer:
+        leaving = edges.join(reached.where("is_closer"), "node")
+        offers = leaving.selectExpr("target AS node", "hops + length AS offered")
+        relaxed = (
+            reached.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(best.alias("hops"), (~best.eqNullSafe(known)).alias("is_closer"))
+        )
+        reached, closer = materialize_counted(relaxed, "is_closer")
+    return reached.drop("is_closer")
 
 
 def components(edges: DataFrame) -> DataFrame:

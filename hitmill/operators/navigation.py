@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators import graphs
+from hitmill.operators.pagerank import page_rank
 from hitmill.operators.ranking import top
 from hitmill.operators.sessions import MAX_PAUSE, slot, slot_sessions, span_ends, with_session
 from hitmill.operators.skew import BUSY_ROWS, with_group_totals
@@ -122,7 +123,7 @@ def funnel(requests: DataFrame, steps: Sequence[str], max_pause: int = MAX_PAUSE
 def importance(requests: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The PageRank of each page in the graph of moves, within a relative `tolerance`."""
     links = count_moves(requests).toDF("source", "target", "weight")
-    return graphs.page_rank(links, damping, tolerance).toDF("route", "importance")
+    return page_rank(links, damping, tolerance).toDF("route", "importance")
 
 
 def depths(requests: DataFrame, home: str = "/") -> DataFrame:

@@ -4,6 +4,7 @@ Every profile turns the columns into rows and counts each (column, value) once.
 combined before the shuffle, so placeholders and hot keys travel as one row per task.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -56,6 +57,12 @@ def profile_by(table: DataFrame, group: str, max_null_pct: float = MAX_NULL_PCT)
     )
 
 
+def count_values(table: DataFrame) -> DataFrame:
+    """Each column's exact number of distinct `values`, null counting as one."""
+    counts = _typed_value_counts(table).unionByName(column_names(table), allowMissingColumns=True)
+    return counts.groupBy("column_name").agg(F.count("occurrences").alias("values"))
+
+
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The `occurrences` of each `field_value`, null included, in columns of one type."""
     cells = table.unpivot(list(by), list(map(quoted, columns)), "column_name", "field_value")
@@ -85,6 +92,12 @@ def column_names(table: DataFrame) -> DataFrame:
     return table.sparkSession.range(1, numPartitions=1).select(names)
 
 
+def comparable(table: DataFrame) -> DataFrame:
+    """The table with maps and variants, which Spark cannot hash or group, as JSON text."""
+    opaque = [name for name, kind in table.dtypes if re.search(r"\b(map<|variant\b)", kind)]
+    return table.withColumns({name: F.to_json(quoted(name)) for name in opaque})
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -105,7 +118,7 @@ def _typed_value_counts(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     split others (0.0 and -0.0). The columns of each type are counted together, so the shuffled
     rows stay narrow however wide the table is.
     """
-    columns_of = defaultdict(list)
+    table, columns_of = comparable(table), defaultdict(list)
     for field in table.schema:
         if field.name not in by:
             columns_of[_widened(field.dataType)].append(field.name)

@@ -14,7 +14,13 @@ from pyspark.sql import types as T
 
 from hitmill.functions.ratios import exceeds_percent
 from hitmill.functions.variety import variety
-from hitmill.operators.profiling import MAX_NULL_PCT, profile_columns, quoted
+from hitmill.operators.profiling import (
+    MAX_NULL_PCT,
+    comparable,
+    count_values,
+    profile_columns,
+    quoted,
+)
 from hitmill.sources.tables import from_records
 
 # A column is too uniform with at most this many distinct values, null counting as one.
@@ -55,11 +61,11 @@ def drop_uniform_columns(table: DataFrame, variety_limit: int = VARIETY_LIMIT) -
     A first pass proves most columns varied without shuffling a value. Only the rest are counted
     exactly, so ids and free text never reach a shuffle.
     """
-    at_least = table.agg(*[variety(quoted(name)) for name in table.columns]).first()
+    bounds = F.array([variety(quoted(name)) for name in table.columns])
+    (at_least,) = comparable(table).agg(bounds).first()
     doubtful = [name for name, seen in zip(table.columns, at_least) if seen <= variety_limit]
-    profile = profile_columns(table.select(*map(quoted, doubtful))).collect() if doubtful else []
-    counts = {row.column_name: row.distinct_count + (row.null_count > 0) for row in profile}
-    uniform = {name: count for name, count in counts.items() if count <= variety_limit}
+    counts = count_values(table.select(*map(quoted, doubtful))).collect() if doubtful else []
+    uniform = {name: count for name, count in counts if count <= variety_limit}
     findings = [
         {"column_name": name, "dropped": name in uniform, "distinct_values": uniform.get(name)}
         for name in table.columns

@@ -1,4 +1,8 @@
-"""Estimates from summaries of fixed size, for when exact answers cost too large a shuffle."""
+"""Estimates from summaries of fixed size, for when exact answers cost too large a shuffle.
+
+Sketches are merged in two stages, first within a *merge group* of input splits and then across
+the groups, so that no task receives those of every split of a large table.
+"""
 
 import math
 from collections.abc import Sequence
@@ -9,25 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitmill.functions import dates
-from hitmill.operators.profiling import column_names, quoted
+from hitmill.operators.profiling import column_names, comparable, quoted
 from hitmill.operators.selection import dated
 
 # 2^14 HyperLogLog registers: 16 KB at most, with a standard error of 0.8 percent.
 _HLL_BITS = 14
-# A KLL sketch of this size misplaces a value by about 0.15 percent of the positions at most.
-_KLL_SIZE = 2_000
-# Greenwald-Khanna summaries misplace a value by at most 1/accuracy of the positions.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a value by about 0.04 percent of the positions.
+_KLL_SIZE = 8_000
 # A frequent-items sketch with m counters counts at most 2.7/m of all rows too many.
 _COUNTERS_PER_HEAVY_VALUE = 27
-# No task merges more than about this many partial summaries.
-_MERGE_FAN_IN = 1_024
+_MERGE_GROUPS = 1_024
 
 
 def daily_client_sketches(requests: DataFrame) -> DataFrame:
     """One mergeable HyperLogLog `sketch` of each day's clients."""
-    sketch = _distinct_sketch(F.col("client_ip")).alias("sketch")
-    return dated(requests, "client_ip").groupBy("request_date").agg(sketch)
+    return (
+        dated(requests, "client_ip")
+        .groupBy("request_date", _merge_group())
+        .agg(_distinct_sketch(F.col("client_ip")).alias("sketch"))
+        .groupBy("request_date")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def clients_by_period(sketches: DataFrame) -> DataFrame:
@@ -48,14 +54,16 @@ def clients_by_period(sketches: DataFrame) -> DataFrame:
 
 def daily_size_quantiles(requests: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Each day's number of `responses` with a size, and estimated percentiles of those sizes."""
-    shares = [percent / 100 for percent in percents]
-    sizes = F.percentile_approx("response_bytes", shares, _QUANTILE_ACCURACY)
     return (
         dated(requests, "response_bytes")
+        .groupBy("request_date", _merge_group())
+        .agg(*_rank_summary(F.col("response_bytes")))
         .groupBy("request_date")
-        .agg(
-            F.count("*").alias("responses"),
-            *[sizes[place].alias(f"p{percent}") for place, percent in enumerate(percents)],
+        .agg(*_merged_rank_summary())
+        .select(
+            "request_date",
+            F.col("numbers").alias("responses"),
+            *[_quantile(percent / 100).cast("float").alias(f"p{percent}") for percent in percents],
         )
     )
 
@@ -69,9 +77,9 @@ def heavy_hitters(table: DataFrame, columns: Sequence[str], min_share: float = 0
     counters = F.lit(math.ceil(_COUNTERS_PER_HEAVY_VALUE / min_share))
     sketch = F.call_function("approx_top_k_accumulate", F.col("field_value"), counters)
     partials = [
-        table.select(quoted(name).alias("field_value"), _merge_group())
-        .where(F.col("field_value").isNotNull())
-        .groupBy("merge_group")
+        table.where(quoted(name).isNotNull())
+        .select(quoted(name).alias("field_value"))
+        .groupBy(_merge_group())
         .agg(F.lit(name).alias("column_name"), sketch.alias("sketch"), F.count("*").alias("rows"))
         for name in columns
     ]
@@ -88,52 +96,68 @@ def heavy_hitters(table: DataFrame, columns: Sequence[str], min_share: float = 0
 
 
 def estimate_profile(table: DataFrame) -> DataFrame:
-    """Per column: its exact nulls, estimated distinct values and, for numbers, estimated median.
-
-    No value is shuffled. Sketches are merged in two stages, so that no task receives those of
-    every split of a large table.
-    """
+    """Per column: its exact nulls, estimated distinct values and, for numbers, estimated median."""
     partials = (
-        table.groupBy(_merge_group())
+        comparable(table)
+        .groupBy(_merge_group())
         .agg(F.array(*map(_column_summary, table.schema)).alias("summaries"))
         .select(F.inline("summaries"))
         .unionByName(column_names(table), allowMissingColumns=True)
     )
     merged = partials.groupBy("column_name").agg(
-        *[F.sum(name).alias(name) for name in ("nulls", "numbers", "nans", "infinities")],
+        F.sum("nulls").alias("nulls"),
         F.hll_union_agg("values").alias("values"),
-        F.kll_merge_agg_double("ranks", _KLL_SIZE).alias("ranks"),
+        *_merged_rank_summary(),
     )
-    median = F.kll_sketch_get_quantile_double("ranks", F.lit(0.5))
-    top_is_nan = (F.col("infinities") == 0) | (2 * F.col("nans") > F.col("numbers"))
-    median = F.when((median == math.inf) & top_is_nan, math.nan).otherwise(median)
     return merged.select(
         "column_name",
         F.coalesce("nulls", F.lit(0)).alias("null_count"),
         F.hll_sketch_estimate("values").alias("distinct_estimate"),
-        F.when(F.col("numbers") > 0, median).alias("median_estimate"),
+        _quantile(0.5).alias("median_estimate"),
     )
 
 
 def _merge_group() -> Column:
-    return (F.spark_partition_id() % _MERGE_FAN_IN).alias("merge_group")
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def _column_summary(field: T.StructField) -> Column:
     value = quoted(field.name)
-    number = (value if isinstance(field.dataType, T.NumericType) else F.lit(None)).cast("double")
     return F.struct(
         F.lit(field.name).alias("column_name"),
         (F.count("*") - F.count(value)).alias("nulls"),
-        F.count(number).alias("numbers"),
-        F.count_if(F.isnan(number)).alias("nans"),
-        F.count_if(number == math.inf).alias("infinities"),
         _distinct_sketch(value).alias("values"),
-        # The sketch would skip NaN, which ranks above every number.
-        F.kll_sketch_agg_double(F.nanvl(number, F.lit(math.inf)), _KLL_SIZE).alias("ranks"),
+        *_rank_summary(value if isinstance(field.dataType, T.NumericType) else F.lit(None)),
     )
 
 
 def _distinct_sketch(value: Column) -> Column:
     # Hashing first admits every type, and counts the empty text, which the sketch would skip.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS)
+
+
+def _rank_summary(value: Column) -> list[Column]:
+    """The aggregates that `_quantile` reads.
+
+    The sketch would skip NaN, which ranks above every number. It enters as infinity instead,
+    and two counts tell them apart again.
+    """
+    number = value.cast("double")
+    return [
+        F.count(number).alias("numbers"),
+        F.count_if(F.isnan(number)).alias("nans"),
+        F.count_if(number == math.inf).alias("infinities"),
+        F.kll_sketch_agg_double(F.nanvl(number, F.lit(math.inf)), _KLL_SIZE).alias("ranks"),
+    ]
+
+
+def _merged_rank_summary() -> list[Column]:
+    counts = [F.sum(name).alias(name) for name in ("numbers", "nans", "infinities")]
+    return [*counts, F.kll_merge_agg_double("ranks", _KLL_SIZE).alias("ranks")]
+
+
+def _quantile(share: float) -> Column:
+    value = F.kll_sketch_get_quantile_double("ranks", F.lit(share))
+    means_nan = (F.col("infinities") == 0) | (F.col("nans") > (1 - share) * F.col("numbers"))
+    value = F.when((value == math.inf) & means_nan, math.nan).otherwise(value)
+    return F.when(F.col("numbers") > 0, value)

@@ -5,22 +5,31 @@ from pyspark.sql import functions as F
 
 from hitmill.functions import dates, http
 from hitmill.functions.text import full_match, is_blank
-from hitmill.operators.parsing import FIELD_NAMES, with_logged_date
+from hitmill.operators import parsing
+from hitmill.schemas import STAGED_COLUMNS
 from hitmill.sources.raw_log import with_raw_fields
 
 
 def with_fault(lines: DataFrame) -> DataFrame:
-    """Add the raw fields of `line` and `reason`, its first fault; null for a sound line."""
-    fields = with_raw_fields(lines)
+    """Add the staged columns of `line` and `reason`, its first fault; null for a sound line."""
     checks = {
         "blank": ~is_blank("line"),
-        "missing_field": sum(F.isnull(field).cast("int") for field in FIELD_NAMES) == 0,
+        "missing_field": sum(F.isnull(field).cast("int") for field in parsing.FIELD_NAMES) == 0,
         "bad_date": F.col("request_date").isNotNull(),
-        "bad_time": dates.is_valid_time(dates.time_text("c3")),
-        "bad_request": http.route("c5") != "",
+        "bad_time": dates.is_valid_time("request_time"),
+        "bad_request": F.col("route") != "",
         "bad_status": http.is_valid_status("c6"),
         "bad_bytes": full_match("c7", r"-|\d+"),
     }
     faults = [F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items()]
-    reason = F.coalesce(*faults).alias("reason")
-    return with_logged_date(fields, "c3").select(*fields.columns, reason)
+    return (
+        with_raw_fields(lines)
+        .transform(parsing.with_verb_and_route, "c5")
+        .transform(parsing.with_logged_date, "c3")
+        .transform(parsing.with_time, "c3")
+        # The generator keeps a filter on the reason from repeating the parsing steps.
+        .withColumn("reason", F.explode(F.array(F.coalesce(*faults))))
+        .transform(parsing.name_fields)
+        .transform(parsing.with_weekday)
+        .select(*lines.columns, *STAGED_COLUMNS, "reason")
+    )

@@ -1,6 +1,7 @@
 """Page views in the order in which each client made them.
 
-A *visit* is a session of page views. Views are ordered by moment, then line id, then route.
+A *visit* is a session of page views. Views are ordered by moment, then by line id if the table
+has one, then by route.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,12 +18,10 @@ VIEW_ORDER = ("moment", "line_id", "route")
 
 def page_views(requests: DataFrame) -> DataFrame:
     """The successful or redirected page requests that have a client and a moment."""
-    status = F.col("http_status")
-    return (
-        timed(requests.where(http.is_page("route")), "client_ip")
-        .where(status.startswith("2") | status.startswith("3"))
-        .select("client_ip", *VIEW_ORDER)
-    )
+    if "line_id" not in requests.columns:
+        requests = requests.withColumn("line_id", F.lit(0))
+    pages = requests.where(http.is_served("http_status") & http.is_page("route"))
+    return timed(pages, "client_ip").select("client_ip", *VIEW_ORDER)
 
 
 def nearby_views(

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""The Spark session of the command line. The library itself works in the caller's session."""
 
 from collections.abc import Mapping
 

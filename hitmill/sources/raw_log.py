@@ -1,13 +1,11 @@
 """Raw access logs: headerless, space-delimited text with the request in double quotes."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.errors import MissingInputError
+from hitmill.errors import reporting_missing
 from hitmill.functions.text import is_blank
 from hitmill.schemas import RAW, RAW_FIELDS
 
@@ -38,13 +36,13 @@ def split_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `source_file` of every file below a folder that is not empty, without opening any."""
-    with _reporting_missing(folder):
+    with reporting_missing(folder):
         return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(_source())
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The `source_file` and `line` of plain or compressed files, given by name, folder or glob."""
-    with _reporting_missing(path):
+    with reporting_missing(path):
         return _name_lines(spark.read.text(path))
 
 
@@ -56,21 +54,10 @@ def read_raw_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def stream_raw_log(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The eight raw fields of the files that arrive in a folder, however old they are."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    with _reporting_missing(folder):
+    with reporting_missing(folder):
         return split_lines(_name_lines(reader.text(folder)))
 
 
-@contextmanager
-def _reporting_missing(path: str | list[str]) -> Iterator[None]:
-    """Turn Spark's complaint about an absent path into a `MissingInputError`."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingInputError(f"the input does not exist: {path}") from error
-
-
 def _source() -> Column:
     return F.col("_metadata.file_path").alias("source_file")
 

@@ -32,10 +32,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize` a frame and count its rows in the same pass."""
+def materialize_counted(frame: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
+    """`materialize` a frame, and in the same pass count its rows, or those whose `flag` is true."""
     size = Observation()
-    return materialize(frame.observe(size, F.count("*").alias("rows"))), size.get["rows"]
+    rows = F.count_if(flag) if flag else F.count("*")
+    return materialize(frame.observe(size, rows.alias("rows"))), size.get["rows"]
 
 
 def is_local(spark: SparkSession) -> bool:

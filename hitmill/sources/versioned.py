@@ -128,9 +128,7 @@ class VersionedTable:
         self, rows: DataFrame, partition_by: str | None, carried_over: DataFrame | None = None
     ) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
-        is_computed = partition_by is not None and partition_by not in rows.columns
-        computed = {PARTITION_KEY: F.expr(partition_by)} if is_computed else {}
-        columns = [] if partition_by is None else list(computed) or [partition_by]
+        columns, computed = _partition_columns(rows, partition_by)
         if columns:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.withColumns(computed).hint("rebalance", *columns)
@@ -159,6 +157,18 @@ def partition_names(keys: DataFrame) -> set[str]:
     return {name or NULL_PARTITION for (name,) in names.collect()}
 
 
+def _partition_columns(
+    rows: DataFrame, partition_by: str | None
+) -> tuple[list[str], dict[str, Column]]:
+    """The columns that name the folders, and those of them that the rows do not have yet."""
+    if partition_by is None:
+        return [], {}
+    # A folder's name cannot tell empty text from null, so a text column stays in the files too.
+    if dict(rows.dtypes).get(partition_by) in (None, "string"):
+        return [PARTITION_KEY], {PARTITION_KEY: F.expr(partition_by)}
+    return [partition_by], {}
+
+
 def _schema_of(rows: DataFrame) -> dict[str, Any]:
     fields = [T.StructField(column.name, column.dataType) for column in rows.schema]
     return T.StructType(fields).toNullable().jsonValue()

@@ -102,7 +102,12 @@ def new_clients(lines: DataFrame, history: DataFrame, table_path: str) -> DataSt
     add_up = totals_by(["client_ip"], {"first_received_at": F.min, "requests": F.sum})
 
     def apply(batch: DataFrame, sink: Sink) -> None:
-        sink.merge(add_up(batch).join(seen, "client_ip", "left_anti"), add_up)
+        with cached(add_up(batch)) as active:
+            # Once filled, the cache has a known size. If Spark finds it small, the history is
+            # only scanned for the batch's clients instead of being shuffled for every batch.
+            active.count()
+            returning = seen.join(active, "client_ip", "left_semi")
+            sink.merge(active.join(returning, "client_ip", "left_anti"), add_up)
 
     arrivals = split_lines(lines, keep=["received_at"]).selectExpr(
         "c0 AS client_ip", "received_at AS first_received_at", "1 AS requests"

@@ -1,7 +1,7 @@
 """Applying each batch of a stream to a table exactly once."""
 
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,7 +57,7 @@ class Sink:
         if not self.table.exists:
             self.rewrite(changes, (), layout)
             return
-        with cached(changes):
+        with cached(changes) if self.table.version.partition_by else nullcontext():
             partitions = self.table.partitions_of(changes)
             self.rewrite(reduce(self.table.read(partitions).unionByName(changes)), partitions)
 

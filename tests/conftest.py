@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from hitmill.session import start_session
 from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -14,15 +15,15 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(scratch))
-        # A zone with daylight saving, which no result may depend on.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(scratch),
+            # A zone with daylight saving, which no result may depend on.
+            "spark.sql.session.timeZone": "America/New_York",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -4,8 +4,10 @@ import datetime as dt
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,16 +16,26 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hitmill.schemas import TABLES
+from hitmill.sources.versioned import VersionedTable
 
 START = dt.datetime(2024, 3, 4)
 
 
+class Stop(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def arrow_table(rows: Iterable[Any], schema: T.StructType) -> pa.Table:
+    """A table from tuples, or from dicts in which absent columns are null."""
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def frame(spark: SparkSession, rows: Iterable[Any], schema: str | T.StructType) -> DataFrame:
-    """A frame from tuples, or from dicts in which absent columns are null."""
+    """A frame of such rows; a schema given as text is a table's name or a list of columns."""
     if isinstance(schema, str):
         schema = TABLES.get(schema) or T.StructType.fromDDL(schema)
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def hit(second: int = 0, client: str | None = "a", route: str | None = "/", **other: Any) -> dict:
@@ -61,6 +73,17 @@ def log_line(number: int, **other: str) -> str:
     return '{client} - - {stamp} "{request}" {status} {size}'.format(**fields)
 
 
+def delivery(line_id: int, second: int = 0, line: str | None = None) -> dict:
+    """A shipped line that arrived so many seconds after `START`; sound unless `line` is given."""
+    return {
+        "line_id": line_id,
+        "log_file": "a.log",
+        "line_no": line_id,
+        "received_at": at(second),
+        "line": log_line(line_id) if line is None else line,
+    }
+
+
 def write_lines(path: Path, lines: Iterable[str]) -> str:
     """Write a log file and return its folder."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -112,6 +135,22 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Raise `Stop` just before, or just after, the block's commit of that number to any table."""
+    commit, commits = VersionedTable._commit, count(1)
+
+    def commit_or_stop(table: VersionedTable, **changes: Any) -> None:
+        is_due = next(commits) == number
+        if after or not is_due:
+            commit(table, **changes)
+        if is_due:
+            raise Stop
+
+    with patch.object(VersionedTable, "_commit", commit_or_stop):
+        yield
+
+
 def _order(row: tuple) -> tuple:
     return tuple(f"{value + 0:.6e}" if isinstance(value, float) else repr(value) for value in row)
 
