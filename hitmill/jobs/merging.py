@@ -9,7 +9,7 @@ from hitmill.functions.text import is_blank
 from hitmill.operators.deliveries import DELIVERY, latest_deliveries
 from hitmill.operators.parsing import parse_requests
 from hitmill.sources.raw_log import split_lines
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import lookup_table
 from hitmill.sources.versioned import VersionedTable, partition_names
 
 # Ids rise over time, so a delivery touches few runs of ids. The runs share a fixed number of
@@ -63,4 +63,4 @@ def _stored_ids(table: VersionedTable, ids: DataFrame) -> DataFrame:
     # In a table that is divided in another way, an id's rows may lie anywhere.
     candidates = table.partitions_of(ids) if table.version.partition_by == BY_LINE_ID else None
     stored = table.read(candidates).select("line_id", table.partition_key).distinct()
-    return materialize(stored.join(ids.distinct(), "line_id", "left_semi"))
+    return lookup_table(stored.join(ids.distinct(), "line_id", "left_semi"))

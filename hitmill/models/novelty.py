@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions import http
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import lookup_table
 
 _VERBS = "GET,HEAD,POST,PUT,PATCH,DELETE,OPTIONS,CONNECT,TRACE"
 # Each trait's values are coded below this number, which bounds the size of a family's model.
@@ -43,7 +43,7 @@ def score_requests(requests: DataFrame, model: DataFrame) -> DataFrame:
     What a family has rarely shown is judged by how common it is in the whole history, so a new
     family with ordinary traits scores lower than a new family with odd ones.
     """
-    model = materialize(model)
+    model = lookup_table(model)
     total = model.agg(F.coalesce(F.sum("requests"), F.lit(0))).scalar()
     overall = (
         model.select(F.explode("counts").alias("code", "count"))

@@ -7,6 +7,7 @@ from hitmill.functions import dates, http, network
 from hitmill.functions.text import piece
 from hitmill.operators.metrics import bytes_sum
 from hitmill.operators.selection import dated, known, timed
+from hitmill.sources.scratch import lookup_table
 
 
 def activity(requests: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def traffic_per_block(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     Clients in no range form one row with a null `block_id`. Instead of a range join, each
     distinct client looks up its own prefix at each of the at most 33 lengths in use.
     """
-    ranges = _usable_ranges(blocks)
+    ranges = lookup_table(_usable_ranges(blocks))
     lengths = ranges.agg(F.collect_set("length")).scalar()
     candidates = (
         requests.groupBy("client_ip")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions import dates, http
 from hitmill.operators.selection import timed
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import lookup_table
 
 
 def error_episodes(
@@ -34,7 +34,7 @@ def error_episodes(
     }
     hit = timed(requests.where(is_error)).select(slot, "client_ip")
     return (
-        hit.join(materialize(bad_slots.withColumns(figures)), "slot")
+        hit.join(lookup_table(bad_slots.withColumns(figures)), "slot")
         .groupBy(*figures)
         .agg(F.count_distinct("client_ip").alias("clients_hit"))
     )
@@ -55,7 +55,7 @@ def spike_hours(requests: DataFrame, factor: float = 3) -> DataFrame:
     )
     # Joining first spares the shuffle all the clients of ordinary hours.
     clients = (
-        hourly.join(materialize(spikes), "hour")
+        hourly.join(lookup_table(spikes), "hour")
         .groupBy("hour", "requests", "usual", "client_ip")
         .agg(F.count("client_ip").alias("sent"))
     )

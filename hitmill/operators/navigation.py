@@ -92,11 +92,12 @@ def funnel(requests: DataFrame, steps: Sequence[str], max_pause: int = MAX_PAUSE
     if not steps:
         raise ValueError("a funnel needs at least one step")
     views = page_views(requests)
-    visit = ["client_ip", "session"]
+    visit, place = ["client_ip", "session"], F.struct(*VIEW_ORDER).alias("place")
+    step_views = materialize(views.where(F.col("route").isin(list(steps))).distinct())
     step_views = materialize(
-        views.where(F.col("route").isin(list(steps)))
-        .select("client_ip", slot(max_pause), "route", F.struct(*VIEW_ORDER).alias("place"))
-        .join(slot_sessions(views, max_pause), ["client_ip", "slot"])
+        step_views.select("client_ip", slot(max_pause), "route", place).join(
+            slot_sessions(views, max_pause), ["client_ip", "slot"]
+        )
     )
     reached: list[DataFrame] = []
     for number, route in enumerate(steps, start=1):

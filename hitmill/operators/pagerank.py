@@ -1,24 +1,32 @@
 """Weighted PageRank with a proven tolerance.
 
 Dead ends hand their rank to all nodes alike, which only scales the solution. So the steps compute
-`value = 1 + damping * inflow`, and the values are normalized at the end. If a step changes no
-value by more than e, every value is within a factor 1 ± e of its limit.
+`value = 1 + damping * inflow`, and the values are normalized at the end.
+
+If a step changes each value by at most e, every value is within a factor 1 ± e of its limit. The
+same holds for changes of at most e * value / horizon, where the *horizon* is the number of steps
+after which damping has worn away any total. Allowing both at once, and normalizing, doubles that
+error twice.
 
 The *state* has a row per node with its `value`, the `previous` one, and the one at the `start` of
 the current series of steps. It is checkpointed after each series, which is all that a lost
 executor can cost.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hitmill.operators.skew import BUSY_ROWS, with_group_totals
-from hitmill.sources.scratch import checkpoint, materialize
+from hitmill.sources.scratch import cached, checkpoint, materialize
 
 # Closed loops of two or three pages return to where they began after this many steps.
 _STEPS_PER_SERIES = 6
+# More than the values of any graph add up to.
+_LARGEST_TOTAL = 1e15
+_LINK_KEY = ["source", "shard"]
 
 
 class _Progress(NamedTuple):
@@ -33,39 +41,48 @@ class _Progress(NamedTuple):
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
-    """(node, rank) for edges (source, target, weight), each rank within a relative `tolerance`.
+    """(node, rank) for edges (source, target, weight), each within a relative `tolerance`."""
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("the damping must lie between 0 and 1, and the tolerance above 0")
+    links = materialize(_sharded_links(materialize(edges), damping, busy_rows))
+    # Kept partitioned and sorted as the join needs them, the links stay put from step to step.
+    with cached(links.repartition(*_LINK_KEY).sortWithinPartitions(*_LINK_KEY)) as links:
+        state = _converge(links, damping, tolerance / (4 + 3 * tolerance))
+    total = state.agg(F.sum("value")).scalar()
+    return state.select("node", (F.col("value") / total).alias("rank"))
+
+
+def _converge(links: DataFrame, damping: float, allowed_change: float) -> DataFrame:
+    """Run series of steps until the last one changes no value by more than is allowed.
 
     Closed loops shed their error only by `damping` per step. When progress has slowed to that
     rate, the error is cancelled by power extrapolation (Haveliwala, Kamvar and others, 2003).
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("the damping must be at least 0 and below 1, and the tolerance above 0")
-    links = materialize(_sharded_links(materialize(edges), damping, busy_rows))
     # The observed traffic into a node is already close to its rank.
     guess = (1 + F.sum("weight")).cast("double").alias("value")
-    progress = _settle(_gather(links, guess, F.lit(0.0).alias("previous")))
-
+    progress = _settle(_gather(links, guess, F.lit(0.0).alias("previous")), damping)
     slowest = damping**_STEPS_PER_SERIES
+    # Extrapolation magnifies the error of longer loops. So many series more than undo that.
+    patience = max(2, math.log((1 - slowest) / 4, slowest))
     changes: list[float] = []
-    while progress.change > tolerance / (2 + tolerance):
+    while progress.change > allowed_change:
         start = F.col("value") * progress.scale
-        if len(changes) >= 2 and changes[-1] > 0.6 * slowest * changes[-2]:
+        if len(changes) >= patience and changes[-1] > 0.6 * slowest * changes[-2]:
             start = (start - slowest * F.col("start")) / (1 - slowest)
             changes.clear()
         state = progress.state.withColumns({"value": start, "start": start})
         for _ in range(_STEPS_PER_SERIES):
             state = _step(state, links)
-        progress = _settle(state)
+        progress = _settle(state, damping)
         changes.append(progress.change)
-    total = progress.state.agg(F.sum("value")).scalar()
-    return progress.state.select("node", (F.col("value") / total).alias("rank"))
+    return progress.state
 
 
 def _step(state: DataFrame, links: DataFrame) -> DataFrame:
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     sent = state.select(F.col("node").alias("source"), shard, "value", "start")
     return _gather(
-        sent.join(links, ["source", "shard"]),
+        sent.join(links, _LINK_KEY),
         (1 + F.sum(F.col("share") * F.col("value"))).alias("value"),
         _own("value").alias("previous"),
         _own("start").alias("start"),
@@ -83,9 +100,11 @@ def _own(name: str) -> Column:
     return F.max(F.when(F.col("is_own"), F.col(name)))
 
 
-def _settle(state: DataFrame) -> _Progress:
-    change = F.coalesce(F.max(F.abs(F.col("value") - F.col("previous"))), F.lit(0.0))
-    scale = F.try_divide(F.count("*"), F.sum(F.col("value") * (1 - F.col("kept"))))
+def _settle(state: DataFrame, damping: float) -> _Progress:
+    value, previous = F.col("value"), F.col("previous")
+    horizon = (1 + math.log(_LARGEST_TOTAL)) / (1 - damping)
+    change = F.coalesce(F.max(F.abs(value - previous) / (1 + F.abs(value) / horizon)), F.lit(0.0))
+    scale = F.try_divide(F.count("*"), F.sum(value * (1 - F.col("kept"))))
     totals = Observation()
     settled = checkpoint(state.observe(totals, change.alias("change"), scale.alias("scale")))
     return _Progress(settled, **totals.get)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hitmill.functions import dates
 from hitmill.operators.selection import timed
 from hitmill.operators.skew import BUSY_ROWS, by_load
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import lookup_table, materialize
 
 MAX_PAUSE = 1_800
 
@@ -63,7 +63,7 @@ def sessionize(
             F.count("*").alias("requests"),
             F.sum("response_bytes").alias("response_bytes"),
         )
-        sessions = materialize(slot_sessions(rows, max_pause))
+        sessions = lookup_table(slot_sessions(rows, max_pause))
         return _summarize(spans.join(sessions, ["client_ip", "slot"]))
 
     return by_load(requests, "client_ip", ordinary, busy, busy_rows)

@@ -9,7 +9,7 @@ from hitmill.functions import dates
 from hitmill.operators.profiling import value_counts
 from hitmill.operators.ranking import top
 from hitmill.operators.selection import dated
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import lookup_table
 
 
 def distribution_drift(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,7 +52,7 @@ def _compare_weeks(weekly: DataFrame, counts: DataFrame, keys: list[str], count:
         .where((F.col("now") > 0) & (F.col("before") > 0))
         .withColumnsRenamed({"now": "all_now", "before": "all_before"})
     )
-    return _beside_previous(counts, keys, count).join(materialize(totals), "week_start")
+    return _beside_previous(counts, keys, count).join(lookup_table(totals), "week_start")
 
 
 def _beside_previous(counts: DataFrame, keys: list[str], count: str) -> DataFrame:

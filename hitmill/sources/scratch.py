@@ -1,13 +1,18 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Keeping intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.errors import HitmillError
 
+# Measured on the rows as JSON, which is close to what they take in memory.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder that `spark.checkpoint.dir` names."""
@@ -34,9 +39,32 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_counted(frame: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
     """`materialize` a frame, and in the same pass count its rows, or those whose `flag` is true."""
-    size = Observation()
-    rows = F.count_if(flag) if flag else F.count("*")
-    return materialize(frame.observe(size, rows.alias("rows"))), size.get["rows"]
+    return _materialize_measured(frame, F.count_if(flag) if flag else F.count("*"))
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """`materialize` the side of a join that is usually small, and broadcast it only if it is.
+
+    Beyond `MAX_BROADCAST_BYTES` both sides are shuffled, and Spark splits the skewed keys.
+    """
+    total_bytes = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    table, size = _materialize_measured(frame, total_bytes)
+    return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a block, and leave nothing behind.
+
+    The lineage stays, so the parts that a lost executor held are computed again.
+    """
+    if frame.is_cached:
+        yield frame
+        return
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,6 +72,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    observation = Observation()
+    return materialize(frame.observe(observation, measure.alias("size"))), observation.get["size"]
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

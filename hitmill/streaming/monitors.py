@@ -13,9 +13,9 @@ from hitmill.operators.profiling import MAX_NULL_PCT
 from hitmill.operators.selection import known, timed
 from hitmill.schemas import RAW_FIELDS
 from hitmill.sources.raw_log import split_lines
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import cached, materialize
 from hitmill.sources.versioned import VersionedTable
-from hitmill.streaming.sinks import Sink, by_period, cached, fitting_hours, table_writer, totals_by
+from hitmill.streaming.sinks import Sink, by_period, fitting_hours, table_writer, totals_by
 
 
 def status_windows(

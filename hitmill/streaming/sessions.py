@@ -1,14 +1,15 @@
 """Client sessions over a stream in which any request may come late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.functions import dates
 from hitmill.operators.selection import timed
 from hitmill.operators.sessions import MAX_PAUSE, slot, span_ends, with_session
+from hitmill.sources.scratch import cached
 from hitmill.sources.versioned import VersionedTable
-from hitmill.streaming.sinks import Sink, by_period, cached, fitting_hours, table_writer
+from hitmill.streaming.sinks import Sink, by_period, fitting_hours, table_writer
 
 
 def maintain_sessions(
@@ -34,7 +35,8 @@ def maintain_sessions(
                 sink.rewrite(_join_spans(_as_spans(candidates), max_pause), periods)
             else:
                 hours = period_hours or fitting_hours(arrived, "session_end")
-                sink.rewrite(arrived, (), by_period("session_end", hours))
+                layout = by_period("session_end", hours)
+                sink.table.replace(arrived, layout, period_hours=hours, **sink.receipt)
 
     moments = timed(requests, "client_ip").select("client_ip", "moment")
     return table_writer(moments, table_path, apply)
@@ -60,22 +62,33 @@ def _join_spans(spans: DataFrame, max_pause: int) -> DataFrame:
 
 
 def _affected_periods(table: VersionedTable, arrived: DataFrame, max_pause: int) -> set[str]:
-    """The periods within a pause of a new session, and those of sessions that span such a one."""
-
-    def period_ranges(sessions: DataFrame, margin: int) -> list[range]:
-        """The distinct ranges of periods that the sessions cover, widened by `margin` seconds."""
-        period, seconds = F.expr(table.version.partition_by), F.make_dt_interval(secs=F.lit(margin))
-        covered = (
-            sessions.withColumn("session_end", F.col("session_end") + seconds)
-            .withColumns({"high": period, "session_end": F.col("session_start") - seconds})
-            .groupBy("high")
-            .agg(F.min(period).alias("low"))
-        )
-        return [range(row.low, row.high + 1) for row in covered.collect()]
+    """The periods that hold a stored session which a new one may touch.
 
-    near = {period for periods in period_ranges(arrived, max_pause) for period in periods}
-    earliest = min(near, default=float("inf"))
-    later = {name for name in table.partitions if int(name) > earliest and int(name) not in near}
-    spanning = period_ranges(table.read(later), 0) if later else []
-    reaching_back = {periods[-1] for periods in spanning if not near.isdisjoint(periods)}
+    Such a session ends in a period near the new one, or else it is so long that it reaches back
+    into one from a later period.
+    """
+    width = table.version.notes["period_hours"] * dates.HOUR
+    near = {period for run in _covered_periods(arrived, width, max_pause) for period in run}
+    if not near:
+        return set()
+    later = {str(period) for period in set(map(int, table.partitions)) - near if period > min(near)}
+    runs = _covered_periods(table.read(later), width, margin=0) if later else []
+    reaching_back = {run[-1] for run in runs if not near.isdisjoint(run)}
     return {str(period) for period in near | reaching_back}
+
+
+def _covered_periods(sessions: DataFrame, width: int, margin: int) -> list[range]:
+    """For each period in which sessions end, the longest run of periods that one of them covers.
+
+    Sessions count as `margin` seconds longer at both ends.
+    """
+
+    def period(moment: Column) -> Column:
+        return F.floor(moment / width)
+
+    runs = (
+        _as_spans(sessions)
+        .groupBy(period(F.col("last") + margin))
+        .agg(F.min(period(F.col("first") - margin)))
+    )
+    return [range(first, last + 1) for last, first in runs.collect()]

@@ -1,7 +1,7 @@
 """Applying each batch of a stream to a table exactly once."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Collection, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hitmill.errors import TableConflictError
 from hitmill.functions import dates
 from hitmill.operators.skew import Combiner
+from hitmill.sources.scratch import cached
 from hitmill.sources.versioned import VersionedTable
 
 ROWS_PER_PARTITION = 20_000_000
@@ -89,21 +90,6 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the length of a block, so that a stream leaves nothing behind per batch.
-
-    The parts that a lost executor held are computed again from the batch.
-    """
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def totals_by(keys: list[str], combiners: Mapping[str, Combiner]) -> Reduction:
     """A reduction to one row per key that can be applied again to its own results."""
     figures = [combine(name).alias(name) for name, combine in combiners.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from hitmill.session import start_session
 from tests import odd_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.statements", "tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch),
+            # Many tiny jobs spend their time compiling, not running.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -9,7 +9,6 @@ from pathlib import Path
 from typing import Any
 from unittest.mock import patch
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -91,19 +90,6 @@ def write_lines(path: Path, lines: Iterable[str]) -> str:
     return str(path.parent)
 
 
-def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
-    for name in [*TABLES, "proxy_records"]:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.sql(statement)
-
-
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    expected = run_sql(data_dir, statement)
-    assert result.columns == list(expected.columns)
-    assert_rows(result, expected.fetchall())
-
-
 def assert_rows(result: DataFrame, expected: DataFrame | Iterable[Sequence[Any]]) -> None:
     """The same rows equally often, in any order; floats may differ by the order of summing."""
     if isinstance(expected, DataFrame):

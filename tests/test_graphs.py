@@ -10,7 +10,8 @@ import pytest
 from hitmill.operators import graphs
 from hitmill.operators.pagerank import page_rank
 from hitmill.plans import visits
-from tests.support import frame, run_sql
+from tests.statements import sql_rows
+from tests.support import frame
 
 
 def edge_frame(spark, edges):
@@ -48,18 +49,19 @@ def searched_hops(edges, start):
 
 
 def test_page_importance_is_within_its_tolerance_of_the_exact_solution(spark, data_dir):
-    moves = [row[:3] for row in run_sql(data_dir, visits.PAGE_TRANSITIONS_SQL).fetchall()]
+    moves = [row[:3] for row in sql_rows(data_dir, visits.PAGE_TRANSITIONS_SQL)]
     ranks = dict(visits.page_importance(spark, data_dir).collect())
     assert ranks == pytest.approx(solved_ranks(moves), rel=1e-3)
 
 
-def test_page_rank_copes_with_closed_loops_dead_ends_and_a_sharded_hub(spark):
-    loops = [*chain("a", 1), ("a1", "a0"), *chain("b", 4), ("b4", "b0")]
+@pytest.mark.parametrize("damping, ring", [(0.85, 5), (0.92, 4)])
+def test_page_rank_copes_with_closed_loops_dead_ends_and_a_sharded_hub(spark, damping, ring):
+    loops = [*chain("a", 1), ("a1", "a0"), *chain("b", ring - 1), (f"b{ring - 1}", "b0")]
     spokes = [("hub", node) for node in ["a0", "b0", *map(str, range(9))]]
     edges = [(*edge, 1 + place**3) for place, edge in enumerate([*loops, *spokes, ("1", "hub")])]
     weighted = frame(spark, edges, "source string, target string, weight long")
-    ranks = dict(page_rank(weighted, busy_rows=3).collect())
-    assert ranks == pytest.approx(solved_ranks(edges), rel=1e-3)
+    ranks = dict(page_rank(weighted, damping, busy_rows=3).collect())
+    assert ranks == pytest.approx(solved_ranks(edges, damping), rel=1e-3)
 
 
 def test_hops_follow_the_direction_of_edges(spark):

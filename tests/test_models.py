@@ -11,7 +11,8 @@ from hitmill.functions.dates import HOUR
 from hitmill.models import bots, forecast, novelty, segments, templates
 from hitmill.plans import models, terms
 from hitmill.sources.tables import read_requests, read_table
-from tests.support import START, assert_rows, frame, hit, run_sql, staged
+from tests.statements import sql_rows
+from tests.support import START, assert_rows, frame, hit, staged
 
 ROLES_SQL = f"""
 SELECT client_ip,
@@ -25,7 +26,7 @@ LEFT JOIN (
 
 def test_every_client_gets_its_role_and_a_score(spark, data_dir):
     scored = models.classify_bot_clients(spark, data_dir)
-    assert_rows(scored.drop("bot_score"), run_sql(data_dir, ROLES_SQL).fetchall())
+    assert_rows(scored.drop("bot_score"), sql_rows(data_dir, ROLES_SQL))
     assert all(0 <= row.bot_score <= 1 for row in scored.collect())
 
 
@@ -57,7 +58,7 @@ def test_clients_are_nearest_to_the_mean_of_their_own_segment(spark, data_dir):
         SELECT client_ip, count(*), count(DISTINCT route),
             count(*) FILTER ({terms.CLIENT_ERROR}) / count(*)
         FROM staged_requests WHERE client_ip IS NOT NULL GROUP BY client_ip"""
-    assert_rows(clients.drop("segment"), run_sql(data_dir, figures).fetchall())
+    assert_rows(clients.drop("segment"), sql_rows(data_dir, figures))
 
     table = np.array(clients.drop("client_ip").collect())
     points, own = np.column_stack([np.log1p(table[:, :2]), table[:, 2]]), table[:, 3]
@@ -81,7 +82,7 @@ def test_the_forecast_covers_every_hour_of_the_week(spark, data_dir):
         FROM (SELECT TIMESTAMP '{models.FORECAST_CUTOFF}' + to_hours(range) AS hour_start
               FROM range(168))
         LEFT JOIN {terms.TIMED_REQUESTS} ON date_trunc('hour', moment) = hour_start GROUP BY ALL"""
-    assert_rows(week.drop("forecast"), run_sql(data_dir, actual).fetchall())
+    assert_rows(week.drop("forecast"), sql_rows(data_dir, actual))
     assert all(0 <= row.forecast < math.inf for row in week.collect())
 
 
@@ -105,7 +106,7 @@ def test_a_steady_rhythm_is_forecast_exactly(spark):
 
 def test_every_line_gets_a_finite_score_of_novelty(spark, data_dir):
     scored = models.score_unusual_requests(spark, data_dir).collect()
-    lines = run_sql(data_dir, f"SELECT line_id FROM {terms.RAW_LOG}").fetchall()
+    lines = sql_rows(data_dir, f"SELECT line_id FROM {terms.RAW_LOG}")
     assert sorted(row[:1] for row in scored) == sorted(lines)
     assert all(0 <= row.score < math.inf and row.reason for row in scored)
 
@@ -147,5 +148,5 @@ def test_slugs_and_file_names_fold_but_fixed_endpoints_stay(spark):
 
 def test_templates_account_for_every_route_and_request(spark, data_dir):
     found = models.learn_route_templates(spark, data_dir).collect()
-    totals = run_sql(data_dir, "SELECT count(DISTINCT route), count(route) FROM staged_requests")
-    assert [(sum(r.routes for r in found), sum(r.requests for r in found))] == totals.fetchall()
+    totals = sql_rows(data_dir, "SELECT count(DISTINCT route), count(route) FROM staged_requests")
+    assert [(sum(r.routes for r in found), sum(r.requests for r in found))] == totals

@@ -8,7 +8,8 @@ from hitmill.operators import pruning
 from hitmill.operators.profiling import profile_columns
 from hitmill.plans import quality
 from hitmill.sources.tables import read_table
-from tests.support import assert_rows, frame, run_sql
+from tests.statements import sql_rows
+from tests.support import assert_rows, frame
 
 SCHEMA = "amount int, label string"
 
@@ -75,7 +76,7 @@ def test_the_screen_judges_nulls_before_variety(spark):
 def test_pruning_the_proxy_log_keeps_all_rows_of_the_other_columns(spark, data_dir):
     statements = (quality.DROP_HIGH_NULL_COLUMNS_SQL, quality.DROP_LOW_CARDINALITY_COLUMNS_SQL)
     doomed = " UNION ".join(f"SELECT column_name FROM ({sql}) WHERE dropped" for sql in statements)
-    names = [name for (name,) in run_sql(data_dir, doomed).fetchall()]
+    names = [name for (name,) in sql_rows(data_dir, doomed)]
     expected = read_table(spark, data_dir, "proxy_records").drop(*names)
     pruned = quality.pruned_proxy_records(spark, data_dir)
     assert pruned.schema == expected.schema

@@ -4,7 +4,7 @@ import pytest
 
 from hitmill.errors import RequiredFieldError
 from hitmill.plans.catalog import named_queries, statement_of
-from tests.support import assert_matches_sql
+from tests.statements import assert_matches_sql
 
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 SCREENED = ("stage_access_log", "access_log_job")

@@ -6,6 +6,7 @@ import pytest
 
 from hitmill.errors import HitmillError
 from hitmill.sources import scratch
+from tests.support import executed_plan
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
@@ -14,6 +15,14 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in table.inputFiles()[0]
 
 
+@pytest.mark.parametrize("width, join", [(10, "BroadcastHashJoin"), (10**6, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_if_its_rows_are_small_in_all(spark, width, join):
+    side = scratch.lookup_table(spark.range(70).selectExpr("id", f"repeat('x', {width}) AS text"))
+    joined = spark.range(10**7).join(side, "id").selectExpr("length(text)")
+    assert join in executed_plan(joined)
+    assert joined.collect() == [(width,)] * 70
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitmill.operators import sketches
 from hitmill.plans import estimates, terms
-from tests.support import run_sql
+from tests.statements import sql_rows
 
 
 def nan_last(value):
@@ -36,13 +36,13 @@ def assert_heavy_hitters(found, counts):
 
 
 def test_distinct_clients_of_every_period(spark, data_dir):
-    exact = run_sql(
+    exact = sql_rows(
         data_dir,
         f"""SELECT grain, date_trunc(nullif(grain, 'all'), request_date)::DATE,
                 count(DISTINCT client_ip)
             FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain FROM staged_requests)
             WHERE client_ip IS NOT NULL AND {terms.REAL_DATE} GROUP BY ALL""",
-    ).fetchall()
+    )
     found = estimates.approx_distinct_clients(spark, data_dir).collect()
     expected = {row[:2]: pytest.approx(row[2], rel=0.03) for row in exact}
     assert {row[:2]: row[2] for row in found} == expected
@@ -52,7 +52,7 @@ def test_daily_size_quantiles(spark, data_dir):
     statement = f"""
         SELECT request_date, list(response_bytes) FROM staged_requests
         WHERE response_bytes IS NOT NULL AND {terms.REAL_DATE} GROUP BY ALL"""
-    sizes = dict(run_sql(data_dir, statement).fetchall())
+    sizes = dict(sql_rows(data_dir, statement))
     found = estimates.approx_bytes_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted((day, len(sizes[day])) for day in sizes)
     for day, _, *quantiles in found:

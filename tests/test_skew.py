@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from hitmill.operators import deliveries, navigation, sessions, skew
 from hitmill.plans import quality, visits
 from hitmill.sources.tables import read_requests, read_table
-from tests.support import assert_matches_sql, assert_rows, hit, settings, staged
+from tests.statements import assert_matches_sql
+from tests.support import assert_rows, hit, settings, staged
 
 BUSY_PLANS = [
     (sessions.sessionize, visits.CLIENT_SESSIONS_SQL),
