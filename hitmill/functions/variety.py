@@ -1,4 +1,4 @@
-"""Counting distinct values in eight bytes of aggregation state."""
+"""Bounding the number of distinct values from below, in eight bytes of aggregation state."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from hitmill.functions.text import ColumnOrName
 _BITS = 64
 
 
-def count_small_numbers(number: Column) -> Column:
-    """Aggregate: the exact number of distinct integers from 0 to 63, ignoring null."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
-    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
-
-
 def variety(value: ColumnOrName) -> Column:
-    """Aggregate: a lower bound, at most 64, on the distinct values, null counting as one."""
-    return count_small_numbers(F.pmod(F.xxhash64(value), F.lit(_BITS)))
+    """Aggregate: a lower bound, at most 64, on the distinct values, null counting as one.
+
+    Each value sets the bit that its hash picks. Equal values pick the same one, so there are at
+    least as many values as set bits.
+    """
+    place = F.pmod(F.xxhash64(value), F.lit(_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))

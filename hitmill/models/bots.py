@@ -1,6 +1,8 @@
 """Telling robots from people by how they request."""
 
 import datetime as dt
+import math
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,8 +19,22 @@ from hitmill.sources.scratch import checkpoint
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
+@dataclass(frozen=True)
+class BotModel:
+    """A logistic regression on the columns of `behaviour`. It is plain numbers, fit for JSON."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def score(self) -> Column:
+        """The chance that a row of `behaviour` is that of a robot."""
+        terms = [F.col(feature) * weight for feature, weight in self.weights.items()]
+        # The last digits of a fit depend on the order in which tasks finish; six are repeatable.
+        return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), 6)
+
+
 def score_clients(requests: DataFrame, labels: DataFrame, test_from: dt.date) -> Evaluated:
-    """Give every client a `role` and a `bot_score` from 0 to 1, by logistic regression.
+    """Give every client a `role` and a `bot_score` from 0 to 1.
 
     A client's label is its latest decided verdict. Those dated before `test_from` are learned
     from; the others only measure the quality, as the area under the ROC curve.
@@ -30,9 +46,8 @@ def score_clients(requests: DataFrame, labels: DataFrame, test_from: dt.date) ->
     )
     clients = behaviour(requests).join(latest_verdicts(labels), "client_ip", "left")
     clients = checkpoint(clients.withColumn("role", role))
-    # The last digits of a fit depend on the order in which tasks finish; six are repeatable.
-    score = F.round(_fit(clients.where(F.col("role") == TRAIN)), 6)
-    scored = clients.withColumn("bot_score", score)
+    model = fit(clients.where(F.col("role") == TRAIN))
+    scored = clients.withColumn("bot_score", model.score())
     quality = _quality(scored.where(F.col("role") == TEST))
     return Evaluated(scored.select("client_ip", "role", "bot_score"), quality)
 
@@ -51,40 +66,43 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def behaviour(requests: DataFrame) -> DataFrame:
-    """An array of `features` per client, from one aggregate whose state has a fixed size."""
+    """A column per feature for each client, from one aggregate whose state has a fixed size."""
+    features = [feature.alias(name) for name, feature in _features().items()]
+    return known(requests, "client_ip").groupBy("client_ip").agg(*features)
+
+
+def fit(labelled: DataFrame) -> BotModel:
+    """Learn from rows of `behaviour` with a `label`. If all are of one kind, so is the guess."""
+    clients, robots = _class_sizes(labelled)
+    if robots in (0, clients):
+        return BotModel(math.log((robots + 1) / (clients - robots + 1)), {})
+    names = list(_features())
+    vectors = labelled.select("label", array_to_vector(F.array(names)).alias("features"))
+    fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
+    return BotModel(fitted.intercept, dict(zip(names, map(float, fitted.coefficients))))
+
+
+def _features() -> dict[str, Column]:
     status, verb, hour = F.col("http_status"), F.col("verb"), F.substring("request_time", 1, 2)
+    habits = {
+        "page": http.is_page("route"),
+        "client_error": status.startswith("4"),
+        "not_found": status == "404",
+        "not_modified": status == "304",
+        "redirect": status.isin("301", "302"),
+        "head": verb == "HEAD",
+        "post": verb == "POST",
+        "night": hour < "06",
+    }
     total = F.count("*")
-    habits = [
-        http.is_page("route"),
-        status.startswith("4"),
-        status == "404",
-        status == "304",
-        status.isin("301", "302"),
-        verb == "HEAD",
-        verb == "POST",
-        hour < "06",
-    ]
-    # Smoothed log-odds, so that a share counts for more the more requests back it.
-    counts = [F.count_if(habit) for habit in habits]
-    features = [
-        *[F.log((count + 0.5) / (total - count + 0.5)) for count in counts],
-        *[count / total for count in counts],
-        *[F.log(variety(column)) for column in ("route", "request_date", hour, "request_time")],
-        F.log(total),
-    ]
-    by_client = known(requests, "client_ip").groupBy("client_ip")
-    return by_client.agg(F.array(features).alias("features"))
-
-
-def _fit(train: DataFrame) -> Column:
-    """The fitted probability as an expression over `features`."""
-    clients, robots = _class_sizes(train)
-    if robots in (0, clients):
-        return F.lit((robots + 1) / (clients + 2))
-    learner = LogisticRegression(regParam=0.01, tol=1e-4)
-    model = learner.fit(train.select("label", array_to_vector("features").alias("features")))
-    terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    features = {"log_requests": F.log(total)}
+    for name, habit in habits.items():
+        count = F.count_if(habit)
+        features[f"{name}_share"] = count / total
+        # Smoothed odds let a share count for more the more requests back it.
+        features[f"{name}_log_odds"] = F.log((count + 0.5) / (total - count + 0.5))
+    varied = {"routes": "route", "days": "request_date", "hours": hour, "times": "request_time"}
+    return features | {f"log_{name}": F.log(variety(value)) for name, value in varied.items()}
 
 
 def _quality(test: DataFrame) -> dict[str, float | None]:

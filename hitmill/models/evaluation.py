@@ -1,6 +1,5 @@
 """Predictions that come with a measure of how good they are."""
 
-import json
 import logging
 from dataclasses import dataclass
 
@@ -20,6 +19,6 @@ class Evaluated:
 
     def report(self, path: str) -> DataFrame:
         """Log the quality, write it to `path` as JSON, and return the predictions."""
-        log.info("quality on held-out data, written to %s: %s", path, json.dumps(self.quality))
+        log.info("quality on held-out data: %s", self.quality | {"written_to": path})
         files.write_json(self.predictions.sparkSession, path, self.quality)
         return self.predictions

@@ -5,13 +5,16 @@ siblings take many values, the position is a variable and they fold into `{name}
 ending. Folding makes new siblings further right, so it repeats until nothing changes.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions import http
 from hitmill.operators.selection import known
 from hitmill.operators.skew import with_group_totals
-from hitmill.sources.scratch import materialize, materialize_counted
+from hitmill.sources.scratch import lookup_table, materialize, materialize_counted
 
 PLACEHOLDER = "{name}"
 
@@ -21,10 +24,25 @@ _FOLDER_FACTOR = 10
 _SECTION_SHARE = 0.005
 
 
-def learn_templates(requests: DataFrame, min_variants: int = 8) -> DataFrame:
-    """Per learned `template`: its routes, requests, requests `served` and one example route.
+@dataclass(frozen=True)
+class Templates:
+    """What was learned. `summary` has a row per `template` with its routes, its requests, those
+    that were `served`, and an example route. `folds` has the `places` that each pass folded."""
+
+    summary: DataFrame
+    folds: list[DataFrame]
+
+    def label(self, requests: DataFrame) -> DataFrame:
+        """Add each request's `template`. In a route not learned from, only ids and tokens fold."""
+        labelled = requests.withColumn("template", http.route_template("route"))
+        folded = reduce(_folded, map(lookup_table, self.folds), labelled)
+        return folded.select(*requests.columns, "template")
+
+
+def learn_templates(requests: DataFrame, min_variants: int = 8) -> Templates:
+    """Fold every position at which siblings take at least `min_variants` values.
 
-    Segments that were served (2xx or 3xx) are judged apart from those that never were, so that a
+    Segments that are mostly served (2xx or 3xx) are judged apart from the others, so that a
     scanner's guesses cannot turn a real endpoint beside them into a variable.
     """
     is_served = http.is_served("http_status")
@@ -34,26 +52,23 @@ def learn_templates(requests: DataFrame, min_variants: int = 8) -> DataFrame:
         .agg(F.count("*").alias("requests"), F.count_if(is_served).alias("served"))
         .withColumns({"template": http.route_template("example"), "routes": F.lit(1)})
     )
-    templates = materialize(_merge_equal(routes))
+    templates, folds = materialize(_merge_equal(routes)), []
     while True:
         segments = _segments(templates)
         variables, found = materialize_counted(_variable_segments(segments, min_variants))
         if not found:
-            return templates
-        places = (
-            segments.join(variables, ["siblings", "segment"], "left_semi")
-            .groupBy("template")
-            .agg(F.collect_list("place").alias("places"))
-        )
-        folded = templates.join(places, "template", "left").withColumn("template", _fold())
-        templates = materialize(_merge_equal(folded))
+            return Templates(templates, folds)
+        folding = segments.join(variables, ["siblings", "segment"], "left_semi")
+        folds.append(folding.groupBy("template").agg(F.collect_list("place").alias("places")))
+        templates = materialize(_merge_equal(_folded(templates, folds[-1])))
 
 
 def _merge_equal(templates: DataFrame) -> DataFrame:
-    return templates.groupBy("template").agg(
-        *[F.sum(name).alias(name) for name in ("routes", "requests", "served")],
-        F.min("example").alias("example"),
-    )
+    return templates.groupBy("template").agg(*_counts(), F.min("example").alias("example"))
+
+
+def _counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("routes", "requests", "served")]
 
 
 def _segments(templates: DataFrame) -> DataFrame:
@@ -70,7 +85,8 @@ def _segments(templates: DataFrame) -> DataFrame:
 
 def _variable_segments(segments: DataFrame, min_variants: int) -> DataFrame:
     """The (siblings, segment) pairs that are still literal but should fold."""
-    segment, routes, is_served = F.col("segment"), F.col("routes"), F.col("served") > 0
+    segment, routes = F.col("segment"), F.col("routes")
+    is_served = 2 * F.col("served") >= F.col("requests")
     is_folded = segment.startswith(PLACEHOLDER)
     # A sibling that has been folded already stands for many.
     variants = F.when(is_folded, min_variants).otherwise(1)
@@ -82,9 +98,7 @@ def _variable_segments(segments: DataFrame, min_variants: int) -> DataFrame:
         "unserved_routes": (F.sum, F.when(~is_served, routes)),
         "unserved_variants": (F.sum, F.when(~is_served, variants)),
     }
-    distinct = segments.groupBy("siblings", "place", "segment").agg(
-        F.sum("routes").alias("routes"), F.sum("served").alias("served")
-    )
+    distinct = segments.groupBy("siblings", "place", "segment").agg(*_counts())
     rivals = F.when(is_served, F.col("served_variants")).otherwise(F.col("all_variants"))
     average = F.when(is_served, F.col("served_routes") / F.col("served_variants")).otherwise(
         F.col("unserved_routes") / F.col("unserved_variants")
@@ -99,12 +113,13 @@ def _variable_segments(segments: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
-def _fold() -> Column:
-    """The template with the segments at `places` replaced by the placeholder."""
+def _folded(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows with the placeholder for the segments at the `places` of their `template`."""
 
     def fold(segment: Column, place: Column) -> Column:
         ending = F.nullif(http.file_type(segment), F.lit(http.NO_FILE_TYPE))
         folded = F.concat_ws(".", F.lit(PLACEHOLDER), F.when(ending.rlike("^[a-z]"), ending))
         return F.when(F.array_contains("places", place), folded).otherwise(segment)
 
-    return F.array_join(F.transform(F.split("template", "/"), fold), "/")
+    template = F.array_join(F.transform(F.split("template", "/"), fold), "/")
+    return rows.join(places, "template", "left").withColumn("template", template)

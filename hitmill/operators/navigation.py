@@ -11,7 +11,7 @@ from hitmill.operators.pagerank import page_rank
 from hitmill.operators.ranking import top
 from hitmill.operators.sessions import MAX_PAUSE, slot, slot_sessions, span_ends, with_session
 from hitmill.operators.skew import BUSY_ROWS, with_group_totals
-from hitmill.operators.visits import VIEW_ORDER, nearby_views, page_views
+from hitmill.operators.visits import VIEW_ORDER, missed_pages, nearby_views, page_views
 from hitmill.sources.scratch import materialize
 
 
@@ -55,6 +55,21 @@ def related(
     return top(pairs.select(both_ways, "clients"), k, "clients", "related_route", per=["route"])
 
 
+def dead_links(
+    requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
+    """How often, and for how many clients, a view of one page led straight to a missing one.
+
+    The log has no referrer, so this is the best hint at where a dead link is. One that many
+    clients follow is more likely real than a scanner's guess.
+    """
+    return (
+        missed_pages(requests, max_pause, busy_rows)
+        .groupBy("from_route", "missing_route")
+        .agg(F.count("*").alias("misses"), F.count_distinct("client_ip").alias("clients"))
+    )
+
+
 def entries_and_exits(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """Per page: its views, and the visits that begin on it, end on it and see nothing else."""
     views = page_views(requests)

@@ -4,6 +4,8 @@ A *visit* is a session of page views. Views are ordered by moment, then by line
 has one, then by route.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,10 +20,8 @@ VIEW_ORDER = ("moment", "line_id", "route")
 
 def page_views(requests: DataFrame) -> DataFrame:
     """The successful or redirected page requests that have a client and a moment."""
-    if "line_id" not in requests.columns:
-        requests = requests.withColumn("line_id", F.lit(0))
-    pages = requests.where(http.is_served("http_status") & http.is_page("route"))
-    return timed(pages, "client_ip").select("client_ip", *VIEW_ORDER)
+    served = requests.where(http.is_served("http_status"))
+    return _page_requests(served).select("client_ip", *VIEW_ORDER)
 
 
 def nearby_views(
@@ -29,32 +29,75 @@ def nearby_views(
 ) -> DataFrame:
     """(client_ip, from_route, to_route) for views of different routes in one visit, where
     `to_route` is viewed at most `reach` places after `from_route`."""
-    views = by_load(
+    pairs = _with_earlier_routes(requests, page_views, reach, max_pause, busy_rows).select(
+        "client_ip", F.explode("earlier").alias("from_route"), F.col("route").alias("to_route")
+    )
+    return pairs.where(F.col("from_route") != F.col("to_route"))
+
+
+def missed_pages(
+    requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
+    """(client_ip, from_route, missing_route) for each page request that was answered with 404
+    straight after a view of another page."""
+    is_missing = F.col("http_status") == "404"
+
+    def attempts(rows: DataFrame) -> DataFrame:
+        return _page_requests(rows.where(http.is_served("http_status") | is_missing)).select(
+            "client_ip",
+            "moment",
+            "line_id",
+            F.when(~is_missing, F.col("route")).alias("route"),
+            F.when(is_missing, F.col("route")).alias("missing_route"),
+        )
+
+    steps = _with_earlier_routes(requests, attempts, 1, max_pause, busy_rows).select(
+        "client_ip", F.get("earlier", 0).alias("from_route"), "missing_route"
+    )
+    return steps.where(F.col("from_route") != F.col("missing_route"))
+
+
+def _page_requests(requests: DataFrame) -> DataFrame:
+    if "line_id" not in requests.columns:
+        requests = requests.withColumn("line_id", F.lit(0))
+    return timed(requests.where(http.is_page("route")), "client_ip")
+
+
+def _with_earlier_routes(
+    requests: DataFrame,
+    views_of: Callable[[DataFrame], DataFrame],
+    reach: int,
+    max_pause: int,
+    busy_rows: int,
+) -> DataFrame:
+    """The views, each with the routes of the `reach` views before it in `earlier`.
+
+    `views_of` gives `client_ip` and then the columns that order a client's views.
+    """
+    return by_load(
         requests,
         "client_ip",
-        ordinary_plan=lambda rows: _look_back(page_views(rows), reach, max_pause),
-        busy_plan=lambda rows: _look_back_in_chunks(page_views(rows), reach, max_pause),
+        ordinary_plan=lambda rows: _look_back(views_of(rows), reach, max_pause),
+        busy_plan=lambda rows: _look_back_in_chunks(views_of(rows), reach, max_pause),
         busy_rows=busy_rows,
     )
-    pairs = views.select(
-        "client_ip", F.explode("earlier").alias("from_route"), F.col("route").alias("to_route")
-    )
-    return pairs.where(F.col("from_route") != F.col("to_route"))
 
 
 def _earlier_routes(timeline: WindowSpec, reach: int, max_pause: int) -> Column:
     """The routes of the `reach` preceding views, with null for those of an earlier visit."""
-    moments = [F.lag("moment", places).over(timeline) for places in range(reach + 1)]
+    moments = [F.col("moment")]
     routes, same_visit = [], F.lit(True)
     for places in range(1, reach + 1):
-        same_visit &= moments[places - 1] - moments[places] <= max_pause
+        moments.append(F.lag("moment", places).over(timeline))
+        same_visit &= moments[-2] - moments[-1] <= max_pause
         routes.append(F.when(same_visit, F.lag("route", places).over(timeline)))
     return F.array(*routes).alias("earlier")
 
 
 def _look_back(views: DataFrame, reach: int, max_pause: int) -> DataFrame:
-    timeline = Window.partitionBy("client_ip").orderBy(*VIEW_ORDER)
-    return views.select("client_ip", "route", _earlier_routes(timeline, reach, max_pause))
+    client, *order = views.columns
+    timeline = Window.partitionBy(client).orderBy(*order)
+    return views.select("*", _earlier_routes(timeline, reach, max_pause))
 
 
 def _look_back_in_chunks(views: DataFrame, reach: int, max_pause: int) -> DataFrame:
@@ -65,22 +108,22 @@ def _look_back_in_chunks(views: DataFrame, reach: int, max_pause: int) -> DataFr
     can see there are the last `reach` views of earlier chunks. A second window over just these
     ends completes them.
     """
-    order = [*VIEW_ORDER, "copy"]
-    chunk = Window.partitionBy("client_ip", "chunk").orderBy(*order)
+    client, *order = *views.columns, "copy"
+    chunk = Window.partitionBy(client, "chunk").orderBy(*order)
     # Chunk borders differ from run to run. The checkpoint fixes them for both uses below.
     marked = checkpoint(
         views.withColumn("copy", F.monotonically_increasing_id())
-        .repartitionByRange("client_ip", *order)
+        .repartitionByRange(client, *order)
         .withColumn("chunk", F.spark_partition_id())
         .select(
-            "client_ip",
+            client,
             *order,
             _earlier_routes(chunk, reach, max_pause),
             F.lag("moment", reach).over(chunk).isNull().alias("is_head"),
             F.lead("moment", reach).over(chunk).isNull().alias("is_tail"),
         )
     )
-    timeline = Window.partitionBy("client_ip").orderBy(*order)
+    timeline = Window.partitionBy(client).orderBy(*order)
     ends = marked.where(F.col("is_head") | F.col("is_tail"))
     heads = ends.withColumn("earlier", _earlier_routes(timeline, reach, max_pause)).where("is_head")
-    return marked.where(~F.col("is_head")).union(heads).select("client_ip", "route", "earlier")
+    return marked.where(~F.col("is_head")).union(heads).select(*views.columns, "earlier")

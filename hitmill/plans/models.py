@@ -42,4 +42,4 @@ def score_unusual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_route_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the site's endpoint templates, variable slugs and file names included."""
-    return templates.learn_templates(read_requests(spark, data_dir))
+    return templates.learn_templates(read_requests(spark, data_dir)).summary

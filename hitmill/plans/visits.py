@@ -20,7 +20,8 @@ def sessions_sql(condition: str) -> str:
         WINDOW timeline AS (PARTITION BY client_ip ORDER BY moment, line_id, route)))"""
 
 
-PAGE_VIEWS = sessions_sql(f"{terms.PAGE} AND regexp_matches(http_status, '^[23]')")
+SERVED = "regexp_matches(http_status, '^[23]')"
+PAGE_VIEWS = sessions_sql(f"{terms.PAGE} AND {SERVED}")
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +118,27 @@ SELECT route,
 FROM pairs QUALIFY rank <= 5"""
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pages from which visitors go straight to a page that is not found."""
+    return navigation.dead_links(read_requests(spark, data_dir))
+
+
+BROKEN_LINKS_SQL = f"""
+WITH attempts AS (
+    SELECT *, http_status = '404' AS missing FROM {terms.TIMED_REQUESTS}
+    WHERE client_ip IS NOT NULL AND {terms.PAGE} AND (missing OR {SERVED})),
+steps AS (
+    SELECT *, lag(attempts) OVER (
+        PARTITION BY client_ip ORDER BY moment, line_id, missing DESC, route) AS earlier
+    FROM attempts)
+SELECT earlier.route AS from_route, route AS missing_route,
+    count(*) AS misses, count(DISTINCT client_ip) AS clients
+FROM steps
+WHERE missing AND NOT earlier.missing AND route <> earlier.route
+    AND moment <= earlier.moment + INTERVAL 1800 SECOND
+GROUP BY ALL"""
+
+
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank pages by how much of the visitors' navigation flows through them."""
     return navigation.importance(read_requests(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitmill.errors import reporting_missing
 from hitmill.functions.text import is_blank
 from hitmill.schemas import RAW, RAW_FIELDS
+from hitmill.sources.tables import spread
 
 # Spark's CSV parser fails the job on a line with more fields than this. A line that is long
 # enough to have that many sheds the fields after its eighth beforehand.
@@ -43,19 +44,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The `source_file` and `line` of plain or compressed files, given by name, folder or glob."""
     with reporting_missing(path):
-        return _name_lines(spark.read.text(path))
+        return _name_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def read_raw_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read log files into the eight raw fields, whatever their first line holds."""
-    return split_lines(read_lines(spark, path))
+    return split_lines(spread(read_lines(spark, path).select("line")))
 
 
 def stream_raw_log(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The eight raw fields of the files that arrive in a folder, however old they are."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     with reporting_missing(folder):
-        return split_lines(_name_lines(reader.text(folder)))
+        return split_lines(_name_lines(reader.text(folder, recursiveFileLookup=True)))
 
 
 def _source() -> Column:

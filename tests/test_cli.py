@@ -33,7 +33,7 @@ def test_run_prints_the_report_that_it_wrote_and_logs_json(run, logs, tmp_path):
     assert printed == report.read_text()
     assert json.loads(printed)["distinct_clients"] == 9
     records = [json.loads(line) for line in log_file.read_text().splitlines()]
-    assert "too_few_values" in records[0]["message"]
+    assert records[0]["details"]["too_few_values"] == ["c1", "c2", "c4"]
 
 
 def test_screen_takes_its_limits_from_the_options(run, logs):

@@ -1,6 +1,8 @@
 """The learned models: quality on held-out data, no leaks, and sense on small and odd input."""
 
+import dataclasses
 import datetime as dt
+import json
 import math
 
 import numpy as np
@@ -43,6 +45,18 @@ def test_robots_are_told_apart_without_the_held_out_verdicts(spark, large_dir):
     assert_rows(rescored.predictions, scored.predictions)
 
 
+def test_a_stored_model_scores_clients_that_it_has_not_seen(spark):
+    def requests(*clients):
+        verbs = {client: "HEAD" if client.startswith("robot") else "GET" for client in clients}
+        return staged(spark, [hit(client=client, verb=verb) for client, verb in verbs.items()])
+
+    seen = bots.behaviour(requests("robot1", "robot2", "person1", "person2"))
+    model = bots.fit(seen.withColumn("label", F.col("client_ip").startswith("robot").cast("int")))
+    stored = bots.BotModel(**json.loads(json.dumps(dataclasses.asdict(model))))
+    unseen = bots.behaviour(requests("robot3", "person3"))
+    assert_rows(unseen.where(stored.score() > 0.5).select("client_ip"), [("robot3",)])
+
+
 def test_the_latest_decided_verdict_counts_and_robot_wins_a_day(spark):
     early, late = dt.date(2024, 4, 1), dt.date(2024, 4, 2)
     verdicts = [("a", True, early), ("a", False, late), ("b", False, late), ("b", True, late)]
@@ -135,7 +149,9 @@ def test_slugs_and_file_names_fold_but_fixed_endpoints_stay(spark):
     hits += [hit(route=f"/img/{place}/{word}.PNG") for place, word in enumerate(words)]
     hits += [hit(route=route) for route in ("/account/login", "/account/logout", "/", None)]
     hits += [hit(route=f"/account/{word}", http_status="404") for word in words]
-    found = templates.learn_templates(staged(spark, hits)).select("template", "routes")
+    learned = templates.learn_templates(staged(spark, hits))
+    found = learned.summary.select("template", "routes")
+    assert_rows(learned.label(staged(spark, hits)).groupBy("template").count().dropna(), found)
     assert dict(found.collect()) == {
         "/blog/{name}/comments": 18,
         "/img/{id}/{name}.png": 18,

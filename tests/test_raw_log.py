@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import random
 
 import pytest
 
@@ -37,11 +38,25 @@ def test_lines_in_a_column_split_like_lines_in_a_file(spark):
     assert_rows(split_lines(frame(spark, zip([*FIELDS_OF, *BLANK]), "line string")), EXPECTED)
 
 
-def test_compression_and_line_endings_make_no_difference(spark, tmp_path):
-    folder = write_lines(tmp_path / "plain.log", [log_line(1)])
+def test_random_fields_come_back_from_the_lines_that_hold_them(spark, tmp_path):
+    rng = random.Random(5)
+
+    def field_and_spelling():
+        text = "".join(rng.choices([*"a-#,'[ \"\t\0é🌱", r"\n"], k=rng.randrange(5)))
+        needs_quotes = " " in text or text.startswith('"') or rng.random() < 0.3
+        return text or None, '"' + text.replace('"', r"\"") + '"' if needs_quotes else text
+
+    rows = [[("x", "x"), *(field_and_spelling() for _ in range(8))] for _ in range(3_000)]
+    lines = [" ".join(spelling for _, spelling in row) for row in rows]
+    raw = read_raw_log(spark, write_lines(tmp_path / "a.log", lines))
+    assert_rows(raw, [[field for field, _ in row[:8]] for row in rows])
+
+
+def test_subfolders_compression_and_line_endings_make_no_difference(spark, tmp_path):
+    write_lines(tmp_path / "server" / "day" / "plain.log", [log_line(1)])
     (tmp_path / "a.log.gz").write_bytes(gzip.compress(f"{log_line(1)}\r\n".encode()))
     (tmp_path / "b.log.bz2").write_bytes(bz2.compress(log_line(1).encode()))
-    rows = read_raw_log(spark, folder).collect()
+    rows = read_raw_log(spark, str(tmp_path)).collect()
     assert rows == [rows[0]] * 3
     assert rows[0].c7 == "101"
 

@@ -10,11 +10,12 @@ from hitmill.sources.tables import read_requests, read_table
 from tests.statements import assert_matches_sql
 from tests.support import assert_rows, hit, settings, staged
 
-BUSY_PLANS = [
-    (sessions.sessionize, visits.CLIENT_SESSIONS_SQL),
-    (navigation.transitions, visits.PAGE_TRANSITIONS_SQL),
-    (navigation.related, visits.RELATED_PAGES_SQL),
-]
+BUSY_PLANS = {
+    sessions.sessionize: visits.CLIENT_SESSIONS_SQL,
+    navigation.transitions: visits.PAGE_TRANSITIONS_SQL,
+    navigation.related: visits.RELATED_PAGES_SQL,
+    navigation.dead_links: visits.BROKEN_LINKS_SQL,
+}
 
 
 @pytest.fixture(autouse=True)
@@ -29,10 +30,10 @@ def many_small_tasks(spark):
 
 
 @pytest.mark.parametrize("busy_rows", [0, 300])
-@pytest.mark.parametrize("operator, statement", BUSY_PLANS, ids=["sessions", "moves", "related"])
-def test_results_do_not_depend_on_who_is_busy(spark, odd_dir, operator, statement, busy_rows):
+@pytest.mark.parametrize("operator", BUSY_PLANS)
+def test_results_do_not_depend_on_who_is_busy(spark, odd_dir, operator, busy_rows):
     result = operator(read_requests(spark, odd_dir), busy_rows=busy_rows)
-    assert_matches_sql(result, odd_dir, statement)
+    assert_matches_sql(result, odd_dir, BUSY_PLANS[operator])
 
 
 def test_neighbours_are_found_across_chunks_that_are_shorter_than_the_reach(spark):
