@@ -49,7 +49,7 @@ def upsert(
     if not table.exists:
         table.replace(parse(lines), BY_LINE_ID, **notes)
         return
-    replayed = _stored_ids(table, lines.select("line_id"))
+    replayed = _stored_ids(table, lines)
     partitions = partition_names(replayed)
     stored = table.read(partitions)
     if keep_deliveries:
@@ -58,9 +58,10 @@ def upsert(
     table.replace_partitions(parse(lines), partitions, carried_over=untouched, **notes)
 
 
-def _stored_ids(table: VersionedTable, ids: DataFrame) -> DataFrame:
-    """Those of the ids that the table holds, each with the key of the partition it is in."""
+def _stored_ids(table: VersionedTable, lines: DataFrame) -> DataFrame:
+    """Those ids of the lines that the table holds, each with the key of the partition it is in."""
+    ids = lookup_table(lines.select("line_id").distinct())
     # In a table that is divided in another way, an id's rows may lie anywhere.
     candidates = table.partitions_of(ids) if table.version.partition_by == BY_LINE_ID else None
-    stored = table.read(candidates).select("line_id", table.partition_key).distinct()
-    return lookup_table(stored.join(ids.distinct(), "line_id", "left_semi"))
+    stored = table.read(candidates).join(ids, "line_id", "left_semi")
+    return lookup_table(stored.select("line_id", table.partition_key).distinct())

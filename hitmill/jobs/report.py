@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hitmill.jobs.staging import stage_log
-from hitmill.operators.metrics import FIGURES, RANKINGS, traffic_report
+from hitmill.operators.metrics import CLIENT_COUNT, FIGURES, RANKINGS, traffic_report
 from hitmill.sources import files
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def write_report(spark: SparkSession, rows: Iterable[Row], report_path: str) ->
         if row.metric in key_names:
             record = {key_names[row.metric]: row.key, "requests": int(row.value)}
             document[row.metric].append(record)
-        elif row.metric == "distinct_clients":
+        elif row.metric == CLIENT_COUNT:
             document[row.metric] = int(row.value)
         else:
             document[row.metric] = row.value

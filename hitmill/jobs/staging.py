@@ -29,7 +29,7 @@ def screen_log(
     """Screen the raw fields, log the outcome and, given `record_path`, write it there as JSON."""
     screened = pruning.screen_columns(raw, max_null_pct, variety_limit)
     record = screen_record(screened)
-    log.info("screened the raw fields: %s", record)
+    log.info("the screen dropped the fields %s", screened.dropped, extra={"details": record})
     if record_path:
         files.write_json(raw.sparkSession, record_path, record)
     return screened

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 
 class JsonFormatter(logging.Formatter):
-    """One JSON object per record: its time, level, source, message and named arguments."""
+    """One JSON object per record: its time, level, source, message and any `details`."""
 
     def format(self, record: logging.LogRecord) -> str:
         entry = {
@@ -16,8 +16,8 @@ class JsonFormatter(logging.Formatter):
             "source": record.name,
             "message": record.getMessage(),
         }
-        if isinstance(record.args, dict):
-            entry["details"] = record.args
+        if hasattr(record, "details"):
+            entry["details"] = record.details
         if record.exc_info:
             entry["exception"] = self.formatException(record.exc_info)
         return json.dumps(entry, ensure_ascii=False)

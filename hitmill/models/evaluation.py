@@ -19,6 +19,6 @@ class Evaluated:
 
     def report(self, path: str) -> DataFrame:
         """Log the quality, write it to `path` as JSON, and return the predictions."""
-        log.info("quality on held-out data: %s", self.quality | {"written_to": path})
+        log.info("quality on held-out data, written to %s: %s", path, self.quality)
         files.write_json(self.predictions.sparkSession, path, self.quality)
         return self.predictions

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hitmill.sources.scratch import materialize, materialize_counted
 
+_ENDS = ("source", "target")
+
 
 def hops_from(edges: DataFrame, start: str) -> DataFrame:
     """(node, hops): the fewest edges from `start` to each node that it reaches, at any depth.
@@ -82,34 +84,31 @@ def components(edges: DataFrame) -> DataFrame:
     takes logarithmically many. Nodes without an edge to another node are left out.
     """
     merges: list[DataFrame] = []
-    while True:
-        edges, size = materialize_counted(_undirected(edges))
-        if merges and not size:
-            break
-        ends = F.array("source", "target")
-        lowest = F.least(
-            *[
-                F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), F.col(end).alias("node"))
-                for end in ("source", "target")
-            ]
-        )
-        merge = materialize(
-            edges.select(F.explode(ends).alias("node"), lowest.alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["node"].alias("component"))
-        )
+    edges, size = materialize_counted(_undirected(edges))
+    while size or not merges:
+        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
-        edges = _relabel(_relabel(edges, "source", merge), "target", merge)
+        contracted = _relabel(_relabel(edges, "source", merge), "target", merge)
+        edges, size = materialize_counted(_undirected(contracted))
 
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels))
-    return labels
+        labels = _relabel(merge, "component", labels)
+    return materialize(labels)
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with, as its `component`, whichever of it and its neighbours hashes lowest."""
+    lots = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in _ENDS]
+    return (
+        edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*lots).alias("lowest"))
+        .groupBy("node")
+        .agg(F.min("lowest")["node"].alias("component"))
+    )
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    ordered = edges.select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target"))
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 

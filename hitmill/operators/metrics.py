@@ -24,7 +24,10 @@ TOP_CLIENTS = Ranking("top_10_clients", "client_ip", 10)
 TOP_ENDPOINTS = Ranking("top_6_endpoints", "route", 6)
 WORST_WEEKDAY = Ranking("worst_weekday_400", "weekday", 1)
 RANKINGS = (TOP_CLIENTS, TOP_ENDPOINTS, WORST_WEEKDAY)
-FIGURES = ("distinct_clients", "bytes_sum", "bytes_max", "bytes_min", "bytes_avg")
+
+CLIENT_COUNT = "distinct_clients"
+BYTE_FIGURES = ("bytes_sum", "bytes_max", "bytes_min", "bytes_avg")
+FIGURES = (CLIENT_COUNT, *BYTE_FIGURES)
 
 
 def with_status(requests: DataFrame, code: int = BAD_REQUEST) -> DataFrame:
@@ -77,7 +80,7 @@ def traffic_report(requests: DataFrame) -> DataFrame:
     clients = requests_per(requests, "client_ip")
     # The always-true test keeps `requests` from being pruned, so that this count and the client
     # ranking have the same shuffle below them and Spark runs it once.
-    distinct = clients.agg(F.count_if(F.col("requests") >= 0).alias("distinct_clients"))
+    distinct = clients.agg(F.count_if(F.col("requests") >= 0).alias(CLIENT_COUNT))
     parts = [
         _ranking_rows(clients, TOP_CLIENTS),
         _ranking_rows(requests_per(requests, "route"), TOP_ENDPOINTS),

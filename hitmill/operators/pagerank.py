@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hitmill.operators.skew import BUSY_ROWS, with_group_totals
 from hitmill.sources.scratch import cached, checkpoint, materialize
+from hitmill.sources.tables import split_count
 
 # Closed loops of two or three pages return to where they began after this many steps.
 _STEPS_PER_SERIES = 6
@@ -46,7 +47,8 @@ def page_rank(
         raise ValueError("the damping must lie between 0 and 1, and the tolerance above 0")
     links = materialize(_sharded_links(materialize(edges), damping, busy_rows))
     # Kept partitioned and sorted as the join needs them, the links stay put from step to step.
-    with cached(links.repartition(*_LINK_KEY).sortWithinPartitions(*_LINK_KEY)) as links:
+    links = links.repartition(max(split_count(links), 1), *_LINK_KEY)
+    with cached(links.sortWithinPartitions(*_LINK_KEY)) as links:
         state = _converge(links, damping, tolerance / (4 + 3 * tolerance))
     total = state.agg(F.sum("value")).scalar()
     return state.select("node", (F.col("value") / total).alias("rank"))

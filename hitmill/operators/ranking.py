@@ -1,11 +1,11 @@
-"""Top-k lists that never sort or gather more than k rows per task and group."""
+"""Top-k lists that never gather more than k rows per task and group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions.text import ColumnOrName
+from hitmill.functions.text import ColumnOrName, as_column
 
 
 def top(
@@ -13,12 +13,19 @@ def top(
 ) -> DataFrame:
     """The `k` rows with the highest score in each group, numbered from 1 in `rank`.
 
-    Ties go to the smallest `tie_break`, null last. Spark keeps only each task's best `k` rows
-    of a group before the shuffle, so a huge group costs no more than a small one.
+    The score is a number. Ties go to the smallest `tie_break`, null last. Spark keeps only each
+    task's best `k` rows of a group before the shuffle, so no task receives a whole group.
     """
-    order = [F.desc(score), F.asc_nulls_last(tie_break)]
-    if not per:
-        rows = rows.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    others = [name for name in rows.columns if name not in per]
-    return rows.select(*per, rank.alias("rank"), *others).where(F.col("rank") <= k)
+    order = [-as_column(score), F.isnull(tie_break), F.col(tie_break)]
+    if per:
+        rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        others = [name for name in rows.columns if name not in per]
+        return rows.select(*per, rank.alias("rank"), *others).where(F.col("rank") <= k)
+    leaders = F.sort_array(F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("row"))))
+    return (
+        rows.orderBy(*order)
+        .limit(k)
+        .agg(leaders.alias("leaders"))
+        .select(F.posexplode("leaders").alias("place", "leader"))
+        .selectExpr("place + 1 AS rank", "leader.row.*")
+    )

@@ -30,6 +30,11 @@ def from_records(
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that read a scan, which grows with the size of its files."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
     """Deal a scan's rows out to all cores if the scan alone would leave most of them idle.
 
@@ -37,6 +42,6 @@ def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
     splits, and `at_least` that many, is returned as it is: large inputs are never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= max(cores / 2, at_least):
+    if split_count(rows) >= max(cores / 2, at_least):
         return rows
     return rows.repartition(max(cores, at_least))

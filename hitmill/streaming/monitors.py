@@ -13,7 +13,7 @@ from hitmill.operators.profiling import MAX_NULL_PCT
 from hitmill.operators.selection import known, timed
 from hitmill.schemas import RAW_FIELDS
 from hitmill.sources.raw_log import split_lines
-from hitmill.sources.scratch import cached, materialize
+from hitmill.sources.scratch import cached
 from hitmill.sources.versioned import VersionedTable
 from hitmill.streaming.sinks import Sink, by_period, fitting_hours, table_writer, totals_by
 
@@ -95,10 +95,14 @@ def rate_alerts(
 def new_clients(lines: DataFrame, history: DataFrame, table_path: str) -> DataStreamWriter:
     """The clients that `history` has never seen, with their first arrival and number of lines.
 
-    The history is reduced to its distinct clients once, at the start. Any batch can touch any
-    client, so each rewrites the table; its size is that of the newcomers, not of their traffic.
+    On the stream's first start, the history's distinct clients are stored inside the table's
+    folder. Any batch can touch any newcomer, so each rewrites the table, which has a row per
+    newcomer and does not grow with their traffic.
     """
-    seen = materialize(history.select("client_ip").distinct())
+    stored = VersionedTable(history.sparkSession, f"{table_path}/history")
+    if not stored.exists:
+        stored.replace(history.select("client_ip").distinct())
+    seen = stored.read()
     add_up = totals_by(["client_ip"], {"first_received_at": F.min, "requests": F.sum})
 
     def apply(batch: DataFrame, sink: Sink) -> None:

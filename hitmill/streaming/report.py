@@ -1,4 +1,10 @@
-"""The traffic report, kept current while staged requests stream in."""
+"""The traffic report, kept current while staged requests stream in.
+
+Spark's state store keeps one exact *tally* per client, route and weekday, and one for the sizes.
+It passes on only those that a batch changed. Counts never fall, so the new leaders are among the
+old ones and the changed tallies: a batch costs the same however long the stream has run. Use the
+RocksDB state store when the tallies outgrow the executors' heap.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,54 +13,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from hitmill.functions import http
 from hitmill.jobs.report import write_report
 from hitmill.operators import metrics
+from hitmill.operators.metrics import BYTE_FIGURES, CLIENT_COUNT, RANKINGS
 from hitmill.operators.ranking import top
 from hitmill.schemas import REPORT
 from hitmill.sources.tables import from_records
 from hitmill.streaming.sinks import Sink, table_writer
 
-_CLIENT_COUNT, *_BYTE_FIGURES = metrics.FIGURES
-_BYTES = "bytes"
-_EMPTY_REPORT = [{"metric": _CLIENT_COUNT, "value": 0}, *({"metric": m} for m in _BYTE_FIGURES)]
+_SIZES = "sizes"
+_EMPTY_REPORT = [{"metric": CLIENT_COUNT, "value": 0}, *({"metric": name} for name in BYTE_FIGURES)]
 
 
 def maintain_report(requests: DataFrame, table_path: str, report_path: str) -> DataStreamWriter:
-    """Replace the JSON report after each batch; the table at `table_path` holds its long form.
-
-    Spark's state store keeps one exact tally per client, route and weekday, and passes on only
-    those that a batch changed. Tallies never fall, so the new leaders are among the old ones and
-    the changed tallies: a batch costs the same however long the stream has run. Use the RocksDB
-    state store when the tallies outgrow the executors' heap.
-    """
+    """Replace the JSON report after each batch; the table at `table_path` holds its long form."""
 
-    def apply(changed: DataFrame, sink: Sink) -> None:
-        spark, table = changed.sparkSession, sink.table
+    def apply(changes: DataFrame, sink: Sink) -> None:
+        spark, table = changes.sparkSession, sink.table
         previous = table.read() if table.exists else from_records(spark, _EMPTY_REPORT, REPORT)
-        rows = _revise(previous, changed).collect()
+        rows = _revise(previous, changes).collect()
         # The document goes first: after a stop before the commit, the batch writes it again.
         write_report(spark, rows, report_path)
-        current = from_records(spark, [row.asDict() for row in rows], REPORT)
-        sink.rewrite(current, table.partitions)
-
-    return table_writer(_tally(requests), table_path, apply).outputMode("update")
+        table.replace(from_records(spark, [row.asDict() for row in rows], REPORT), **sink.receipt)
 
+    return table_writer(_changes(_tallies(requests)), table_path, apply).outputMode("update")
 
-def _tally(requests: DataFrame) -> DataFrame:
-    """A stream of (metric, key, value) with the running value of whatever a batch changed.
 
-    The exception is the client count, which gets a 1 for each client seen for the first time.
-    """
-    no_key, no_size = F.lit(None).cast("string"), F.lit(None).cast("float")
+def _tallies(requests: DataFrame) -> DataFrame:
+    """The running figures of each (metric, key), and whether it `is_new` in this batch."""
+    nothing = F.lit(None)
     is_bad = http.has_status("http_status", metrics.BAD_REQUEST)
     mentions = F.stack(
         F.lit(4),
-        *(F.lit(metrics.TOP_CLIENTS.metric), "client_ip", no_size),
-        *(F.lit(metrics.TOP_ENDPOINTS.metric), "route", no_size),
-        *(F.when(is_bad, metrics.WORST_WEEKDAY.metric), "weekday", no_size),
-        *(F.lit(_BYTES), no_key, "response_bytes"),
+        *(F.lit(metrics.TOP_CLIENTS.metric), "client_ip", nothing),
+        *(F.lit(metrics.TOP_ENDPOINTS.metric), "route", nothing),
+        *(F.when(is_bad, metrics.WORST_WEEKDAY.metric), "weekday", nothing),
+        *(F.lit(_SIZES), nothing, "response_bytes"),
     ).alias("metric", "key", "response_bytes")
     # In a stream the current timestamp is fixed per batch, and stays so if the batch is repeated.
     batch_time = F.current_timestamp().alias("batch_time")
-    tallies = (
+    return (
         requests.select(mentions, batch_time)
         .where(F.col("metric").isNotNull())
         .groupBy("metric", "key")
@@ -65,29 +61,35 @@ def _tally(requests: DataFrame) -> DataFrame:
         )
     )
 
-    def entry(metric: Column, key: Column, value: Column) -> Column:
-        number = value.cast("double")
-        return F.struct(metric.alias("metric"), key.alias("key"), number.alias("value"))
 
-    metric = F.col("metric")
-    count = entry(metric, F.col("key"), F.col("requests"))
-    newcomer = entry(F.lit(_CLIENT_COUNT), no_key, F.lit(1))
-    sizes = [entry(F.lit(name), no_key, F.col(name)) for name in _BYTE_FIGURES]
+def _changes(tallies: DataFrame) -> DataFrame:
+    """Report entries (metric, key, new_value). The client count gets a 1 for each new client."""
+    metric, no_key = F.col("metric"), F.lit(None)
+    count = _entry(metric, F.col("key"), F.col("requests"))
+    newcomer = _entry(F.lit(CLIENT_COUNT), no_key, F.lit(1))
+    sizes = [_entry(F.lit(name), no_key, F.col(name)) for name in BYTE_FIGURES]
     entries = (
-        F.when(metric == _BYTES, F.array(*sizes))
+        F.when(metric == _SIZES, F.array(*sizes))
         .when((metric == metrics.TOP_CLIENTS.metric) & F.col("is_new"), F.array(count, newcomer))
         .otherwise(F.array(count))
     )
     return tallies.select(F.inline(entries))
 
 
-def _revise(previous: DataFrame, changed: DataFrame) -> DataFrame:
-    """The next report from the last one and a batch's changes."""
-    both = previous.unionByName(changed, allowMissingColumns=True)
-    newest = F.max_by("value", F.isnull("rank"))
-    value = F.when(F.col("metric") == _CLIENT_COUNT, F.sum("value")).otherwise(newest)
-    current = both.groupBy("metric", "key").agg(value.alias("value"))
-    sizes = [F.when(F.col("metric") == metric, size) for metric, _, size in metrics.RANKINGS]
-    longest = max(ranking.size for ranking in metrics.RANKINGS)
-    ranked = top(current, longest, "value", "key", per=["metric"])
-    return ranked.where(F.col("rank") <= F.coalesce(*sizes, F.lit(1)))
+def _entry(metric: Column, key: Column, value: Column) -> Column:
+    return F.struct(metric, key, value).cast("struct<metric string, key string, new_value double>")
+
+
+def _revise(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    """The next report, of 22 rows at most, from the last one and a batch's changes."""
+    metric = F.col("metric")
+    added_up = F.sum(F.coalesce("new_value", "value"))
+    replaced = F.coalesce(F.max("new_value"), F.max("value"))
+    entries = (
+        previous.unionByName(changes, allowMissingColumns=True)
+        .groupBy("metric", "key")
+        .agg(F.when(metric == CLIENT_COUNT, added_up).otherwise(replaced).alias("value"))
+    )
+    longest = max(ranking.size for ranking in RANKINGS)
+    length = F.coalesce(*[F.when(metric == name, size) for name, _, size in RANKINGS], F.lit(1))
+    return top(entries, longest, "value", "key", per=["metric"]).where(F.col("rank") <= length)
