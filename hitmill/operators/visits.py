@@ -103,18 +103,21 @@ def _look_back(views: DataFrame, reach: int, max_pause: int) -> DataFrame:
 def _look_back_in_chunks(views: DataFrame, reach: int, max_pause: int) -> DataFrame:
     """`_look_back` for clients with more views than one task should sort.
 
-    Range partitioning cuts the timelines into even chunks, even if most views share a second or
-    are copies of one row. Only the first `reach` views of a chunk look beyond it, and all they
-    can see there are the last `reach` views of earlier chunks. A second window over just these
-    ends completes them.
+    Copies of a view are counted first, and `reach` of them stand for all: no other view can see
+    further into their run. Range partitioning then cuts the timelines into even chunks, even if
+    most views share a second. Only the first `reach` views of a chunk look beyond it, and all
+    they can see there are the last `reach` views of earlier chunks. A second window over just
+    these ends completes them.
     """
     client, *order = *views.columns, "copy"
     chunk = Window.partitionBy(client, "chunk").orderBy(*order)
     # Chunk borders differ from run to run. The checkpoint fixes them for both uses below.
     marked = checkpoint(
-        views.withColumn("copy", F.monotonically_increasing_id())
-        .repartitionByRange(client, *order)
+        views.groupBy(*views.columns)
+        .count()
+        .repartitionByRange(*views.columns)
         .withColumn("chunk", F.spark_partition_id())
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(reach)))))
         .select(
             client,
             *order,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hitmill.errors import HitmillError
 
 # Measured on the rows as JSON, which is close to what they take in memory.
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

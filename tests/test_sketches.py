@@ -60,6 +60,19 @@ def test_daily_size_quantiles(spark, data_dir):
             assert_near_position(estimate, sizes[day], share, slack=0.002)
 
 
+def test_a_day_with_far_more_values_than_a_sketch_holds(spark):
+    size = 1_000_000
+    day = spark.range(size, numPartitions=16).selectExpr(
+        "current_date() AS request_date", "string(id) AS client_ip", "float(id) AS response_bytes"
+    )
+    _, responses, *quantiles = sketches.daily_size_quantiles(day).first()
+    assert responses == size
+    assert quantiles == pytest.approx([0.5 * size, 0.9 * size, 0.99 * size], abs=0.002 * size)
+    daily = sketches.daily_client_sketches(day)
+    assert len(daily.first().sketch) < 17_000
+    assert sketches.clients_by_period(daily).first().clients_estimate == pytest.approx(size, 0.03)
+
+
 def test_heavy_clients_and_routes(spark, data_dir):
     found = estimates.approx_heavy_hitters(spark, data_dir).collect()
     for name in ("client_ip", "route"):

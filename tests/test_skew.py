@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hitmill.operators import deliveries, navigation, sessions, skew
+from hitmill.operators.visits import nearby_views
 from hitmill.plans import quality, visits
 from hitmill.sources.tables import read_requests, read_table
 from tests.statements import assert_matches_sql
@@ -41,6 +42,7 @@ def test_neighbours_are_found_across_chunks_that_are_shorter_than_the_reach(spar
     requests = staged(spark, views)
     cut = navigation.related(requests, min_clients=1, k=9, busy_rows=0)
     assert_rows(cut, navigation.related(requests, min_clients=1, k=9))
+    assert_rows(nearby_views(requests, 3, busy_rows=0), nearby_views(requests, 3))
 
 
 def test_busy_keys_are_those_above_the_limit_and_never_null(spark):
