@@ -190,7 +190,8 @@ def _restage(options: Options) -> None:
 
 def _compact(options: Options) -> None:
     """Rewrite a staged table by date, without rows that were loaded twice."""
-    maintenance.compact_by_date(_table(options), options.table, options.date)
+    table = VersionedTable(_spark(options), options.table)
+    maintenance.compact_by_date(table.read(), table, options.date)
 
 
 def _superseded(options: Options) -> None:

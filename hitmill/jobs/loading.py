@@ -36,13 +36,12 @@ def load_unseen_files(
     path, so it must be complete when it appears.
     """
     ledger, staged = _ledger(spark, staging_path), VersionedTable(spark, staging_path)
-    if staged.exists and "file_batch" not in staged.version.notes:
+    if staged.exists and not 0 < _last_batch(staged) <= _last_batch(ledger):
         raise TableConflictError(f"{staging_path} has no record of the files that it came from")
     _enter_unseen_files(ledger, input_path, files_per_commit)
 
     file_count = 0
-    loaded, entered = staged.version.notes.get("file_batch", 0), ledger.version.notes["file_batch"]
-    for batch in range(loaded + 1, entered + 1):
+    for batch in range(_last_batch(staged) + 1, _last_batch(ledger) + 1):
         entries = ledger.read().where(F.col("file_batch") == batch).select("source_file").collect()
         lines = read_lines(spark, [escape_glob(unquote(path)) for (path,) in entries])
         raw = split_lines(lines, keep=["source_file"])
@@ -67,13 +66,17 @@ def _ledger(spark: SparkSession, staging_path: str) -> VersionedTable:
     return VersionedTable(spark, f"{staging_path}/ledger")
 
 
+def _last_batch(table: VersionedTable) -> int:
+    return table.version.notes.get("file_batch", 0)
+
+
 def _enter_unseen_files(ledger: VersionedTable, input_path: str, files_per_commit: int) -> None:
     unseen = list_files(ledger.spark, input_path)
     if ledger.exists:
         unseen = unseen.join(ledger.read(), "source_file", "left_anti")
 
     run = ledger.version.notes.get("run", 0) + 1
-    last_batch = ledger.version.notes.get("file_batch", 0)
+    last_batch = _last_batch(ledger)
     batches = math.ceil(unseen.count() / files_per_commit)
     if ledger.exists and not batches:
         ledger.annotate(run=run)

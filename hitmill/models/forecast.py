@@ -51,37 +51,58 @@ def forecast_week(requests: DataFrame, cutoff: dt.datetime) -> Evaluated:
 
 
 def _predict(history: DataFrame) -> DataFrame:
-    """(hour, forecast) for hours 0 to 167, from the counts of negative hours.
+    """(hour, forecast) for hours 0 to 167: the typical week of the history, times its trend."""
+    hours = checkpoint(_clipped(history))
+    levels = hours.groupBy(_day().alias("day")).agg(
+        F.try_divide(F.sum("clipped"), F.sum("mean")).alias("level")
+    )
+    midweek = F.regr_intercept("level", "day") + 3 * F.regr_slope("level", "day")
+    trend = levels.agg(F.greatest(F.coalesce(midweek, F.lit(1.0)), F.lit(0.0))).scalar()
+    return _typical_week(hours).select("hour", (F.col("typical") * trend).alias("forecast"))
 
-    Surges and outages are first clipped towards the median of their hour of the week. That
-    hour's mean is then blended with the steadier product of its day's and its clock hour's
-    means, and scaled by the linear trend of the whole history.
-    """
-    hour, day = F.col("hour"), F.floor(F.col("hour") / 24)
-    whole_days = history.select(F.explode(F.sequence(day * 24, day * 24 + 23)).alias("hour"))
-    slot = F.pmod(hour, F.lit(HOURS_PER_WEEK))
-    same_slot = Window.partitionBy(slot)
-    median = F.median("requests").over(same_slot)
+
+def _clipped(history: DataFrame) -> DataFrame:
+    """Every hour of the days that have requests, with surges and outages `clipped` towards the
+    median of their hour of the week, and the `mean` of that hour of the week."""
+    first_hour = _day() * 24
+    whole_days = history.select(F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour"))
+    same_hour = Window.partitionBy(_hour_of_week())
+    median = F.median("requests").over(same_hour)
     noise = 3 * F.sqrt(median) + 1
     clipped = F.greatest(F.least("requests", 2 * median + noise), median / 2 - noise)
-    hours = checkpoint(
+    return (
         whole_days.distinct()
         .join(history, "hour", "left")
         .fillna(0)
         .withColumn("clipped", clipped)
-        .withColumn("mean", F.avg("clipped").over(same_slot))
+        .withColumn("mean", F.avg("clipped").over(same_hour))
     )
 
-    levels = hours.groupBy(day.alias("day")).agg(
-        F.try_divide(F.sum("clipped"), F.sum("mean")).alias("level")
+
+def _typical_week(hours: DataFrame) -> DataFrame:
+    """The `typical` load of each hour of the week.
+
+    An hour's own mean is noisy. The product of its day's and its clock hour's means, the
+    *rhythm*, is steadier but gives every day the same shape. Means are drawn towards the rhythm
+    by the part of the gap between the two that their noise explains.
+    """
+    overall = hours.agg(F.avg("clipped")).scalar()
+    by_day = F.avg("mean").over(Window.partitionBy(_day()))
+    by_clock = F.avg("mean").over(Window.partitionBy(F.col("hour") % 24))
+    week = checkpoint(
+        hours.groupBy(_hour_of_week().alias("hour"))
+        .agg(F.avg("clipped").alias("mean"), (F.variance("clipped") / F.count("*")).alias("noise"))
+        .withColumn("gap", F.try_divide(by_day * by_clock, overall) - F.col("mean"))
     )
-    midweek = F.regr_intercept("level", "day") + 3 * F.regr_slope("level", "day")
-    trend = levels.agg(F.coalesce(midweek, F.lit(1.0))).scalar()
+    explained = F.try_divide(F.sum("noise"), F.sum(F.col("gap") ** 2))
+    # A single week of history says nothing about noise.
+    pull = week.agg(F.least(F.coalesce(explained, F.lit(0.5)), F.lit(1.0))).scalar()
+    return week.select("hour", (F.col("mean") + pull * F.col("gap")).alias("typical"))
+
+
+def _day() -> Column:
+    return F.floor(F.col("hour") / 24)
 
-    def mean_over(*group: Column) -> Column:
-        return F.avg("mean").over(Window.partitionBy(*group))
 
-    rhythm = F.try_divide(mean_over(day) * mean_over(hour % 24), mean_over())
-    forecast = (F.col("mean") + rhythm) / 2 * F.greatest(trend, F.lit(0.0))
-    slots = hours.groupBy(slot.alias("hour")).agg(F.avg("clipped").alias("mean"))
-    return slots.select("hour", forecast.alias("forecast"))
+def _hour_of_week() -> Column:
+    return F.pmod("hour", F.lit(HOURS_PER_WEEK))

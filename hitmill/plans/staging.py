@@ -10,7 +10,7 @@ from hitmill.plans import terms
 from hitmill.sources.database import DatabaseTable
 from hitmill.sources.replay import write_log_files
 from hitmill.sources.scratch import is_local, scratch_path
-from hitmill.sources.tables import read_table, spread
+from hitmill.sources.tables import read_requests, read_table, spread
 from hitmill.sources.versioned import VersionedTable
 
 DATABASE_URL_SETTING = "spark.hitmill.database.url"
@@ -65,7 +65,7 @@ FROM access_lines GROUP BY line_id"""
 def merge_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the shipped lines into a copy of the staged history."""
     target = VersionedTable(spark, scratch_path(spark, "staged"))
-    target.replace(read_table(spark, data_dir, "staged_requests"), merging.BY_LINE_ID)
+    target.replace(read_requests(spark, data_dir), merging.BY_LINE_ID)
     lines = read_table(spark, data_dir, "access_lines")
     return merging.merge_lines(lines, target.path, UNDATED)
 
@@ -80,8 +80,8 @@ FROM staged_requests WHERE line_id NOT IN (SELECT line_id FROM delivered)"""
 
 def compact_staged_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the staged history by date without twice-loaded rows, and account for each date."""
-    requests = read_table(spark, data_dir, "staged_requests")
-    return maintenance.compact_by_date(requests, scratch_path(spark, "compacted"))
+    target = VersionedTable(spark, scratch_path(spark, "compacted"))
+    return maintenance.compact_by_date(read_requests(spark, data_dir), target)
 
 
 COMPACT_STAGED_BY_DATE_SQL = """
@@ -100,7 +100,7 @@ def export_staged_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get(DATABASE_URL_SETTING, EMBEDDED_DATABASE_URL if is_local(spark) else None)
     if url is None:
         raise HitmillError(f"set {DATABASE_URL_SETTING} to a database that all executors reach")
-    requests = read_table(spark, data_dir, "staged_requests")
+    requests = read_requests(spark, data_dir)
     return maintenance.export_requests(requests, DatabaseTable(url, "staged_requests"))
 
 

@@ -44,13 +44,15 @@ def test_a_run_that_stops_is_completed_by_the_next(spark, paths, commit):
 
 def test_compaction_does_not_make_the_loader_forget(spark, paths):
     load_unseen_files(spark, *paths)
-    compact_by_date(VersionedTable(spark, paths[1]).read(), paths[1])
+    table = VersionedTable(spark, paths[1])
+    compact_by_date(table.read(), table)
     assert load_unseen_files(spark, *paths) == 0
     assert_loaded_once(spark, paths[1], 4)
 
 
-def test_a_table_that_another_job_wrote_is_not_loaded_into(spark, paths):
-    VersionedTable(spark, paths[1]).replace(spark.range(1))
+@pytest.mark.parametrize("notes", [{}, {"file_batch": 3}])
+def test_a_table_without_its_ledger_is_not_loaded_into(spark, paths, notes):
+    VersionedTable(spark, paths[1]).replace(spark.range(1), **notes)
     with pytest.raises(TableConflictError, match="no record of the files"):
         load_unseen_files(spark, *paths)
 

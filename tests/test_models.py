@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hitmill.functions.dates import HOUR
+from hitmill.functions.dates import HOUR, WEEK
 from hitmill.models import bots, forecast, novelty, segments, templates
 from hitmill.plans import models, terms
 from hitmill.sources.tables import read_requests, read_table
 from tests.statements import sql_rows
-from tests.support import START, assert_rows, frame, hit, staged
+from tests.support import START, assert_rows, at, frame, hit, staged
 
 ROLES_SQL = f"""
 SELECT client_ip,
@@ -112,10 +112,14 @@ def test_the_forecast_beats_naive_ones_without_seeing_its_week(spark, large_dir)
     assert_rows(blind.predictions.drop("requests"), week.predictions.drop("requests"))
 
 
-def test_a_steady_rhythm_is_forecast_exactly(spark):
-    hits = [hit(hour * HOUR) for hour in range(-3 * 168, 0) for _ in range(hour % 24 // 8)]
+@pytest.mark.parametrize("weekend", [(0, 1, 2), (4, 0, 1)])
+def test_a_steady_rhythm_is_forecast_exactly(spark, weekend):
+    def load(time):
+        return (weekend if time.weekday() >= 5 else (0, 1, 2))[time.hour // 8]
+
+    hits = [hit(second) for second in range(-3 * WEEK, 0, HOUR) for _ in range(load(at(second)))]
     week = forecast.forecast_week(staged(spark, hits), START).predictions.collect()
-    assert [row.forecast for row in week] == pytest.approx([r.hour_start.hour // 8 for r in week])
+    assert [row.forecast for row in week] == pytest.approx([load(row.hour_start) for row in week])
 
 
 def test_every_line_gets_a_finite_score_of_novelty(spark, data_dir):
