@@ -1 +1,7 @@
-"""Staging, profiling and analysis of web access logs on Apache Spark."""
+"""Staging, profiling and analysis of web access logs on Apache Spark.
+
+Start with `jobs.report.run_access_log_job`, which takes raw log files to the traffic report.
+`jobs` and `streaming` write tables. `operators` and `models` turn DataFrames into DataFrames,
+with the column expressions of `functions`. `sources` reads and stores, and `plans` applies all
+of these to a folder of tables.
+"""

@@ -102,10 +102,14 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[Sequence[Any]]
     assert len(found) == len(wanted)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """A frame's physical plan; once it has been collected, the one that Spark settled on."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(result: DataFrame) -> str:
-    """Run a frame and return the physical plan that Spark settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result)
 
 
 @contextmanager

@@ -1,13 +1,17 @@
 """Every query that SQL can state, against that statement, on sample, odd and empty tables."""
 
+import re
+
 import pytest
 
 from hitmill.errors import RequiredFieldError
 from hitmill.plans.catalog import named_queries, statement_of
 from tests.statements import assert_matches_sql
+from tests.support import physical_plan
 
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 SCREENED = ("stage_access_log", "access_log_job")
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -17,4 +21,6 @@ def test_query_matches_its_statement(spark, data_dir, empty_dir, name):
         with pytest.raises(RequiredFieldError, match="c0 .too_few_values"):
             query(spark, data_dir)
     else:
-        assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query))
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, statement_of(query))
+        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
