@@ -59,7 +59,7 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 20_000)
 
     A pair is left out if either document is missing or has no word. Repeated pairs count repeatedly.
     """
-    pairs = preferences.selectExpr("long(winner) AS winner", "long(loser) AS loser").dropna()
+    pairs = preferences.selectExpr("bigint(winner) AS winner", "bigint(loser) AS loser").dropna()
     pairs = materialize(pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
     ids, features = _features_of(docs, pairs.select(F.explode(F.array("*")).alias("doc_id")))
     ends = np.array(pairs.collect(), np.int64).reshape(-1, 2)
@@ -145,7 +145,8 @@ def _cut(merits: DataFrame, ranker: Ranker, reject_share: float | None) -> float
     """A value between the highest merit to reject and the lowest to keep."""
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("the share to reject must lie between 0 and 1")
-    histogram = sorted(row for row in merits.groupBy("merit").count().collect() if None not in row)
+    counted = merits.groupBy("merit").count().collect()
+    histogram = sorted(row for row in counted if row.merit is not None)
     if not histogram:
         return 0.0
     values, counts = np.array(histogram).T

@@ -65,7 +65,7 @@ def apply_edits(
     passed over. Trees from `count_tokens` or an earlier call, with the same vocabulary, are used;
     a row without them, or whose text has another length than they say, gets new ones first.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(_read_ranks(vocabulary))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     types = dict(docs.dtypes)
     trees = [
         F.col(name) if types.get(name) == "array<int>" else F.lit(None).cast("array<int>").alias(name)
@@ -199,7 +199,8 @@ def _sums_over(leaves: list[int]) -> list[int]:
     return [0, *tree]
 
 
-def _read_ranks(path: str | None) -> dict[bytes, int]:
+def read_ranks(path: str | None = None) -> dict[bytes, int]:
+    """The tokens and ranks of a vocabulary file, by default as `count_tokens` finds it."""
     file = Path(path or Path(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_VOCABULARY))
     if not file.is_file():
         raise MissingInputError(f"no vocabulary at {file}; give its path or set TOKENIZER_DIR")

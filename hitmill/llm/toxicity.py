@@ -78,13 +78,13 @@ def fit_toxicity(
     counts reaches `min_surprise`; beyond `max_terms`, the clearest do.
 
     The law of chance and the calibration come from cross-validated segments: each document is
-    scanned with the scores of the other folds. If either label is missing, nothing is toxic.
+    scanned with the scores of the other folds. If the labels single out no word, nothing is toxic.
     """
     sample = lookup_table(labelled_sample(docs, labels, max_per_class))
     fold = F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold")
     texts = materialize(texts_of(docs).join(sample, "doc_id").select("*", fold))
     lexicons = _lexicons(materialize(_context_counts(texts)), max_terms, prior_strength, min_surprise)
-    if not lexicons:
+    if not (lexicons and len(lexicons[FOLDS].keys)):
         return ToxicityModel()
 
     scanned = _scan_folds(texts, lexicons)
