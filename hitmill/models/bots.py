@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions import dates, http
-from hitmill.functions.variety import variety
 from hitmill.models.evaluation import Evaluated
 from hitmill.operators.selection import known
 from hitmill.sources.scratch import checkpoint
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
+# The relative error of the distinct counts among the features, which enter as logarithms.
+DISTINCT_ERROR = 0.1
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,9 @@ def _features() -> dict[str, Column]:
         # Smoothed odds let a share count for more the more requests back it.
         features[f"{name}_log_odds"] = F.log((count + 0.5) / (total - count + 0.5))
     varied = {"routes": "route", "days": "request_date", "hours": hour, "times": "request_time"}
-    return features | {f"log_{name}": F.log(variety(value)) for name, value in varied.items()}
+    for name, value in varied.items():
+        features[f"log_{name}"] = F.log1p(F.approx_count_distinct(value, DISTINCT_ERROR))
+    return features
 
 
 def _quality(test: DataFrame) -> dict[str, float | None]:

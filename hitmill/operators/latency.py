@@ -15,10 +15,8 @@ PERCENTS = (50, 95, 99)
 
 def response_times(records: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per route `template` of a proxy log: its timed `responses`, and the mean and exact
-    percentiles of their `duration_ms`, taken as 32-bit floats."""
-    timed = records.select(
-        http.route_template("route").alias("template"), F.col("duration_ms").cast("float")
-    )
+    percentiles of their `duration_ms`."""
+    timed = records.select(http.route_template("route").alias("template"), "duration_ms")
     return exact_percentiles(timed, "template", "duration_ms", percents).select(
         "template",
         F.col("n").alias("responses"),

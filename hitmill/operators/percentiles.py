@@ -6,51 +6,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.operators.selection import known
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import materialize, materialize_counted
 
+MAX_SORTED = 200_000
 _BANDS_PER_DOUBLING = 64
+_BANDS_PER_BAND = 4_096
 # Beyond the binary exponent of every finite double.
 _EXPONENT_LIMIT = 1_100.0
 
 
 def exact_percentiles(
-    rows: DataFrame, group: str, value: str, percents: Sequence[int]
+    rows: DataFrame,
+    group: str,
+    value: str,
+    percents: Sequence[int],
+    times: str | None = None,
+    max_sorted: int = MAX_SORTED,
 ) -> DataFrame:
     """Per non-null `group`: `n`, the `total` of `value`, and a column `p<percent>` per percent.
 
     A percentile is the value at ascending position n * percent / 100, taken upwards, so it is
-    always one that occurs. Values are counted and put in narrow bands. The bands' sizes tell
-    which band holds each position, and only those bands are sorted. A band has room for fewer
-    than 200,000 distinct 32-bit floats.
+    always one that occurs. A row counts once, or as often as its column `times` says.
+
+    Values are counted and put in narrow bands, whose sizes tell which band holds each position.
+    Such a band is cut into narrower ones until it has at most `max_sorted` distinct values, and
+    only then is it sorted.
     """
-    counts = materialize(rows.groupBy(group, value).agg(F.count("*").alias("copies")))
+    copies = F.count("*") if times is None else F.sum(times)
+    counts = materialize(rows.groupBy(group, value).agg(copies.alias("copies")).where("copies > 0"))
     counts = known(counts, group, value).withColumn("band", _band(F.col(value)))
     whole_group = Window.partitionBy(group)
-    bands = (
-        counts.groupBy(group, "band")
-        .agg(
-            F.sum("copies").alias("in_band"),
-            F.sum(F.col(value).cast("double") * F.col("copies")).alias("total"),
-        )
-        .withColumns(
-            {
-                "below": F.sum("in_band").over(whole_group.orderBy("band")) - F.col("in_band"),
-                "n": F.sum("in_band").over(whole_group),
-                "total": F.sum("total").over(whole_group),
-            }
-        )
-    )
-    wanted = (
-        bands.withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("place", F.expr("(n * percent + 99) div 100 - below"))
-        .where(F.col("place").between(1, F.col("in_band")))
+    places = (
+        _band_sizes(counts, [group], "band", value)
+        .withColumn("n", F.sum("in_band").over(whole_group))
+        .withColumn("total", F.sum("band_total").over(whole_group))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("place", F.expr("(n * percent + 99) div 100"))
     )
+    search = [group, "band", "percent", "place", "n", "total"]
+    while True:
+        holding = places.withColumn("place", F.col("place") - F.col("below"))
+        holding = holding.where(F.col("place").between(1, F.col("in_band")))
+        # Infinity and NaN share a band, which could not be cut.
+        is_crowded = (F.col("values") > max(max_sorted, 2)).alias("is_crowded")
+        wanted, crowded = materialize_counted(
+            holding.select(*search, "low", "high", is_crowded), "is_crowded"
+        )
+        inside = counts.join(wanted, [group, "band"])
+        inside = inside.where(F.col(value).between(F.col("low"), F.col("high")))
+        if not crowded:
+            break
+        part = F.when(F.col("is_crowded"), _part_of_band(F.col(value)))
+        places = _band_sizes(inside.withColumn("part", part), search, "part", value)
+
     reached = F.sum("copies").over(Window.partitionBy(group, "percent").orderBy(value))
-    from_place_on = (
-        counts.join(wanted, [group, "band"])
-        .withColumn("reached", reached)
-        .where(F.col("reached") >= F.col("place"))
-    )
+    from_place_on = inside.withColumn("reached", reached).where(F.col("reached") >= F.col("place"))
     return from_place_on.groupBy(group).agg(
         F.max("n").alias("n"),
         F.max("total").alias("total"),
@@ -58,8 +68,25 @@ def exact_percentiles(
     )
 
 
+def _band_sizes(counts: DataFrame, keys: list[str], band: str, value: str) -> DataFrame:
+    """Per key and band: its copies and those `below`, and its values' number, range and total."""
+    sizes = counts.groupBy(*keys, band).agg(
+        F.sum("copies").alias("in_band"),
+        F.count("*").alias("values"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sum(F.col(value).cast("double") * F.col("copies")).alias("band_total"),
+    )
+    so_far = F.sum("in_band").over(Window.partitionBy(*keys).orderBy(band))
+    return sizes.withColumn("below", so_far - F.col("in_band"))
+
+
 def _band(value: Column) -> Column:
     """An integer that never falls as the value rises; a band spans about one percent."""
     exponent = F.least(F.log2(F.abs(value.cast("double"))), F.lit(_EXPONENT_LIMIT))
     magnitude = F.floor((exponent + _EXPONENT_LIMIT) * _BANDS_PER_DOUBLING)
     return F.when(value < 0, -magnitude).when(value > 0, magnitude).otherwise(0)
+
+
+def _part_of_band(value: Column) -> Column:
+    return F.floor((value - F.col("low")) / (F.col("high") - F.col("low")) * _BANDS_PER_BAND)

@@ -40,8 +40,8 @@ ENDPOINT_LATENCY_SQL = f"""
 SELECT template, len(times) AS responses, mean_ms, {terms.percentile("times", 50)} AS p50_ms,
     {terms.percentile("times", 95)} AS p95_ms, {terms.percentile("times", 99)} AS p99_ms
 FROM (
-    SELECT {terms.TEMPLATE} AS template, avg(duration_ms::FLOAT) AS mean_ms,
-        list_sort(list(duration_ms::FLOAT)) AS times
+    SELECT {terms.TEMPLATE} AS template, avg(duration_ms) AS mean_ms,
+        list_sort(list(duration_ms)) AS times
     FROM proxy_records WHERE route IS NOT NULL AND duration_ms IS NOT NULL GROUP BY template)"""
 
 

@@ -170,3 +170,10 @@ def test_templates_account_for_every_route_and_request(spark, data_dir):
     found = models.learn_route_templates(spark, data_dir).collect()
     totals = sql_rows(data_dir, "SELECT count(DISTINCT route), count(route) FROM staged_requests")
     assert [(sum(r.routes for r in found), sum(r.requests for r in found))] == totals
+
+
+def test_features_tell_many_routes_from_very_many(spark):
+    sizes = {"one": 1, "many": 100, "very many": 5_000}
+    hits = [hit(0, client, f"/{n}") for client, size in sizes.items() for n in range(size)]
+    routes = bots.behaviour(staged(spark, hits)).select("client_ip", F.expm1("log_routes"))
+    assert dict(routes.collect()) == pytest.approx(sizes, rel=0.25)
