@@ -10,24 +10,20 @@ from hitmill.operators import graphs
 from hitmill.operators.pagerank import page_rank
 from hitmill.operators.ranking import top
 from hitmill.operators.sessions import MAX_PAUSE, slot, slot_sessions, span_ends, with_session
-from hitmill.operators.skew import BUSY_ROWS, with_group_totals
+from hitmill.operators.skew import with_group_totals
 from hitmill.operators.visits import VIEW_ORDER, missed_pages, nearby_views, page_views
 from hitmill.sources.scratch import materialize
 
 
-def count_moves(
-    requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def count_moves(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """The number of `moves` from each page straight to each other page within a visit."""
-    pairs = nearby_views(requests, 1, max_pause, busy_rows)
+    pairs = nearby_views(requests, 1, max_pause)
     return pairs.groupBy("from_route", "to_route").agg(F.count("*").alias("moves"))
 
 
-def transitions(
-    requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def transitions(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """The moves between pages, each with its `probability` among those that leave its page."""
-    moves = materialize(count_moves(requests, max_pause, busy_rows))
+    moves = materialize(count_moves(requests, max_pause))
     return (
         with_group_totals(moves, ["from_route"], "to_route", {"leaving": (F.sum, "moves")})
         .withColumn("probability", F.col("moves") / F.col("leaving"))
@@ -41,12 +37,11 @@ def related(
     min_clients: int = 2,
     k: int = 5,
     max_pause: int = MAX_PAUSE,
-    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """For each page, the `k` pages that most clients view within `reach` places of it."""
     ends = ("from_route", "to_route")
     pairs = (
-        nearby_views(requests, reach, max_pause, busy_rows)
+        nearby_views(requests, reach, max_pause)
         .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         .agg(F.count_distinct("client_ip").alias("clients"))
         .where(F.col("clients") >= min_clients)
@@ -55,16 +50,14 @@ def related(
     return top(pairs.select(both_ways, "clients"), k, "clients", "related_route", per=["route"])
 
 
-def dead_links(
-    requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def dead_links(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """How often, and for how many clients, a view of one page led straight to a missing one.
 
     The log has no referrer, so this is the best hint at where a dead link is. One that many
     clients follow is more likely real than a scanner's guess.
     """
     return (
-        missed_pages(requests, max_pause, busy_rows)
+        missed_pages(requests, max_pause)
         .groupBy("from_route", "missing_route")
         .agg(F.count("*").alias("misses"), F.count_distinct("client_ip").alias("clients"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hitmill.functions import dates
 from hitmill.operators.selection import timed
-from hitmill.operators.skew import BUSY_ROWS, by_load
 from hitmill.sources.scratch import lookup_table, materialize
 
 MAX_PAUSE = 1_800
@@ -43,30 +42,27 @@ def slot_sessions(rows: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     return with_session(spans, max_pause).select("client_ip", "slot", "session")
 
 
-def sessionize(
-    requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def sessionize(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """One row per session: its first and last moment, requests, distinct routes and bytes.
 
-    An ordinary client needs a single shuffle. A busy one, whose session may never end, is
-    summed up by slot and route, so its requests are never sorted or gathered in one place.
+    Only a client's spans are ever sorted together. Its requests learn their session from their
+    slot and are then summed up, so even a session that never ends is spread over all tasks.
     """
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        span = {"first": F.col("moment"), "last": F.col("moment"), "requests": F.lit(1)}
-        return _summarize(with_session(timed(rows, "client_ip").withColumns(span), max_pause))
-
-    def busy(rows: DataFrame) -> DataFrame:
-        rows = timed(rows)
-        spans = rows.groupBy("client_ip", slot(max_pause), "route").agg(
-            *span_ends(),
+    rows = timed(requests, "client_ip")
+    sessions = lookup_table(slot_sessions(rows, max_pause))
+    return (
+        rows.withColumn("slot", slot(max_pause))
+        .join(sessions, ["client_ip", "slot"])
+        .groupBy("client_ip", "session")
+        .agg(
+            dates.wall_clock("session").alias("session_start"),
+            dates.wall_clock(F.max("moment")).alias("session_end"),
             F.count("*").alias("requests"),
-            F.sum("response_bytes").alias("response_bytes"),
+            F.count_distinct("route").alias("distinct_routes"),
+            F.sum("response_bytes").alias("bytes_sum"),
         )
-        sessions = lookup_table(slot_sessions(rows, max_pause))
-        return _summarize(spans.join(sessions, ["client_ip", "slot"]))
-
-    return by_load(requests, "client_ip", ordinary, busy, busy_rows)
+        .drop("session")
+    )
 
 
 def daily_concurrency(sessions: DataFrame) -> DataFrame:
@@ -100,17 +96,3 @@ def daily_concurrency(sessions: DataFrame) -> DataFrame:
             dates.wall_clock(-F.col("peak.earliness")).alias("peak_at"),
         )
     )
-
-
-def _summarize(spans: DataFrame) -> DataFrame:
-    return (
-        spans.groupBy("client_ip", "session")
-        .agg(
-            dates.wall_clock("session").alias("session_start"),
-            dates.wall_clock(F.max("last")).alias("session_end"),
-            F.sum("requests").alias("requests"),
-            F.count_distinct("route").alias("distinct_routes"),
-            F.sum("response_bytes").alias("bytes_sum"),
-        )
-        .drop("session")
-    )

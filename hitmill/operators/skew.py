@@ -13,39 +13,11 @@ from hitmill.functions.text import ColumnOrName
 
 # A key with more rows than this is busy and is spread over several tasks.
 BUSY_ROWS = 100_000
-MAX_BUSY_KEYS = 10_000
 SALTS = 1_024
 
 Combiner = Callable[[ColumnOrName], Column]
 
 
-def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> list[str]:
-    """The keys that have more than `busy_rows` rows, the busiest `MAX_BUSY_KEYS` at most.
-
-    Every other key has at most `busy_rows` rows or 1/`MAX_BUSY_KEYS` of the table. The list only
-    chooses between two exact plans, so no result depends on it.
-    """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("key_rows"))
-    busy = counts.where(F.col("key_rows") > busy_rows).orderBy(F.desc("key_rows"))
-    return [row[key] for row in busy.take(MAX_BUSY_KEYS)]
-
-
-def by_load(
-    rows: DataFrame,
-    key: str,
-    ordinary_plan: Callable[[DataFrame], DataFrame],
-    busy_plan: Callable[[DataFrame], DataFrame],
-    busy_rows: int = BUSY_ROWS,
-) -> DataFrame:
-    """Run a plan that splits keys on the busy ones, and a cheaper one on all others."""
-    busy = busy_keys(rows, key, busy_rows)
-    if not busy:
-        return ordinary_plan(rows)
-    is_busy = F.col(key).isin(busy)
-    ordinary = rows.where(F.col(key).isNull() | ~is_busy)
-    return ordinary_plan(ordinary).unionByName(busy_plan(rows.where(is_busy)))
-
-
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

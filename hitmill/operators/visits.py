@@ -4,54 +4,45 @@ A *visit* is a session of page views. Views are ordered by moment, then by line
 has one, then by route.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitmill.functions import http
 from hitmill.operators.selection import timed
-from hitmill.operators.sessions import MAX_PAUSE
-from hitmill.operators.skew import BUSY_ROWS, by_load
-from hitmill.sources.scratch import checkpoint
+from hitmill.operators.sessions import MAX_PAUSE, slot
 
 VIEW_ORDER = ("moment", "line_id", "route")
+# The most seconds of one client's views that a task has to sort together.
+SLOT_SECONDS = 600
 
 
-def page_views(requests: DataFrame) -> DataFrame:
+def page_views(requests: DataFrame, *others: str) -> DataFrame:
     """The successful or redirected page requests that have a client and a moment."""
     served = requests.where(http.is_served("http_status"))
-    return _page_requests(served).select("client_ip", *VIEW_ORDER)
+    return _page_requests(served).select("client_ip", *VIEW_ORDER, *others)
 
 
-def nearby_views(
-    requests: DataFrame, reach: int, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def nearby_views(requests: DataFrame, reach: int, max_pause: int = MAX_PAUSE) -> DataFrame:
     """(client_ip, from_route, to_route) for views of different routes in one visit, where
     `to_route` is viewed at most `reach` places after `from_route`."""
-    pairs = _with_earlier_routes(requests, page_views, reach, max_pause, busy_rows).select(
+    pairs = _with_earlier_routes(page_views(requests), reach, max_pause).select(
         "client_ip", F.explode("earlier").alias("from_route"), F.col("route").alias("to_route")
     )
     return pairs.where(F.col("from_route") != F.col("to_route"))
 
 
-def missed_pages(
-    requests: DataFrame, max_pause: int = MAX_PAUSE, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def missed_pages(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """(client_ip, from_route, missing_route) for each page request that was answered with 404
     straight after a view of another page."""
     is_missing = F.col("http_status") == "404"
-
-    def attempts(rows: DataFrame) -> DataFrame:
-        return _page_requests(rows.where(http.is_served("http_status") | is_missing)).select(
-            "client_ip",
-            "moment",
-            "line_id",
-            F.when(~is_missing, F.col("route")).alias("route"),
-            F.when(is_missing, F.col("route")).alias("missing_route"),
-        )
-
-    steps = _with_earlier_routes(requests, attempts, 1, max_pause, busy_rows).select(
+    attempts = _page_requests(requests.where(http.is_served("http_status") | is_missing)).select(
+        "client_ip",
+        "moment",
+        "line_id",
+        F.when(~is_missing, F.col("route")).alias("route"),
+        F.when(is_missing, F.col("route")).alias("missing_route"),
+    )
+    steps = _with_earlier_routes(attempts, 1, max_pause).select(
         "client_ip", F.get("earlier", 0).alias("from_route"), "missing_route"
     )
     return steps.where(F.col("from_route") != F.col("missing_route"))
@@ -63,24 +54,26 @@ def _page_requests(requests: DataFrame) -> DataFrame:
     return timed(requests.where(http.is_page("route")), "client_ip")
 
 
-def _with_earlier_routes(
-    requests: DataFrame,
-    views_of: Callable[[DataFrame], DataFrame],
-    reach: int,
-    max_pause: int,
-    busy_rows: int,
-) -> DataFrame:
+def _with_earlier_routes(views: DataFrame, reach: int, max_pause: int) -> DataFrame:
     """The views, each with the routes of the `reach` views before it in `earlier`.
 
-    `views_of` gives `client_ip` and then the columns that order a client's views.
+    `views` has `client_ip` and then the columns that order a client's views. They are sorted
+    within slots of the clock. Only the first `reach` views of a slot look beyond it, and all they
+    can see there are the last `reach` views of earlier slots. A second window over just these
+    ends, whose number the calendar bounds, completes them.
     """
-    return by_load(
-        requests,
-        "client_ip",
-        ordinary_plan=lambda rows: _look_back(views_of(rows), reach, max_pause),
-        busy_plan=lambda rows: _look_back_in_chunks(views_of(rows), reach, max_pause),
-        busy_rows=busy_rows,
+    client, *order = views.columns
+    within_slot = Window.partitionBy(client, "slot").orderBy(*order)
+    marked = views.withColumn("slot", slot(SLOT_SECONDS)).select(
+        *views.columns,
+        _earlier_routes(within_slot, reach, max_pause),
+        F.lag("moment", reach).over(within_slot).isNull().alias("is_head"),
+        F.lead("moment", reach).over(within_slot).isNull().alias("is_tail"),
     )
+    timeline = Window.partitionBy(client).orderBy(*order)
+    ends = marked.where(F.col("is_head") | F.col("is_tail"))
+    heads = ends.withColumn("earlier", _earlier_routes(timeline, reach, max_pause)).where("is_head")
+    return marked.where(~F.col("is_head")).union(heads).select(*views.columns, "earlier")
 
 
 def _earlier_routes(timeline: WindowSpec, reach: int, max_pause: int) -> Column:
@@ -92,41 +85,3 @@ def _earlier_routes(timeline: WindowSpec, reach: int, max_pause: int) -> Column:
         same_visit &= moments[-2] - moments[-1] <= max_pause
         routes.append(F.when(same_visit, F.lag("route", places).over(timeline)))
     return F.array(*routes).alias("earlier")
-
-
-def _look_back(views: DataFrame, reach: int, max_pause: int) -> DataFrame:
-    client, *order = views.columns
-    timeline = Window.partitionBy(client).orderBy(*order)
-    return views.select("*", _earlier_routes(timeline, reach, max_pause))
-
-
-def _look_back_in_chunks(views: DataFrame, reach: int, max_pause: int) -> DataFrame:
-    """`_look_back` for clients with more views than one task should sort.
-
-    Copies of a view are counted first, and `reach` of them stand for all: no other view can see
-    further into their run. Range partitioning then cuts the timelines into even chunks, even if
-    most views share a second. Only the first `reach` views of a chunk look beyond it, and all
-    they can see there are the last `reach` views of earlier chunks. A second window over just
-    these ends completes them.
-    """
-    client, *order = *views.columns, "copy"
-    chunk = Window.partitionBy(client, "chunk").orderBy(*order)
-    # Chunk borders differ from run to run. The checkpoint fixes them for both uses below.
-    marked = checkpoint(
-        views.groupBy(*views.columns)
-        .count()
-        .repartitionByRange(*views.columns)
-        .withColumn("chunk", F.spark_partition_id())
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(reach)))))
-        .select(
-            client,
-            *order,
-            _earlier_routes(chunk, reach, max_pause),
-            F.lag("moment", reach).over(chunk).isNull().alias("is_head"),
-            F.lead("moment", reach).over(chunk).isNull().alias("is_tail"),
-        )
-    )
-    timeline = Window.partitionBy(client).orderBy(*order)
-    ends = marked.where(F.col("is_head") | F.col("is_tail"))
-    heads = ends.withColumn("earlier", _earlier_routes(timeline, reach, max_pause)).where("is_head")
-    return marked.where(~F.col("is_head")).union(heads).select(*views.columns, "earlier")

@@ -1,21 +1,25 @@
-"""The plans for busy keys give the same rows as the plain ones, and do spread the work."""
+"""Cutting the work on busy keys into pieces spreads it and changes no result."""
+
+import math
+import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hitmill.operators import deliveries, navigation, sessions, skew
-from hitmill.operators.visits import nearby_views
-from hitmill.plans import quality, visits
+from hitmill.operators import deliveries, navigation, skew, visits
+from hitmill.operators.percentiles import exact_percentiles
+from hitmill.plans import quality
+from hitmill.plans.visits import BROKEN_LINKS_SQL, PAGE_TRANSITIONS_SQL, RELATED_PAGES_SQL
 from hitmill.sources.tables import read_requests, read_table
 from tests.statements import assert_matches_sql
-from tests.support import assert_rows, hit, settings, staged
+from tests.support import assert_rows, executed_plan, frame, hit, settings, staged
 
-BUSY_PLANS = {
-    sessions.sessionize: visits.CLIENT_SESSIONS_SQL,
-    navigation.transitions: visits.PAGE_TRANSITIONS_SQL,
-    navigation.related: visits.RELATED_PAGES_SQL,
-    navigation.dead_links: visits.BROKEN_LINKS_SQL,
+STATEMENTS = {
+    navigation.transitions: PAGE_TRANSITIONS_SQL,
+    navigation.related: RELATED_PAGES_SQL,
+    navigation.dead_links: BROKEN_LINKS_SQL,
 }
 
 
@@ -30,24 +34,48 @@ def many_small_tasks(spark):
         yield
 
 
-@pytest.mark.parametrize("busy_rows", [0, 300])
-@pytest.mark.parametrize("operator", BUSY_PLANS)
-def test_results_do_not_depend_on_who_is_busy(spark, odd_dir, operator, busy_rows):
-    result = operator(read_requests(spark, odd_dir), busy_rows=busy_rows)
-    assert_matches_sql(result, odd_dir, BUSY_PLANS[operator])
+@pytest.mark.parametrize("seconds", [1, 10**9])
+@pytest.mark.parametrize("operator", STATEMENTS)
+def test_results_do_not_depend_on_the_slots(spark, odd_dir, monkeypatch, operator, seconds):
+    monkeypatch.setattr(visits, "SLOT_SECONDS", seconds)
+    assert_matches_sql(operator(read_requests(spark, odd_dir)), odd_dir, STATEMENTS[operator])
+
+
+def test_neighbours_are_found_across_slots_that_are_shorter_than_the_reach(spark):
+    seconds = sorted([*range(0, 8_000, 400), *[1_600] * 9])
+    routes = [f"/{second % 9}" for second in seconds]
+    requests = staged(spark, [hit(second, route=route) for second, route in zip(seconds, routes)])
+    pairs = [pair for places in (1, 2, 3) for pair in zip(routes, routes[places:])]
+    assert_rows(visits.nearby_views(requests, 3), [("a", a, b) for a, b in pairs if a != b])
 
 
-def test_neighbours_are_found_across_chunks_that_are_shorter_than_the_reach(spark):
-    views = [hit(second, route=f"/{second % 9}") for second in range(20)] + [hit(4, route="/4")] * 9
-    requests = staged(spark, views)
-    cut = navigation.related(requests, min_clients=1, k=9, busy_rows=0)
-    assert_rows(cut, navigation.related(requests, min_clients=1, k=9))
-    assert_rows(nearby_views(requests, 3, busy_rows=0), nearby_views(requests, 3))
+def test_a_client_with_a_third_of_the_views_is_spread_over_the_tasks(spark):
+    views = [hit(n, str(n) if n % 3 else "gateway", f"/{n % 7}") for n in range(30_000)]
+    moves = visits.nearby_views(staged(spark, views), 1)
+    by_task = [count for _, count in moves.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 9_999
+    assert max(by_task) < 2_000
 
 
-def test_busy_keys_are_those_above_the_limit_and_never_null(spark):
-    requests = staged(spark, [hit(client=client) for client in [*"aaabbc", None, None, None]])
-    assert skew.busy_keys(requests, "client_ip", busy_rows=1) == ["a", "b"]
+def test_slots_and_their_ends_come_from_one_scan(spark, sample_dir):
+    plan = executed_plan(navigation.count_moves(read_requests(spark, sample_dir)))
+    assert len(re.findall("FileScan", plan)) == 1
+
+
+def test_crowded_bands_of_doubles_are_narrowed_to_exact_percentiles(spark):
+    rng = random.Random(1)
+    groups = {
+        "close": [1 + rng.random() * 10 ** -rng.randint(3, 14) for _ in range(3_000)],
+        "signed": [rng.gauss(0, 1e-310) for _ in range(500)] + [-math.inf, math.inf],
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    percents = [1, 50, 100]
+    table = frame(spark, rows, "name string, value double")
+    found = exact_percentiles(table, "name", "value", percents, max_sorted=5).drop("n", "total")
+    assert sorted(found.collect()) == [
+        (name, *[sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents])
+        for name, values in groups.items()
+    ]
 
 
 def test_salted_totals_equal_those_of_a_window(spark):
