@@ -10,70 +10,84 @@ from pyspark.sql import functions as F
 from hitmill.sources.scratch import materialize, materialize_counted
 
 _ENDS = ("source", "target")
+_FIRST_COMBINATION = 16
 
 
 def hops_from(edges: DataFrame, start: str) -> DataFrame:
     """(node, hops): the fewest edges from `start` to each node that it reaches, at any depth.
 
-    A crawler that pages through an archive leaves a chain of thousands of nodes with one way in
-    each. Such chains are first replaced by single long edges, so that the search does not spend
-    an iteration on every link.
+    Paging through an archive, in one direction or both, leaves a chain of thousands of nodes.
+    The edges of such chains are first lengthened back to where the chain begins, so that the
+    search does not spend an iteration on every link.
     """
-    edges = materialize(edges.where(F.col("target") != start))
-    chains = _chains(edges)
-    long_edges = (
-        edges.join(chains.select(F.col("node").alias("target")), "target", "left_anti")
-        .join(chains.withColumnRenamed("node", "source"), "source", "left")
-        .selectExpr("coalesce(head, source) AS node", "target", "coalesce(length, 0) + 1 AS length")
+    is_useful = (F.col("target") != start) & (F.col("source") != F.col("target"))
+    edges = materialize(edges.where(is_useful).select(*_ENDS).distinct())
+    long_edges = edges.join(_chains(edges), list(_ENDS), "left").selectExpr(
+        "coalesce(head, source) AS node", "target", "coalesce(length, 1) AS length"
     )
-    heads = _shortest_paths(materialize(long_edges), start)
-    followers = chains.join(heads.toDF("head", "hops"), "head").selectExpr("node", "hops + length")
-    return heads.union(followers).withColumn("hops", F.col("hops").cast("int"))
+    reached = _shortest_paths(materialize(long_edges), start)
+    return reached.withColumn("hops", F.col("hops").cast("int"))
 
 
 def _chains(edges: DataFrame) -> DataFrame:
-    """Each `node` with a single way in, the `head` of its chain and the `length` from there.
+    """Each edge with a single way to it, the `head` of its chain and the `length` from there.
 
-    Every pass lets a node skip to its head's head, which doubles the length. Nodes behind a
-    closed ring would skip forever; nothing can reach them, so the passes end when only they move.
+    A shortest path never turns back, so an edge has a single way to it if its source has just one
+    way in from elsewhere than the edge's target. `via` is where that way into the head comes
+    from, and every pass lets an edge skip to that edge's head, which doubles the length. Edges of
+    a closed ring would skip forever; nothing reaches them, so the passes end when only they move.
     """
-    parents = edges.groupBy(F.col("target").alias("node")).agg(
-        F.min("source").alias("head"), F.count("*").alias("ways_in")
+    ways_in = edges.groupBy(F.col("target").alias("node")).agg(
+        F.min("source").alias("one"), F.max("source").alias("other"), F.count("*").alias("ways")
     )
-    links = parents.where("ways_in = 1").selectExpr("node", "head", "1L AS length")
-    chains, moved = materialize_counted(links)
-    moved_before = None
-    while moved not in (0, moved_before):
-        onward = chains.select("node", "head", "length").toDF("head", "next_head", "further")
-        skipped = chains.join(onward, "head", "left").selectExpr(
-            "node",
-            "coalesce(next_head, head) AS head",
-            "length + coalesce(further, 0) AS length",
-            "next_head IS NOT NULL AS has_moved",
+    narrow = ways_in.where("ways <= 2").withColumnRenamed("node", "source")
+    links = (
+        edges.join(narrow, "source")
+        .withColumn("origins", F.expr("array_except(array(one, other), array(target))"))
+        .where("size(origins) = 1")
+        .selectExpr(*_ENDS, "source AS head", "1L AS length", "origins[0] AS via")
+    )
+    chains, moving = materialize_counted(links)
+    moving_before = None
+    while moving not in (0, moving_before):
+        onward = chains.select(*_ENDS, "head", "length", "via")
+        onward = onward.toDF("via", "head", "next_head", "further", "next_via")
+        skipped = chains.join(onward, ["via", "head"], "left").selectExpr(
+            *_ENDS,
+            "coalesce(next_head, via, head) AS head",
+            "length + coalesce(further, int(via IS NOT NULL)) AS length",
+            "next_via AS via",
+            "next_via IS NOT NULL AS is_moving",
         )
-        moved_before = moved
-        chains, moved = materialize_counted(skipped, "has_moved")
-    return chains.drop("has_moved")
+        moving_before = moving
+        chains, moving = materialize_counted(skipped, "is_moving")
+    return chains.select(*_ENDS, "head", "length")
 
 
 def _shortest_paths(edges: DataFrame, start: str) -> DataFrame:
-    """(node, hops) over edges (node, target, length), by Bellman and Ford's relaxation."""
-    reached = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("node"), F.col("id").alias("hops"), F.lit(True).alias("is_closer")
-    )
-    known, offered = F.min("hops"), F.min("offered")
-    best = F.least(known, offered)
-    closer = 1
-    while closer:
-        leaving = edges.join(reached.where("is_closer"), "node")
-        offers = leaving.selectExpr("target AS node", "hops + length AS offered")
-        relaxed = (
-            reached.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(best.alias("hops"), (~best.eqNullSafe(known)).alias("is_closer"))
-        )
-        reached, closer = materialize_counted(relaxed, "is_closer")
-    return reached.drop("is_closer")
+    """(node, hops) over edges (node, target, length), by Bellman and Ford's relaxation.
+
+    A pass writes only its frontier, the nodes that it brought closer. The frontiers are combined
+    whenever their number has doubled, which keeps the plan short.
+    """
+
+    def closest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min("hops").alias("hops"))
+
+    origin = edges.sparkSession.range(1, numPartitions=1)
+    reached = frontier = origin.select(F.lit(start).alias("node"), F.col("id").alias("hops"))
+    passes, combine_at = 0, _FIRST_COMBINATION
+    while True:
+        leaving = edges.join(frontier, "node").selectExpr("target AS node", "hops + length AS hops")
+        is_no_better = F.expr("node = known AND hops >= known_hops")
+        known = reached.toDF("known", "known_hops")
+        closer = closest(leaving).join(known, is_no_better, "left_anti")
+        frontier, size = materialize_counted(closer)
+        if not size:
+            return closest(reached)
+        reached, passes = reached.union(frontier), passes + 1
+        if passes == combine_at:
+            reached, combine_at = materialize(closest(reached)), 2 * passes
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -90,3 +90,30 @@ def test_components_join_long_chains_and_stars(spark):
     assert sorted(sum(groups.values(), [])) == sorted({source for source, _ in linked})
     for members in groups.values():
         assert set(members) == set(searched_hops(linked, members[0]))
+
+
+def test_paging_in_both_directions_takes_few_iterations(spark):
+    forwards = chain("p", 1_000)
+    homewards = [(page, "home") for page, _ in forwards]
+    backwards = [edge[::-1] for edge in forwards]
+    edges = [*forwards, *backwards, *homewards, ("home", "p0"), ("home", "p700")]
+    with patch.object(graphs, "materialize_counted", wraps=graphs.materialize_counted) as passes:
+        hops = graphs.hops_from(edge_frame(spark, edges), "home").collect()
+    assert sorted(hops) == sorted(searched_hops(edges, "home").items())
+    assert passes.call_count < 20
+
+
+def test_a_deep_graph_without_chains_writes_each_node_once(spark):
+    layers = [[f"{depth}{side}" for side in "abc"] for depth in range(19)]
+    edges = [(a, b) for upper, lower in pairwise([["home"], *layers]) for a in upper for b in lower]
+    written, counted = [], graphs.materialize_counted
+
+    def watched(rows, *flag):
+        table, size = counted(rows, *flag)
+        written.append(size if "hops" in rows.columns else 0)
+        return table, size
+
+    with patch.object(graphs, "materialize_counted", watched):
+        hops = graphs.hops_from(edge_frame(spark, edges), "home").collect()
+    assert sorted(hops) == sorted(searched_hops(edges, "home").items())
+    assert sum(written) == 57
