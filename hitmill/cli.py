@@ -16,18 +16,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.errors import HitmillError, reporting_missing
-from hitmill.jobs import loading, maintenance, merging, report, staging
+from hitmill.functions.dates import parse_log_or_iso_date
+from hitmill.jobs import loading, maintenance, merging, report, retention, staging
 from hitmill.logs import json_log
+from hitmill.operators.parsing import DateForm
 from hitmill.operators.profiling import MAX_NULL_PCT, profile_columns
 from hitmill.operators.pruning import VARIETY_LIMIT
 from hitmill.plans.catalog import named_queries
 from hitmill.session import start_session
 from hitmill.sources import files
 from hitmill.sources.database import DatabaseTable
+from hitmill.sources.published import PublishedTable
 from hitmill.sources.raw_log import read_raw_log
 from hitmill.sources.versioned import VersionedTable
 from hitmill.streaming.sinks import drain
 from hitmill.streaming.staging import stage_arriving_files
+from hitmill.streaming.totals import read_current
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +47,9 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "data_dir": {"help": "folder of the Parquet tables that the query reads"},
     "url": {"help": "JDBC URL of the database"},
     "target": {"help": "name of the database table to replace"},
+    "site": {"help": "the logged site's own host, in lower case and without www."},
+    "expire_before": {"type": dt.date.fromisoformat, "help": "first date to keep"},
+    "mask_before": {"type": dt.date.fromisoformat, "help": "first date to keep full addresses of"},
     "--max-null-pct": {
         "type": float,
         "default": MAX_NULL_PCT,
@@ -58,6 +65,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "help": "date for lines that have none (default: today)",
     },
     "--strict": {"action": "store_true", "help": "stop on a malformed date"},
+    "--iso-dates": {"action": "store_true", "help": "also read the dates of ISO timestamps"},
     "--partition-by": {"help": "column or SQL expression to divide the table by"},
     "--every": {
         "type": int,
@@ -69,11 +77,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "action": "append",
         "help": "rewrite only this date; may be repeated",
     },
-    "--format": {"help": "Spark source of a table that another tool wrote: parquet, delta, ..."},
+    "--format": {"help": "format of a plain table that other tools share: parquet, orc, ..."},
     "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as credentials"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its start)"},
 }
-_STAGING = ("--max-null-pct", "--variety-limit", "--run-date", "--strict", "--partition-by")
+_SCREENING = ("--max-null-pct", "--variety-limit")
+_STAGING = (*_SCREENING, "--run-date", "--strict", "--iso-dates", "--partition-by", "--format")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -108,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     add("run", _run, "logs", "table", "report", *_STAGING)
-    add("screen", _screen, "logs", "--max-null-pct", "--variety-limit")
+    add("screen", _screen, "logs", *_SCREENING)
     add("stage", _stage, "logs", "table", *_STAGING)
     add("report", _report, "table", "report", "--format")
     add("load", _load, "logs", "table", "--run-date")
@@ -116,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, "lines", "table", "quarantine")
     add("merge", _merge, "lines", "table", "--run-date")
     add("restage", _restage, "lines", "table")
+    add("stage-combined", _stage_combined, "lines", "table", "site", "--run-date")
+    add("retain", _retain, "table", "expire_before", "mask_before", "--format")
     add("compact", _compact, "table", "--date")
     add("superseded", _superseded, "table")
     add("export", _export, "table", "url", "target", "--properties", "--format")
@@ -148,7 +159,9 @@ def _stage(options: Options) -> None:
         variety_limit=options.variety_limit,
         run_date=options.run_date,
         strict=options.strict,
+        date_form=DateForm(converter=parse_log_or_iso_date) if options.iso_dates else DateForm(),
         partition_by=options.partition_by,
+        table_format=options.format,
     )
 
 
@@ -188,6 +201,18 @@ def _restage(options: Options) -> None:
     staging.restage_exact(_lines(options), options.table)
 
 
+def _stage_combined(options: Options) -> None:
+    """Replace a staged table by shipped lines that also have a referrer and a user agent."""
+    staging.stage_combined(_lines(options), options.table, options.site, options.run_date)
+
+
+def _retain(options: Options) -> None:
+    """Expire and mask old requests in a plain table by date; print the folder to erase."""
+    table = PublishedTable(_spark(options), options.table, options.format or "parquet")
+    if replaced := retention.enforce_retention(table, options.expire_before, options.mask_before):
+        print(replaced)
+
+
 def _compact(options: Options) -> None:
     """Rewrite a staged table by date, without rows that were loaded twice."""
     table = VersionedTable(_spark(options), options.table)
@@ -244,7 +269,7 @@ def _lines(options: Options) -> DataFrame:
 
 def _table(options: Options) -> DataFrame:
     if options.format is None:
-        return VersionedTable(_spark(options), options.table).read()
+        return read_current(_spark(options), options.table)
     with reporting_missing(options.table):
         return _spark(options).read.load(options.table, options.format)
 

@@ -1,9 +1,10 @@
 """The errors with which a job refuses to run."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 
 class HitmillError(Exception):
@@ -18,10 +19,27 @@ class RequiredFieldError(HitmillError, ValueError):
     """A raw field that parsing needs is absent or failed the screen."""
 
 
+class MissingColumnError(HitmillError, ValueError):
+    """A table lacks columns that a job needs."""
+
+
+class ArchiveError(HitmillError, ValueError):
+    """An input file is an archive, which Spark cannot read as a log."""
+
+
 class TableConflictError(HitmillError):
     """A write does not fit the table, or another writer got there first."""
 
 
+def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> DataFrame:
+    """The rows, unless they lack one of the columns that `purpose` needs."""
+    absent = [name for name in names if name not in rows.columns]
+    if absent:
+        found = ", ".join(rows.columns)
+        raise MissingColumnError(f"{purpose} needs {', '.join(absent)}, but the table has {found}")
+    return rows
+
+
 @contextmanager
 def reporting_missing(path: str | list[str]) -> Iterator[None]:
     """Turn Spark's complaint about an absent path into a `MissingInputError`."""

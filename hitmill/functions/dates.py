@@ -38,6 +38,12 @@ def parse_iso_date(text: ColumnOrName) -> Column:
     return F.when(full_match(text, _YEAR + r"-\d\d-\d\d"), as_column(text).try_cast("date"))
 
 
+def parse_log_or_iso_date(text: ColumnOrName) -> Column:
+    """Read a log date, or `yyyy-MM-ddTHH`, which is an ISO timestamp up to its first colon."""
+    iso = F.when(full_match(text, r".{10}T\d\d"), parse_iso_date(F.substring(text, 1, 10)))
+    return F.coalesce(parse_log_date(text), iso)
+
+
 def weekday_label(date: ColumnOrName, labels: Sequence[str] = WEEKDAY_LABELS) -> Column:
     """The date's label out of seven that run from Sunday to Saturday."""
     if len(labels) != 7:

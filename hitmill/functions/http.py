@@ -47,6 +47,17 @@ def route_template(path: ColumnOrName) -> Column:
     return F.substr(segments, F.lit(2))
 
 
+def referrer_host(referrer: ColumnOrName) -> Column:
+    """The host of an http or https address, in lower case and without `www.`; else null."""
+    host = F.regexp_extract(referrer, r"^(?i)https?://(?:www\.)?+([^:/?#]*+)", 1)
+    return F.nullif(ascii_lower(host), F.lit(""))
+
+
+def referrer_route(referrer: ColumnOrName) -> Column:
+    """The path of an address that has a host, without query and fragment; `/` if it has none."""
+    return F.concat(F.lit("/"), F.regexp_extract(referrer, r"://[^/?#]*+/?([^?#]*+)", 1))
+
+
 def status_code(status: ColumnOrName) -> Column:
     """The status as a number if it is exactly three digits, else null."""
     return F.when(full_match(status, r"\d{3}"), as_column(status).try_cast("int"))
@@ -55,10 +66,10 @@ def status_code(status: ColumnOrName) -> Column:
 def has_status(status: ColumnOrName, code: int) -> Column:
     """Whether the status text, read as an integer, is `code`; ` +0400` counts as 400.
 
-    A cast cannot be pushed into a Parquet scan, but the substring test that it implies can.
+    A pattern cannot be pushed into a Parquet scan, but the substring test that it implies can.
     """
     status = as_column(status)
-    return status.contains(str(code)) & (status.try_cast("int") == code)
+    return status.contains(str(code)) & full_match(status, rf" *+\+?0*{code} *+")
 
 
 def is_valid_status(status: ColumnOrName) -> Column:

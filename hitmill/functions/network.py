@@ -1,4 +1,4 @@
-"""IPv4 addresses and ranges."""
+"""Network addresses and ranges."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,13 +8,21 @@ from hitmill.functions.text import ColumnOrName, after, as_column, full_match
 ADDRESS_BITS = 32
 
 _OCTET = r"(?:[01]?\d?\d|2[0-4]\d|25[0-5])"
+_IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 
 
 def ipv4_number(address: ColumnOrName) -> Column:
     """A dotted IPv4 address as a number; null for IPv6, host names and junk."""
     octets = F.split(address, r"\.")
     number = sum(F.get(octets, place).try_cast("long") * 256 ** (3 - place) for place in range(4))
-    return F.when(full_match(address, rf"{_OCTET}(?:\.{_OCTET}){{3}}"), number)
+    return F.when(full_match(address, _IPV4), number)
+
+
+def masked(address: ColumnOrName) -> Column:
+    """The first three numbers of an IPv4 address or groups of an IPv6 one; null for other text."""
+    ipv4 = F.concat(F.substring_index(address, ".", 3), F.lit(".0"))
+    groups = F.nullif(F.regexp_extract(address, r"^(?:[0-9A-Fa-f]{1,4}:){3}", 0), F.lit(""))
+    return F.when(full_match(address, _IPV4), ipv4).otherwise(F.concat(groups, F.lit(":")))
 
 
 def prefix_length(cidr: ColumnOrName) -> Column:

@@ -5,16 +5,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from hitmill.errors import TableConflictError, require_columns
 from hitmill.functions.text import is_blank
 from hitmill.operators.deliveries import DELIVERY, latest_deliveries
 from hitmill.operators.parsing import parse_requests
+from hitmill.schemas import STAGED_COLUMNS
+from hitmill.sources.lookup import rows_near
 from hitmill.sources.raw_log import split_lines
 from hitmill.sources.scratch import lookup_table
 from hitmill.sources.versioned import VersionedTable, partition_names
 
-# Ids rise over time, so a delivery touches few runs of ids. The runs share a fixed number of
-# partitions, which bounds the table's folders whatever the ids are.
-BY_LINE_ID = "pmod(line_id div 4194304, 1024)"
+# Ids rise over time, so a delivery touches few ranges of ids, and a range holds 4 million at most.
+BY_LINE_ID = "shiftright(line_id, 22)"
 
 
 def merge_lines(lines: DataFrame, staging_path: str, run_date: dt.date | None = None) -> DataFrame:
@@ -45,10 +47,13 @@ def upsert(
     def parse(deliveries: DataFrame) -> DataFrame:
         return parse_requests(split_lines(latest_deliveries(deliveries), kept), run_date)
 
-    lines = lines.select(*DELIVERY).where(~is_blank("line"))
+    lines = require_columns(lines, DELIVERY, "a merge").select(*DELIVERY).where(~is_blank("line"))
     if not table.exists:
         table.replace(parse(lines), BY_LINE_ID, **notes)
         return
+    expected = [*kept, *STAGED_COLUMNS]
+    if require_columns(table.read(()), expected, "a merge").columns != expected:
+        raise TableConflictError(f"{table.path} must have just the columns {', '.join(expected)}")
     replayed = _stored_ids(table, lines)
     partitions = partition_names(replayed)
     stored = table.read(partitions)
@@ -62,6 +67,9 @@ def _stored_ids(table: VersionedTable, lines: DataFrame) -> DataFrame:
     """Those ids of the lines that the table holds, each with the key of the partition it is in."""
     ids = lookup_table(lines.select("line_id").distinct())
     # In a table that is divided in another way, an id's rows may lie anywhere.
-    candidates = table.partitions_of(ids) if table.version.partition_by == BY_LINE_ID else None
-    stored = table.read(candidates).join(ids, "line_id", "left_semi")
+    if table.version.partition_by == BY_LINE_ID:
+        candidates = rows_near(table, ids.select("line_id", table.partition_key), "line_id")
+    else:
+        candidates = table.read()
+    stored = candidates.join(ids, "line_id", "left_semi")
     return lookup_table(stored.select("line_id", table.partition_key).distinct())

@@ -6,12 +6,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from hitmill.errors import require_columns
 from hitmill.jobs.staging import stage_log
 from hitmill.operators.metrics import CLIENT_COUNT, FIGURES, RANKINGS, traffic_report
 from hitmill.sources import files
 
 log = logging.getLogger(__name__)
 
+_REPORTED_COLUMNS = ("client_ip", "http_status", "response_bytes", "route", "weekday")
 _RECORDS = "array<struct<key string, value double>>"
 
 
@@ -27,6 +29,7 @@ def run_access_log_job(
 
 def publish_report(requests: DataFrame, report_path: str) -> DataFrame:
     """Replace the JSON report on staged requests, and return it as read back in long form."""
+    require_columns(requests, _REPORTED_COLUMNS, "the report")
     write_report(requests.sparkSession, traffic_report(requests).collect(), report_path)
     return read_report(requests.sparkSession, report_path)
 

@@ -7,13 +7,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.errors import RequiredFieldError
+from hitmill.errors import RequiredFieldError, require_columns
 from hitmill.operators import pruning
-from hitmill.operators.parsing import FIELD_NAMES, parse_exact_requests, parse_requests
+from hitmill.operators.parsing import (
+    FIELD_NAMES,
+    DateForm,
+    parse_combined_requests,
+    parse_exact_requests,
+    parse_requests,
+)
 from hitmill.operators.profiling import MAX_NULL_PCT
 from hitmill.operators.validation import with_fault
-from hitmill.schemas import STAGED_COLUMNS
+from hitmill.schemas import COMBINED_FIELDS, STAGED_COLUMNS
 from hitmill.sources import files
+from hitmill.sources.published import PublishedTable
 from hitmill.sources.raw_log import read_raw_log, split_lines
 from hitmill.sources.versioned import VersionedTable
 
@@ -57,12 +64,18 @@ def stage_log(
     variety_limit: int = pruning.VARIETY_LIMIT,
     run_date: dt.date | None = None,
     strict: bool = False,
+    date_form: DateForm = DateForm(),
     partition_by: str | None = None,
+    table_format: str | None = None,
 ) -> DataFrame:
     """Screen and parse log files, replace the staged table, and return it as read back.
 
     Nothing is written if the input is missing or the screen drops a field that parsing needs.
-    The screen's record is committed with the table, in the `screen` note of its version.
+    The screen's record is committed with the table, as its note `screen`. `date_form` holds the
+    separator, position and converter for servers that log their dates in another way.
+
+    The table is a `VersionedTable`. With a `table_format`, such as parquet or orc, it is instead a
+    `PublishedTable`, which other tools read by its path, and `partition_by` must be a column.
     """
     screened = screen_log(read_raw_log(spark, input_path), max_null_pct, variety_limit)
     lost = [
@@ -72,10 +85,13 @@ def stage_log(
     ]
     if lost:
         raise RequiredFieldError(f"the screen dropped required fields: {', '.join(lost)}")
-    table = VersionedTable(spark, staging_path)
-    requests = parse_requests(screened.table, run_date, strict)
+    if table_format is None:
+        table = VersionedTable(spark, staging_path)
+    else:
+        table = PublishedTable(spark, staging_path, table_format)
+    requests = parse_requests(screened.table, run_date, strict, date_form)
     table.replace(requests, partition_by, screen=screen_record(screened))
-    log.info("staged %s as version %d of %s", input_path, table.version.number, staging_path)
+    log.info("staged %s in %s", input_path, staging_path)
     return table.read()
 
 
@@ -87,7 +103,7 @@ def stage_with_quarantine(
     Returns both tables as read back. The quarantine is committed first, so that staged rows are
     never visible without the account of what was left out.
     """
-    judged = with_fault(lines)
+    judged = with_fault(require_columns(lines, ["line_id", "log_file", "line"], "validation"))
     is_sound = F.col("reason").isNull()
     quarantine = VersionedTable(lines.sparkSession, quarantine_path)
     quarantine.replace(judged.where(~is_sound).select("line_id", "log_file", "line", "reason"))
@@ -98,6 +114,21 @@ def stage_with_quarantine(
 
 def restage_exact(lines: DataFrame, staging_path: str) -> DataFrame:
     """Replace the staged table, schema and all, by one with exact sizes and UTC timestamps."""
+    raw = split_lines(require_columns(lines, ["line_id", "line"], "restaging"), keep=["line_id"])
+    table = VersionedTable(lines.sparkSession, staging_path)
+    table.replace(parse_exact_requests(raw))
+    return table.read()
+
+
+def stage_combined(
+    lines: DataFrame, staging_path: str, site: str, run_date: dt.date | None = None
+) -> DataFrame:
+    """Replace the staged table by lines of the combined log format, and return it as read back.
+
+    `site` is the logged site's own host, in lower case and without `www.`.
+    """
+    require_columns(lines, ["line_id", "line"], "staging")
+    raw = split_lines(lines, keep=["line_id"], fields=COMBINED_FIELDS)
     table = VersionedTable(lines.sparkSession, staging_path)
-    table.replace(parse_exact_requests(split_lines(lines, keep=["line_id"])))
+    table.replace(parse_combined_requests(raw, site, run_date))
     return table.read()

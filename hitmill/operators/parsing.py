@@ -5,6 +5,7 @@ Columns other than the raw fields, such as a line's id, pass through every step.
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ FIELD_NAMES = {
 DateConverter = Callable[[Column], Column]
 
 
+class DateForm(NamedTuple):
+    """How a server writes the date in its timestamps, as `with_logged_date` takes it."""
+
+    separator: str = ":"
+    position: int = 0
+    converter: DateConverter = dates.parse_log_date
+
+
 def name_fields(raw: DataFrame) -> DataFrame:
     """Name the five fields in use, drop ident, user and offset, and make the size a number."""
     absent = [field for field in FIELD_NAMES if field not in raw.columns]
@@ -68,7 +77,11 @@ def with_logged_date(
 
 
 def with_date(
-    rows: DataFrame, column: str, run_date: dt.date | None = None, strict: bool = False
+    rows: DataFrame,
+    column: str,
+    run_date: dt.date | None = None,
+    strict: bool = False,
+    date_form: DateForm = DateForm(),
 ) -> DataFrame:
     """Add `date_text`, `request_date` and `weekday` from the log timestamp in `column`.
 
@@ -80,23 +93,42 @@ def with_date(
     unread = F.when(text.isNull() | (text == ""), stand_in)
     if strict:
         unread = unread.otherwise(F.raise_error(F.concat(F.lit("malformed log date: "), text)))
-    logged = with_logged_date(rows, column)
+    logged = with_logged_date(rows, column, *date_form)
     return with_weekday(logged.withColumn("request_date", F.coalesce("request_date", unread)))
 
 
 def parse_requests(
-    raw: DataFrame, run_date: dt.date | None = None, strict: bool = False
+    raw: DataFrame,
+    run_date: dt.date | None = None,
+    strict: bool = False,
+    date_form: DateForm = DateForm(),
 ) -> DataFrame:
     """The staged columns of each raw row. The offset is ignored: times stay wall clock."""
     return (
         name_fields(raw)
         .transform(with_verb_and_route, "request")
-        .transform(with_date, "request_ts_raw", run_date, strict)
+        .transform(with_date, "request_ts_raw", run_date, strict, date_form)
         .transform(with_time, "request_ts_raw")
         .select(*_passed_through(raw), *STAGED_COLUMNS)
     )
 
 
+def parse_combined_requests(
+    raw: DataFrame, site: str, run_date: dt.date | None = None
+) -> DataFrame:
+    """The staged columns of rows with ten raw fields, then `referrer`, `user_agent`,
+    `referrer_host` and, if that host is `site`, the `referrer_route`."""
+    none = F.lit("-")
+    own_route = F.when(F.col("referrer_host") == site, http.referrer_route("referrer"))
+    return (
+        parse_requests(raw, run_date)
+        .withColumns({"referrer": F.nullif("c8", none), "user_agent": F.nullif("c9", none)})
+        .withColumn("referrer_host", http.referrer_host("referrer"))
+        .withColumn("referrer_route", own_route)
+        .drop("c8", "c9")
+    )
+
+
 def parse_exact_requests(raw: DataFrame) -> DataFrame:
     """Each raw row with a numeric status, an exact size and its time in UTC.
 

@@ -1,13 +1,18 @@
 """The jobs that write the staged table, each run into a fresh folder of scratch space."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitmill.errors import HitmillError
-from hitmill.functions.dates import UNDATED
-from hitmill.jobs import maintenance, merging, staging
+from hitmill.functions.dates import UNDATED, parse_log_or_iso_date
+from hitmill.jobs import maintenance, merging, retention, staging
 from hitmill.operators import deliveries
+from hitmill.operators.parsing import DateForm
 from hitmill.plans import terms
 from hitmill.sources.database import DatabaseTable
+from hitmill.sources.published import PublishedTable
 from hitmill.sources.replay import write_log_files
 from hitmill.sources.scratch import is_local, scratch_path
 from hitmill.sources.tables import read_requests, read_table, spread
@@ -15,6 +20,7 @@ from hitmill.sources.versioned import VersionedTable
 
 DATABASE_URL_SETTING = "spark.hitmill.database.url"
 EMBEDDED_DATABASE_URL = "jdbc:derby:memory:hitmill;create=true"
+EXPIRE_BEFORE, MASK_BEFORE = dt.date(2024, 1, 15), dt.date(2024, 2, 26)
 
 
 def stage_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +32,40 @@ def stage_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGE_ACCESS_LOG_SQL = f"SELECT {terms.STAGED_LIST} FROM {terms.PARSED_LOG}"
 
 
+def stage_with_date_converter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the shipped lines with a converter that also reads ISO timestamps."""
+    log_files = write_log_files(read_table(spark, data_dir, "access_lines"))
+    path, date_form = scratch_path(spark, "staged"), DateForm(":", 0, parse_log_or_iso_date)
+    return staging.stage_log(spark, log_files, path, run_date=UNDATED, date_form=date_form)
+
+
+STAGE_WITH_DATE_CONVERTER_SQL = rf"""
+SELECT client_ip, http_status, response_bytes, verb, route, converted AS request_date,
+    request_time, {terms.weekday("converted")} AS weekday
+FROM (
+    SELECT *, if(regexp_full_match(date_text, '\d{{4}}-\d\d-\d\dT\d\d'),
+        try_cast(date_text[1:10] AS DATE), request_date) AS converted
+    FROM {terms.PARSED_LOG})"""
+
+
+def publish_staged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged lines twice as Parquet and as ORC, and read both as any tool would."""
+    log_files = write_log_files(read_table(spark, data_dir, "access_lines"))
+
+    def published(table_format: str) -> DataFrame:
+        path = scratch_path(spark, table_format)
+        for _ in range(2):
+            staging.stage_log(spark, log_files, path, run_date=UNDATED, table_format=table_format)
+        found = spark.read.load(path, table_format)
+        return found.select(F.lit(table_format).alias("table_format"), "*")
+
+    return published("parquet").union(published("orc"))
+
+
+PUBLISH_STAGED_TABLE_SQL = f"""
+SELECT unnest(['parquet', 'orc']) AS table_format, * FROM ({STAGE_ACCESS_LOG_SQL})"""
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sound lines, and return the others with their first fault."""
     lines = spread(read_table(spark, data_dir, "access_lines"))
@@ -91,6 +131,28 @@ FROM (SELECT *, count(*) AS copies FROM staged_requests GROUP BY ALL)
 GROUP BY request_date"""
 
 
+def apply_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire the oldest requests in a copy of the staged history, and mask ageing clients."""
+    requests = read_requests(spark, data_dir)
+    target = PublishedTable(spark, scratch_path(spark, "staged"))
+    target.replace(requests.hint("rebalance", retention.DATE), retention.DATE)
+    retention.enforce_retention(target, EXPIRE_BEFORE, MASK_BEFORE)
+    return target.read(requests.schema).select(*requests.columns)
+
+
+APPLY_LOG_RETENTION_SQL = rf"""
+SELECT * REPLACE (
+    CASE
+        WHEN request_date >= DATE '{MASK_BEFORE}' THEN client_ip
+        WHEN regexp_full_match(client_ip, '\d{{1,3}}(\.\d{{1,3}}){{3}}')
+            AND list_max(try_cast(string_split(client_ip, '.') AS INT[])) <= 255
+            THEN regexp_replace(client_ip, '\d+$', '0')
+        ELSE nullif(regexp_extract(client_ip, '^([0-9A-Fa-f]{{1,4}}:){{3}}'), '') || ':'
+    END AS client_ip)
+FROM staged_requests
+WHERE ({terms.REAL_DATE} AND request_date < DATE '{EXPIRE_BEFORE}') IS NOT TRUE"""
+
+
 def export_staged_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged history to a database table, and return that table.
 

@@ -15,9 +15,9 @@ from hitmill.plans.visits import CLIENT_SESSIONS_SQL
 from hitmill.sources.replay import BATCHES, files_per_batch, replay_as_stream, write_log_files
 from hitmill.sources.scratch import scratch_path
 from hitmill.sources.tables import read_requests, read_table, spread
-from hitmill.sources.versioned import VersionedTable
 from hitmill.streaming import monitors, report, sessions, staging
 from hitmill.streaming.sinks import drain
+from hitmill.streaming.totals import read_current
 
 WHEN = ("request_date", "request_time")
 
@@ -130,4 +130,4 @@ def _line_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 def _run(spark: SparkSession, job: Callable[[str], DataStreamWriter]) -> DataFrame:
     table_path = scratch_path(spark, "stream")
     drain(job(table_path))
-    return VersionedTable(spark, table_path).read()
+    return read_current(spark, table_path)

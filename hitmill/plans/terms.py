@@ -1,5 +1,7 @@
 """The terms that the queries' SQL statements share, in DuckDB's dialect."""
 
+from collections.abc import Sequence
+
 from hitmill.schemas import RAW_FIELDS, STAGED_COLUMNS
 
 RAW_LIST = ", ".join(RAW_FIELDS)
@@ -9,7 +11,7 @@ BLANK = r"regexp_full_match(line, '[ \t\n\v\f\r]*')"
 REAL_DATE = "request_date <> DATE '1970-01-01'"
 VALID_TIME = r"regexp_full_match(request_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')"
 WEEK = "date_trunc('week', request_date)::DATE"
-STATUS_400 = r"regexp_full_match(http_status, '\s*\+?0*400\s*')"
+STATUS_400 = r"regexp_full_match(http_status, ' *\+?0*400 *')"
 CLIENT_ERROR = r"regexp_full_match(http_status, '4\d\d')"
 SERVER_ERROR = r"regexp_full_match(http_status, '5\d\d')"
 STATUS_CLASS = r"if(regexp_full_match(http_status, '[1-5]\d\d'), http_status[1] || 'xx', 'other')"
@@ -38,16 +40,16 @@ LATEST_DELIVERIES = f"""(
     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at DESC, line DESC) = 1)"""
 
 
-def split(lines: str) -> str:
-    """The rows of a relation with the eight raw fields of their `line`."""
-    fields = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(RAW_FIELDS, 1))
+def split(lines: str, names: Sequence[str] = RAW_FIELDS) -> str:
+    """The rows of a relation with the raw fields of their `line`."""
+    fields = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(names, 1))
     return rf"""(
     SELECT *, {fields} FROM (
         SELECT *, [
             nullif(if(starts_with(token, '"'),
-                      replace(regexp_extract(token, '^"((?:[^"\\]|\\.)*)', 1), '\"', '"'),
+                      replace(regexp_extract(token, '(?s)^"((?:[^"\\]|\\.?)*)', 1), '\"', '"'),
                       token), '')
-            FOR token IN regexp_extract_all(' ' || line, ' ("(?:[^"\\]|\\.)*"?|[^ ]*)', 1)
+            FOR token IN regexp_extract_all(' ' || line, '(?s) ("(?:[^"\\]|\\.?)*"?|[^ ]*)', 1)
         ] AS fields
         FROM {lines}))"""
 

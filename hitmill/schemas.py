@@ -10,6 +10,8 @@ def _schema(**columns: T.DataType) -> T.StructType:
 # client, ident, user, [timestamp, offset], "request", status, bytes
 RAW_FIELDS = ("c0", "c1", "c2", "c3", "c4", "c5", "c6", "c7")
 RAW = _schema(**dict.fromkeys(RAW_FIELDS, T.StringType()))
+# The combined log format adds "referrer" and "user agent".
+COMBINED_FIELDS = (*RAW_FIELDS, "c8", "c9")
 
 STAGED = _schema(
     client_ip=T.StringType(),
@@ -35,6 +37,7 @@ TABLES = {
         received_at=T.TimestampNTZType(),
         line=T.StringType(),
     ),
+    "combined_lines": _schema(line_id=T.LongType(), line=T.StringType()),
     "access_fields": T.StructType([T.StructField("entry_id", T.LongType()), *RAW]),
     "staged_requests": T.StructType([T.StructField("line_id", T.LongType()), *STAGED]),
     "client_labels": _schema(

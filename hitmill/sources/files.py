@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -21,11 +22,23 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The path in a folder that matches a glob and sorts last, if there is one."""
-    file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, if it exists, that Spark's readers do not pass over."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move the named entries of one folder to another, which is created if need be."""
+    file_system, folder = _resolve(spark, target)
+    file_system.mkdirs(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        place = path(f"{target}/{name}")
+        if file_system.exists(place) or not file_system.rename(path(f"{source}/{name}"), place):
+            raise OSError(f"{source}/{name} cannot be moved to {target}")
 
 
 def escape_glob(path: str) -> str:
@@ -48,33 +61,47 @@ def json_text(document: Any) -> str:
     return json.dumps(document, sort_keys=True, indent=4)
 
 
-def write_json(spark: SparkSession, path: str, document: Any, *, replace: bool = True) -> None:
-    """Write one document as `json_text`.
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write or replace one document as `json_text`.
 
     It is written under a hidden name and then renamed, so no reader sees half of it.
-    Without `replace`, an existing document stays and `FileExistsError` is raised.
     """
     file_system, location = _resolve(spark, path)
     if file_system.isDirectory(location):
         raise IsADirectoryError(f"{path} is a folder; give the path of a file")
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
-        stream.write(f"{json_text(document)}\n".encode())
-    finally:
-        stream.close()
-
+    _create(file_system, draft, document)
     if not file_system.exists(location) and file_system.rename(draft, location):
         return
-    if not replace:
-        raise FileExistsError(path)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
     context.rename(draft, location, options)
 
 
+def claim_json(spark: SparkSession, path: str, document: Any) -> bool:
+    """Create a document together with its folder; false if another writer's is there instead.
+
+    Renaming a file may silently replace another, but no file system replaces a folder that holds
+    something. So the folder is what is renamed, and the document in it then tells who won.
+    """
+    file_system, location = _resolve(spark, path)
+    hadoop, folder = spark._jvm.org.apache.hadoop.fs, location.getParent()
+    draft = hadoop.Path(folder.getParent(), f".{uuid.uuid4().hex}.draft")
+    _create(file_system, hadoop.Path(draft, location.getName()), document)
+    file_system.rename(draft, folder)
+    return json_text(read_json(spark, path)) == json_text(document)
+
+
+def _create(file_system: JavaObject, location: JavaObject, document: Any) -> None:
+    stream = file_system.create(location)
+    try:
+        stream.write(f"{json_text(document)}\n".encode())
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,50 +1,62 @@
 """Raw access logs: headerless, space-delimited text with the request in double quotes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.errors import reporting_missing
+from hitmill.errors import ArchiveError, reporting_missing
 from hitmill.functions.text import is_blank
-from hitmill.schemas import RAW, RAW_FIELDS
+from hitmill.schemas import RAW_FIELDS
 from hitmill.sources.tables import spread
 
-# Spark's CSV parser fails the job on a line with more fields than this. A line that is long
-# enough to have that many sheds the fields after its eighth beforehand.
-_PARSER_FIELD_LIMIT = 20_480
-_EIGHT_FIELDS = r'(?s)^(?:(?:"(?:[^"\\]++|\\.)*+"?+)?+[^ ]*+ ?+){8}'
+# Spark would read these as if they were plain text.
+ARCHIVE_ENDINGS = (".zip", ".7z", ".rar", ".xz", ".tar", ".tgz", ".tar.gz", ".tar.bz2")
 
+# A space and the field after it. A quoted field is captured with its opening quote only.
+_FIELD = r'(?s) ("[^"\\]*+(?:\\.?[^"\\]*+)*+|[^ ]*+)[^ ]*+'
+# Without a separator of its own, Spark also ends a line at a lone carriage return.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-def with_raw_fields(lines: DataFrame) -> DataFrame:
-    """Add the eight raw fields of the column `line`.
 
-    Empty fields are null, short lines are filled with nulls and fields past the eighth are
-    dropped. Each line is split on its own, so an unclosed quote never reaches the next one.
+def with_raw_fields(lines: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Add the raw `fields` of the column `line`.
+
+    Empty fields are null, short lines are filled with nulls and surplus fields are dropped. So is
+    any text between a closing quote and the next space. Nothing carries over from line to line.
     """
-    is_short = F.octet_length("line") < _PARSER_FIELD_LIMIT
-    line = F.when(is_short, F.col("line")).otherwise(F.regexp_extract("line", _EIGHT_FIELDS, 0))
-    fields = F.from_csv(line, F.lit(RAW.simpleString()), {"sep": " "})
+    tokens = F.regexp_extract_all(F.concat(F.lit(" "), "line"), F.lit(_FIELD))
     # Behind a generator the line is split once. As a plain projection, the split would be
     # copied into every filter that mentions one of the fields.
-    return lines.select("*", F.inline(F.array(fields)))
+    split = lines.select("*", F.explode(F.array(tokens)).alias("line_tokens"))
+    values = {name: _unquoted(F.get("line_tokens", place)) for place, name in enumerate(fields)}
+    return split.withColumns(values).drop("line_tokens")
 
 
-def split_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns in `keep` and the eight raw fields, for every line that is not blank."""
-    return with_raw_fields(lines.where(~is_blank("line"))).select(*keep, *RAW_FIELDS)
+def split_lines(
+    lines: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = RAW_FIELDS
+) -> DataFrame:
+    """The columns in `keep` and the raw `fields`, for every line that is not blank."""
+    return with_raw_fields(lines.where(~is_blank("line")), fields).select(*keep, *fields)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `source_file` of every file below a folder that is not empty, without opening any."""
     with reporting_missing(folder):
-        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(_source())
+        listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    _refuse_archives(listing.inputFiles())
+    return listing.select(_source())
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The `source_file` and `line` of plain or compressed files, given by name, folder or glob."""
+    """The `source_file` and `line` of plain or compressed files, given by name, folder or glob.
+
+    A line ends with a line feed, or with a carriage return and a line feed.
+    """
     with reporting_missing(path):
-        return _name_lines(spark.read.text(path, recursiveFileLookup=True))
+        text = spark.read.text(path, **_TEXT_OPTIONS)
+    _refuse_archives(text.inputFiles())
+    return text.select(_source(), _line())
 
 
 def read_raw_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -53,15 +65,35 @@ def read_raw_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def stream_raw_log(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The eight raw fields of the files that arrive in a folder, however old they are."""
+    """The eight raw fields of the files that arrive in a folder, however old they are.
+
+    Archives are passed over, because a stream would fail on the same file at every restart.
+    """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     with reporting_missing(folder):
-        return split_lines(_name_lines(reader.text(folder, recursiveFileLookup=True)))
+        lines = reader.text(folder, **_TEXT_OPTIONS).select(_source(), _line())
+    for ending in ARCHIVE_ENDINGS:
+        name = F.col("source_file")
+        lines = lines.where(~name.endswith(ending) & ~name.endswith(ending.upper()))
+    return split_lines(lines)
+
+
+def _unquoted(token: Column) -> Column:
+    content = F.replace(F.substr(token, F.lit(2)), F.lit(r"\""), F.lit('"'))
+    return F.when(~token.isin("", '"'), F.when(token.startswith('"'), content).otherwise(token))
+
+
+def _refuse_archives(paths: Iterable[str]) -> None:
+    for path in paths:
+        if path.lower().endswith(ARCHIVE_ENDINGS):
+            raise ArchiveError(f"{path} is an archive; unpack it or take it out of the input")
 
 
 def _source() -> Column:
     return F.col("_metadata.file_path").alias("source_file")
 
 
-def _name_lines(text: DataFrame) -> DataFrame:
-    return text.select(_source(), F.col("value").alias("line"))
+def _line() -> Column:
+    text = F.col("value")
+    shortened = F.left(text, F.length(text) - 1)
+    return F.when(text.endswith("\r"), shortened).otherwise(text).alias("line")

@@ -8,6 +8,7 @@ that `superseded_folders` names can be expired once no reader needs them.
 
 import dataclasses
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from typing import Any
 from urllib.parse import unquote
@@ -30,6 +31,7 @@ class Version:
     number: int = 0
     schema: dict[str, Any] = dataclasses.field(default_factory=dict)
     partition_by: str | None = None
+    sort_by: str | None = None
     folders: list[str] = dataclasses.field(default_factory=list)
     notes: dict[str, Any] = dataclasses.field(default_factory=dict)
 
@@ -40,8 +42,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        newest = files.last_match(spark, f"{path}/versions", "[0-9]*.json")
-        self.version = Version(**files.read_json(spark, newest)) if newest else Version()
+        newest = self._newest_number()
+        self.version = Version(**files.read_json(spark, self._document(newest)) if newest else {})
 
     @property
     def exists(self) -> bool:
@@ -51,7 +53,7 @@ class VersionedTable:
     @property
     def partitions(self) -> set[str]:
         """The names of the table's partitions. An undivided table has one."""
-        return {_partition_of(folder) for folder in self.version.folders}
+        return {partition_of(folder) for folder in self.version.folders}
 
     @property
     def partition_key(self) -> Column:
@@ -68,23 +70,31 @@ class VersionedTable:
         """The rows of the whole table, or of some partitions."""
         if not self.exists:
             raise MissingInputError(f"no table has been written at {self.path}")
+        everything = partitions is None
+        return self.read_folders(self.version.folders if everything else self._folders(partitions))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of this version's folders."""
         schema = T.StructType.fromJson(self.version.schema)
-        paths = [
-            files.escape_glob(f"{self.path}/data/{folder}")
-            for folder in self.version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        paths = [files.escape_glob(f"{self.path}/data/{folder}") for folder in folders]
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).to(schema)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
-        """Replace the rows, the schema, the partitioning and the notes.
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+        **notes: Any,
+    ) -> None:
+        """Replace the rows, the schema, the layout and the notes.
 
         `partition_by` is a column, or a SQL expression over the columns, with a modest number
-        of values, such as dates or bucket numbers.
+        of values, such as dates or bucket numbers. Files are sorted by the column `sort_by`.
         """
-        schema, folders = _schema_of(rows), self._write(rows, partition_by)
-        self._commit(schema=schema, partition_by=partition_by, folders=folders, notes=notes)
+        layout = {"partition_by": partition_by, "sort_by": sort_by}
+        folders = self._write(rows, **layout)
+        self._commit(schema=_schema_of(rows), folders=folders, notes=notes, **layout)
 
     def replace_partitions(
         self,
@@ -98,12 +108,22 @@ class VersionedTable:
         `carried_over` are rows read from those partitions that stay in them. They are already
         grouped by partition, so they are copied without a shuffle.
         """
-        current, schema = self.version, _schema_of(rows)
-        if self.exists and schema != current.schema:
+        if self.exists:
+            written = self.write_folders(rows, carried_over)
+            self.swap_folders(self._folders(partitions), written, **notes)
+        else:
+            self.replace(rows, **notes)
+
+    def write_folders(self, rows: DataFrame, carried_over: DataFrame | None = None) -> list[str]:
+        """Write rows in the table's layout. They stay invisible until `swap_folders` adds them."""
+        if _schema_of(rows) != self.version.schema:
             raise TableConflictError(f"{rows.schema.simpleString()} does not fit {self.path}")
-        kept = [folder for folder in current.folders if _partition_of(folder) not in partitions]
-        folders = kept + self._write(rows, current.partition_by, carried_over)
-        self._commit(schema=schema, folders=folders, notes=current.notes | notes)
+        return self._write(rows, self.version.partition_by, self.version.sort_by, carried_over)
+
+    def swap_folders(self, old: Collection[str], new: Collection[str], **notes: Any) -> None:
+        """Commit a version that has the `new` folders in the place of the `old`."""
+        folders = sorted(set(self.version.folders).difference(old).union(new))
+        self._commit(folders=folders, notes=self.version.notes | notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, creating the table if need be."""
@@ -124,8 +144,15 @@ class VersionedTable:
             present.update(self._partition_folders(write))
         return [f"{data}/{folder}" for folder in sorted(present - in_use)]
 
+    def _folders(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.version.folders if partition_of(folder) in partitions]
+
     def _write(
-        self, rows: DataFrame, partition_by: str | None, carried_over: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        sort_by: str | None,
+        carried_over: DataFrame | None = None,
     ) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
         columns, computed = _partition_columns(rows, partition_by)
@@ -134,6 +161,8 @@ class VersionedTable:
             rows = rows.withColumns(computed).hint("rebalance", *columns)
         if carried_over is not None:
             rows = rows.unionByName(carried_over.withColumns(computed))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*columns, sort_by)
         rows.write.partitionBy(*columns).parquet(f"{self.path}/data/{write}")
         return self._partition_folders(write) if columns else [write]
 
@@ -143,13 +172,25 @@ class VersionedTable:
 
     def _commit(self, **changes: Any) -> None:
         version = dataclasses.replace(self.version, number=self.version.number + 1, **changes)
-        path = f"{self.path}/versions/{version.number:012d}.json"
-        try:
-            files.write_json(self.spark, path, dataclasses.asdict(version), replace=False)
-        except FileExistsError as error:
-            raise TableConflictError(f"another writer changed {self.path}") from error
+        document = dataclasses.asdict(version)
+        if not files.claim_json(self.spark, self._document(version.number), document):
+            raise TableConflictError(f"another writer changed {self.path}")
         self.version = version
 
+    def _document(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}/version.json"
+
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._document(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
 
 def partition_names(keys: DataFrame) -> set[str]:
     """The names of the partitions that occur in the column `partition_key`."""
@@ -174,5 +215,6 @@ def _schema_of(rows: DataFrame) -> dict[str, Any]:
     return T.StructType(fields).toNullable().jsonValue()
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The name of the partition that one of a version's folders belongs to."""
     return unquote(folder.partition("/")[2].partition("=")[2]) or NULL_PARTITION

@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep a written table current.
 
-Each returns a `DataStreamWriter` for the caller to give a trigger and start, or to `drain`.
+Each returns a `DataStreamWriter` for the caller to give a trigger and start, or to `drain`. Read
+its table with `totals.read_current`.
 
 Log lines come days late and must still count, so no watermark could bound Spark's state store.
-Wherever state grows with time, the written table is therefore the state: a batch is summed up
-and merged into the partitions that it touches, and past days rest in storage.
+Wherever state grows with time, the written table is therefore the state: a batch adds what it
+changes, and past days rest in storage.
 """

@@ -13,9 +13,12 @@ from hitmill.operators.profiling import MAX_NULL_PCT
 from hitmill.operators.selection import known, timed
 from hitmill.schemas import RAW_FIELDS
 from hitmill.sources.raw_log import split_lines
-from hitmill.sources.scratch import cached
+from hitmill.sources.scratch import lookup_table
 from hitmill.sources.versioned import VersionedTable
-from hitmill.streaming.sinks import Sink, by_period, fitting_hours, table_writer, totals_by
+from hitmill.streaming.sinks import Sink, by_period, table_writer, totals_by
+from hitmill.streaming.totals import Totals
+
+BY_CLIENT = "pmod(xxhash64(client_ip), 32)"
 
 
 def status_windows(
@@ -65,27 +68,25 @@ def field_quality(
 
 
 def rate_alerts(
-    requests: DataFrame, table_path: str, limit: int = 30, period_hours: int | None = None
+    requests: DataFrame, table_path: str, limit: int = 30, period_hours: int = 24
 ) -> DataStreamWriter:
     """One alert per client and clock minute with at least `limit` requests, with its count.
 
     Late rows can lift any minute over the limit, so the counts of all minutes are kept in a
-    second table, `counts`, inside the alert table's folder. Both are divided into periods of
-    `period_hours`, by default fitted to the pace of the first batch.
+    second table, `counts`, inside the alert table's folder and divided into periods of
+    `period_hours`. A batch appends its own counts and looks up the totals of just those.
     """
-    add_up = totals_by(["client_ip", "minute_start"], {"requests": F.sum})
-
-    def apply(batch: DataFrame, alerts: Sink) -> None:
-        counts = VersionedTable(batch.sparkSession, f"{table_path}/counts")
-        counts_sink = Sink(counts, alerts.batch)
-        with cached(add_up(batch)) as changes:
-            layout = counts.version.partition_by or by_period(
-                "minute_start", period_hours or fitting_hours(changes, "minute_start")
-            )
-            if not counts_sink.is_done:
-                counts_sink.merge(changes, add_up, layout)
-            touched = counts.partitions_of(changes)
-        alerts.rewrite(counts.read(touched).where(F.col("requests") >= limit), touched, layout)
+    keys = ["minute_start", "client_ip"]
+    counts = Totals(keys, {"requests": "sum"}, by_period("minute_start", period_hours))
+    alerts = Totals(keys, {"requests": "max"})
+
+    def apply(batch: DataFrame, sink: Sink) -> None:
+        counted = Sink(VersionedTable(batch.sparkSession, f"{table_path}/counts"), sink.batch)
+        changes = lookup_table(counts.fold(batch))
+        if not counted.is_done:
+            counts.add(counted.table, changes, **counted.receipt)
+        raised = counts.look_up(counted.table, changes).where(F.col("requests") >= limit)
+        alerts.add(sink.table, raised, **sink.receipt)
 
     minute = dates.wall_clock(dates.slot_start("moment", dates.MINUTE)).alias("minute_start")
     sent = timed(requests, "client_ip").select("client_ip", minute, F.lit(1).alias("requests"))
@@ -95,23 +96,19 @@ def rate_alerts(
 def new_clients(lines: DataFrame, history: DataFrame, table_path: str) -> DataStreamWriter:
     """The clients that `history` has never seen, with their first arrival and number of lines.
 
-    On the stream's first start, the history's distinct clients are stored inside the table's
-    folder. Any batch can touch any newcomer, so each rewrites the table, which has a row per
-    newcomer and does not grow with their traffic.
+    On the stream's first start, the history's clients are stored in buckets inside the table's
+    folder. A batch looks for its clients in their buckets, and appends a row for each newcomer.
     """
-    stored = VersionedTable(history.sparkSession, f"{table_path}/history")
-    if not stored.exists:
-        stored.replace(history.select("client_ip").distinct())
-    seen = stored.read()
-    add_up = totals_by(["client_ip"], {"first_received_at": F.min, "requests": F.sum})
+    regulars = Totals(["client_ip"], {"requests": "sum"}, BY_CLIENT)
+    newcomers = Totals(["client_ip"], {"first_received_at": "min", "requests": "sum"})
+    seen = VersionedTable(history.sparkSession, f"{table_path}/history")
+    if not seen.exists:
+        regulars.add(seen, history.groupBy("client_ip").agg(F.count("*").alias("requests")))
 
     def apply(batch: DataFrame, sink: Sink) -> None:
-        with cached(add_up(batch)) as active:
-            # Once filled, the cache has a known size. If Spark finds it small, the history is
-            # only scanned for the batch's clients instead of being shuffled for every batch.
-            active.count()
-            returning = seen.join(active, "client_ip", "left_semi")
-            sink.merge(active.join(returning, "client_ip", "left_anti"), add_up)
+        active = lookup_table(newcomers.fold(batch))
+        unseen = active.join(regulars.look_up(seen, active), "client_ip", "left_anti")
+        newcomers.add(sink.table, unseen, **sink.receipt)
 
     arrivals = split_lines(lines, keep=["received_at"]).selectExpr(
         "c0 AS client_ip", "received_at AS first_received_at", "1 AS requests"

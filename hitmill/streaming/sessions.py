@@ -1,42 +1,50 @@
 """Client sessions over a stream in which any request may come late."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.functions import dates
 from hitmill.operators.selection import timed
 from hitmill.operators.sessions import MAX_PAUSE, slot, span_ends, with_session
-from hitmill.sources.scratch import cached
-from hitmill.sources.versioned import VersionedTable
-from hitmill.streaming.sinks import Sink, by_period, fitting_hours, table_writer
+from hitmill.sources.lookup import rows_near
+from hitmill.sources.scratch import lookup_table, materialize
+from hitmill.sources.versioned import PARTITION_KEY, VersionedTable
+from hitmill.streaming.sinks import Sink, by_period, table_writer
+from hitmill.streaming.totals import Totals
 
 
 def maintain_sessions(
-    requests: DataFrame,
-    table_path: str,
-    max_pause: int = MAX_PAUSE,
-    period_hours: int | None = None,
+    requests: DataFrame, table_path: str, max_pause: int = MAX_PAUSE, period_hours: int = 24
 ) -> DataStreamWriter:
     """Keep one row per session, open ones included; a late request extends or joins sessions.
 
-    The table is divided by the sessions' ends into periods of `period_hours`, by default fitted
-    to the pace of the first batch. A batch rewrites only the periods that it can affect.
+    A batch writes only the sessions that it changes, and takes back those that they supersede.
+    The table is divided by the sessions' ends into periods of `period_hours`. The few sessions
+    that reach over more than two periods have a partition of their own, so a late request never
+    has to search the periods after its own and the next.
     """
+    first, last = (by_period(end, period_hours) for end in ("session_start", "session_end"))
+    sessions = Totals(
+        keys=["client_ip", "session_start", "session_end"],
+        figures={"requests": "sum"},
+        layout=f"if({last} - {first} <= 1, {last}, NULL)",
+        vanishes_with="requests",
+    )
 
     def apply(batch: DataFrame, sink: Sink) -> None:
         spans = batch.groupBy("client_ip", slot(max_pause)).agg(
             *span_ends(), F.count("*").alias("requests")
         )
-        with cached(_join_spans(spans, max_pause)) as arrived:
-            if sink.table.exists:
-                periods = _affected_periods(sink.table, arrived, max_pause)
-                candidates = sink.table.read(periods).unionByName(arrived)
-                sink.rewrite(_join_spans(_as_spans(candidates), max_pause), periods)
-            else:
-                hours = period_hours or fitting_hours(arrived, "session_end")
-                layout = by_period("session_end", hours)
-                sink.table.replace(arrived, layout, period_hours=hours, **sink.receipt)
+        arrived = _join_spans(spans, max_pause)
+        if not sink.table.exists:
+            sessions.add(sink.table, arrived, period_hours=period_hours, **sink.receipt)
+            return
+        arrived = materialize(arrived)
+        stored = materialize(sessions.fold(_stored_nearby(sink.table, arrived, max_pause)))
+        joined = _join_spans(_as_spans(stored.unionByName(arrived)), max_pause)
+        taken_back = stored.withColumn("requests", -F.col("requests"))
+        sessions.add(sink.table, sessions.fold(joined.unionByName(taken_back)), **sink.receipt)
 
     moments = timed(requests, "client_ip").select("client_ip", "moment")
     return table_writer(moments, table_path, apply)
@@ -61,34 +69,12 @@ def _join_spans(spans: DataFrame, max_pause: int) -> DataFrame:
     )
 
 
-def _affected_periods(table: VersionedTable, arrived: DataFrame, max_pause: int) -> set[str]:
-    """The periods that hold a stored session which a new one may touch.
-
-    Such a session ends in a period near the new one, or else it is so long that it reaches back
-    into one from a later period.
-    """
+def _stored_nearby(table: VersionedTable, arrived: DataFrame, max_pause: int) -> DataFrame:
+    """The same clients' stored rows in every partition where a session may touch a new one."""
     width = table.version.notes["period_hours"] * dates.HOUR
-    near = {period for run in _covered_periods(arrived, width, max_pause) for period in run}
-    if not near:
-        return set()
-    later = {str(period) for period in set(map(int, table.partitions)) - near if period > min(near)}
-    runs = _covered_periods(table.read(later), width, margin=0) if later else []
-    reaching_back = {run[-1] for run in runs if not near.isdisjoint(run)}
-    return {str(period) for period in near | reaching_back}
-
-
-def _covered_periods(sessions: DataFrame, width: int, margin: int) -> list[range]:
-    """For each period in which sessions end, the longest run of periods that one of them covers.
-
-    Sessions count as `margin` seconds longer at both ends.
-    """
-
-    def period(moment: Column) -> Column:
-        return F.floor(moment / width)
-
-    runs = (
-        _as_spans(sessions)
-        .groupBy(period(F.col("last") + margin))
-        .agg(F.min(period(F.col("first") - margin)))
-    )
-    return [range(first, last + 1) for last, first in runs.collect()]
+    earliest = F.floor((F.col("first") - max_pause) / width)
+    latest = F.floor((F.col("last") + max_pause) / width) + 1
+    periods = F.array_append(F.sequence(earliest, latest), F.lit(None))
+    wanted = _as_spans(arrived).select("client_ip", F.explode(periods).alias(PARTITION_KEY))
+    clients = lookup_table(arrived.select("client_ip").distinct())
+    return rows_near(table, wanted, "client_ip").join(clients, "client_ip", "left_semi")

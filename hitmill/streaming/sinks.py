@@ -1,22 +1,16 @@
 """Applying each batch of a stream to a table exactly once."""
 
-from collections.abc import Callable, Collection, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.errors import TableConflictError
-from hitmill.functions import dates
 from hitmill.operators.skew import Combiner
 from hitmill.sources.scratch import cached
 from hitmill.sources.versioned import VersionedTable
 
-ROWS_PER_PARTITION = 20_000_000
-LONGEST_PERIOD_HOURS = 28 * 24
-
 Reduction = Callable[[DataFrame], DataFrame]
 
 
@@ -44,23 +38,18 @@ class Sink:
         """Commit the batch by adding rows."""
         self.table.append(rows, **self.receipt)
 
-    def rewrite(
-        self, rows: DataFrame, partitions: Collection[str], layout: str | None = None
-    ) -> None:
-        """Commit the batch by replacing partitions; a new table is divided by `layout`."""
-        if self.table.exists:
-            self.table.replace_partitions(rows, partitions, **self.receipt)
-        else:
-            self.table.replace(rows, layout, **self.receipt)
+    def merge(self, changes: DataFrame, reduce: Reduction, layout: str) -> None:
+        """Commit the batch by reducing its rows together with the partitions they fall in.
 
-    def merge(self, changes: DataFrame, reduce: Reduction, layout: str | None = None) -> None:
-        """Commit the batch by reducing its rows together with the partitions they fall in."""
+        This suits tables whose size the calendar fixes. Those that grow with traffic are `Totals`.
+        """
         if not self.table.exists:
-            self.rewrite(changes, (), layout)
+            self.table.replace(changes, layout, **self.receipt)
             return
-        with cached(changes) if self.table.version.partition_by else nullcontext():
+        with cached(changes):
             partitions = self.table.partitions_of(changes)
-            self.rewrite(reduce(self.table.read(partitions).unionByName(changes)), partitions)
+            merged = reduce(self.table.read(partitions).unionByName(changes))
+            self.table.replace_partitions(merged, partitions, **self.receipt)
 
 
 def table_writer(
@@ -96,13 +85,6 @@ def totals_by(keys: list[str], combiners: Mapping[str, Combiner]) -> Reduction:
     return lambda rows: rows.groupBy(*keys).agg(*figures)
 
 
-def by_period(timestamp: str, hours: int = LONGEST_PERIOD_HOURS) -> str:
+def by_period(timestamp: str, hours: int = 28 * 24) -> str:
     """The layout that numbers the periods of so many hours of a zone-less timestamp column."""
     return f"floor((unix_date(date({timestamp})) * 24L + hour({timestamp})) / {hours})"
-
-
-def fitting_hours(rows: DataFrame, timestamp: str) -> int:
-    """The period that holds about `ROWS_PER_PARTITION` rows at the pace of the busiest minute."""
-    minute = dates.slot_start(dates.moment_of(timestamp), dates.MINUTE)
-    peak = rows.groupBy(minute).count().agg(F.max("count")).first()[0] or 1
-    return min(max(ROWS_PER_PARTITION // (60 * peak), 1), LONGEST_PERIOD_HOURS)

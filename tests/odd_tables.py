@@ -54,6 +54,11 @@ ODD_LINES = [
     '10.0.0.9 - - [19/Jul/2009:01:02:03 -0700] "GET /cut ',
     '10.0.0.9 - two words [19/Jul/2009:01:02:03 -0700] "GET / HTTP/1.1" 200 5',
 ]
+REFERRERS = [
+    *("-", "", "/a.html", "http://", "http://www.", "ftp://kovlum.example/", "http://É.example/"),
+    *("HTTP://WWW.KOVLUM.EXAMPLE:80", "http://kovlum.example?/a.html", "http://kovlum.example./"),
+    *("https://www.search.example/?q=kovlum.example", "http://mail.example#x"),
+]
 LOG_FILES = ["a.log"] * 6 + ["A.log", "b c/[d]*%20.log", "_e", "", "🌱", "￮"]
 CIDRS = [
     *("10.0.0.0/8", "10.0.0.0/16", "10.0.0.77/24", "10.0.0.0/24", "10.0.0.2/32", "10.1.0.0/08"),
@@ -65,7 +70,7 @@ PAUSES = [0, 0, 0, 1, 1, 2, 5, 59, 60, 61, 300, 1799, 1800, 1801]
 
 
 def write(folder: Path, with_rows: bool = True) -> str:
-    """Write all six tables into a folder, and return it."""
+    """Write all tables into a folder, and return it."""
     rng = random.Random(7)
     builders = {
         "access_lines": _lines,
@@ -73,6 +78,7 @@ def write(folder: Path, with_rows: bool = True) -> str:
         "staged_requests": _requests,
         "client_labels": _labels,
         "network_blocks": _blocks,
+        "combined_lines": _combined_lines,
     }
     tables = {
         name: pa.Table.from_pylist(build(rng), to_arrow_schema(TABLES[name]))
@@ -157,6 +163,18 @@ def _lines(rng: random.Random) -> list[dict]:
     return _with_repeats(rng, rows) + [rows[0] | {"line_id": 5, "log_file": "blank", "line": ""}]
 
 
+def _combined_lines(rng: random.Random) -> list[dict]:
+    moment, lines = dt.datetime(2024, 3, 9, 22), []
+    for number in range(2000):
+        moment += dt.timedelta(seconds=rng.choice([0, 1, 5, 10, 11] if number % 9 else PAUSES))
+        moment += dt.timedelta(days=7 * (number % 500 == 0))
+        fields = _raw_fields(rng)
+        fields[3] = _mostly(rng, [f"[{moment:%d/%b/%Y:%H:%M:%S}"], ODD_STAMPS, 0.05)
+        referrer = _mostly(rng, [f"https://kovlum.example{route}" for route in ROUTES], REFERRERS)
+        lines.append('{} {} {} {} {} "{}" {} {} "{}" "A \\"b\\""'.format(*fields, referrer))
+    return _with_repeats(rng, [{"line_id": n, "line": s} for n, s in enumerate(lines + ODD_LINES)])
+
+
 def _labels(rng: random.Random) -> list[dict]:
     return [
         {

@@ -112,6 +112,13 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result)
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """The number of rows that a plan of one scan and no shuffle reads from its files."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -88,3 +88,18 @@ def test_a_missing_input_ends_with_a_message_and_no_output(spark, tmp_path, caps
     assert main(["run", *(f"{tmp_path}/{name}" for name in ("logs", "staged", "report"))]) == 1
     assert "the input does not exist" in json.loads(capsys.readouterr().err)["message"]
     assert not list(tmp_path.iterdir())
+
+
+def test_a_plain_table_is_staged_by_date_and_put_under_retention(spark, run, logs, tmp_path):
+    table = tmp_path / "staged"
+    run("stage", logs, table, "--format", "orc", "--partition-by", "request_date", "--iso-dates")
+    replaced = run("retain", table, "2024-03-02", "2024-03-03", "--format", "orc").strip()
+    assert spark.read.orc(replaced).count() == 30
+    assert spark.read.orc(str(table)).groupBy("client_ip").count().collect() == [("10.0.0.0", 15)]
+
+
+def test_a_combined_log_is_staged(spark, run, tmp_path):
+    line = f'{log_line(1)} "http://site.test/a" "Browser"'
+    frame(spark, [(1, line)], "combined_lines").write.parquet(f"{tmp_path}/lines")
+    run("stage-combined", tmp_path / "lines", tmp_path / "staged", "site.test")
+    assert VersionedTable(spark, f"{tmp_path}/staged").read().first().referrer_route == "/a"

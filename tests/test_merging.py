@@ -1,10 +1,23 @@
 """Upserting shipped lines. The cut line is made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 
+from hitmill.jobs import merging
 from hitmill.jobs.merging import BY_LINE_ID, merge_lines
+from hitmill.sources.lookup import rows_near
 from hitmill.sources.versioned import VersionedTable
-from tests.support import Stop, assert_rows, delivery, frame, hit, staged, stopping_at_commit
+from tests.support import (
+    Stop,
+    assert_rows,
+    delivery,
+    frame,
+    hit,
+    scanned_rows,
+    staged,
+    stopping_at_commit,
+)
 
 FAR = 10**9
 HISTORY = [hit(1, route="/cut"), hit(1, route="/cut"), hit(2), hit(2), hit(line_id=FAR)]
@@ -49,3 +62,25 @@ def test_only_partitions_with_a_replayed_line_are_rewritten(spark, tmp_path):
     assert len(files) == 2
     assert files < set(merge(table, [delivery(3)]).inputFiles())
     assert len(files & set(merge(table, [delivery(1)]).inputFiles())) == 1
+
+
+def test_a_replay_rewrites_its_own_range_however_far_the_ids_are_spread(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(staged(spark, [hit(line_id=n * 2**32 + 1) for n in range(-2, 3)]), BY_LINE_ID)
+    files = set(table.read().inputFiles())
+    assert len(files) == 5
+    assert len(files - set(merge(table, [delivery(1)]).inputFiles())) == 1
+
+
+def test_wholly_new_ids_read_no_old_rows(spark, tmp_path):
+    table, scanned = history(spark, tmp_path), []
+
+    def watched(*arguments):
+        rows = rows_near(*arguments)
+        scanned.append(scanned_rows(rows))
+        return rows
+
+    with patch.object(merging, "rows_near", watched):
+        merge(table, [delivery(3), delivery(FAR + 1), delivery(2 * FAR)])
+        merge(table, [delivery(FAR)])
+    assert scanned == [0, 1]

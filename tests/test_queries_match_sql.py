@@ -10,7 +10,7 @@ from tests.statements import assert_matches_sql
 from tests.support import physical_plan
 
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
-SCREENED = ("stage_access_log", "access_log_job")
+SCREENED = "stage_access_log access_log_job stage_with_date_converter publish_staged_table".split()
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 

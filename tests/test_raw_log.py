@@ -21,6 +21,9 @@ FIELDS_OF = {
     ' a "GET /unclosed ': [None, "a", "GET /unclosed "],
     r'a "say \"hi\" \x16" b': ["a", r'say "hi" \x16', "b"],
     "#comment\twith tab é🌱": ["#comment\twith", "tab", "é🌱"],
+    "a bo\uffffb c": ["a", "bo\uffffb", "c"],
+    'a "GET /x\ry" b\rc d': ["a", "GET /x\ry", "b\rc", "d"],
+    'a "' + r"\"" * 30_000 + '" b': ["a", '"' * 30_000, "b"],
     f'a "{LONG_REQUEST}" b': ["a", LONG_REQUEST, "b"],
     'a "b \\" c"' + " d" * 30_000: ["a", 'b " c', *"dddddd"],
 }
@@ -35,7 +38,18 @@ def test_files_give_eight_fields_whatever_their_first_line(spark, tmp_path):
 
 
 def test_lines_in_a_column_split_like_lines_in_a_file(spark):
-    assert_rows(split_lines(frame(spark, zip([*FIELDS_OF, *BLANK]), "line string")), EXPECTED)
+    lines = frame(spark, zip([*FIELDS_OF, *BLANK]), "line string").coalesce(1)
+    assert_rows(split_lines(lines), EXPECTED)
+
+
+def test_strange_quoting_splits_alike_at_every_length(spark):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices('ab ""\\', k=12)) + ' x" y' * 8 for _ in range(300)]
+    short, long = (
+        split_lines(frame(spark, [(line + surplus,) for line in lines], "line string"))
+        for surplus in ("", " " + "z" * 30_000)
+    )
+    assert_rows(long, short)
 
 
 def test_random_fields_come_back_from_the_lines_that_hold_them(spark, tmp_path):

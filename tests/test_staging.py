@@ -1,11 +1,18 @@
 """The jobs that replace the staged table. All log lines are made up for the tests."""
 
+import datetime as dt
+import zipfile
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from hitmill.errors import MissingInputError, RequiredFieldError
-from hitmill.jobs import staging
+from hitmill.errors import ArchiveError, MissingColumnError, MissingInputError, RequiredFieldError
+from hitmill.functions.dates import parse_iso_date
+from hitmill.jobs import loading, maintenance, merging, report, staging
+from hitmill.operators.parsing import DateForm
 from hitmill.sources.versioned import VersionedTable
+from hitmill.streaming.sinks import drain
+from hitmill.streaming.staging import stage_arriving_files
 from tests.support import assert_rows, delivery, frame, log_line, write_lines
 
 LINES = [log_line(number) for number in range(30)]
@@ -60,3 +67,37 @@ def test_restaging_replaces_rows_and_schema(spark, tmp_path):
     table = VersionedTable(spark, path).read()
     assert "weekday" not in table.columns
     assert_rows(table.select("line_id", "status_code", "response_bytes"), [(3, 400, 103)])
+
+
+def test_a_log_with_iso_timestamps_is_staged_with_real_dates(spark, tmp_path):
+    lines = [log_line(n, stamp=f"at|[2024-04-02]|10:00:{n:02d} +0100") for n in range(30)]
+    logs, form = write_lines(tmp_path / "logs" / "a.log", lines), DateForm("|", 1, parse_iso_date)
+    rows = staging.stage_log(spark, logs, f"{tmp_path}/staged", strict=True, date_form=form)
+    assert_rows(rows.select("request_date", "weekday"), [(dt.date(2024, 4, 2), "Ter")] * 30)
+
+
+def test_jobs_name_the_columns_that_a_table_lacks_and_write_nothing(spark, tmp_path):
+    logs = write_lines(tmp_path / "logs" / "a.log", LINES)
+    lines = frame(spark, [delivery(3)], "access_lines")
+    staging.stage_log(spark, logs, f"{tmp_path}/staged")
+    exact = staging.restage_exact(lines, f"{tmp_path}/exact")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(MissingColumnError, match="a merge needs line_id,"):
+        merging.merge_lines(lines, f"{tmp_path}/staged")
+    with pytest.raises(MissingColumnError, match="the report needs http_status, weekday,"):
+        report.publish_report(exact, f"{tmp_path}/report.json")
+    with pytest.raises(MissingColumnError, match="compaction needs request_date,"):
+        maintenance.compact_by_date(exact, VersionedTable(spark, f"{tmp_path}/exact"))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_an_archive_is_never_staged(spark, tmp_path):
+    logs, path = write_lines(tmp_path / "logs" / "a.log", LINES), f"{tmp_path}/staged"
+    with zipfile.ZipFile(tmp_path / "logs" / "b.ZIP", "w") as archive:
+        archive.writestr("b.log", LINES[0])
+    for job in (staging.stage_log, loading.load_unseen_files):
+        with pytest.raises(ArchiveError, match="b.ZIP"):
+            job(spark, logs, path)
+    assert not (tmp_path / "staged").exists()
+    drain(stage_arriving_files(spark, logs, path))
+    assert VersionedTable(spark, path).read().count() == len(LINES)

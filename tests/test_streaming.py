@@ -1,7 +1,9 @@
 """Streams under late rows, stops and restarts."""
 
 import json
+import random
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from hitmill.operators.metrics import traffic_report
 from hitmill.operators.sessions import sessionize
 from hitmill.schemas import TABLES
 from hitmill.sources.versioned import VersionedTable
-from hitmill.streaming import monitors, report, sessions, staging
+from hitmill.streaming import monitors, report, sessions, staging, totals
 from hitmill.streaming.sinks import drain
 from tests.support import (
     arrow_table,
@@ -55,7 +57,11 @@ class Feed:
         drain(self.job(stream, self.table_path))
 
     def result(self):
-        return VersionedTable(self.spark, self.table_path).read()
+        return totals.read_current(self.spark, self.table_path)
+
+    def rows_written(self):
+        files = Path(self.table_path).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -161,3 +167,41 @@ def test_a_stream_refuses_a_table_that_was_replaced_under_it(spark, tmp_path):
     VersionedTable(spark, feed.table_path).replace(feed.result())
     with pytest.raises(StreamingQueryException, match="TableConflictError"):
         feed.send([hit(1)])
+
+
+@pytest.mark.parametrize("job", [monitors.rate_alerts, sessions.maintain_sessions])
+def test_one_late_request_writes_two_rows_at_most(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, "staged_requests", job)
+    history = [hit(number * 61, f"c{number % 100}") for number in range(5_000)]
+    feed.send(history + [hit(0, "c0")] * 30)
+    before = feed.rows_written()
+    feed.send([hit(1, "c0")])
+    assert before >= 5_000
+    assert feed.rows_written() == before + 2
+    assert feed.result().where("requests = 32").count() == 1
+
+
+def test_one_line_of_a_known_newcomer_writes_one_row(spark, tmp_path):
+    def job(stream, table_path):
+        history = staged(spark, [hit(client=f"old{number}") for number in range(2_000)])
+        return monitors.new_clients(stream, history, table_path)
+
+    feed = Feed(spark, tmp_path, "access_lines", job)
+    feed.send([delivery(number, line=f"new{number}") for number in range(2_000)])
+    before = feed.rows_written()
+    feed.send([delivery(1, line="new1"), delivery(2, line="old1")])
+    assert feed.rows_written() == before + 1
+    assert feed.result().count() == 2_000
+
+
+def test_folding_keeps_the_folders_few_and_the_sessions_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "FOLD_AT", 2)
+    feed = Feed(spark, tmp_path, "staged_requests", sessions.maintain_sessions)
+    rng = random.Random(1)
+    batches = [[hit(rng.randrange(9 * HOUR), rng.choice("ab")) for _ in range(6)] for _ in range(7)]
+    for number, batch in enumerate(batches):
+        send = feed.send_with_stop if number == 2 else feed.send
+        send(batch)
+    expected = sessionize(staged(spark, sum(batches, []))).drop("distinct_routes", "bytes_sum")
+    assert_rows(feed.result(), expected)
+    assert len(VersionedTable(spark, feed.table_path).version.folders) <= 4

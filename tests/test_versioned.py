@@ -1,10 +1,12 @@
 """Tables whose changes become visible all at once."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 
 from hitmill.errors import MissingInputError, TableConflictError
+from hitmill.sources import files
 from hitmill.sources.versioned import VersionedTable
 from tests.support import assert_rows, frame
 
@@ -63,3 +65,12 @@ def test_the_table_is_whole_without_its_superseded_folders(spark, table):
         shutil.rmtree(folder)
     assert_rows(table.read(), [("a", 9), *ROWS[1:]])
     assert table.superseded_folders() == []
+
+
+def test_opening_looks_at_few_of_many_versions(spark, table):
+    for number in range(1, 40):
+        table.annotate(note=number)
+        assert VersionedTable(spark, table.path).version == table.version
+    with patch.object(files, "exists", wraps=files.exists) as probes:
+        VersionedTable(spark, table.path)
+    assert probes.call_count <= 12
