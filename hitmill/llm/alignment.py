@@ -1,4 +1,4 @@
-"""Longest common subsequences of a short sequence and a stretch of text, a machine word at a time."""
+"""Longest common subsequences of a short sequence and a stretch of text, computed on bits."""
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence

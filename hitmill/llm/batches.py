@@ -46,7 +46,7 @@ def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
 
 
 def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
-    """Run a task on each partition. It yields sequences of columns, which may be lists or arrays."""
+    """Run a task on each partition. It yields sequences of columns, as lists or arrays."""
     result = T.StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 

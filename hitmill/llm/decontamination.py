@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,15 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
+class _Leak(NamedTuple):
+    kind: str
+    cosine: float
+    overlap: float
+    has_answer: bool
+    first_word: int
+    last_word: int
+
+
 class ItemIndex:
     """A portion of the benchmark: its windows in the latent space, and its words."""
 
@@ -134,29 +144,28 @@ class ItemIndex:
         words = folded_words(texts)
         hashes = words.hashes()
         passages = Passages.cut(words, hashes)
-        best: dict[tuple[int, int], tuple] = {}
+        best: dict[tuple[int, int], _Leak] = {}
         for passage, item, cosine in sorted(self._candidates(passages)):
             text, first = int(passages.owners[passage]), int(passages.first_words[passage])
             known = best.get((text, item))
-            if known and (known[2] == 1 or known[-2] <= first <= known[-1]):
+            if known and (known.overlap == 1 or known.first_word <= first <= known.last_word):
                 continue
             reach = 3 * len(self._words[item]) // 2
             start = max(first - reach, words.offsets[text])
             end = min(first + 2 * PASSAGE_WORDS + reach, words.offsets[text + 1])
-            if verdict := self._verify(item, hashes[start:end].tolist()):
-                kind, overlap, has_answer, begins, ends = verdict
-                if not known or overlap > known[2]:
-                    best[text, item] = kind, cosine, overlap, has_answer, start + begins, start + ends - 1
+            leak = self._verify(item, cosine, hashes[start:end].tolist(), start)
+            if leak and (not known or leak.overlap > known.overlap):
+                best[text, item] = leak
         if not best:
             return []
-        spans = zip(*words.spans(*np.array([leak[-2:] for leak in best.values()]).T))
+        ends = np.array([(leak.first_word, leak.last_word) for leak in best.values()])
         return [
-            (text, self._ids[item], *leak[:-2], *span)
-            for ((text, item), leak), span in zip(best.items(), spans)
+            (text, self._ids[item], leak.kind, leak.cosine, leak.overlap, leak.has_answer, *span)
+            for ((text, item), leak), *span in zip(best.items(), *words.spans(*ends.T))
         ]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """(passage, item, cosine) wherever the window that starts there resembles one of the item."""
+        """(passage, item, cosine) where the window from that passage resembles the item."""
         firsts, vectors, lengths = self._space.embed(passages)
         closest: dict[tuple[int, int], float] = {}
         for rows in _steps(len(vectors)):
@@ -166,11 +175,11 @@ class ItemIndex:
                 hits = np.flatnonzero(products >= self._criteria.min_cosine)
                 for row, column in zip(*np.divmod(hits, products.shape[1])):
                     pair = int(firsts[rows][row]), int(self._owners[columns][column])
-                    closest[pair] = max(closest.get(pair, 0), min(float(products[row, column]), 1.0))
-        return ((*pair, cosine) for pair, cosine in closest.items())
+                    closest[pair] = max(closest.get(pair, 0), float(products[row, column]))
+        return ((*pair, min(cosine, 1.0)) for pair, cosine in closest.items())
 
-    def _verify(self, item: int, nearby: list[int]) -> tuple[str, float, bool, int, int] | None:
-        """(kind, overlap, has_answer, first word, end) if the item is among the nearby words."""
+    def _verify(self, item: int, cosine: float, nearby: list[int], offset: int) -> _Leak | None:
+        """The leak of an item among the words `nearby`, the first of which is number `offset`."""
         criteria, wanted = self._criteria, self._words[item].tolist()
         aligner, size = Aligner(wanted), len(wanted)
         loosest = min(criteria.paraphrase_overlap * size, criteria.excerpt_words)
@@ -197,7 +206,8 @@ class ItemIndex:
             kind = "excerpt"
         else:
             return None
-        return kind, aligned / size, has_answer, start + begins, start + ends
+        first = offset + start + begins
+        return _Leak(kind, cosine, aligned / size, has_answer, first, first + ends - begins - 1)
 
 
 def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:

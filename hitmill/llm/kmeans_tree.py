@@ -52,7 +52,8 @@ class KMeansTree:
                 leaves[rows] = -1 - node
             elif len(rows):
                 nearest = squared_distances(vectors[rows], self.centroids[node]).argmin(axis=1)
-                pending += [(child, rows[nearest == at]) for at, child in enumerate(self.children[node])]
+                branches = enumerate(self.children[node])
+                pending += [(child, rows[nearest == at]) for at, child in branches]
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
@@ -85,7 +86,8 @@ def _k_means(
         gaps = np.minimum(gaps, np.square(vectors - seeds[-1]).sum(axis=1))
     means = np.array(seeds)
     for _ in range(_LLOYD_STEPS if len(seeds) > 1 else 1):
-        used, nearest = np.unique(squared_distances(vectors, means).argmin(axis=1), return_inverse=True)
+        closest = squared_distances(vectors, means).argmin(axis=1)
+        used, nearest = np.unique(closest, return_inverse=True)
         members = np.arange(len(used))[:, None] == nearest
         means = members @ vectors / members.sum(axis=1, keepdims=True)
     return means, nearest

@@ -196,9 +196,11 @@ def _sum_over_tasks(
 
     schema = "slab int, cells binary"
     parts = map_batches(texts.select("text"), produce, schema).repartition("slab")
-    slabs = {at: np.frombuffer(cells, dtype) for at, cells in map_batches(parts, combine, schema).collect()}
+    summed = map_batches(parts, combine, schema).collect()
+    slabs = {number: np.frombuffer(cells, dtype) for number, cells in summed}
     blank = np.zeros(max(map(len, slabs.values()), default=TERMS // _SLABS))
-    return np.concatenate([slabs.get(at, blank) for at in range(_SLABS)], dtype=float).reshape(TERMS, -1)
+    in_order = [slabs.get(number, blank) for number in range(_SLABS)]
+    return np.concatenate(in_order, dtype=float).reshape(TERMS, -1)
 
 
 def _whiten(matrix: np.ndarray, partner: np.ndarray) -> np.ndarray:

@@ -28,7 +28,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> D
         usable.where(F.col("label") == label)
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_per_class)
-        .select("doc_id", "label", F.lit(max(counts.get(label, 0) / max_per_class, 1.0)).alias("weight"))
+        .select("doc_id", "label")
+        .withColumn("weight", F.lit(max(counts.get(label, 0) / max_per_class, 1.0)))
         for label in (0, 1)
     )
     return materialize(negatives.union(positives))
@@ -64,13 +65,16 @@ def fit_logistic(
     return coefficients
 
 
-def fit_calibration(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def fit_calibration(
+    scores: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept that turn a score into the log-odds of label 1 (Platt, 1999).
 
     The slope is kept positive, so that a higher score always stays the likelier one.
     """
     centre = float(np.average(scores, weights=weights))
     features = np.column_stack([scores - centre, np.ones(len(scores))])
-    slope, intercept = fit_logistic(features, labels, weights / weights.mean(), np.array([0.1, 1e-3]))
+    penalties = np.array([0.1, 1e-3])
+    slope, intercept = fit_logistic(features, labels, weights / weights.mean(), penalties)
     slope = max(float(slope), 1e-3)
     return slope, float(intercept) - slope * centre

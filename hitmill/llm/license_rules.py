@@ -34,6 +34,7 @@ CC = "creative commons attribution"
 NC, ND, SA = "non ?commercial", "no ?deriv(?:s|atives|ative works)", "share ?alike"
 GPL = f"general public {LICENSE} {PUBLISHED}{VERSION}"
 FDL = f"free documentation {LICENSE} {VERSION}"
+UNDER = f"(?:{LICENSE}d|released|distributed|available) under"
 FEW_WORDS = "(?:[^ ]+ ){0,6}?"
 
 # The plain names of the three commonest families. Any closer match outranks them.
@@ -69,7 +70,7 @@ _MENTIONS = _tier(
     ("copyright", "copyright", "copyright (?:c |© )?(?:19|20)[0-9][0-9]"),
     ("copyright", "©", "© (?:19|20)[0-9][0-9]"),
     ("unknown-license", "spdx", "spdx license identifier [^ ]+"),
-    ("unknown-license", "under", f"(?:{LICENSE}d|released|distributed) under {FEW_WORDS}{LICENSE}"),
+    ("unknown-license", "under", f"{UNDER} {FEW_WORDS}{LICENSE}"),
     ("unknown-license", "see", f"see (?:the )?(?:file (?:copying|{LICENSE})|{LICENSE} file)"),
 )
 
@@ -125,7 +126,7 @@ _SOFTWARE_NAMES = _tier(
     ("apache-2.0", "apache", f"apache (?:software )?{LICENSE} {VERSION}2(?: 0)?"),
     ("apache-2.0", "apache", f"(?:identifier|{LICENSE}|under|under the) apache {VERSION}2(?: 0)?"),
     ("apache-2.0", "apache", f"apache {VERSION}2(?: 0)? {LICENSE}d?"),
-    ("mit", "mit", f"(?:{LICENSE}d|released|distributed|available) under (?:the )?mit(?: {LICENSE})?"),
+    ("mit", "mit", f"{UNDER} (?:the )?mit(?: {LICENSE})?"),
     ("mit", "mit", "license identifier mit"),
     ("mit", "expat", f"expat {LICENSE}"),
     ("mit-0", "mit", "mit no attribution|license identifier mit 0"),
@@ -248,7 +249,7 @@ _CONTENT_NAMES = _tier(
     ("cc-by-nc", "namensnennung", "(?:creative commons )?namensnennung nicht ?kommerziell"),
     ("cc-by-sa", "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
     ("cc-by-nd", "modification", "(?:creative commons )?attribution pas de modification"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale"),
+    ("cc-by-nc", "pas", "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale"),
     ("cc-by", "commons", "creative commons (?:atribución|reconocimiento)"),
     ("cc-by-sa", "atribución", "(?:creative commons )?atribución compartir ?igual"),
     ("cc-by-nd", "atribución", "(?:creative commons )?atribución sin ?derivadas"),
@@ -293,7 +294,8 @@ _RESERVATIONS = _tier(
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {LICENSE} agreement"),
-    ("proprietary", "prohibited", f"unauthori[sz]ed (?:copying|reproduction) {FEW_WORDS}prohibited"),
+    ("proprietary", "prohibited", f"unauthori[sz]ed copying {FEW_WORDS}prohibited"),
+    ("proprietary", "prohibited", f"unauthori[sz]ed reproduction {FEW_WORDS}prohibited"),
     ("proprietary", "reproduced", "no part of this [^ ]+ may be reproduced"),
     ("proprietary", "redistributed", "may not be published broadcast rewritten or redistributed"),
     ("non-commercial", "only", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"),
@@ -361,7 +363,7 @@ _WORDING = _tier(
 _VETOES = _tier(
     50,
     0.0,
-    (None, "under", f"(?:not|no longer|never) (?:{LICENSE}d|released|available) under {FEW_WORDS}{LICENSE}"),
+    (None, "under", f"(?:not|no longer|never) {UNDER} {FEW_WORDS}{LICENSE}"),
     (None, "covered", f"not covered by {FEW_WORDS}{LICENSE}"),
     (None, "incompatible", f"incompatible with {FEW_WORDS}{LICENSE}"),
     (None, "unlike", f"unlike the {FEW_WORDS}{LICENSE}"),

@@ -109,7 +109,7 @@ class Scanner:
         return sorted(map(Match, firsts.tolist(), lasts.tolist(), numbers))
 
     def _resolve(self, matches: list[Match]) -> set[Match]:
-        """The matches that stand: they overlap none of higher priority and lie in none of their own.
+        """The matches that stand: they overlap no higher priority and lie in no equal one.
 
         Of equal matches the earlier rule stands. Standing matches never nest, so in the order of
         their starts only a newcomer's two neighbours can be in its way.

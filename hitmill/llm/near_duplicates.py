@@ -50,7 +50,8 @@ def near_duplicates(
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     texts = texts_of(docs)
-    sketches = materialize(_sketch(texts, shingle_words, Banding.for_threshold(threshold, miss_rate)))
+    banding = Banding.for_threshold(threshold, miss_rate)
+    sketches = materialize(_sketch(texts, shingle_words, banding))
     nodes = materialize(_distinct_sets(sketches))
     members = materialize(_shared_buckets(nodes))
     wanted = lookup_table(members.select("node").distinct())
@@ -76,7 +77,9 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns; of a repeated id, one row."""
     verdicts = near_duplicates(docs, shingle_words, threshold).where("doc_id IS NOT NULL")
     by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
@@ -113,7 +116,9 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets that have several, each with the bucket's `size` and `pivot`."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("node").alias("pivot")
+    )
     return members.join(lookup_table(buckets.where("size > 1")), "bucket")
 
 

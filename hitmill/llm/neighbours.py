@@ -131,7 +131,8 @@ def calibrate_visits(index: VectorIndex, queries: pa.Table, k: int, recall: floa
     curves = []
     for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries)):
         if query_id in wanted:
-            gains = np.bincount(wanted[query_id], minlength=tree.leaves)[list(tree.best_bins(query))]
+            by_leaf = np.bincount(wanted[query_id], minlength=tree.leaves)
+            gains = by_leaf[list(tree.best_bins(query))]
             curves.append(np.cumsum(gains) / gains.sum())
     assured = np.mean(curves, axis=0) - np.std(curves, axis=0) / math.sqrt(len(curves))
     return int(np.argmax(assured >= recall)) + 1
@@ -139,8 +140,9 @@ def calibrate_visits(index: VectorIndex, queries: pa.Table, k: int, recall: floa
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(is_usable).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    is_not_zero = F.exists("embedding", lambda value: value != 0)
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & is_not_zero)
+    return usable.selectExpr("bigint(vec_id) AS vec_id", "embedding")
 
 
 def _layout(vectors: DataFrame) -> str:
@@ -162,7 +164,8 @@ def _matrix(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _pack(leaf_sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Each leaf's first cell and its number of cells, which is one unless the leaf is crowded."""
-    return (np.cumsum(leaf_sizes) - leaf_sizes) // block_rows, np.maximum(leaf_sizes // block_rows, 1)
+    rows_before = np.cumsum(leaf_sizes) - leaf_sizes
+    return rows_before // block_rows, np.maximum(leaf_sizes // block_rows, 1)
 
 
 def _route(
@@ -212,12 +215,13 @@ def _closest(queries: pa.Table, rows: pa.Table, k: int) -> list[np.ndarray]:
                 exact = np.sqrt(np.square(vectors[near] - query).sum(axis=1))
                 best = np.lexsort((ids[near], exact))[:k]
                 chosen = near[best]
-                found.append((np.full(len(best), query_id), ids[chosen], exact[best], leaves[chosen]))
+                asking = np.full(len(best), query_id)
+                found.append((asking, ids[chosen], exact[best], leaves[chosen]))
     return [np.concatenate(column) for column in zip(*found)]
 
 
 def _rough_distances(queries: pa.Table, vectors: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """Squared distances to vectors sorted by leaf; infinite in leaves that a query does not visit."""
+    """Squared distances to vectors sorted by leaf; infinite where a query does not visit."""
     matrix = _matrix(queries)
     if "leaves" not in queries.column_names:
         return squared_distances(matrix, vectors)

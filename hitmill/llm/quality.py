@@ -57,7 +57,7 @@ class Ranker:
 def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 20_000) -> Ranker:
     """Learn from at most `max_pairs` of the `preferences` (winner, loser), which are ids.
 
-    A pair is left out if either document is missing or has no word. Repeated pairs count repeatedly.
+    A pair is left out if either document is missing or has no word. Repeated pairs all count.
     """
     pairs = preferences.selectExpr("bigint(winner) AS winner", "bigint(loser) AS loser").dropna()
     pairs = materialize(pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
@@ -107,7 +107,9 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None =
     return merits.withColumns({"score": score, "kept": score >= PASS_SCORE})
 
 
-def drop_low_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, ranker: Ranker, reject_share: float | None = None
+) -> DataFrame:
     """The rows that `score_quality` keeps, with all their columns.
 
     Merits are computed twice, for the cut and for the filter, so that no text is ever shuffled.

@@ -73,7 +73,7 @@ def _character_shares(texts: pa.Array) -> np.ndarray:
     for number, members in enumerate(classes):
         membership[list(members), number] = 1
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
+    counts = np.array([np.bincount(np.frombuffer(text, "u1"), minlength=256) for text in encoded])
     return counts @ membership / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 

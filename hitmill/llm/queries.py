@@ -58,7 +58,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. The rules and spam words label the URLs that templates learn from."""
+    """Allow or block each page. Templates learn from the URLs that rules or spam words label."""
     url_words = F.split(F.lower("url"), "[^a-z]+")
     is_spam = F.when(F.arrays_overlap(url_words, F.lit(list(SPAM_WORDS))), True)
     return filter_urls(read_table(spark, data_dir, "pages"), is_spam, URL_RULES)

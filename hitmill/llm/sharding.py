@@ -57,7 +57,7 @@ def write_shards(sharded: DataFrame, path: str, max_rows_per_file: int = 0) -> N
 
 
 def stored_order(docs: DataFrame) -> list[Column]:
-    """The order in which rows lie in their Parquet files, or that of their ids if they have none."""
+    """The order in which rows lie in their Parquet files; without files, that of their ids."""
     try:
         source = docs.metadataColumn("_metadata")
         order = [source["file_path"], source["row_index"]]

@@ -68,7 +68,7 @@ def apply_edits(
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     types = dict(docs.dtypes)
     trees = [
-        F.col(name) if types.get(name) == "array<int>" else F.lit(None).cast("array<int>").alias(name)
+        name if types.get(name) == "array<int>" else F.lit(None).cast("array<int>").alias(name)
         for name in ("char_tree", "token_tree")
     ]
 

@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hitmill.llm.batches import Shared, map_batches, slices, texts_of
@@ -38,7 +38,7 @@ class Lexicon:
     drift: float = -0.02
 
     def segments(self, words: Words) -> list[list[Segment]]:
-        """Each text's maximal segments. A word scores the higher of its own and its stem's score."""
+        """Each text's maximal segments. A word has its own score or its stem's, if higher."""
         scores = np.maximum(*map(self._scores_of, _keys(words)))
         places = np.flatnonzero(scores)
         peaks = list(zip(places.tolist(), scores[places].tolist()))
@@ -54,7 +54,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores, their law in clean text, and the log-odds of a toxic document by its evidence."""
+    """Word scores, their law in clean text, and a document's log-odds by its evidence."""
 
     lexicon: Lexicon = field(default_factory=Lexicon)
     chance: ChanceLaw = ChanceLaw()
@@ -83,7 +83,8 @@ def fit_toxicity(
     sample = lookup_table(labelled_sample(docs, labels, max_per_class))
     fold = F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold")
     texts = materialize(texts_of(docs).join(sample, "doc_id").select("*", fold))
-    lexicons = _lexicons(materialize(_context_counts(texts)), max_terms, prior_strength, min_surprise)
+    counts = materialize(_context_counts(texts))
+    lexicons = _lexicons(counts, max_terms, prior_strength, min_surprise)
     if not (lexicons and len(lexicons[FOLDS].keys)):
         return ToxicityModel()
 
@@ -92,7 +93,7 @@ def fit_toxicity(
     chance = ChanceLaw.fit(
         np.array([score for row in clean for score in row.scores]), sum(row.words for row in clean)
     )
-    rated = sorted((_evidence(row.scores, row.words, chance), row.label, row.weight) for row in scanned)
+    rated = [(_evidence(row.scores, row.words, chance), row.label, row.weight) for row in scanned]
     return ToxicityModel(lexicons[FOLDS], chance, *fit_calibration(*np.array(rated).T))
 
 
@@ -117,7 +118,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
                 [_evidence([s.score for s in found], count, model.chance) for found, count in texts]
             )
             passages = _passages(words, texts, model.chance, max_e_value)
-            yield rows["doc_id"], sigmoid(model.slope * evidence + model.intercept), evidence, passages
+            scores = sigmoid(model.slope * evidence + model.intercept)
+            yield rows["doc_id"], scores, evidence, passages
 
     schema = f"doc_id long, score double, evidence double, passages array<{_PASSAGE}>"
     return map_batches(texts_of(docs), task, schema)
@@ -140,7 +142,8 @@ def _passages(
     ]
     if significant:
         owners, firsts, lasts, *figures = zip(*significant)
-        for text, *passage in zip(owners, *words.spans(np.array(firsts), np.array(lasts)), *figures):
+        starts, ends = words.spans(np.array(firsts), np.array(lasts))
+        for text, *passage in zip(owners, starts, ends, *figures):
             passages[text].append(tuple(passage))
     return passages
 
@@ -213,7 +216,7 @@ def _lexicons(
     return [Lexicon(keys[column > 0], column[column > 0]) for column in scores.T]
 
 
-def _scan_folds(texts: DataFrame, lexicons: list[Lexicon]) -> list:
+def _scan_folds(texts: DataFrame, lexicons: list[Lexicon]) -> list[Row]:
     """The label, weight, number of words and segment scores of each document of the sample."""
     shared = Shared(texts.sparkSession, lexicons[:FOLDS])
 
@@ -227,4 +230,4 @@ def _scan_folds(texts: DataFrame, lexicons: list[Lexicon]) -> list:
                 yield rows["doc_id"], rows["label"], rows["weight"], words.counts, scores
 
     schema = "doc_id long, label int, weight double, words long, scores array<double>"
-    return map_batches(texts, task, schema).dropDuplicates(["doc_id"]).collect()
+    return sorted(map_batches(texts, task, schema).dropDuplicates(["doc_id"]).collect())

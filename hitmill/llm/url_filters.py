@@ -98,7 +98,7 @@ def filter_urls(
     """
     ruled = with_rules(pages.select("page_id", "url", is_unwanted.alias("is_unwanted")), rules)
     labelled = ruled.withColumn("is_unwanted", F.coalesce("is_unwanted", F.col("verdict") == BLOCK))
-    templates = learn_templates(labelled, settings).select("shape_id", "template", "purity", "blocked")
+    templates = learn_templates(labelled, settings).drop("host", "urls", "labelled", "unwanted")
     learned = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
     return (
         ruled.withColumn("shape_id", _shape_id(_shape(F.col("path"))))
@@ -139,7 +139,8 @@ def _generalise(steps: DataFrame, min_support: int) -> DataFrame:
     """Turn rare segments into `*`, and give each step a hash of the way to it as its `parent`."""
     place = ["host", "depth", "segment"]
     common = _totals(steps, place).where(F.col("urls") >= min_support)
-    marked = steps.join(lookup_table(common.select(*place, F.lit(True).alias("is_common"))), place, "left")
+    common = lookup_table(common.select(*place, F.lit(True).alias("is_common")))
+    marked = steps.join(common, place, "left")
     stays = F.col("is_common") | F.col("segment").isin("", "{n}", "{id}")
     way = Window.partitionBy("shape_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     parent = F.coalesce(F.bit_xor(F.xxhash64("depth", "segment")).over(way), F.lit(0))
@@ -163,7 +164,9 @@ def _merge_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
     similar = branches.join(lookup_table(pools), _FORK).where(
         (F.col("unwanted") - expected) ** 2 <= tolerance
     )
-    groups = similar.groupBy(*_FORK).agg(F.min("segment").alias("first"), F.count("*").alias("size"))
+    groups = similar.groupBy(*_FORK).agg(
+        F.min("segment").alias("first"), F.count("*").alias("size")
+    )
     name = F.format_string("{%s+%d}", "first", F.col("size") - 1).alias("merged")
     names = similar.join(lookup_table(groups.where("size > 1")), _FORK).select(*_BRANCH, name)
     renamed = steps.join(lookup_table(names), _BRANCH, "left")

@@ -105,7 +105,8 @@ def test_the_query_counts_every_place_of_a_family_name(spark, sample_dir, tmp_pa
     texts += [*NOTICES, None, "mit license MIT_license mit  license general public licenses"]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for text, row in zip(texts, by_id(license_findings(spark, str(tmp_path))), strict=True):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = {
             at: label
             for phrase, label in FAMILIES.items()

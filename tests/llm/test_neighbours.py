@@ -18,7 +18,8 @@ VECTORS = "vec_id long, embedding array<float>"
 def clustered(count):
     random = np.random.RandomState(0)
     centres = random.standard_normal((40, 12)) * 4
-    return (centres[random.randint(40, size=count)] + random.standard_normal((count, 12))).astype("f")
+    noise = random.standard_normal((count, 12))
+    return (centres[random.randint(40, size=count)] + noise).astype(np.float32)
 
 
 def recall(found, matrix, query_ids, k=10):
@@ -47,7 +48,8 @@ def test_clustered_data_needs_few_leaves_even_for_uncalibrated_queries(spark):
     index = build_index(vectors, max_sample=1_500, branching=8)
     queries = vectors.where("vec_id % 10 = 0")
     assert index.leaf_sizes.sum() == 4_000
-    assert calibrate_visits(index, queries.limit(50).toArrow(), 10, 0.95) < len(index.leaf_sizes) / 5
+    visits = calibrate_visits(index, queries.limit(50).toArrow(), 10, 0.95)
+    assert visits < len(index.leaf_sizes) / 5
     found = nearest_neighbours(index, queries, max_calibration_queries=50, block_rows=150)
     assert recall(found, matrix, range(0, 4_000, 10)) >= 0.9
 

@@ -34,7 +34,7 @@ def model(spark):
 
 
 def best_segments(scores, start, end):
-    """The definition: take the best segment, of equal ones the shortest, and recur on both sides."""
+    """The definition: take the best segment, of equal ones the shortest, and go on beside it."""
     ranges = [(a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
     a, b = max(ranges, key=lambda r: (sum(scores[slice(*r)]), r[0] - r[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
@@ -74,7 +74,8 @@ def test_unseen_documents_are_told_apart_and_copies_taint_no_word(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(None, "Grox, blarg, grox!"), (1, None), (2, ""), (3, "?"), *[(4, "ümpf " * 99_999)] * 2]
+    rows = [(None, "Grox, blarg, grox!"), (1, None), (2, ""), (3, "?")]
+    rows += [(4, "ümpf " * 99_999)] * 2
     scored = by_id(score_toxicity(with_clashing_columns(frame(spark, rows, DOCUMENTS)), model))
     assert [(round(row.score), len(row.passages)) for row in scored] == [
         (flag, flag) for flag in (1, 0, 0, 0, 1, 1)
