@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.text import ascii_lower
 from hitmill.llm import mixing, neighbours, quality, toxicity
 from hitmill.llm.decontamination import find_leaks, flag_contaminated
 from hitmill.llm.license_rules import FAMILY_RULES, RULES
@@ -59,7 +60,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page. Templates learn from the URLs that rules or spam words label."""
-    url_words = F.split(F.lower("url"), "[^a-z]+")
+    url_words = F.split(ascii_lower("url"), "[^a-z]+")
     is_spam = F.when(F.arrays_overlap(url_words, F.lit(list(SPAM_WORDS))), True)
     return filter_urls(read_table(spark, data_dir, "pages"), is_spam, URL_RULES)
 

@@ -8,7 +8,6 @@ Everything is a DataFrame expression. URLs are first counted by the shape of the
 with a third of the rows is no larger than its number of shapes, and no step gathers a whole host.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitmill.functions.text import ascii_lower
 from hitmill.sources.scratch import lookup_table, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -56,7 +56,7 @@ class TreeSettings:
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; else empty."""
-    return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(_url_part(url, 1))
 
 
 def path_of(url: Column) -> Column:
