@@ -58,6 +58,16 @@ def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     return rows.mapInArrow(run, result)
 
 
+def block_size(rows: DataFrame, total: int, largest: int) -> int:
+    """A block size up to `largest` that gives every shuffle partition a part of `total`."""
+    return max(min(total // shuffle_partitions(rows), largest), largest // 32, 1)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks to which the session deals a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in runs that hold about `size` bytes of `text`. No text is ever cut."""
     for batch in batches:

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hitmill.llm.batches import shuffle_partitions
+
 # Several ranges per shuffle partition even out the tasks. Each is placed by some sampled keys.
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 50_000
@@ -31,7 +33,7 @@ class Ranges:
     @classmethod
     def measure(cls, rows: DataFrame, key: Column, size: Column) -> "Ranges":
         """Choose borders for a struct `key`, and total the rows and their `size` in each range."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows)
         wanted = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) * _SAMPLES_PER_RANGE
         sample = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(key.alias("key"))
         spaced = F.filter(
@@ -53,13 +55,16 @@ class Ranges:
 
     def rank(self, key: Column) -> Column:
         """The number of rows before a row."""
-        before = constant(self.rows_before)[self._range_of(key)]
-        return before + F.row_number().over(self._up_to(key)) - 1
+        return self._before(key, self.rows_before) + F.row_number().over(self._up_to(key)) - 1
 
     def offset(self, key: Column, size: Column) -> Column:
         """The size of the rows before a row."""
-        before = constant(self.size_before)[self._range_of(key)]
-        return before + F.sum(size).over(self._up_to(key)) - size
+        return self._before(key, self.size_before) + F.sum(size).over(self._up_to(key)) - size
+
+    def _before(self, key: Column, totals: list[int]) -> Column:
+        # Inside the window this is looked up before the shuffle, so that columns which only the
+        # key needs, such as a text, stay behind.
+        return F.first(constant(totals)[self._range_of(key)]).over(self._up_to(key))
 
     def _range_of(self, key: Column) -> Column:
         return count_up_to(self.borders, len(self.rows_before) - 2, key)
