@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.llm.batches import Shared, map_batches
+from hitmill.llm.batches import Shared, block_size, map_batches
 from hitmill.llm.kmeans_tree import KMeansTree, squared_distances
 from hitmill.llm.ranges import constant
 from hitmill.llm.words import places_within
@@ -89,7 +89,8 @@ def nearest_neighbours(
     usable = _usable(queries).where(F.size("embedding") == index.dimensions)
     queries, total = materialize_counted(usable.distinct())
     visits = calibrate_visits(index, _sample(queries, total, max_calibration_queries), k, recall)
-    first_cells, cell_counts = _pack(index.leaf_sizes, block_rows)
+    cell_rows = block_size(queries, int(index.leaf_sizes.sum()), block_rows)
+    first_cells, cell_counts = _pack(index.leaf_sizes, cell_rows)
     blocks = max(1, math.ceil(total / block_rows))
 
     def lot(choices: Column | int) -> Column:
