@@ -17,6 +17,10 @@ class Aligner:
         _, span = self._longest(self._backward, stretch[:end][::-1])
         return length, end - span, end
 
+    def upper_bound(self, stretch: Iterable[Hashable]) -> int:
+        """A length that no common subsequence exceeds, found without regard to order."""
+        return sum(map(self._forward.get, self._forward.keys() & stretch)).bit_count()
+
     def common_length(self, stretch: Sequence[Hashable]) -> int:
         """The length of a longest common subsequence."""
         return self._longest(self._forward, stretch)[0]

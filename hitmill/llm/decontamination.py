@@ -128,6 +128,7 @@ class ItemIndex:
         words, answers = (folded_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self._words = np.split(words.hashes(), words.offsets[1:-1])
         self._answers = np.split(answers.hashes(), answers.offsets[1:-1])
+        self._aligners: dict[int, Aligner] = {}
 
         passages = Passages.cut(words, words.hashes())
         firsts, vectors, lengths = space.embed(passages)
@@ -181,10 +182,12 @@ class ItemIndex:
     def _verify(self, item: int, cosine: float, nearby: list[int], offset: int) -> _Leak | None:
         """The leak of an item among the words `nearby`, the first of which is number `offset`."""
         criteria, wanted = self._criteria, self._words[item].tolist()
-        aligner, size = Aligner(wanted), len(wanted)
+        if item not in self._aligners:
+            self._aligners[item] = Aligner(wanted)
+        aligner, size = self._aligners[item], len(wanted)
         loosest = min(criteria.paraphrase_overlap * size, criteria.excerpt_words)
         least = max(loosest, min(criteria.min_words, size))
-        if aligner.common_length(nearby) < least:
+        if aligner.upper_bound(nearby) < least or aligner.common_length(nearby) < least:
             return None
 
         # Common words align by chance over a long stretch, so none is over twice the item's length.

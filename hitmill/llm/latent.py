@@ -5,21 +5,25 @@ terms. A is never stored or shuffled. Each task multiplies its own rows into A
 random matrix, and only that product, whose size is fixed, is summed over the tasks.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitmill.llm.batches import map_batches, slices
 from hitmill.llm.words import Words, folded_words, places_within, scramble
+from hitmill.sources.tables import split_count
 
 PASSAGE_WORDS = 16
 # Words are hashed to the terms from 1 on. Term 0 is padding, and has no weight.
 TERMS = 2**15
 _OVERSAMPLING = 8
 _SLABS = 64
+_FAN_IN = 256
 _PASSAGES_AT_ONCE = 16_384
 _ROWS_IN_CACHE = 512
 _SHORT_POSTINGS = 32
@@ -89,7 +93,7 @@ def fit_space(corpus: DataFrame, targets: DataFrame, rank: int, passes: int = 1)
     idf = (np.log((frequencies[0] + 1) / (frequencies + 1)) + 0.1).astype(np.float32)
     idf[0] = 0
 
-    product = np.random.RandomState(0).standard_normal((TERMS, rank + _OVERSAMPLING))
+    product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(passes):
         probe = _whiten(product, product)
         multiply = _gram_product(corpus, idf, probe)
@@ -100,7 +104,7 @@ def fit_space(corpus: DataFrame, targets: DataFrame, rank: int, passes: int = 1)
         if not product.any():
             return LatentSpace(idf.ravel(), np.zeros((TERMS, 1), np.float32))
     factor = _whiten(product, probe)
-    return LatentSpace(idf.ravel(), (_whiten(factor, factor)[:, :rank] * idf).astype(np.float32))
+    return LatentSpace(idf.ravel(), _whiten(factor, factor)[:, :rank] * idf)
 
 
 def sum_rows(matrix: np.ndarray, indices: np.ndarray) -> np.ndarray:
@@ -146,7 +150,7 @@ def _gram_product(
     texts: DataFrame, idf: np.ndarray, probe: np.ndarray
 ) -> Callable[[Iterator[np.ndarray]], np.ndarray]:
     """A task's part of AᵀA times the probe, for rows of unit length; the left idf is still due."""
-    weighted = texts.sparkSession.sparkContext.broadcast((probe * idf).astype(np.float32))
+    weighted = texts.sparkSession.sparkContext.broadcast(probe * idf)
     squares = np.square(idf.ravel())
 
     def multiply(chunks: Iterator[np.ndarray]) -> np.ndarray:
@@ -177,8 +181,8 @@ def _sum_over_tasks(
 ) -> np.ndarray:
     """Add up a matrix with a row per term that each task makes of its passages.
 
-    The matrices are cut into slabs, and a slab is summed as it streams by, so that no task holds
-    more than one matrix however many tasks there are.
+    The matrices are cut into slabs and added up in a tree. A slab is summed as it streams by, so
+    no task holds more than one matrix or reads more than a few, however many tasks there are.
     """
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -195,12 +199,16 @@ def _sum_over_tasks(
         yield list(totals), [total.astype(dtype).tobytes() for total in totals.values()]
 
     schema = "slab int, cells binary"
-    parts = map_batches(texts.select("text"), produce, schema).repartition("slab")
-    summed = map_batches(parts, combine, schema).collect()
+    parts, matrices = map_batches(texts.select("text"), produce, schema), split_count(texts)
+    while matrices > _FAN_IN:
+        matrices = math.ceil(matrices / _FAN_IN)
+        branch = F.spark_partition_id() % matrices
+        parts = map_batches(parts.repartition(matrices * _SLABS, "slab", branch), combine, schema)
+    summed = map_batches(parts.repartition("slab"), combine, schema).collect()
     slabs = {number: np.frombuffer(cells, dtype) for number, cells in summed}
-    blank = np.zeros(max(map(len, slabs.values()), default=TERMS // _SLABS))
+    blank = np.zeros(max(map(len, slabs.values()), default=TERMS // _SLABS), dtype)
     in_order = [slabs.get(number, blank) for number in range(_SLABS)]
-    return np.concatenate(in_order, dtype=float).reshape(TERMS, -1)
+    return np.concatenate(in_order).reshape(TERMS, -1)
 
 
 def _whiten(matrix: np.ndarray, partner: np.ndarray) -> np.ndarray:
@@ -208,6 +216,8 @@ def _whiten(matrix: np.ndarray, partner: np.ndarray) -> np.ndarray:
 
     With the matrix as its own partner, these are its left singular vectors.
     """
-    strengths, directions = np.linalg.eigh(partner.T @ matrix)
+    slabs = zip(np.split(partner, _SLABS), np.split(matrix, _SLABS))
+    products = sum(left.T.astype(np.float64) @ right for left, right in slabs)
+    strengths, directions = np.linalg.eigh(products)
     strong = np.flatnonzero(strengths > 1e-6 * strengths[-1])[::-1]
-    return matrix @ (directions[:, strong] / np.sqrt(strengths[strong]))
+    return matrix @ (directions[:, strong] / np.sqrt(strengths[strong])).astype(np.float32)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hitmill.llm import latent
 from hitmill.llm.alignment import Aligner
 from hitmill.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from hitmill.llm.latent import TERMS, Passages, add_to_rows, fit_space, sum_rows
@@ -33,7 +34,7 @@ def plain_common_length(left, right):
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=80))
 def test_alignments_agree_with_dynamic_programming(item, stretch):
     length, start, end = Aligner(item).common(stretch)
-    assert length == plain_common_length(item, stretch)
+    assert length == plain_common_length(item, stretch) <= Aligner(item).upper_bound(stretch)
     assert length == plain_common_length(item, stretch[start:end])
     runs = [item[a:b] for b in range(len(item) + 1) for a in range(b + 1)]
     assert Aligner(item).longest_run(stretch) == max(len(run) for run in runs if run in stretch)
@@ -49,7 +50,9 @@ def test_sparse_products_agree_with_dense_ones():
     assert np.allclose(product[1:], (dense.T @ left)[1:])
 
 
-def test_the_randomised_svd_captures_what_the_exact_one_does(spark):
+def test_the_randomised_svd_captures_what_the_exact_one_does(spark, monkeypatch):
+    monkeypatch.setattr(latent, "_FAN_IN", 2)
+    monkeypatch.setattr(latent, "_SLABS", 4)
     rng = random.Random(1)
     texts = [prose(rng, 16) for _ in range(12)] * 20 + [prose(rng, 16) for _ in range(60)]
     docs = documents(spark, texts).repartition(3)
