@@ -1,6 +1,7 @@
 """Word shingles and their circulant MinHash signatures (C-MinHash; Li and Li, 2022)."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hitmill.llm.words import NON_BLANK, chain, distinct, scramble, split_words
+from hitmill.llm.words import NON_BLANK, chain, distinct, places_within, scramble, split_words
 
 # Shingles are folded onto a ring of this many places. Two that share a place can only make their
 # documents look more alike, which the exact comparison then corrects.
 RING_BITS = 20
 _SHINGLES_AT_ONCE = 256
+_FEW_SETS = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -32,6 +34,40 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+class Overlaps:
+    """The exact sizes of the intersections among some sets.
+
+    Near copies share most of their shingles. Those that many sets have are compared as bits, and
+    the others through lists of the few sets that have them.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        sizes = list(map(len, sets))
+        self._offsets = np.cumsum([0, *sizes])
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles)
+        is_first = np.diff(shingles[order], prepend=~shingles[order[:1]]) != 0
+        self._codes = np.empty(len(shingles), np.int64)
+        self._codes[order] = np.cumsum(is_first) - 1
+        self._owners, self._starts = owners[order], np.flatnonzero(is_first)
+        self._counts = np.diff(self._starts, append=len(shingles))
+
+        is_common = self._counts > max(len(sets) // 64, _FEW_SETS)
+        self._counts[is_common] = 0
+        common = np.flatnonzero(is_common[self._codes])
+        word, bit = np.divmod((np.cumsum(is_common) - 1)[self._codes[common]], 64)
+        self._bits = np.zeros((-(-np.count_nonzero(is_common) // 64), len(sets)), np.uint64)
+        np.add.at(self._bits, (word, owners[common]), np.uint64(1) << bit.view(np.uint64))
+
+    def of(self, number: int) -> np.ndarray:
+        """How many shingles each set shares with the one of this number."""
+        codes = self._codes[self._offsets[number] : self._offsets[number + 1]]
+        counts = self._counts[codes]
+        listed = self._owners[np.repeat(self._starts[codes], counts) + places_within(counts)]
+        as_bits = np.bitwise_count(self._bits & self._bits[:, [number]]).sum(axis=0, dtype=np.int64)
+        return as_bits + np.bincount(listed, minlength=len(as_bits))
+
+
 @dataclass(frozen=True)
 class Banding:
     """How a signature is cut: sets become candidates if they agree on all `rows` of some band."""

@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.batches import map_batches, slices, texts_of
+from hitmill.llm.batches import block_size, map_batches, slices, texts_of
 from hitmill.llm.components import roots_of
-from hitmill.llm.minhash import Banding, CirculantMinHash, shingle_sets
+from hitmill.llm.minhash import Banding, CirculantMinHash, Overlaps, shingle_sets
 from hitmill.sources.scratch import lookup_table, materialize, materialize_counted
 
 BLOCK_SHINGLES = 200_000
@@ -42,7 +42,7 @@ def near_duplicates(
     Words are split at ASCII white space, with A to Z lower-cased. Two documents are linked if the
     Jaccard similarity of their shingle sets reaches `threshold`; banding overlooks such a pair
     with a probability of at most `miss_rate`. A component is named after its smallest id, which
-    is the one `kept`. A task compares two blocks of about `block_shingles` shingles at a time.
+    is the one `kept`. A task compares two blocks of up to `block_shingles` shingles at a time.
 
     A text without words is linked with nothing. Neither is a row without an id: it is kept, and
     its component is null. Repeated rows are each reported, with the same result.
@@ -152,7 +152,8 @@ def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _tiles(seats: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
     """Cut each meeting into blocks, and pair every block of guests with every other block."""
-    load = F.col("n_shingles") / block_shingles
+    total = seats.agg(F.sum("n_shingles")).first()[0] or 0
+    load = F.col("n_shingles") / block_size(seats, total, block_shingles)
     meetings = seats.groupBy("meeting").agg(
         F.ceil(F.sum(F.when(F.col("is_guest"), load))).alias("guest_blocks"),
         F.ceil(F.sum(F.when(~F.col("is_guest"), load))).alias("host_blocks"),
@@ -197,15 +198,10 @@ def _spanning_links(
 ) -> Iterator[tuple[int, int]]:
     """Compare the first `guests` sets with all later ones, and link roots that are still apart."""
     sizes = np.array([len(shingles) for shingles in sets])
-    ends = np.cumsum(sizes)
-    vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    is_own = np.zeros(len(vocabulary), bool)
+    overlaps = Overlaps(sets)
     for guest in np.flatnonzero(sizes[:guests]):
-        own, later = codes[ends[guest] - sizes[guest] : ends[guest]], slice(guest + 1, None)
-        is_own[own] = True
-        hits = np.flatnonzero(is_own[codes[ends[guest] :]])
-        is_own[own] = False
-        shared = np.diff(np.searchsorted(hits, ends[guest:] - ends[guest]))
+        later = slice(guest + 1, None)
+        shared = overlaps.of(guest)[later]
         union = sizes[guest] + sizes[later] - shared
         similar = roots[later][shared * least.denominator >= union * least.numerator]
         root = int(roots[guest])
