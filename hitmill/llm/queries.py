@@ -10,6 +10,7 @@ from hitmill.llm.license_rules import FAMILY_RULES, RULES
 from hitmill.llm.licenses import scan_licenses
 from hitmill.llm.near_duplicates import near_duplicates
 from hitmill.llm.sharding import assign_shards
+from hitmill.llm.token_counts import count_tokens
 from hitmill.llm.url_filters import ALLOW, BLOCK, Rule, filter_urls
 from hitmill.sources.tables import read_table
 
@@ -52,6 +53,32 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2, threshold=0.8)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+sets AS MATERIALIZED (
+    SELECT doc_id, if(len(words) < 2, words, list_distinct(
+        [pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:], true)])) AS shingles
+    FROM split),
+members AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM members one JOIN members other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION
+    SELECT reach.doc_id, other_id FROM reach JOIN links ON reached = links.doc_id)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM (SELECT doc_id, len(shingles) AS n_shingles FROM sets) JOIN reach USING (doc_id)
+GROUP BY doc_id, n_shingles"""
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mixture that damps the largest sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
@@ -92,6 +119,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text and number of tokens, with the trees that later edits update."""
+    return count_tokens(read_table(spark, data_dir, "documents"))
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every vector whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")

@@ -4,6 +4,7 @@ import random
 from itertools import combinations, pairwise
 from unittest.mock import patch
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,9 +12,9 @@ import pytest
 
 from hitmill.llm import components
 from hitmill.llm import near_duplicates as module
-from hitmill.llm.minhash import Banding, CirculantMinHash, shingle_sets
+from hitmill.llm.minhash import Banding, CirculantMinHash, Overlaps, shingle_sets
 from hitmill.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from hitmill.llm.queries import near_duplicate_groups
+from hitmill.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, reworded, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -40,6 +41,14 @@ def test_signatures_estimate_the_similarity():
     assert np.mean(left == right) == pytest.approx(0.8, abs=0.03)
 
 
+def test_overlaps_of_common_and_rare_shingles_are_exact():
+    rng = np.random.RandomState(0)
+    sets = [np.unique(rng.zipf(1.2, size)).astype(np.uint64) for size in range(0, 900, 10)]
+    overlaps = Overlaps(sets)
+    for number, own in enumerate(sets):
+        assert overlaps.of(number).tolist() == [len(set(own) & set(other)) for other in sets]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_banding_meets_the_miss_rate(threshold):
     banding = Banding.for_threshold(threshold, 1e-6)
@@ -86,9 +95,13 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_query_agrees_with_all_pairs(spark, sample_dir):
+def test_the_query_agrees_with_all_pairs_and_its_statement(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    assert by_id(near_duplicate_groups(spark, sample_dir)) == all_pairs(texts, 2)
+    found = by_id(near_duplicate_groups(spark, sample_dir))
+    assert found == all_pairs(texts, 2)
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        assert found == sorted(connection.sql(NEAR_DUPLICATE_GROUPS_SQL).fetchall())
 
 
 def test_a_chain_and_a_star_are_joined_across_tasks_in_few_passes(spark):

@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 from hitmill import llm
+from hitmill.llm.__main__ import main
 
 
 def test_the_example_runs(spark, sample_dir, tmp_path):
@@ -12,3 +13,9 @@ def test_the_example_runs(spark, sample_dir, tmp_path):
     example = example.replace('"corpus/', f'"{sample_dir}/').replace('"output/', f'"{tmp_path}/')
     exec(example, {"spark": spark})
     assert len(list(tmp_path.glob("shards/shard=*"))) == 4
+
+
+def test_the_command_writes_a_result(spark, sample_dir, tmp_path):
+    main(["token_trees", sample_dir, f"{tmp_path}/trees"])
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert spark.read.parquet(f"{tmp_path}/trees").where("n_tokens > 0").count() == docs.count()
