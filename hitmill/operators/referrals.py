@@ -1,4 +1,4 @@
-"""What referrers tell: which sites send visitors, and which page a file was loaded for."""
+"""What referrers tell: where visitors come from, which links are dead, and what pages load."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +62,19 @@ def attribute_visits(
     )
 
 
+def dead_references(requests: DataFrame) -> DataFrame:
+    """How often, and for how many clients, each referrer led to a route that was not found.
+
+    A page of the site itself is named by its `referrer_route`, and another site by its host alone.
+    """
+    return (
+        known(requests, "referrer_host", "route")
+        .where(F.col("http_status") == "404")
+        .groupBy("referrer_host", "referrer_route", F.col("route").alias("missing_route"))
+        .agg(F.count("*").alias("misses"), F.count_distinct("client_ip").alias("clients"))
+    )
+
+
 def weigh_pages(requests: DataFrame, max_delay: int = 10) -> DataFrame:
     """Per viewed `route`: views, loads, and the mean, exact median and maximum weight of a view.
 

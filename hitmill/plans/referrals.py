@@ -71,6 +71,18 @@ SELECT source_host, count(*) AS visits, count(DISTINCT client_ip) AS clients,
 FROM visits GROUP BY source_host"""
 
 
+def broken_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pages and outside sites that link to, or embed, something that is not found."""
+    return referrals.dead_references(stage_combined_log(spark, data_dir))
+
+
+BROKEN_REFERRALS_SQL = f"""
+SELECT referrer_host, referrer_route, route AS missing_route, count(*) AS misses,
+    count(DISTINCT client_ip) AS clients
+FROM ({STAGE_COMBINED_LOG_SQL})
+WHERE http_status = '404' AND referrer_host IS NOT NULL AND route IS NOT NULL GROUP BY ALL"""
+
+
 def page_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the bytes that a view of each page costs, with the files that it loads."""
     return referrals.weigh_pages(stage_combined_log(spark, data_dir))

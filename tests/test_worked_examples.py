@@ -256,6 +256,14 @@ def test_traffic_sources(run):
     assert_rows(run("traffic_sources", rows, "combined_lines"), expected)
 
 
+def test_broken_referrals(run):
+    referrers = ["http://kovlum.example/a?x", "http://www.kovlum.example/a", "http://b.test/c", "-"]
+    rows = [combined(0, "/gone", referrer, status="404") for referrer in referrers]
+    rows += [combined(0, "/there", referrers[0])]
+    expected = [("kovlum.example", "/a", "/gone", 2, 1), ("b.test", None, "/gone", 1, 1)]
+    assert_rows(run("broken_referrals", rows, "combined_lines"), expected)
+
+
 def test_page_weight(run):
     def load(second, size, **other):
         return combined(second, "/x.css", "http://kovlum.example/p", size=size, **other)
