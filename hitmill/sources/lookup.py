@@ -2,31 +2,36 @@
 
 import math
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.sources.versioned import NULL_PARTITION, PARTITION_KEY, VersionedTable
 
-_RANGES_IN_FILTER = 32
+_RANGES_IN_FILTER = 16
 
 
-def rows_near(table: VersionedTable, wanted: DataFrame, column: str) -> DataFrame:
-    """A superset of the table's rows that have the `partition_key` and `column` of a wanted row.
+def rows_near(table: VersionedTable, wanted: DataFrame, *columns: str) -> DataFrame:
+    """A superset of the table's rows that have the `partition_key` and `columns` of a wanted row.
 
-    Only the wanted partitions are opened. The range of `column` in each goes to the Parquet
-    reader, which skips the row groups and pages that lie outside all of them.
+    Only the wanted partitions are opened. The columns' ranges in each go to the Parquet reader,
+    which skips the row groups and pages outside them. Wanted values must not be null.
     """
     name = F.col(PARTITION_KEY).cast("string")
-    partitions = wanted.groupBy(name).agg(F.min(column), F.max(column)).collect()
-    ranges = sorted((low, high) for _, low, high in partitions if low is not None)
-    kind = wanted.schema[column].dataType
-    step = math.ceil(len(ranges) / _RANGES_IN_FILTER) or 1
-    tests = []
-    for start in range(0, len(ranges), step):
-        lows, highs = zip(*ranges[start : start + step])
-        ends = [F.lit(str(end)).cast(kind) for end in (min(lows), max(highs))]
-        tests.append(F.col(column).between(*ends))
-    rows = table.read({name or NULL_PARTITION for name, _, _ in partitions})
-    return rows.where(reduce(or_, tests, F.lit(False)))
+    ranges = [F.array(F.min(column), F.max(column)) for column in columns]
+    partitions = wanted.groupBy(name).agg(*ranges).collect()
+    boxes = sorted(box for _, *box in partitions)
+
+    def is_within(some_boxes: list[list]) -> Column:
+        tests = []
+        for column, spans in zip(columns, zip(*some_boxes)):
+            ends = min(low for low, _ in spans), max(high for _, high in spans)
+            kind = wanted.schema[column].dataType
+            tests.append(F.col(column).between(*[F.lit(str(end)).cast(kind) for end in ends]))
+        return reduce(and_, tests)
+
+    step = math.ceil(len(boxes) / _RANGES_IN_FILTER) or 1
+    anywhere = [is_within(boxes[start : start + step]) for start in range(0, len(boxes), step)]
+    rows = table.read({name or NULL_PARTITION for name, *_ in partitions})
+    return rows.where(reduce(or_, anywhere, F.lit(False)))

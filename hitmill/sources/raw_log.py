@@ -14,7 +14,7 @@ from hitmill.sources.tables import spread
 ARCHIVE_ENDINGS = (".zip", ".7z", ".rar", ".xz", ".tar", ".tgz", ".tar.gz", ".tar.bz2")
 
 # A space and the field after it. A quoted field is captured with its opening quote only.
-_FIELD = r'(?s) ("[^"\\]*+(?:\\.?[^"\\]*+)*+|[^ ]*+)[^ ]*+'
+_FIELD = r'(?s) ("[^"\\]*(?:\\.?[^"\\]*)*+|[^ ]*)[^ ]*'
 # Without a separator of its own, Spark also ends a line at a lone carriage return.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 

@@ -9,7 +9,7 @@ from hitmill.operators.selection import timed
 from hitmill.operators.sessions import MAX_PAUSE, slot, span_ends, with_session
 from hitmill.sources.lookup import rows_near
 from hitmill.sources.scratch import lookup_table, materialize
-from hitmill.sources.versioned import PARTITION_KEY, VersionedTable
+from hitmill.sources.versioned import NULL_PARTITION, PARTITION_KEY, VersionedTable
 from hitmill.streaming.sinks import Sink, by_period, table_writer
 from hitmill.streaming.totals import Totals
 
@@ -40,7 +40,7 @@ def maintain_sessions(
         if not sink.table.exists:
             sessions.add(sink.table, arrived, period_hours=period_hours, **sink.receipt)
             return
-        arrived = materialize(arrived)
+        arrived = lookup_table(arrived)
         stored = materialize(sessions.fold(_stored_nearby(sink.table, arrived, max_pause)))
         joined = _join_spans(_as_spans(stored.unionByName(arrived)), max_pause)
         taken_back = stored.withColumn("requests", -F.col("requests"))
@@ -74,7 +74,12 @@ def _stored_nearby(table: VersionedTable, arrived: DataFrame, max_pause: int) ->
     width = table.version.notes["period_hours"] * dates.HOUR
     earliest = F.floor((F.col("first") - max_pause) / width)
     latest = F.floor((F.col("last") + max_pause) / width) + 1
-    periods = F.array_append(F.sequence(earliest, latest), F.lit(None))
-    wanted = _as_spans(arrived).select("client_ip", F.explode(periods).alias(PARTITION_KEY))
-    clients = lookup_table(arrived.select("client_ip").distinct())
-    return rows_near(table, wanted, "client_ip").join(clients, "client_ip", "left_semi")
+    periods = F.sequence(earliest, latest)
+    ends = F.array(*map(dates.wall_clock, (F.col("first") - max_pause, (latest + 1) * width)))
+    wanted = (
+        _as_spans(arrived)
+        .withColumn(PARTITION_KEY, F.explode(periods))
+        .withColumn("session_end", F.explode(ends))
+    )
+    short = rows_near(table, wanted, "session_end", "client_ip")
+    return short.union(table.read({NULL_PARTITION})).join(arrived, "client_ip", "left_semi")
