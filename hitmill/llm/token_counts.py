@@ -10,7 +10,8 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from functools import cache
+from itertools import accumulate, cycle, pairwise
 from operator import add
 from pathlib import Path
 
@@ -29,6 +30,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Two neighbouring characters between which a pre-token ends whatever stands around them.
 _SURE_BORDER = re.compile(r"\S[ \t\r\n]|[^\W_][,.、。，]")
+# A pre-token of so much white space that it could overflow the tokenizer's pattern matcher.
+_HUGE = 1_000
+_HUGE_BLANK = re.compile(rf"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{{{_HUGE},}})(?![\S\x1c-\x1f])")
 _EDITS = "array<struct<start long, length long, replacement string>>"
 
 
@@ -73,12 +77,10 @@ def apply_edits(
     ]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoding = tiktoken.Encoding(
-            "ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks.value, special_tokens={}
-        )
+        encode = encoder(ranks.value)
 
         def revise(text: str, edits: list | None, chars: list | None, tokens: list | None) -> tuple:
-            tree = TokenTree(text, encoding.encode_ordinary, leaf_chars, chars, tokens)
+            tree = TokenTree(text, encode, leaf_chars, chars, tokens)
             before = tree.n_tokens
             steps = [edit for edit in edits or () if edit and edit["start"] is not None]
             reencoded = sum(
@@ -199,6 +201,23 @@ def _sums_over(leaves: list[int]) -> list[int]:
     return [0, *tree]
 
 
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """The function from a text to its tokens."""
+
+    @cache
+    def cut_by(pattern: str) -> Callable[[str], list[int]]:
+        settings = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
+        return tiktoken.Encoding("ranks", **settings).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _HUGE:
+            return cut_by(PRE_TOKENS)(text)
+        pieces = zip(_HUGE_BLANK.split(text), cycle([PRE_TOKENS, r"\s+"]))
+        return [token for piece, pattern in pieces for token in cut_by(pattern)(piece)]
+
+    return encode
+
+
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """The tokens and ranks of a vocabulary file, by default as `count_tokens` finds it."""
     file = Path(path or Path(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_VOCABULARY))

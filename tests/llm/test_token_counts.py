@@ -13,6 +13,7 @@ from hitmill.llm.token_counts import (
     TokenTree,
     apply_edits,
     count_tokens,
+    encoder,
     read_ranks,
     with_edits,
 )
@@ -56,6 +57,15 @@ def test_a_stored_tree_spares_encoding_all_but_the_edited_region(encode):
     assert tree.n_tokens == len(encode(tree.text))
 
 
+def test_long_runs_of_white_space_are_encoded_like_any_other(encode):
+    guarded, rng = encoder(read_ranks()), random.Random(3)
+    for _ in range(300):
+        blanks = [" " * 1_000, "\n" * 999, "\n " * 600]
+        text = "".join(rng.choices([*blanks, *blanks, *PIECES], k=12))
+        assert guarded(text) == encode(text)
+    assert len(guarded(" " * 2_000_000 + "a")) == 2_000_000
+
+
 def test_trees_survive_storage_and_edits_apply_in_order(spark, tmp_path, encode):
     texts = [prose(random.Random(2), 200_000), "one two", "untouched"]
     count_tokens(documents(spark, texts)).write.parquet(f"{tmp_path}/trees")
