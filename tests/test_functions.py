@@ -37,7 +37,7 @@ CASES = {
     ),
     "status 400": (
         lambda value: http.has_status(value, 400),
-        {"400": True, " +0400 ": True, "4000": False, "404": False, "400.0": None, "400x": None},
+        {"400": True, " +0400 ": True, "4000": False, "404": False, "400.0": False, "400x": False},
     ),
     "float bytes": (
         http.float_bytes,
