@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +20,14 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.alignment import Aligner
 from hitmill.llm.batches import Shared, map_batches, slices, sound_text, texts_of
-from hitmill.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_space
+from hitmill.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, Windows, fit_space
 from hitmill.llm.words import folded_words
 from hitmill.sources.scratch import lookup_table, materialize
 
 # A benchmark with more text than this is searched for in several scans of the corpus.
 PORTION_BYTES = 4 * 2**20
-_WINDOWS_AT_ONCE = 1_024
+_WINDOWS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 2_048
 _LEAKS = (
     "doc_id long, item_id long, kind string, cosine double, overlap double, has_answer boolean,"
     " start long, end long"
@@ -38,14 +38,16 @@ _LEAKS = (
 class Criteria:
     """What counts as a leak. Overlap is the share of an item's words that are aligned.
 
-    A candidate needs `min_cosine`, relative to the highest that the two windows' lengths allow.
+    A candidate needs `min_latent_cosine` in the latent space and then `min_cosine` on the full
+    vectors. Both are relative to the highest cosine that the two windows' lengths allow.
     It is a `copy` at `copy_overlap`, a `paraphrase` at `paraphrase_overlap` if `answer_share` of
     the answer's words stand nearby in any order, and an `excerpt` with `excerpt_words` in a row.
     At least `min_words` must be aligned, or a shorter item as a whole. Items of fewer than
     `min_item_words` occur by chance, and are not looked for.
     """
 
-    min_cosine: float = 0.35
+    min_latent_cosine: float = 0.35
+    min_cosine: float = 0.3
     copy_overlap: float = 0.75
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.6
@@ -59,7 +61,7 @@ def find_leaks(
     benchmark: DataFrame,
     answer: str | None = None,
     criteria: Criteria = Criteria(),
-    rank: int = 128,
+    rank: int | None = None,
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """(doc_id, item_id, kind, cosine, overlap, has_answer, start, end) for each item in a row.
@@ -68,16 +70,19 @@ def find_leaks(
     answer, the last quarter of the item stands for it. Case and punctuation do not matter. `start`
     and `end` are the characters of the best place, the first of equally good ones.
 
+    The `rank` of the latent space grows by default from 128 to 512 with the benchmark. Too low a
+    rank for the number of items costs time, because more false candidates have to be ruled out.
+
     Null and empty texts, on either side, match nothing. Long texts are searched whole. Repeated
     items count once, and repeated documents are each reported, as are those without an id.
     """
     answers = F.lit("") if answer is None else sound_text(answer)
     item_id = F.col("item_id").cast("long").alias("item_id")
     items = materialize(benchmark.select(item_id, sound_text(), answers.alias("answer")).distinct())
+    size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 8)).first()[0] or 1
     texts = texts_of(docs)
-    space = fit_space(texts, items, rank)
+    space = fit_space(texts, items, rank or min(max(math.isqrt(size) // 2, 128), 512))
 
-    size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 8)).first()[0] or 1
     portions = math.ceil(size / portion_bytes)
     found = []
     for portion in range(portions):
@@ -131,14 +136,14 @@ class ItemIndex:
         self._aligners: dict[int, Aligner] = {}
 
         passages = Passages.cut(words, words.hashes())
-        firsts, vectors, lengths = space.embed(passages)
-        owners = passages.owners[firsts]
-        sought = words.counts[owners] >= criteria.min_item_words
-        self._owners, vectors, self._lengths = owners[sought], vectors[sought], lengths[sought]
+        windows = space.embed(passages)
+        sought = words.counts[passages.owners[windows.firsts]] >= criteria.min_item_words
+        firsts, terms, vectors, lengths = (column[sought] for column in windows)
         # The space keeps only a part of each window. Dividing by that part makes a dot product
-        # estimate the cosine of the full vectors, equally well for every item.
+        # estimate the cosine of the full vectors, for every item alike.
         kept = np.maximum(np.square(vectors).sum(axis=1), 1e-12)
-        self._directions = vectors * (self._lengths / kept)[:, None]
+        self._windows = Windows(firsts, terms, vectors * (lengths / kept)[:, None], lengths)
+        self._owners = passages.owners[firsts]
 
     def search(self, texts: pa.Array) -> list[tuple]:
         """The number of a text and the other columns of `find_leaks`, for each leak."""
@@ -167,17 +172,26 @@ class ItemIndex:
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """(passage, item, cosine) where the window from that passage resembles the item."""
-        firsts, vectors, lengths = self._space.embed(passages)
-        closest: dict[tuple[int, int], float] = {}
-        for rows in _steps(len(vectors)):
-            for columns in _steps(len(self._directions)):
-                products = vectors[rows] @ self._directions[columns].T
-                products /= np.minimum(lengths[rows, None], self._lengths[columns])
-                hits = np.flatnonzero(products >= self._criteria.min_cosine)
-                for row, column in zip(*np.divmod(hits, products.shape[1])):
-                    pair = int(firsts[rows][row]), int(self._owners[columns][column])
-                    closest[pair] = max(closest.get(pair, 0), float(products[row, column]))
-        return ((*pair, min(cosine, 1.0)) for pair, cosine in closest.items())
+        windows, items = self._space.embed(passages), self._windows
+        for rows, columns in self._latent_neighbours(windows):
+            lengths = items.lengths[columns]
+            products = self._space.full_products(windows.terms[rows], items.terms[columns])
+            cosines = products / (lengths * np.minimum(windows.lengths[rows], lengths))
+            close = cosines >= self._criteria.min_cosine
+            found = windows.firsts[rows], self._owners[columns], np.minimum(cosines, 1)
+            yield from zip(*(column[close].tolist() for column in found))
+
+    def _latent_neighbours(self, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indices of all pairs of these and the items' windows that are close in the space."""
+        items = self._windows
+        for rows in _steps(len(windows.firsts), _WINDOWS_AT_ONCE):
+            for columns in _steps(len(items.firsts), _WINDOWS_AT_ONCE):
+                products = windows.vectors[rows] @ items.vectors[columns].T
+                products /= np.minimum(windows.lengths[rows, None], items.lengths[columns])
+                hits = np.flatnonzero(products >= self._criteria.min_latent_cosine)
+                for some in _steps(len(hits), _PAIRS_AT_ONCE):
+                    row, column = np.divmod(hits[some], products.shape[1])
+                    yield rows.start + row, columns.start + column
 
     def _verify(self, item: int, cosine: float, nearby: list[int], offset: int) -> _Leak | None:
         """The leak of an item among the words `nearby`, the first of which is number `offset`."""
@@ -228,5 +242,5 @@ def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
     return leaks
 
 
-def _steps(count: int) -> list[slice]:
-    return [slice(*ends) for ends in pairwise([*range(0, count, _WINDOWS_AT_ONCE), count])]
+def _steps(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]

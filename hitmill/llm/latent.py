@@ -8,6 +8,7 @@ random matrix, and only that product, whose size is fixed, is summed over the ta
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +46,22 @@ class Passages:
         terms = np.zeros((counts.sum(), PASSAGE_WORDS), np.int32)
         places = np.arange(len(hashes)) + np.repeat(shifts, words.counts)
         terms.ravel()[places] = (scramble(hashes) >> 32) * np.uint64(TERMS - 1) // 2**32 + 1
-        terms.sort(axis=1)
-        terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
         owners = np.repeat(np.arange(len(counts)), counts)
-        return cls(terms, owners, words.offsets[owners] + places_within(counts) * PASSAGE_WORDS)
+        first_words = words.offsets[owners] + places_within(counts) * PASSAGE_WORDS
+        return cls(_without_repeats(terms), owners, first_words)
+
+
+class Windows(NamedTuple):
+    """Pairs of neighbouring passages, so that no phrase is lost on a border.
+
+    Each has the index of its first passage, its distinct terms, its latent vector and the length
+    of its full TF-IDF vector. A text of one passage has that as its window.
+    """
+
+    firsts: np.ndarray
+    terms: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -58,22 +71,22 @@ class LatentSpace:
     idf: np.ndarray
     term_vectors: np.ndarray
 
-    def embed(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows of two neighbouring passages, so that no phrase is lost on a border.
-
-        Returns the index of each window's first passage, its latent vector, and the length of its
-        full TF-IDF vector. A text of one passage has that as its window.
-        """
+    def embed(self, passages: Passages) -> Windows:
+        """The windows over some passages."""
         terms = np.vstack([passages.terms, np.zeros(PASSAGE_WORDS, np.int32)])
         has_next = np.diff(passages.owners, append=-1) == 0
         firsts = np.flatnonzero(has_next | (np.diff(passages.owners, prepend=-1) != 0))
         seconds = np.where(has_next[firsts], firsts + 1, -1)
         vectors = sum_rows(self.term_vectors, terms)
+        both = _without_repeats(np.hstack([terms[firsts], terms[seconds]]))
+        lengths = np.sqrt(np.square(self.idf).take(both).sum(axis=1))
+        return Windows(firsts, both, vectors[firsts] + vectors[seconds], lengths)
 
-        both = np.sort(np.hstack([terms[firsts], terms[seconds]]), axis=1)
-        squares = np.square(self.idf)[both]
-        twice = np.einsum("ij,ij->i", squares[:, 1:], both[:, 1:] == both[:, :-1])
-        return firsts, vectors[firsts] + vectors[seconds], np.sqrt(squares.sum(axis=1) + 2 * twice)
+    def full_products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Row by row, the exact dot product of the TF-IDF vectors with these distinct terms."""
+        both = np.sort(np.hstack([left, right]), axis=1)
+        shared = both[:, 1:] * (both[:, 1:] == both[:, :-1])
+        return np.square(self.idf).take(shared).sum(axis=1)
 
 
 def fit_space(corpus: DataFrame, targets: DataFrame, rank: int, passes: int = 1) -> LatentSpace:
@@ -137,6 +150,12 @@ def add_to_rows(matrix: np.ndarray, indices: np.ndarray, values: np.ndarray) ->
         matrix[rows] += sum_rows(values, postings[starts[rows, None] + np.arange(count)])
 
 
+def _without_repeats(terms: np.ndarray) -> np.ndarray:
+    ordered = np.sort(terms, axis=1)
+    ordered[:, 1:] *= ordered[:, 1:] != ordered[:, :-1]
+    return ordered
+
+
 def _count_terms(chunks: Iterator[np.ndarray]) -> np.ndarray:
     """The number of passages with each term, and in the place of term 0 that of all passages."""
     counts = np.zeros(TERMS)
