@@ -153,7 +153,8 @@ def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
 def _tiles(seats: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
     """Cut each meeting into blocks, and pair every block of guests with every other block."""
     total = seats.agg(F.sum("n_shingles")).first()[0] or 0
-    load = F.col("n_shingles") / block_size(seats, total, block_shingles)
+    # A document is never cut, so however long it is, it fills only one block.
+    load = F.least(F.col("n_shingles") / block_size(seats, total, block_shingles), F.lit(1.0))
     meetings = seats.groupBy("meeting").agg(
         F.ceil(F.sum(F.when(F.col("is_guest"), load))).alias("guest_blocks"),
         F.ceil(F.sum(F.when(~F.col("is_guest"), load))).alias("host_blocks"),

@@ -71,6 +71,14 @@ def test_a_large_loose_group_loses_no_link_in_small_tiles(spark, width, most_cha
         assert call.args[0].groupBy("tile").count().where("count > 80").isEmpty()
 
 
+def test_documents_longer_than_a_block_are_sent_to_one_tile(spark):
+    long = prose(random.Random(1), 5_000)
+    with patch.object(module, "_links", wraps=module._links) as compare:
+        found = near_duplicates(documents(spark, [long, f"{long} more"]), block_shingles=100)
+    assert found.where("kept").count() == 1
+    assert compare.call_args_list[0].args[0].count() == 2
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     texts = ["a b c d e f", "A b\tc  d\ne", "p q r s t", "p q r s", "x", "X", "x.", "É", "é"]
     found = by_id(near_duplicates(documents(spark, texts), shingle_words=2))
