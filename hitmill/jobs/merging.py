@@ -1,6 +1,7 @@
 """Upserting shipped lines by their id, so that a replayed line repairs a row that was cut."""
 
 import datetime as dt
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from hitmill.sources.scratch import lookup_table
 from hitmill.sources.versioned import VersionedTable, partition_names
 
 # Ids rise over time, so a delivery touches few ranges of ids, and a range holds 4 million at most.
+# Where ids are sparse, create the table with a larger shift to keep its folders few.
 BY_LINE_ID = "shiftright(line_id, 22)"
 
 
@@ -66,8 +68,8 @@ def upsert(
 def _stored_ids(table: VersionedTable, lines: DataFrame) -> DataFrame:
     """Those ids of the lines that the table holds, each with the key of the partition it is in."""
     ids = lookup_table(lines.select("line_id").distinct())
-    # In a table that is divided in another way, an id's rows may lie anywhere.
-    if table.version.partition_by == BY_LINE_ID:
+    # In a table that is not divided by its ids, an id's rows may lie anywhere.
+    if re.fullmatch(r"shiftright\(line_id, \d+\)", table.version.partition_by or ""):
         candidates = rows_near(table, ids.select("line_id", table.partition_key), "line_id")
     else:
         candidates = table.read()

@@ -85,14 +85,17 @@ def stage_log(
     ]
     if lost:
         raise RequiredFieldError(f"the screen dropped required fields: {', '.join(lost)}")
+    requests = parse_requests(screened.table, run_date, strict, date_form)
     if table_format is None:
-        table = VersionedTable(spark, staging_path)
+        versioned = VersionedTable(spark, staging_path)
+        versioned.replace(requests, partition_by, screen=screen_record(screened))
+        staged = versioned.read()
     else:
-        table = PublishedTable(spark, staging_path, table_format)
-    requests = parse_requests(screened.table, run_date, strict, date_form)
-    table.replace(requests, partition_by, screen=screen_record(screened))
+        published = PublishedTable(spark, staging_path, table_format)
+        published.replace(requests, partition_by, screen=screen_record(screened))
+        staged = published.read(requests.schema)
     log.info("staged %s in %s", input_path, staging_path)
-    return table.read()
+    return staged
 
 
 def stage_with_quarantine(

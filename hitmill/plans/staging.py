@@ -135,9 +135,9 @@ def apply_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire the oldest requests in a copy of the staged history, and mask ageing clients."""
     requests = read_requests(spark, data_dir)
     target = PublishedTable(spark, scratch_path(spark, "staged"))
-    target.replace(requests.hint("rebalance", retention.DATE), retention.DATE)
+    target.replace(requests, retention.DATE)
     retention.enforce_retention(target, EXPIRE_BEFORE, MASK_BEFORE)
-    return target.read(requests.schema).select(*requests.columns)
+    return target.read(requests.schema)
 
 
 APPLY_LOG_RETENTION_SQL = rf"""

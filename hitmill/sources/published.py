@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hitmill.errors import TableConflictError, reporting_missing
+from hitmill.errors import TableConflictError, reporting_missing, require_columns
 from hitmill.sources import files
 
 
@@ -38,9 +38,10 @@ class PublishedTable:
         return self._last_change().get("notes", {})
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """The rows as Spark's own reader finds them. Only a table without files needs a schema."""
+        """The rows as Spark's own reader finds them, or with the columns of a given schema."""
         with reporting_missing(self.path):
-            return self.spark.read.load(files.escape_glob(self.path), self.table_format, schema)
+            rows = self.spark.read.load(files.escape_glob(self.path), self.table_format, schema)
+        return rows if schema is None else rows.select(*schema.names)
 
     def entries(self) -> list[str]:
         """The names of the table's files or partition folders."""
@@ -69,6 +70,9 @@ class PublishedTable:
         self, rows: DataFrame, partition_by: str | None, outgoing: list[str], notes: dict[str, Any]
     ) -> str:
         change = {"id": uuid.uuid4().hex, "outgoing": outgoing, "notes": notes, "is_done": False}
+        if partition_by:
+            require_columns(rows, [partition_by], "dividing the table")
+            rows = rows.hint("rebalance", partition_by)
         rows.write.save(self._folder("new", change), self.table_format, partitionBy=partition_by)
         self._record(change)
         self._exchange(change)

@@ -41,7 +41,7 @@ def merge(table, deliveries):
     return merge_lines(frame(table.spark, deliveries, "access_lines"), table.path)
 
 
-@pytest.mark.parametrize("layout", [BY_LINE_ID, "request_date", None])
+@pytest.mark.parametrize("layout", [BY_LINE_ID, "shiftright(line_id, 40)", "request_date", None])
 def test_the_latest_delivery_replaces_all_rows_of_its_id(spark, tmp_path, layout):
     merged = merge(history(spark, tmp_path, layout), DELIVERIES)
     assert_rows(merged.select("line_id", "route"), MERGED)

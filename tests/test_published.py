@@ -45,8 +45,9 @@ def table(spark, tmp_path):
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_another_tool_finds_just_the_latest_staging(spark, tmp_path, table_format):
     logs, path = write_lines(tmp_path / "logs" / "a.log", map(log_line, range(60))), f"{tmp_path}/t"
-    stage_log(spark, logs, path, table_format=table_format, partition_by="weekday")
+    earlier = stage_log(spark, logs, path, table_format=table_format, partition_by="http_status")
     rows = stage_log(spark, logs, path, table_format=table_format)
+    assert earlier.dtypes == rows.dtypes == spark.read.load(path, table_format).dtypes
     assert rows.count() == spark.read.load(path, table_format).count() == 60
     records = ds.dataset(path, format=table_format).to_table().to_pylist()
     assert_rows(rows, [record.values() for record in records])

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hitmill.operators import deliveries, navigation, skew, visits
+from hitmill.operators import deliveries, navigation, sessions, skew, visits
 from hitmill.operators.percentiles import exact_percentiles
 from hitmill.plans import quality
 from hitmill.plans.visits import BROKEN_LINKS_SQL, PAGE_TRANSITIONS_SQL, RELATED_PAGES_SQL
+from hitmill.sources import scratch
 from hitmill.sources.tables import read_requests, read_table
 from tests.statements import assert_matches_sql
 from tests.support import assert_rows, executed_plan, frame, hit, settings, staged
@@ -57,6 +58,17 @@ def test_a_client_with_a_third_of_the_views_is_spread_over_the_tasks(spark):
     assert max(by_task) < 2_000
 
 
+def test_the_requests_of_one_endless_session_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    hits = [hit(n * 60, str(n) if n % 3 else "gateway", f"/{n}") for n in range(3_000)]
+    found = sessions.sessionize(staged(spark, hits))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", executed_plan(found))
+    keys = [re.findall(r"(\w+)#", shuffle)[1:] for shuffle in shuffles]
+    assert keys == [["session"], ["session", "route"], ["slot"], ["slot"]]
+    endless = found.where("client_ip = 'gateway'").select("requests", "distinct_routes")
+    assert_rows(endless, [(1_000, 1_000)])
+
+
 def test_slots_and_their_ends_come_from_one_scan(spark, sample_dir):
     plan = executed_plan(navigation.count_moves(read_requests(spark, sample_dir)))
     assert len(re.findall("FileScan", plan)) == 1

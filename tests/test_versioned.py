@@ -1,8 +1,10 @@
 """Tables whose changes become visible all at once."""
 
 import shutil
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from hitmill.errors import MissingInputError, TableConflictError
@@ -33,6 +35,14 @@ def test_rows_read_back_unchanged_however_they_are_divided(spark, table, partiti
     assert reopened.partitions == reopened.partitions_of(rows)
 
 
+def test_appended_files_are_sorted_like_the_first(spark, table):
+    rows = spark.range(300).selectExpr("hash(id) AS n")
+    table.replace(rows, "pmod(n, 3)", sort_by="n")
+    table.append(rows)
+    columns = [pq.ParquetFile(file).read()["n"] for file in Path(table.path).rglob("*.parquet")]
+    assert [column.equals(column.sort()) for column in columns] == [True] * 6
+
+
 def test_a_reader_keeps_the_version_that_it_opened(spark, table):
     table.replace(frame(spark, ROWS, SCHEMA))
     before = table.read()
