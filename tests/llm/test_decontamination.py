@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from hitmill.llm import latent
@@ -30,7 +30,6 @@ def plain_common_length(left, right):
     return row[-1]
 
 
-@settings(deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=80))
 def test_alignments_agree_with_dynamic_programming(item, stretch):
     length, start, end = Aligner(item).common(stretch)

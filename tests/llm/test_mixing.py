@@ -5,7 +5,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from hitmill.llm.mixing import mix_sources, pfair_cycle, schedule_sources, tempered_weights
@@ -27,7 +27,6 @@ def assert_fair(sequence, weights):
         assert all(abs(served[s] - Fraction(w * length, total)) < 1 for s, w in weights.items())
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_every_prefix_of_a_cycle_is_within_one_block(weights):
     order = {slot: source for source, own in enumerate(pfair_cycle(weights)) for slot in own}

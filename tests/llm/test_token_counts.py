@@ -32,7 +32,7 @@ def encode():
     return encoding.encode_ordinary
 
 
-@settings(deadline=None, database=None, max_examples=500)
+@settings(max_examples=500)
 @given(TEXTS, st.lists(st.tuples(st.integers(0, 90), st.integers(0, 30), TEXTS)), st.integers(1, 9))
 def test_any_edits_give_the_count_of_the_whole_text(encode, text, edits, leaf_chars):
     tree = TokenTree(text, encode, leaf_chars)

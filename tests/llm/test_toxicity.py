@@ -43,7 +43,7 @@ def best_segments(scores, start, end):
     return [*best_segments(scores, start, a), found, *best_segments(scores, b, end)]
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.sampled_from([-2, -2, -2, 1, 3, 5]), max_size=40))
 def test_the_linear_scan_finds_every_maximal_segment(scores):
     peaks = [(at, score) for at, score in enumerate(scores) if score > 0]

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from hitmill.llm.batches import slices
@@ -14,7 +14,6 @@ TEXTS = st.lists(st.text("aAaab9 \n\x0b\x1c\0.é🌱", max_size=60), max_size=6)
 PATTERNS = {NON_BLANK: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS, st.sampled_from(list(PATTERNS)))
 def test_words_their_places_and_their_hashes(texts, alphabet):
     words = split_words(pa.array(texts, pa.string()), alphabet)
