@@ -104,9 +104,12 @@ def _with_places(
     counts = [found.get(number, 0) for number in range(len(steps))]
 
     rows_before = constant([*accumulate(counts, initial=found.get(None, 0))])[stream]
-    ranked = F.struct(epoch.alias("epoch"), (ranges.rank(key) - rows_before).alias("rank"))
-    place = _place(stream, F.col(name), list(steps.values()), counts, block_rows)
-    return rows.withColumn(name, ranked).withColumn(name, place), name
+    own = F.col(name)
+    ranged = F.struct(epoch.alias("epoch"), ranges.range_of(key).alias("range"), key.alias("key"))
+    rank = ranges.rank(own["range"], own["key"]) - rows_before
+    ranked = F.struct(own["epoch"].alias("epoch"), rank.alias("rank"))
+    place = _place(stream, own, list(steps.values()), counts, block_rows)
+    return rows.withColumn(name, ranged).withColumn(name, ranked).withColumn(name, place), name
 
 
 def _whole_weights(weights: Weights) -> dict[str | None, int]:

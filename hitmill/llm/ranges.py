@@ -53,25 +53,20 @@ class Ranges:
         """The size of all rows."""
         return self.size_before[-1]
 
-    def rank(self, key: Column) -> Column:
-        """The number of rows before a row."""
-        return self._before(key, self.rows_before) + F.row_number().over(self._up_to(key)) - 1
+    def range_of(self, key: Column) -> Column:
+        """The number of a row's range. Store it in a column for `rank` and `offset`.
 
-    def offset(self, key: Column, size: Column) -> Column:
-        """The size of the rows before a row."""
-        return self._before(key, self.size_before) + F.sum(size).over(self._up_to(key)) - size
-
-    def _before(self, key: Column, totals: list[int]) -> Column:
-        # Inside the window this is looked up before the shuffle, so that columns which only the
-        # key needs, such as a text, stay behind.
-        return F.first(constant(totals)[self._range_of(key)]).over(self._up_to(key))
-
-    def _range_of(self, key: Column) -> Column:
+        They then share one shuffle, and columns that only the key needs stay out of it.
+        """
         return count_up_to(self.borders, len(self.rows_before) - 2, key)
 
-    def _up_to(self, key: Column) -> WindowSpec:
-        ordered = Window.partitionBy(self._range_of(key)).orderBy(key)
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def rank(self, number: Column, key: Column) -> Column:
+        """How many rows of the whole table come before a row, given its range's number."""
+        return constant(self.rows_before)[number] + F.row_number().over(_up_to(number, key)) - 1
+
+    def offset(self, number: Column, key: Column, size: Column) -> Column:
+        """The size of those rows."""
+        return constant(self.size_before)[number] + F.sum(size).over(_up_to(number, key)) - size
 
 
 def sort_key(*fields: str | Column) -> Column:
@@ -98,3 +93,8 @@ def count_up_to(ordered: Column, length: int, value: Column) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, which is exact where dividing doubles is not."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _up_to(number: Column, key: Column) -> WindowSpec:
+    ordered = Window.partitionBy(number).orderBy(key)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -37,10 +37,12 @@ def assign_shards(
     ranges = Ranges.measure(sizes, F.col("key"), F.col("size"))
     starts = _first_ranks(sizes, ranges, shards, is_grouped=group is not None)
 
+    # The new columns hold the range, key and rank on the way, since any other name may be taken.
     rank = F.col("slot")
     shard = count_up_to(constant(starts), shards, rank) - 1
     return (
-        docs.withColumns({"size": size, "shard": F.lit(0), "slot": ranges.rank(key)})
+        docs.withColumns({"size": size, "shard": ranges.range_of(key), "slot": key})
+        .withColumn("slot", ranges.rank(F.col("shard"), F.col("slot")))
         .withColumn("shard", shard)
         .withColumn("slot", rank - constant(starts)[F.col("shard")])
     )
@@ -73,9 +75,12 @@ def _first_ranks(sizes: DataFrame, ranges: Ranges, shards: int, is_grouped: bool
     def shard_of(offset: Column, size: Column) -> Column:
         return F.floor((offset + size / 2) * shards / max(ranges.total_size, 1))
 
-    key, size = F.col("key"), F.col("size")
-    placed = sizes.withColumns({"rank": ranges.rank(key), "offset": ranges.offset(key, size)})
-    placed = placed.withColumn("shard", shard_of(F.col("offset"), size))
+    key, size, number = F.col("key"), F.col("size"), F.col("range")
+    placed = (
+        sizes.withColumn("range", ranges.range_of(key))
+        .withColumns({"rank": ranges.rank(number, key), "offset": ranges.offset(number, key, size)})
+        .withColumn("shard", shard_of(F.col("offset"), size))
+    )
     if is_grouped:
         largest = sizes.agg(F.max("size")).first()[0]
         pieces = placed.groupBy(key["k0"].alias("group"), "shard").agg(

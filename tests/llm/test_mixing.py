@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hitmill.llm.mixing import mix_sources, pfair_cycle, schedule_sources, tempered_weights
 from hitmill.llm.queries import source_mixture
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, executed_plan, frame
 
 SOURCED = "doc_id long, source string"
 
@@ -88,6 +88,8 @@ def test_an_empty_table_and_bad_weights(spark):
 
 def test_the_query_places_every_document(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    rows = source_mixture(spark, sample_dir).orderBy("slot").collect()
+    mixture = source_mixture(spark, sample_dir)
+    assert executed_plan(mixture).count("Exchange") == 1
+    rows = mixture.orderBy("slot").collect()
     assert len(rows) == docs.count()
     assert_fair([row.source for row in rows if row.selected], tempered_weights(docs))

@@ -1,6 +1,7 @@
 """Shards against a running sum in plain Python."""
 
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import groupby
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from hitmill.llm.queries import balanced_shards
 from hitmill.llm.ranges import Ranges, sort_key
 from hitmill.llm.sharding import assign_shards, stored_order, write_shards
+from hitmill.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, by_id, documents, with_clashing_columns
 from tests.support import assert_rows, executed_plan, frame
 
@@ -36,9 +38,9 @@ def test_a_row_goes_where_its_middle_lies(spark, shards):
         shard = (2 * sum(sizes[:at]) + size) * shards // (2 * sum(sizes))
         expected.append((at, texts[at], size, shard, filled[shard]))
         filled[shard] += 1
-    sharded = assign_shards(documents(spark, texts).repartition(3), shards)
+    sharded = assign_shards(materialize(documents(spark, texts).repartition(3)), shards)
     assert by_id(sharded) == expected
-    assert "SinglePartition" not in executed_plan(sharded)
+    assert re.findall(r"Exchange (\w+)", executed_plan(sharded)) == ["hashpartitioning"]
 
 
 def test_small_groups_stay_whole_and_a_hot_one_is_cut(spark):
