@@ -101,23 +101,25 @@ def fit_space(corpus: DataFrame, targets: DataFrame, rank: int, passes: int = 1)
     if rank < 1 or passes < 1:
         raise ValueError("the rank and the number of passes must be at least 1")
     tables = (corpus, targets)
-    counts = [_sum_over_tasks(texts, _count_terms, np.float64) for texts in tables]
-    frequencies = sum(counts)
+    counts = np.zeros((len(tables), TERMS, 1))
+    for texts, count in zip(tables, counts):
+        _add_up_tasks(count, texts, _count_terms)
+    frequencies = counts.sum(axis=0)
     idf = (np.log((frequencies[0] + 1) / (frequencies + 1)) + 0.1).astype(np.float32)
     idf[0] = 0
 
-    product = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
+    basis = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(passes):
-        probe = _whiten(product, product)
+        probe = _whiten(basis, basis)
         multiply = _gram_product(corpus, idf, probe)
-        product = sum(
-            _sum_over_tasks(texts, multiply, np.float32) * idf / max(count.item(0), 1)
-            for texts, count in zip(tables, counts)
-        )
-        if not product.any():
+        basis = np.zeros(probe.shape, np.float32)
+        for texts, count in zip(tables, counts):
+            _add_up_tasks(basis, texts, multiply, weight=1 / max(count.item(0), 1))
+        basis *= idf
+        if not basis.any():
             return LatentSpace(idf.ravel(), np.zeros((TERMS, 1), np.float32))
-    factor = _whiten(product, probe)
-    return LatentSpace(idf.ravel(), _whiten(factor, factor)[:, :rank] * idf)
+    basis = _whiten(basis, probe)
+    return LatentSpace(idf.ravel(), _whiten(basis, basis)[:, :rank] * idf)
 
 
 def sum_rows(matrix: np.ndarray, indices: np.ndarray) -> np.ndarray:
@@ -195,14 +197,18 @@ def _term_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield pending
 
 
-def _sum_over_tasks(
-    texts: DataFrame, summarise: Callable[[Iterator[np.ndarray]], np.ndarray], dtype: type
-) -> np.ndarray:
-    """Add up a matrix with a row per term that each task makes of its passages.
+def _add_up_tasks(
+    matrix: np.ndarray,
+    texts: DataFrame,
+    summarise: Callable[[Iterator[np.ndarray]], np.ndarray],
+    weight: float = 1.0,
+) -> None:
+    """Add to a matrix with a row per term the like matrices that tasks make of their passages.
 
     The matrices are cut into slabs and added up in a tree. A slab is summed as it streams by, so
     no task holds more than one matrix or reads more than a few, however many tasks there are.
     """
+    dtype = matrix.dtype
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for number, slab in enumerate(np.split(summarise(_term_chunks(batches)), _SLABS)):
@@ -223,20 +229,22 @@ def _sum_over_tasks(
         matrices = math.ceil(matrices / _FAN_IN)
         branch = F.spark_partition_id() % matrices
         parts = map_batches(parts.repartition(matrices * _SLABS, "slab", branch), combine, schema)
-    summed = map_batches(parts.repartition("slab"), combine, schema).collect()
-    slabs = {number: np.frombuffer(cells, dtype) for number, cells in summed}
-    blank = np.zeros(max(map(len, slabs.values()), default=TERMS // _SLABS), dtype)
-    in_order = [slabs.get(number, blank) for number in range(_SLABS)]
-    return np.concatenate(in_order).reshape(TERMS, -1)
+    slabs = matrix.reshape(_SLABS, -1)
+    for number, cells in map_batches(parts.repartition("slab"), combine, schema).collect():
+        slabs[number] += weight * np.frombuffer(cells, dtype)
 
 
 def _whiten(matrix: np.ndarray, partner: np.ndarray) -> np.ndarray:
     """The matrix times (partnerᵀ matrix)^-½, strongest direction first and null ones left out.
 
-    With the matrix as its own partner, these are its left singular vectors.
+    With the matrix as its own partner, these are its left singular vectors. The result takes the
+    matrix's place in memory.
     """
     slabs = zip(np.split(partner, _SLABS), np.split(matrix, _SLABS))
     products = sum(left.T.astype(np.float64) @ right for left, right in slabs)
     strengths, directions = np.linalg.eigh(products)
     strong = np.flatnonzero(strengths > 1e-6 * strengths[-1])[::-1]
-    return matrix @ (directions[:, strong] / np.sqrt(strengths[strong])).astype(np.float32)
+    rotation = directions[:, strong] / np.sqrt(strengths[strong])
+    for slab in np.split(matrix, _SLABS):
+        slab[:, : len(strong)] = slab @ rotation
+    return matrix[:, : len(strong)]

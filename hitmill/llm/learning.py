@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hitmill.sources.scratch import materialize
 
 _MAX_NEWTON_STEPS = 100
+_ROWS_AT_ONCE = 1_024
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
@@ -45,16 +46,24 @@ def fit_logistic(
 ) -> np.ndarray:
     """The coefficients that minimise weighted logistic loss plus a ridge, by Newton's method."""
     ridge = np.broadcast_to(penalty, features.shape[1])
+    # Working in blocks spares copies of all features in double precision.
+    blocks = [slice(at, at + _ROWS_AT_ONCE) for at in range(0, len(features), _ROWS_AT_ONCE)]
+
+    def logits_of(coefficients: np.ndarray) -> np.ndarray:
+        return np.concatenate([features[rows] @ coefficients for rows in blocks])
 
     def loss(coefficients: np.ndarray) -> float:
-        logits = features @ coefficients
+        logits = logits_of(coefficients)
         return weights @ (np.logaddexp(0, logits) - targets * logits) + ridge @ coefficients**2 / 2
 
     coefficients = np.zeros(features.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
-        chances = sigmoid(features @ coefficients)
-        gradient = features.T @ (weights * (chances - targets)) + ridge * coefficients
-        curvature = (features.T * (weights * chances * (1 - chances))) @ features + np.diag(ridge)
+        chances = sigmoid(logits_of(coefficients))
+        errors, spreads = weights * (chances - targets), weights * chances * (1 - chances)
+        gradient, curvature = ridge * coefficients, np.diag(ridge)
+        for rows in blocks:
+            gradient += errors[rows] @ features[rows]
+            curvature += features[rows].T * spreads[rows] @ features[rows]
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-9:
             break

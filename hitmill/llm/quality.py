@@ -137,7 +137,8 @@ def _features_of(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndarra
 def _fit_pairs(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
     if not len(winners):
         return Ranker()
-    differences = (features[winners] - features[losers]).astype(np.float64)
+    differences = features[winners]
+    differences -= features[losers]
     # Many pairs among few documents hold no more evidence than the documents do.
     weights = np.full(len(winners), min(1, len(features) / len(winners)))
     return Ranker(fit_logistic(differences, np.ones(len(winners)), weights, _PENALTY))
