@@ -6,7 +6,7 @@ old ones and the changed tallies: a batch costs the same however long the stream
 RocksDB state store when the tallies outgrow the executors' heap.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -48,20 +48,27 @@ def _tallies(requests: DataFrame) -> DataFrame:
         *(F.when(is_bad, metrics.WORST_WEEKDAY.metric), "weekday", nothing),
         *(F.lit(_SIZES), nothing, "response_bytes"),
     ).alias("metric", "key", "response_bytes")
-    # In a stream the current timestamp is fixed per batch, and stays so if the batch is repeated.
-    batch_time = F.current_timestamp().alias("batch_time")
     return (
-        requests.select(mentions, batch_time)
+        requests.select(mentions, _batch_tag(requests.sparkSession).alias("batch"))
         .where(F.col("metric").isNotNull())
         .groupBy("metric", "key")
         .agg(
             F.count("key").alias("requests"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
             *metrics.byte_figures(),
         )
     )
 
 
+def _batch_tag(spark: SparkSession) -> Column:
+    """A random number that all rows of one batch share, whatever the clock says.
+
+    A subquery runs once per batch. Spark's own random functions would keep their seed in it.
+    """
+    drawn = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    return spark.range(1, numPartitions=1).select(F.xxhash64(drawn)).scalar()
+
+
 def _changes(tallies: DataFrame) -> DataFrame:
     """Report entries (metric, key, new_value). The client count gets a 1 for each new client."""
     metric, no_key = F.col("metric"), F.lit(None)

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from itertools import count
 from pathlib import Path
 
@@ -104,6 +105,25 @@ def test_the_report_follows_every_batch(spark, tmp_path, after):
     assert_rows(read_report(spark, str(path)), traffic_report(staged(spark, first + second)))
 
 
+def test_batches_of_the_same_millisecond_count_a_client_once(spark, tmp_path):
+    path = tmp_path / "report.json"
+
+    def job(stream, table_path):
+        return report.maintain_report(stream, table_path, str(path))
+
+    feed = Feed(spark, tmp_path, "staged_requests", job)
+    feed.send([hit(client="a")])
+    with stopping_at_commit(1), raising_stop():
+        feed.send([hit(client="a"), hit(client="b")])
+    # The second batch's recorded time is made up for the test, as if the clock had been set back.
+    offsets, time = Path(feed.table_path, "stream", "offsets"), r'"batchTimestampMs":\d+'
+    (first_time,) = re.findall(time, (offsets / "0").read_text())
+    (offsets / "1").write_text(re.sub(time, first_time, (offsets / "1").read_text()))
+    (offsets / ".1.crc").unlink()
+    feed.restart()
+    assert json.loads(path.read_text())["distinct_clients"] == 2
+
+
 def test_a_late_request_counts_in_both_of_its_windows(spark, tmp_path):
     feed = Feed(spark, tmp_path, "staged_requests", monitors.status_windows)
     feed.send([hit(299), hit(90 * DAY, http_status=None, response_bytes=None)])
