@@ -5,7 +5,7 @@ ceil((j + 1) / w). Serving the released block with the earliest deadline meets e
 every prefix of the mixture holds each source's share to within less than one block.
 
 With whole-number weights the order repeats after their sum. One such cycle is worked out from the
-weights alone, and a row's slot then follows by arithmetic from its rank within its source.
+weights alone, and a row's slot then follows by arithmetic from its offset within its source.
 """
 
 import heapq
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm.ranges import Ranges, constant, quotient, sort_key
+from hitmill.sources.scratch import materialize
 
 # The longest cycle, and so the finest step of a weight.
 RESOLUTION = 10_000
@@ -25,13 +26,22 @@ Weights = Mapping[str | None, float]
 
 
 def schedule_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = 1, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    block_size: int = 1,
+    epochs: int = 1,
+    seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """Every row, once per epoch, with all its columns and its place in the mixture.
 
     `weights` are by the column `source`, on any scale. The key None stands for all rows whose
     source is null or not named. Weights are rounded to steps of 1 / `RESOLUTION`, and a positive
-    one to at least one step. Each source is shuffled by `seed` and cut into blocks of `block_rows`.
+    one to at least one step. Each source is shuffled by `seed` and cut into blocks of `block_size`.
+
+    Weights and blocks count rows, or else the rows' `size`, such as their tokens or bytes. A null
+    size, or one below 1, counts as 1. A row is never cut: it belongs to the block in which it
+    starts, so its source can be ahead by the rest of that row.
 
     The new columns replace any of the same name: `epoch`, `share` (the rounded weight), `block`,
     `release`, `deadline`, `slot`, `position` (the rows' order) and `selected`. The mixture ends at
@@ -39,27 +49,36 @@ def schedule_sources(
     without a weight have no slot and are not selected. Texts are not looked at, and repeated rows
     and rows without an id get places of their own.
     """
-    placed, name = _with_places(docs, weights, block_rows, epochs, seed)
+    placed, name = _with_places(docs, weights, block_size, epochs, seed, _counted(size))
     fields = placed.schema[name].dataType.names
     return placed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = 1, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    block_size: int = 1,
+    epochs: int = 1,
+    seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """The rows that `schedule_sources` selects, in its order and with their own columns only."""
-    placed, name = _with_places(docs, weights, block_rows, epochs, seed)
+    placed, name = _with_places(docs, weights, block_size, epochs, seed, _counted(size))
     return placed.where(F.col(name)["selected"]).orderBy(F.col(name)["position"]).drop(name)
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.001) -> Weights:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, min_share: float = 0.001, size: Column | None = None
+) -> Weights:
     """Weights that take small sources whole and damp those that are larger than the mean.
 
     A source of k times the mean number of rows weighs k ** exponent times the mean. Sources with
     less than `min_share` of the rows are pooled under None, which bounds the number of weights.
+    With a `size`, each row counts that many times.
     """
-    total = docs.count()
-    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
+    source = F.col("source").cast("string").alias("source")
+    counts = materialize(docs.groupBy(source).agg(F.sum(_counted(size)).alias("count")))
+    total = counts.agg(F.sum("count")).first()[0] or 0
     named = counts.where(F.col("source").isNotNull() & (F.col("count") >= min_share * total))
     rows: dict[str | None, int] = dict(named.collect())
     if others := total - sum(rows.values()):
@@ -88,28 +107,35 @@ def pfair_cycle(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _counted(size: Column | None) -> Column:
+    one = F.lit(1).cast("long")
+    return one if size is None else F.greatest(size.cast("long"), one)
+
+
 def _with_places(
-    docs: DataFrame, weights: Weights, block_rows: int, epochs: int, seed: int
+    docs: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int, size: Column
 ) -> tuple[DataFrame, str]:
     """The rows with one more column, a struct of their place, and the unused name that it got."""
-    if block_rows < 1 or epochs < 1:
-        raise ValueError("block_rows and epochs must be at least 1")
+    if block_size < 1 or epochs < 1:
+        raise ValueError("block_size and epochs must be at least 1")
     steps = _whole_weights(weights)
     name = f"place_{uuid.uuid4().hex}"
     rows = docs.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     stream, epoch = _stream_number(weights, list(steps)), F.col(name)
-    key = sort_key(stream, epoch, F.xxhash64(F.lit(seed), epoch, "doc_id"), "doc_id")
-    ranges = Ranges.measure(rows, key, F.lit(1))
-    found = dict(rows.groupBy(stream).count().collect())
-    counts = [found.get(number, 0) for number in range(len(steps))]
+    key = sort_key(stream, epoch, F.xxhash64(F.lit(seed), epoch, "doc_id"), "doc_id", size)
+    sizes = materialize(rows.select(stream.alias("stream"), key.alias("key"), size.alias("size")))
+    ranges = Ranges.measure(sizes, F.col("key"), F.col("size"))
+    found = dict(sizes.groupBy("stream").agg(F.sum("size")).collect())
+    totals = [found.get(number, 0) for number in range(len(steps))]
 
-    rows_before = constant([*accumulate(counts, initial=found.get(None, 0))])[stream]
+    size_before = constant([*accumulate(totals, initial=found.get(None, 0))])[stream]
     own = F.col(name)
-    ranged = F.struct(epoch.alias("epoch"), ranges.range_of(key).alias("range"), key.alias("key"))
-    rank = ranges.rank(own["range"], own["key"]) - rows_before
-    ranked = F.struct(own["epoch"].alias("epoch"), rank.alias("rank"))
-    place = _place(stream, own, list(steps.values()), counts, block_rows)
-    return rows.withColumn(name, ranged).withColumn(name, ranked).withColumn(name, place), name
+    facts = {"epoch": epoch, "range": ranges.range_of(key), "key": key, "size": size}
+    ranged = F.struct(*[column.alias(field) for field, column in facts.items()])
+    offset = ranges.offset(own["range"], own["key"], own["size"]) - size_before
+    laid = F.struct(own["epoch"].alias("epoch"), offset.alias("offset"))
+    place = _place(stream, own, list(steps.values()), totals, block_size)
+    return rows.withColumn(name, ranged).withColumn(name, laid).withColumn(name, place), name
 
 
 def _whole_weights(weights: Weights) -> dict[str | None, int]:
@@ -132,22 +158,22 @@ def _stream_number(weights: Weights, streams: list[str | None]) -> Column:
 
 
 def _place(
-    stream: Column, ranked: Column, weights: list[int], counts: list[int], block_rows: int
+    stream: Column, laid: Column, weights: list[int], totals: list[int], block_size: int
 ) -> Column:
     cycle, period = pfair_cycle(weights), sum(weights)
-    missing = [divmod(-(-count // block_rows), weight) for count, weight in zip(counts, weights)]
+    missing = [divmod(-(-total // block_size), weight) for total, weight in zip(totals, weights)]
     end = min((laps * period + own[at] for (laps, at), own in zip(missing, cycle)), default=0)
 
-    weight, block = constant(weights)[stream], quotient(ranked["rank"], block_rows)
+    weight, block = constant(weights)[stream], quotient(laid["offset"], block_size)
     turn = constant([0, *accumulate(weights)])[stream] + block % weight
     slot = quotient(block, weight) * period + constant([at for own in cycle for at in own])[turn]
     return F.struct(
-        ranked["epoch"].alias("epoch"),
+        laid["epoch"].alias("epoch"),
         F.try_divide(weight, F.lit(period)).alias("share"),
         block.alias("block"),
         quotient(block * period, weight).alias("release"),
         quotient((block + 1) * period + weight - 1, weight).alias("deadline"),
         slot.alias("slot"),
-        (slot * block_rows + ranked["rank"] % block_rows).alias("position"),
+        (slot * block_size + laid["offset"] % block_size).alias("position"),
         F.coalesce(slot < end, F.lit(False)).alias("selected"),
     )

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hitmill.llm.mixing import mix_sources, pfair_cycle, schedule_sources, tempered_weights
 from hitmill.llm.queries import source_mixture
@@ -48,6 +49,28 @@ def test_blocks_meet_their_deadlines_until_a_source_runs_dry(spark, block_rows):
     assert all(row.selected for row in rows if row.source == "mid")
 
 
+def test_weights_can_count_tokens_instead_of_rows(spark):
+    rng, weights, block = random.Random(1), {"books": 1, "posts": 3}, 100
+    lengths = [("books", rng.randint(50, 250)) for _ in range(200)]
+    lengths += [("posts", rng.choice([None, 0, 5, 30])) for _ in range(3_000)]
+    # Every id is there twice, mostly with different sizes.
+    docs = frame(spark, [(at // 2, *row) for at, row in enumerate(lengths)], f"{SOURCED}, size int")
+    rows = schedule_sources(docs, weights, block, size=F.col("size")).orderBy("position").collect()
+    assert len({row.position for row in rows}) == 3_200
+
+    served = Counter()
+    for row in rows:
+        assert row.block == served[row.source] // block
+        assert row.release <= row.slot < row.deadline
+        served[row.source] += row.size or 1
+        if row.selected:
+            assert abs(served["books"] - served.total() / 4) < block + 250
+    assert all(row.selected for row in rows if row.source == "posts")
+    assert tempered_weights(docs.limit(20), size=F.col("size")) == {
+        "books": sum(length for _, length in lengths[:20])
+    }
+
+
 def test_epochs_repeat_a_small_source_after_all_of_it_was_used(spark):
     mixed = mix_sources(corpus(spark, big=90, small=10), {"big": 0.5, "small": 0.5}, epochs=3)
     rows = mixed.collect()
