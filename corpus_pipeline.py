@@ -4,9 +4,11 @@
 
 DATA_DIR holds the Parquet tables `documents`, `labels` and `benchmark`. Each stage's result is
 written to the shared scratch folder and read back, so a lost executor repeats one stage at most.
+With `--work-dir`, a run that was stopped altogether goes on after its last finished stage.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ from hitmill.llm.quality import drop_low_quality
 from hitmill.llm.queries import SHARDS, quality_ranker
 from hitmill.llm.sharding import assign_shards, stored_order, write_shards
 from hitmill.session import start_session
+from hitmill.sources.files import exists, read_json, write_json
 from hitmill.sources.scratch import materialize
 from hitmill.sources.tables import read_table
 
@@ -63,13 +66,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """The result of `run`, without repeating the stages that `work_dir` records as finished.
+
+    `<stage>.json` names a stage's `input` and `output` and counts the `rows` that it kept. It is
+    written last, so half an output is never read. Without that file a stage runs again, and so do
+    all after it. Tables are known by their path alone: take a new `work_dir` when they change.
+    """
+    docs, source = read_table(spark, data_dir, "documents"), data_dir
+    for name, stage in STAGES:
+        record = f"{work_dir}/{name}.json"
+        if not exists(spark, record) or read_json(spark, record)["input"] != source:
+            output = f"{work_dir}/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(output)
+            rows = spark.read.parquet(output).count()
+            write_json(spark, record, {"input": source, "output": output, "rows": rows})
+        source = read_json(spark, record)["output"]
+        docs = spark.read.parquet(source)
+    return docs
+
+
 def main() -> None:
     """Run the pipeline and write its shards."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--work-dir", help="shared folder that keeps finished stages for a restart")
     arguments = parser.parse_args()
-    write_shards(run(start_session(), arguments.data_dir), arguments.output)
+    spark, data_dir, work_dir = start_session(), arguments.data_dir, arguments.work_dir
+    sharded = resume(spark, data_dir, work_dir) if work_dir else run(spark, data_dir)
+    write_shards(sharded, arguments.output)
 
 
 if __name__ == "__main__":

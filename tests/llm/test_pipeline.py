@@ -1,5 +1,6 @@
 """The whole way from documents to shards, on a corpus with known faults."""
 
+import json
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from hitmill.sources.scratch import materialize
 from tests.llm.corpus import prose, reworded, with_clashing_columns
-from tests.support import frame
+from tests.support import Stop, assert_rows, frame
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -55,5 +56,32 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
         assert abs(sum(row.source == "hot" for row in in_order[:length]) - share * length) < 2
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def dropping(doc_id):
+        def stage(_spark, docs, _folder):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise Stop
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    folder = write_tables(spark, tmp_path, [(at, "text", "a") for at in range(4)], [], [])
+    work = tmp_path / "work"
+    with pytest.raises(Stop):
+        corpus_pipeline.resume(spark, folder, str(work))
+    assert_rows(corpus_pipeline.resume(spark, folder, str(work)).select("doc_id"), [(3,)])
+    assert calls == [0, 1, 1, 2]
+    records = [json.loads(file.read_text()) for file in sorted(work.glob("*.json"))]
+    assert [record["rows"] for record in records] == [3, 2, 1]
+
+    (work / "without_1.json").unlink()
+    corpus_pipeline.resume(spark, folder, str(work))
+    assert calls[4:] == [1, 2]
+
+
 def test_empty_tables_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).count() == 0
