@@ -17,7 +17,7 @@ from hitmill.llm.mixing import mix_sources, tempered_weights
 from hitmill.llm.near_duplicates import drop_near_duplicates
 from hitmill.llm.quality import drop_low_quality
 from hitmill.llm.queries import SHARDS, quality_ranker
-from hitmill.llm.sharding import assign_shards, stored_order, write_shards
+from hitmill.llm.sharding import assign_stored_shards, write_shards
 from hitmill.session import start_session
 from hitmill.sources.files import exists, read_json, write_json
 from hitmill.sources.scratch import materialize
@@ -46,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the mixture into shards in the order in which it was stored, so each has the weights."""
-    return assign_shards(docs, SHARDS, stored_order(docs))
+    return assign_stored_shards(docs, SHARDS)
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Contiguous shards of nearly equal bytes, cut from global prefix sums of the rows' sizes."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.llm.ranges import Ranges, constant, count_up_to, sort_key
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import lookup_table, materialize
 
 
 def assign_shards(
@@ -29,23 +30,27 @@ def assign_shards(
     Tied and repeated rows get slots of their own. Columns named like the new ones are replaced.
     The texts are shuffled once, and only a few numbers per partition and shard are collected.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    key = sort_key(*([] if group is None else [group]), *order, size)
-    sizes = materialize(docs.select(key.alias("key"), size.alias("size")))
-    ranges = Ranges.measure(sizes, F.col("key"), F.col("size"))
+    key = sort_key(*([] if group is None else [group]), *order, _size())
+    sizes, ranges = _measure(docs, key, shards)
     starts = _first_ranks(sizes, ranges, shards, is_grouped=group is not None)
+    return _cut(_ranked_by_sorting(docs, key, ranges), starts)
 
-    # The new columns hold the range, key and rank on the way, since any other name may be taken.
-    rank = F.col("slot")
-    shard = count_up_to(constant(starts), shards, rank) - 1
-    return (
-        docs.withColumns({"size": size, "shard": ranges.range_of(key), "slot": key})
-        .withColumn("slot", ranges.rank(F.col("shard"), F.col("slot")))
-        .withColumn("shard", shard)
-        .withColumn("slot", rank - constant(starts)[F.col("shard")])
-    )
+
+def assign_stored_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """The rows of `assign_shards` in the `stored_order`, without shuffling a Parquet table's texts.
+
+    A row's rank is its number in its file plus the rows of all earlier files, so only one number
+    per file is joined to the texts. Frames without files, and those from whose files rows were
+    dropped or repeated, get the same result by sorting.
+    """
+    order = stored_order(docs)
+    key = sort_key(*order, _size())
+    sizes, ranges = _measure(docs, key, shards)
+    starts = _first_ranks(sizes, ranges, shards, is_grouped=False)
+    has_files = len(order) > 1
+    if has_files and (bases := _file_bases(sizes, ranges)).where("base IS NULL").isEmpty():
+        return _cut(_ranked_in_place(docs, *order, bases), starts)
+    return _cut(_ranked_by_sorting(docs, key, ranges), starts)
 
 
 def write_shards(sharded: DataFrame, path: str, max_rows_per_file: int = 0) -> None:
@@ -69,6 +74,55 @@ def stored_order(docs: DataFrame) -> list[Column]:
     return order
 
 
+def _size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+
+
+def _measure(docs: DataFrame, key: Column, shards: int) -> tuple[DataFrame, Ranges]:
+    """The `key` and `size` of every row, and their totals by range."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    sizes = materialize(docs.select(key.alias("key"), _size().alias("size")))
+    return sizes, Ranges.measure(sizes, F.col("key"), F.col("size"))
+
+
+def _ranked_by_sorting(docs: DataFrame, key: Column, ranges: Ranges) -> DataFrame:
+    """The rows with their `size`, and their rank in `slot`."""
+    # The new columns hold the range and key on the way, since any other name may be taken.
+    keyed = docs.withColumns({"size": _size(), "shard": ranges.range_of(key), "slot": key})
+    return keyed.withColumn("slot", ranges.rank(F.col("shard"), F.col("slot")))
+
+
+def _file_bases(sizes: DataFrame, ranges: Ranges) -> DataFrame:
+    """Each hashed `file` with the `base` that turns its row numbers into ranks, or else null."""
+    key = F.col("key")
+    shift = ranges.rank(F.col("range"), key) - key["k1"]
+    shifts = sizes.withColumn("range", ranges.range_of(key)).select(
+        F.xxhash64(key["k0"]).alias("file"), shift.alias("shift")
+    )
+    base = F.when(F.min("shift") == F.max("shift"), F.min("shift"))
+    return lookup_table(shifts.groupBy("file").agg(base.alias("base")))
+
+
+def _ranked_in_place(docs: DataFrame, file: Column, row: Column, bases: DataFrame) -> DataFrame:
+    """The rows with their `size`, and their rank in `slot`."""
+    name = f"base_{uuid.uuid4().hex}"
+    own = F.col(name)
+    return (
+        docs.withColumns({"size": _size(), "shard": F.xxhash64(file), "slot": row})
+        .join(bases.select(F.struct("*").alias(name)), F.col("shard") == own["file"], "left")
+        .withColumn("slot", F.col("slot") + own["base"])
+        .drop(name)
+    )
+
+
+def _cut(ranked: DataFrame, starts: list[int]) -> DataFrame:
+    """Turn the rank in `slot` into a shard and the slot there."""
+    rank = F.col("slot")
+    placed = ranked.withColumn("shard", count_up_to(constant(starts), len(starts), rank) - 1)
+    return placed.withColumn("slot", rank - constant(starts)[F.col("shard")])
+
+
 def _first_ranks(sizes: DataFrame, ranges: Ranges, shards: int, is_grouped: bool) -> list[int]:
     """The rank of each shard's first row; an empty shard starts where the next one does."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.queries import balanced_shards
 from hitmill.llm.ranges import Ranges, sort_key
-from hitmill.llm.sharding import assign_shards, stored_order, write_shards
+from hitmill.llm.sharding import assign_shards, assign_stored_shards, stored_order, write_shards
 from hitmill.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, by_id, documents, with_clashing_columns
 from tests.support import assert_rows, executed_plan, frame
@@ -79,6 +79,28 @@ def test_written_shards_keep_the_stored_order(spark, tmp_path):
     assert ids == list(range(200))[::-1]
 
 
+def test_a_stored_table_is_cut_without_a_shuffle(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(rng.choice([None, at, 7]), rng.choice([None, "", "é" * at])) for at in range(200)]
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS)).withColumn("file", F.lit(1))
+    docs.coalesce(1).write.option("maxRecordsPerFile", 30).parquet(f"{tmp_path}/in")
+    stored = spark.read.parquet(f"{tmp_path}/in")
+    sharded = assign_stored_shards(stored, 5)
+    assert "partitioning" not in executed_plan(sharded)
+    assert [row[:2] for row in sharded.orderBy("shard", "slot").collect()] == rows
+    assert_rows(sharded, assign_shards(stored, 5, stored_order(stored)))
+
+
+def test_rows_that_do_not_fill_their_files_still_get_gapless_slots(spark):
+    docs = documents(spark, ["x" * (at % 9) for at in range(100)])
+    stored = materialize(docs.coalesce(2))
+    repeated = stored.withColumn("copy", F.explode(F.lit([1, 2])))
+    for rows in (stored.where("doc_id % 3 > 0"), repeated, docs):
+        sharded = assign_stored_shards(rows, 4).collect()
+        assert len(sharded) == rows.count()
+        assert_balanced(sharded, 4)
+
+
 def test_the_query_is_balanced_and_digests_whole_texts(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     rows = by_id(balanced_shards(spark, sample_dir))
