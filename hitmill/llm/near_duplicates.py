@@ -54,9 +54,7 @@ def near_duplicates(
     sketches = materialize(_sketch(texts, shingle_words, banding))
     nodes = materialize(_distinct_sets(sketches))
     members = materialize(_shared_buckets(nodes))
-    wanted = lookup_table(members.select("node").distinct())
-    named = texts.where("doc_id IS NOT NULL").select(F.xxhash64("doc_id").alias("node"), "text")
-    candidates = materialize(named.join(wanted, "node", "left_semi").distinct())
+    candidates = _texts_of_nodes(texts, lookup_table(members.select("node").distinct()))
 
     def confirmed(seats: DataFrame) -> tuple[DataFrame, int]:
         tiles = _tiles(materialize(seats), candidates, block_shingles)
@@ -122,6 +120,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(lookup_table(buckets.where("size > 1")), "bucket")
 
 
+def _texts_of_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The distinct (node, text) of some nodes. Only repeated ids make that cost a shuffle."""
+    named = texts.where("doc_id IS NOT NULL").select(F.xxhash64("doc_id").alias("node"), "text")
+    found, rows = materialize_counted(named.join(nodes, "node", "left_semi"))
+    return found if rows == nodes.count() else materialize(found.distinct())
+
+
 def _around_pivots(members: DataFrame) -> DataFrame:
     """Seats at which each pivot, as the only guest, meets the members of all its buckets."""
     return members.selectExpr(
