@@ -5,8 +5,8 @@ visits leaves in best-bin-first order. How many is calibrated against exact answ
 sample of the queries, so easy data is searched narrowly and hard data as widely as it needs.
 
 For the search, neighbouring leaves are packed into cells of bounded size, and a crowded leaf is
-split over several. A task meets one cell with one block of the queries that visit it. Neither the
-vectors nor the queries are broadcast.
+split over several. A task meets one cell with one block of the queries that visit it, so a cell
+is shuffled once per block of its own visitors. Neither the vectors nor the queries are broadcast.
 """
 
 import math
@@ -23,7 +23,7 @@ from hitmill.llm.batches import Shared, block_size, map_batches
 from hitmill.llm.kmeans_tree import KMeansTree, squared_distances
 from hitmill.llm.ranges import constant
 from hitmill.llm.words import places_within
-from hitmill.sources.scratch import materialize, materialize_counted
+from hitmill.sources.scratch import lookup_table, materialize, materialize_counted
 
 BLOCK_ROWS = 8_192
 _QUERIES_AT_ONCE = 256
@@ -91,17 +91,11 @@ def nearest_neighbours(
     visits = calibrate_visits(index, _sample(queries, total, max_calibration_queries), k, recall)
     cell_rows = block_size(queries, int(index.leaf_sizes.sum()), block_rows)
     first_cells, cell_counts = _pack(index.leaf_sizes, cell_rows)
-    blocks = max(1, math.ceil(total / block_rows))
-
-    def lot(choices: Column | int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(choices))
 
     leaf = F.col("leaf")
-    cell = constant(first_cells.tolist())[leaf] + lot(constant(cell_counts.tolist())[leaf])
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    stored = index.rows.withColumn("cell", cell).withColumn("block", every_block)
-    visiting = _route(index, queries, visits, k, first_cells, cell_counts)
-    visiting = visiting.withColumn("block", lot(blocks).cast("int"))
+    cell = constant(first_cells.tolist())[leaf] + _lot(constant(cell_counts.tolist())[leaf])
+    routed = materialize(_route(index, queries, visits, k, first_cells, cell_counts))
+    visiting, stored = _with_blocks(routed, index.rows.withColumn("cell", cell), block_rows)
 
     def search(visitors: pa.Table, rows: pa.Table) -> pa.Table:
         return pa.table(_closest(visitors, rows, k), ["query_id", "vec_id", "score", "leaf"])
@@ -201,6 +195,24 @@ def _route(
     return map_batches(queries, task, f"{_layout(queries)}, cell long, leaves array<int>")
 
 
+def _with_blocks(
+    visiting: DataFrame, stored: DataFrame, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each visitor with its `block`, and each stored row once for every block of its cell."""
+    blocks = F.col("blocks")
+    needed = F.ceil(F.count("*") / block_rows).alias("blocks")
+    cells = lookup_table(visiting.groupBy("cell").agg(needed))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (
+        visiting.join(cells, "cell").withColumn("block", _lot(blocks)).drop("blocks"),
+        stored.join(cells, "cell").withColumn("block", every_block).drop("blocks"),
+    )
+
+
+def _lot(choices: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), choices)
+
+
 def _closest(queries: pa.Table, rows: pa.Table, k: int) -> list[np.ndarray]:
     """The columns `_FOUND` for each query's k nearest rows, within its `leaves` if it has any."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32))]

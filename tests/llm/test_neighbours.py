@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hitmill.llm import neighbours
 from hitmill.llm.kmeans_tree import KMeansTree
 from hitmill.llm.neighbours import build_index, calibrate_visits, nearest_neighbours
 from hitmill.llm.queries import similar_vectors
@@ -54,6 +55,24 @@ def test_clustered_data_needs_few_leaves_even_for_uncalibrated_queries(spark):
     assert recall(found, matrix, range(0, 4_000, 10)) >= 0.9
 
 
+def test_vectors_are_shuffled_only_for_the_queries_that_visit_them(spark, monkeypatch):
+    with_blocks, sides = neighbours._with_blocks, []
+
+    def recording(*arguments):
+        sides.extend(with_blocks(*arguments))
+        return sides
+
+    monkeypatch.setattr(neighbours, "_with_blocks", recording)
+    matrix = clustered(4_000)
+    vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id < 1000"), block_rows=50)
+    assert recall(found, matrix, range(1_000)) >= 0.9
+    visiting, stored = sides
+    assert visiting.groupBy("cell", "block").count().where("count > 100").isEmpty()
+    # All queries together fill 20 blocks.
+    assert stored.count() < 5 * len(matrix)
+
+
 def test_a_crowded_leaf_is_split_and_ties_go_to_the_smaller_id(spark):
     matrix = clustered(900)
     matrix[::3] = matrix[0]
