@@ -24,6 +24,7 @@ from hitmill.llm.kmeans_tree import KMeansTree, squared_distances
 from hitmill.llm.ranges import constant
 from hitmill.llm.words import places_within
 from hitmill.sources.scratch import lookup_table, materialize, materialize_counted
+from hitmill.sources.tables import spread
 
 BLOCK_ROWS = 8_192
 _QUERIES_AT_ONCE = 256
@@ -94,7 +95,9 @@ def nearest_neighbours(
 
     leaf = F.col("leaf")
     cell = constant(first_cells.tolist())[leaf] + _lot(constant(cell_counts.tolist())[leaf])
-    routed = materialize(_route(index, queries, visits, k, first_cells, cell_counts))
+    # A query is few bytes but a long walk through the tree, so file splits are too coarse for it.
+    dealt = spread(queries, at_least=math.ceil(total / block_rows))
+    routed = materialize(_route(index, dealt, visits, k, first_cells, cell_counts))
     visiting, stored = _with_blocks(routed, index.rows.withColumn("cell", cell), block_rows)
 
     def search(visitors: pa.Table, rows: pa.Table) -> pa.Table:
