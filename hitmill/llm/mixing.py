@@ -5,22 +5,29 @@ ceil((j + 1) / w). Serving the released block with the earliest deadline meets e
 every prefix of the mixture holds each source's share to within less than one block.
 
 With whole-number weights the order repeats after their sum. One such cycle is worked out from the
-weights alone, and a row's slot then follows by arithmetic from its offset within its source.
+weights alone, by many tasks, and a row's slot then follows from its offset within its source.
+Sources of equal weight take turns in the slots of their summed weight, which keeps each within its
+own releases and deadlines. So only the distinct weights are collected, fewer than sqrt(2 * sum).
 """
 
-import heapq
+import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitmill.llm.batches import map_batches, shuffle_partitions
+from hitmill.llm.pfair import backlogs, deadline, serve, served_before
 from hitmill.llm.ranges import Ranges, constant, quotient, sort_key
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import lookup_table, materialize
 
-# The longest cycle, and so the finest step of a weight.
+# The steps into which fractional weights are divided. Whole-number weights are never rounded.
 RESOLUTION = 10_000
+# The slots that a task works out at once. This divides the work and never changes a result.
+_STRETCH = 2**15
 
 Weights = Mapping[str | None, float]
 
@@ -36,8 +43,9 @@ def schedule_sources(
     """Every row, once per epoch, with all its columns and its place in the mixture.
 
     `weights` are by the column `source`, on any scale. The key None stands for all rows whose
-    source is null or not named. Weights are rounded to steps of 1 / `RESOLUTION`, and a positive
-    one to at least one step. Each source is shuffled by `seed` and cut into blocks of `block_size`.
+    source is null or not named. Whole numbers are kept exactly, however large their sum. Fractions
+    are rounded to steps of 1 / `RESOLUTION` of the sum, and a positive one to at least one step.
+    Each source is shuffled by `seed` and cut into blocks of `block_size`.
 
     Weights and blocks count rows, or else the rows' `size`, such as their tokens or bytes. A null
     size, or one below 1, counts as 1. A row is never cut: it belongs to the block in which it
@@ -49,9 +57,10 @@ def schedule_sources(
     without a weight have no slot and are not selected. Texts are not looked at, and repeated rows
     and rows without an id get places of their own.
     """
-    placed, name = _with_places(docs, weights, block_size, epochs, seed, _counted(size))
-    fields = placed.schema[name].dataType.names
-    return placed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    placed = _with_places(docs, weights, block_size, epochs, seed, _counted(size), surplus=True)
+    name, fields = f"place_{uuid.uuid4().hex}", placed.schema["place"].dataType.names
+    rows = placed.select("row.*", F.col("place").alias(name))
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def mix_sources(
@@ -63,8 +72,8 @@ def mix_sources(
     size: Column | None = None,
 ) -> DataFrame:
     """The rows that `schedule_sources` selects, in its order and with their own columns only."""
-    placed, name = _with_places(docs, weights, block_size, epochs, seed, _counted(size))
-    return placed.where(F.col(name)["selected"]).orderBy(F.col(name)["position"]).drop(name)
+    placed = _with_places(docs, weights, block_size, epochs, seed, _counted(size), surplus=False)
+    return placed.where("place.selected").orderBy("place.position").select("row.*")
 
 
 def tempered_weights(
@@ -85,25 +94,15 @@ def tempered_weights(
         rows[None] = others
     mean = total / max(len(rows), 1)
     quotas = {name: min(count, mean * (count / mean) ** exponent) for name, count in rows.items()}
-    scale = RESOLUTION / max(sum(quotas.values()), RESOLUTION)
     # Rounding down never asks a source for more than it has, which would end the mixture early.
-    return {name: int(quota * scale) for name, quota in quotas.items()}
+    return {name: max(1, int(quota)) for name, quota in quotas.items()}
 
 
 def pfair_cycle(weights: Sequence[int]) -> list[list[int]]:
     """For each positive weight, its slots in one cycle. Equal deadlines go to the earlier one."""
-    period = sum(weights)
     slots: list[list[int]] = [[] for _ in weights]
-    by_release = [(0, source) for source in range(len(weights))]
-    by_deadline: list[tuple[int, int]] = []
-    for slot in range(period):
-        while by_release and by_release[0][0] <= slot:
-            _, source = heapq.heappop(by_release)
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(by_deadline, (deadline, source))
-        _, source = heapq.heappop(by_deadline)
+    for slot, (source, _) in enumerate(serve(weights, [0] * len(weights), range(sum(weights)))):
         slots[source].append(slot)
-        heapq.heappush(by_release, (len(slots[source]) * period // weights[source], source))
     return slots
 
 
@@ -113,67 +112,140 @@ def _counted(size: Column | None) -> Column:
 
 
 def _with_places(
-    docs: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int, size: Column
-) -> tuple[DataFrame, str]:
-    """The rows with one more column, a struct of their place, and the unused name that it got."""
+    docs: DataFrame,
+    weights: Weights,
+    block_size: int,
+    epochs: int,
+    seed: int,
+    size: Column,
+    surplus: bool,
+) -> DataFrame:
+    """(row, place), both structs. Without `surplus`, rows that are not selected may lack a slot."""
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
-    steps = _whole_weights(weights)
-    name = f"place_{uuid.uuid4().hex}"
-    rows = docs.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    stream, epoch = _stream_number(weights, list(steps)), F.col(name)
-    key = sort_key(stream, epoch, F.xxhash64(F.lit(seed), epoch, "doc_id"), "doc_id", size)
-    sizes = materialize(rows.select(stream.alias("stream"), key.alias("key"), size.alias("size")))
-    ranges = Ranges.measure(sizes, F.col("key"), F.col("size"))
-    found = dict(sizes.groupBy("stream").agg(F.sum("size")).collect())
-    totals = [found.get(number, 0) for number in range(len(steps))]
-
-    size_before = constant([*accumulate(totals, initial=found.get(None, 0))])[stream]
-    own = F.col(name)
-    facts = {"epoch": epoch, "range": ranges.range_of(key), "key": key, "size": size}
-    ranged = F.struct(*[column.alias(field) for field, column in facts.items()])
-    offset = ranges.offset(own["range"], own["key"], own["size"]) - size_before
-    laid = F.struct(own["epoch"].alias("epoch"), offset.alias("offset"))
-    place = _place(stream, own, list(steps.values()), totals, block_size)
-    return rows.withColumn(name, ranged).withColumn(name, laid).withColumn(name, place), name
+    stream, weighted = _streams(docs.sparkSession, weights)
+    rows = docs.select(F.struct("*").alias("row"), stream.alias("stream"), size.alias("size"))
+    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    shuffled = F.xxhash64(F.lit(seed), "epoch", "row.doc_id")
+    rows = rows.withColumn("key", sort_key("stream", "epoch", shuffled, "row.doc_id", "size"))
+
+    number, key = F.col("range"), F.col("key")
+    sizes = materialize(rows.drop("row"))
+    ranges = Ranges.measure(sizes, key, F.col("size"))
+    in_range = Window.partitionBy("range")
+    so_far = in_range.orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    laid = sizes.withColumn("range", ranges.range_of(key)).withColumns(
+        {"nth": F.row_number().over(so_far), "offset": ranges.offset(number, key, F.col("size"))}
+    )
+    places = _places(materialize(laid.drop("key")), weighted, block_size, surplus)
+
+    # The places travel in the shuffle that ranks the rows. A join would move the texts once more.
+    ranged = rows.select("row", "key", ranges.range_of(key).alias("range"))
+    both = ranged.unionByName(places, allowMissingColumns=True)
+    both = both.withColumn("is_row", F.col("nth").isNull())
+    both = both.withColumn("nth", F.coalesce("nth", F.count_if("is_row").over(so_far)))
+    both = both.withColumn("place", F.lag("place").over(in_range.orderBy("nth", "is_row")))
+    return both.where("is_row").select("row", "place")
+
+
+def _streams(spark: SparkSession, weights: Weights) -> tuple[Column, DataFrame]:
+    """The name under which a row is weighted, and (stream, weight) for the positive weights."""
+    source = F.col("source").cast("string")
+    named = constant([name for name in weights if name is not None], "string")
+    whole = [{"stream": name, "weight": weight} for name, weight in _whole_weights(weights).items()]
+    listed = F.inline(constant(whole, "struct<stream: string, weight: long>"))
+    return F.when(F.array_contains(named, source), source), spark.range(0, 1, 1, 1).select(listed)
 
 
 def _whole_weights(weights: Weights) -> dict[str | None, int]:
-    """The positive weights as whole numbers that add up to about `RESOLUTION` at most."""
+    """The positive weights as whole numbers without a common divisor."""
     if not all(0 <= weight < float("inf") for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    total = sum(weights.values())
-    is_whole = total <= RESOLUTION and all(weight == int(weight) for weight in weights.values())
-    scale = 1 if is_whole else RESOLUTION / total
-    names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
-    return {name: max(1, round(weights[name] * scale)) for name in names}
-
-
-def _stream_number(weights: Weights, streams: list[str | None]) -> Column:
-    """The index in `streams` of a row's source; null if it has no weight."""
-    numbers = {name: number for number, name in enumerate(streams)}
-    named = [name for name in weights if name is not None]
-    at = F.array_position(constant(named, "string"), F.col("source").cast("string"))
-    return constant([numbers.get(name) for name in (None, *named)], "int")[F.coalesce(at, F.lit(0))]
-
-
-def _place(
-    stream: Column, laid: Column, weights: list[int], totals: list[int], block_size: int
-) -> Column:
-    cycle, period = pfair_cycle(weights), sum(weights)
-    missing = [divmod(-(-total // block_size), weight) for total, weight in zip(totals, weights)]
-    end = min((laps * period + own[at] for (laps, at), own in zip(missing, cycle)), default=0)
-
-    weight, block = constant(weights)[stream], quotient(laid["offset"], block_size)
-    turn = constant([0, *accumulate(weights)])[stream] + block % weight
-    slot = quotient(block, weight) * period + constant([at for own in cycle for at in own])[turn]
-    return F.struct(
-        laid["epoch"].alias("epoch"),
-        F.try_divide(weight, F.lit(period)).alias("share"),
-        block.alias("block"),
-        quotient(block * period, weight).alias("release"),
-        quotient((block + 1) * period + weight - 1, weight).alias("deadline"),
-        slot.alias("slot"),
-        (slot * block_size + laid["offset"] % block_size).alias("position"),
-        F.coalesce(slot < end, F.lit(False)).alias("selected"),
+    is_whole = all(weight == int(weight) for weight in weights.values())
+    scale = 1 if is_whole else RESOLUTION / sum(weights.values())
+    whole = {name: max(1, round(weight * scale)) for name, weight in weights.items() if weight}
+    divisor = math.gcd(*whole.values())
+    return {name: weight // divisor for name, weight in whole.items()}
+
+
+def _places(laid: DataFrame, weighted: DataFrame, block_size: int, surplus: bool) -> DataFrame:
+    """(range, nth, place) for rows that have their `offset` in the order of all streams."""
+    streams = _numbered_streams(laid, weighted, block_size)
+    figures = F.count("*").alias("streams"), F.min("blocks"), F.max("blocks")
+    peers = sorted(streams.groupBy("weight").agg(*figures).collect())
+    period = sum(weight * count for weight, count, _, _ in peers)
+    needed = min((deadline(fewest, weight, period) for weight, _, fewest, _ in peers), default=0)
+    if surplus:
+        needed = max([needed, *(deadline(most - 1, weight, period) for weight, *_, most in peers)])
+    cycle = _cycle(laid, {row.weight: row.streams for row in peers}, min(needed, period))
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        turns = blocks.withColumn("turn", F.col("block") % F.col("weight"))
+        lap = quotient(F.col("block"), F.col("weight")) * period
+        times = {name: lap + F.col(name) for name in ("release", "deadline", "slot")}
+        # Rows without a weight stay out of the join, where all of them would meet in one task.
+        timed = turns.join(cycle, ["number", "turn"]).withColumns(times)
+        return timed.unionByName(turns.where("weight IS NULL"), allowMissingColumns=True)
+
+    end = with_slots(streams.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()[0]
+    offset, slot = F.col("offset") - F.col("start"), F.col("slot")
+    blocks = laid.join(streams, F.col("stream").eqNullSafe(F.col("name")), "left")
+    place = F.struct(
+        "epoch",
+        F.try_divide("weight", F.lit(period)).alias("share"),
+        *("block", "release", "deadline", "slot"),
+        (slot * block_size + offset % block_size).alias("position"),
+        F.coalesce(slot < (end or 0), F.lit(False)).alias("selected"),
     )
+    placed = with_slots(blocks.withColumn("block", quotient(offset, block_size)))
+    return materialize(placed.select("range", "nth", place.alias("place")))
+
+
+def _numbered_streams(laid: DataFrame, weighted: DataFrame, block_size: int) -> DataFrame:
+    """(name, weight, start, blocks, number), numbered by weight and then name, with null last."""
+    found = laid.groupBy("stream").agg(
+        F.min("offset").alias("start"),
+        quotient(F.sum("size") + block_size - 1, block_size).alias("blocks"),
+    )
+    named, name = weighted.withColumnRenamed("stream", "name"), F.col("name")
+    joined = named.join(found, name.eqNullSafe(F.col("stream")), "left").drop("stream")
+    streams = materialize(joined.fillna(0, ["blocks"]))
+    key = sort_key("weight", name.isNull(), name)
+    ranges = Ranges.measure(streams, key, F.lit(1))
+    ranged = streams.withColumn("range", ranges.range_of(key))
+    return lookup_table(ranged.withColumn("number", ranges.rank(F.col("range"), key)).drop("range"))
+
+
+def _cycle(rows: DataFrame, peers: Mapping[int, int], slots: int) -> DataFrame:
+    """(number, turn, release, deadline, slot) for the first `slots` of a cycle.
+
+    `peers` counts the streams of each weight, in the order of their numbers.
+    """
+    weights, counts, length = list(peers), list(peers.values()), _STRETCH
+    summed = [weight * count for weight, count in peers.items()]
+    firsts, period = [0, *accumulate(counts)], sum(summed)
+    total = -(-slots // length)
+    stretches = rows.sparkSession.range(0, total, 1, max(min(total, shuffle_partitions(rows)), 1))
+
+    def find_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield batch["id"], [min(backlogs(summed, at, length)) for at in batch["id"].to_pylist()]
+
+    found = map_batches(stretches, find_lows, "id long, low long").collect() if total > 1 else []
+    lows = [low for _, low in sorted(found)]
+
+    def turns(stretch: int) -> Iterator[tuple]:
+        own = range(stretch * length, min((stretch + 1) * length, slots))
+        served = served_before(summed, lows[:stretch], length)
+        for slot, (at, block) in zip(own, serve(summed, served, own)):
+            turn, peer = divmod(block, counts[at])
+            window = turn * period // weights[at], deadline(turn, weights[at], period)
+            yield firsts[at] + peer, turn, *window, slot
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for stretch in batch["id"].to_pylist():
+                yield tuple(map(list, zip(*turns(stretch))))
+
+    schema = "number long, turn long, release long, deadline long, slot long"
+    return materialize(map_batches(stretches, fill, schema))

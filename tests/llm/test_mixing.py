@@ -9,7 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hitmill.llm import mixing
 from hitmill.llm.mixing import mix_sources, pfair_cycle, schedule_sources, tempered_weights
+from hitmill.llm.pfair import backlogs, served_before
 from hitmill.llm.queries import source_mixture
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, executed_plan, frame
@@ -92,6 +94,25 @@ def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
     assert tempered_weights(docs, min_share=0.05) == {"hot": 600, "a": 280, None: 20}
 
 
+@given(st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1, max_size=12), st.integers(1, 9))
+def test_a_stretch_starts_where_the_slots_before_it_end(weights, length):
+    cycle, lows = pfair_cycle(weights), []
+    for stretch, start in enumerate(range(0, sum(weights), length)):
+        served = [sum(slot < start for slot in own) for own in cycle]
+        assert served_before(weights, lows, length) == served
+        lows.append(min(backlogs(weights, stretch, length)))
+
+
+def test_tiny_sources_of_a_large_corpus_are_taken_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_STRETCH", 1_000)
+    source = "CASE WHEN id > 30000 THEN 'a' WHEN id > 31 THEN 'b' WHEN id > 0 THEN 'rare' END"
+    docs = spark.range(50_000).selectExpr("id AS doc_id", f"{source} AS source")
+    weights = tempered_weights(docs)
+    mixed = [row.source for row in mix_sources(docs, weights).collect()]
+    assert (mixed.count(None), mixed.count("rare")) == (1, 31)
+    assert_fair(mixed, weights)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "unnamed"), (4, ""), (5, "muted")]
     docs = with_clashing_columns(frame(spark, rows, SOURCED))
