@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.llm.decontamination import drop_contaminated, find_leaks
-from hitmill.llm.mixing import mix_sources, tempered_weights
+from hitmill.llm.mixing import mix_sources, tempered_table
 from hitmill.llm.near_duplicates import drop_near_duplicates
 from hitmill.llm.quality import drop_low_quality
 from hitmill.llm.queries import SHARDS, quality_ranker
@@ -41,7 +41,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, and cut the largest down to their tempered weights."""
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_table(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ Weights = Mapping[str | None, float]
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 1,
     epochs: int = 1,
     seed: int = 0,
@@ -45,6 +45,8 @@ def schedule_sources(
     `weights` are by the column `source`, on any scale. The key None stands for all rows whose
     source is null or not named. Whole numbers are kept exactly, however large their sum. Fractions
     are rounded to steps of 1 / `RESOLUTION` of the sum, and a positive one to at least one step.
+    For any number of sources, pass a table (source, weight) of whole numbers instead. There, null
+    stands for the null source alone, and the weights of a repeated source add up.
     Each source is shuffled by `seed` and cut into blocks of `block_size`.
 
     Weights and blocks count rows, or else the rows' `size`, such as their tokens or bytes. A null
@@ -65,7 +67,7 @@ def schedule_sources(
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 1,
     epochs: int = 1,
     seed: int = 0,
@@ -76,26 +78,24 @@ def mix_sources(
     return placed.where("place.selected").orderBy("place.position").select("row.*")
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, min_share: float = 0.001, size: Column | None = None
-) -> Weights:
-    """Weights that take small sources whole and damp those that are larger than the mean.
+def tempered_table(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DataFrame:
+    """(source, weight) that takes small sources whole and damps those larger than the mean.
 
-    A source of k times the mean number of rows weighs k ** exponent times the mean. Sources with
-    less than `min_share` of the rows are pooled under None, which bounds the number of weights.
+    A source of k times the mean number of rows weighs k ** exponent times the mean. Every source
+    has a positive weight of its own, however many there are, and so has the null source.
     With a `size`, each row counts that many times.
     """
-    source = F.col("source").cast("string").alias("source")
+    source, count = F.col("source").cast("string").alias("source"), F.col("count")
     counts = materialize(docs.groupBy(source).agg(F.sum(_counted(size)).alias("count")))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    named = counts.where(F.col("source").isNotNull() & (F.col("count") >= min_share * total))
-    rows: dict[str | None, int] = dict(named.collect())
-    if others := total - sum(rows.values()):
-        rows[None] = others
-    mean = total / max(len(rows), 1)
-    quotas = {name: min(count, mean * (count / mean) ** exponent) for name, count in rows.items()}
+    mean = counts.agg(F.avg(count)).first()[0] or 1
     # Rounding down never asks a source for more than it has, which would end the mixture early.
-    return {name: max(1, int(quota)) for name, quota in quotas.items()}
+    quota = F.least(count, F.floor(count / (count / mean) ** (1 - exponent)))
+    return counts.select("source", F.greatest(quota, F.lit(1)).alias("weight"))
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> Weights:
+    """All of `tempered_table` as a mapping, to look at or adjust the weights of a few sources."""
+    return dict(tempered_table(docs, exponent, size).collect())
 
 
 def pfair_cycle(weights: Sequence[int]) -> list[list[int]]:
@@ -113,7 +113,7 @@ def _counted(size: Column | None) -> Column:
 
 def _with_places(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int,
     epochs: int,
     seed: int,
@@ -148,9 +148,14 @@ def _with_places(
     return both.where("is_row").select("row", "place")
 
 
-def _streams(spark: SparkSession, weights: Weights) -> tuple[Column, DataFrame]:
+def _streams(spark: SparkSession, weights: Weights | DataFrame) -> tuple[Column, DataFrame]:
     """The name under which a row is weighted, and (stream, weight) for the positive weights."""
     source = F.col("source").cast("string")
+    if isinstance(weights, DataFrame):
+        if not weights.where("weight < 0 OR weight % 1 != 0").isEmpty():
+            raise ValueError("a table's weights must be whole numbers and not negative")
+        weight = F.sum(F.col("weight").cast("long")).alias("weight")
+        return source, weights.groupBy(source.alias("stream")).agg(weight).where("weight > 0")
     named = constant([name for name in weights if name is not None], "string")
     whole = [{"stream": name, "weight": weight} for name, weight in _whole_weights(weights).items()]
     listed = F.inline(constant(whole, "struct<stream: string, weight: long>"))

@@ -82,7 +82,7 @@ GROUP BY doc_id, n_shingles"""
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mixture that damps the largest sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mixing.schedule_sources(docs, mixing.tempered_weights(docs))
+    return mixing.schedule_sources(docs, mixing.tempered_table(docs))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hitmill.llm import mixing
 from hitmill.llm.mixing import mix_sources, pfair_cycle, schedule_sources, tempered_weights
 from hitmill.llm.pfair import backlogs, served_before
@@ -89,9 +90,24 @@ def test_only_the_seed_changes_the_order(spark):
     assert mix_sources(frame(spark, rows, SOURCED), weights, seed=1).collect() != first
 
 
-def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
+def test_tempering_damps_large_sources_and_keeps_tiny_ones_apart(spark):
     docs = corpus(spark, hot=900, a=280, b=12, c=8)
-    assert tempered_weights(docs, min_share=0.05) == {"hot": 600, "a": 280, None: 20}
+    assert tempered_weights(docs) == {"hot": 519, "a": 280, "b": 12, "c": 8}
+    unnamed = docs.replace(["b", "c"], None, "source")
+    assert tempered_weights(unnamed) == {"hot": 600, "a": 280, None: 20}
+
+
+def test_each_of_over_a_thousand_small_sources_is_taken_whole_and_on_time(spark):
+    small = {f"s{number}": 2 + number % 3 for number in range(1_500)}
+    mixed = corpus_pipeline.mix(spark, corpus(spark, hot=2_000, **small), "").collect()
+    assert Counter(row.source for row in mixed if row.source != "hot") == small
+
+    weights, served = small | {"hot": 93}, Counter()
+    period = sum(weights.values())
+    for slot, (_, source) in enumerate(mixed):
+        share = Fraction(weights[source], period)
+        assert share * slot - 1 < served[source] < share * (slot + 1)
+        served[source] += 1
 
 
 @given(st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1, max_size=12), st.integers(1, 9))
