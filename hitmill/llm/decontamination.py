@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, copied or reworded, by latent semantic retrieval.
 
-Windows of the corpus and of the items are compared by cosine in a latent space. Around each
-candidate, the item's words are then aligned with the document's by their longest common
+Windows of the corpus and of the items are compared by cosine in a latent space. Those that share a
+long enough run of words are candidates too, since a short excerpt need not move the cosine. Around
+each candidate, the item's words are then aligned with the document's by their longest common
 subsequence, and a looser alignment counts only if the item's answer is there as well.
 
 No text is shuffled. The items go to the corpus, in portions of bounded size.
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from hitmill.llm.alignment import Aligner
 from hitmill.llm.batches import Shared, map_batches, slices, sound_text, texts_of
 from hitmill.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, Windows, fit_space
-from hitmill.llm.words import folded_words
+from hitmill.llm.verbatim import RunIndex
+from hitmill.llm.words import folded_words, places_within
 from hitmill.sources.scratch import lookup_table, materialize
 
 # A benchmark with more text than this is searched for in several scans of the corpus.
@@ -40,6 +42,7 @@ class Criteria:
 
     A candidate needs `min_latent_cosine` in the latent space and then `min_cosine` on the full
     vectors. Both are relative to the highest cosine that the two windows' lengths allow.
+    It needs neither if it has `excerpt_words` of the item in a row, or all of a shorter item.
     It is a `copy` at `copy_overlap`, a `paraphrase` at `paraphrase_overlap` if `answer_share` of
     the answer's words stand nearby in any order, and an `excerpt` with `excerpt_words` in a row.
     At least `min_words` must be aligned, or a shorter item as a whole. Items of fewer than
@@ -145,13 +148,20 @@ class ItemIndex:
         self._windows = Windows(firsts, terms, vectors * (lengths / kept)[:, None], lengths)
         self._owners = passages.owners[firsts]
 
+        run_words = np.minimum(words.counts, criteria.excerpt_words)
+        runs = (words.counts - run_words + 1) * (words.counts >= max(criteria.min_item_words, 1))
+        starts = np.repeat(words.offsets[:-1], runs) + places_within(runs)
+        owners = words.owners[starts]
+        self._runs = RunIndex(words.hashes(), starts, run_words[owners], owners)
+        self._run_windows = _windows_at(passages, self._windows, starts)
+
     def search(self, texts: pa.Array) -> list[tuple]:
         """The number of a text and the other columns of `find_leaks`, for each leak."""
         words = folded_words(texts)
         hashes = words.hashes()
         passages = Passages.cut(words, hashes)
         best: dict[tuple[int, int], _Leak] = {}
-        for passage, item, cosine in sorted(self._candidates(passages)):
+        for passage, item, cosine in sorted(set(self._candidates(passages, hashes, words.offsets))):
             text, first = int(passages.owners[passage]), int(passages.first_words[passage])
             known = best.get((text, item))
             if known and (known.overlap == 1 or known.first_word <= first <= known.last_word):
@@ -170,16 +180,23 @@ class ItemIndex:
             for ((text, item), leak), *span in zip(best.items(), *words.spans(*ends.T))
         ]
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """(passage, item, cosine) where the window from that passage resembles the item."""
+    def _candidates(
+        self, passages: Passages, hashes: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """(passage, item, cosine) where the window from that passage resembles or quotes it."""
         windows, items = self._space.embed(passages), self._windows
-        for rows, columns in self._latent_neighbours(windows):
+
+        def scored(rows: np.ndarray, columns: np.ndarray, least: float) -> Iterator[tuple]:
             lengths = items.lengths[columns]
             products = self._space.full_products(windows.terms[rows], items.terms[columns])
             cosines = products / (lengths * np.minimum(windows.lengths[rows], lengths))
-            close = cosines >= self._criteria.min_cosine
             found = windows.firsts[rows], self._owners[columns], np.minimum(cosines, 1)
-            yield from zip(*(column[close].tolist() for column in found))
+            return zip(*(column[cosines >= least].tolist() for column in found))
+
+        for rows, columns in self._latent_neighbours(windows):
+            yield from scored(rows, columns, self._criteria.min_cosine)
+        for starts, runs in self._runs.find(hashes, offsets, _PAIRS_AT_ONCE):
+            yield from scored(_windows_at(passages, windows, starts), self._run_windows[runs], 0)
 
     def _latent_neighbours(self, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The indices of all pairs of these and the items' windows that are close in the space."""
@@ -242,5 +259,10 @@ def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
     return leaks
 
 
+def _windows_at(passages: Passages, windows: Windows, words: np.ndarray) -> np.ndarray:
+    """For each of these words' numbers, the index of the last window that holds it."""
+    return np.searchsorted(passages.first_words[windows.firsts], words, "right") - 1
+
+
 def _steps(count: int, size: int) -> list[slice]:
     return [slice(start, start + size) for start in range(0, count, size)]

@@ -88,6 +88,27 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, porti
     assert all(texts[row.doc_id][row.start : row.end] in planted[row.doc_id] for row in leaks[:100])
 
 
+def test_the_shortest_excerpts_are_found_at_every_offset_whatever_their_cosine(spark):
+    # Made-up texts: the shared words are common and all others rare, so the cosines are low.
+    rng, common = random.Random(5), [f"c{number}" for number in range(20)]
+
+    def rare(count):
+        return [f"x{rng.randrange(10**9)}" for _ in range(count)]
+
+    cases = [(length, offset) for length in (12, 13, 14, 15) for offset in range(33)]
+    items, texts = [], []
+    for length, offset in cases:
+        shared = rng.sample(common, length)
+        items.append(" ".join(rare(20 + offset * 7 % 16) + shared + rare(25)))
+        texts.append(" ".join(rare(offset) + shared + rare(offset % 3 * 20)))
+    items.append(" ".join(common[:6]))
+    texts.append(" ".join(rare(30) + common[:6] + rare(30)))
+    halves = [" ".join(items[0].split()[:7]), " ".join(items[0].split()[7:14])]
+    leaks = find_leaks(documents(spark, texts + halves), frame(spark, enumerate(items), ITEMS))
+    excerpts = [(at, at, "excerpt") for at, (length, _) in enumerate(cases) if length >= 13]
+    assert [row[:3] for row in by_id(leaks)] == [*excerpts, (len(cases), len(cases), "copy")]
+
+
 def test_a_loose_match_needs_the_answer(spark):
     rng = random.Random(3)
     question = " ".join(f"q{number}" for number in range(20))
