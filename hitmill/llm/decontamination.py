@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from hitmill.llm.alignment import Aligner
 from hitmill.llm.batches import Shared, map_batches, slices, sound_text, texts_of
 from hitmill.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, Windows, fit_space
-from hitmill.llm.verbatim import RunIndex
-from hitmill.llm.words import folded_words, places_within
+from hitmill.llm.verbatim import Letters, PhraseIndex, RunIndex, unspaced_count
+from hitmill.llm.words import Words, folded_words, places_within
 from hitmill.sources.scratch import lookup_table, materialize
 
 # A benchmark with more text than this is searched for in several scans of the corpus.
@@ -45,8 +45,11 @@ class Criteria:
     It needs neither if it has `excerpt_words` of the item in a row, or all of a shorter item.
     It is a `copy` at `copy_overlap`, a `paraphrase` at `paraphrase_overlap` if `answer_share` of
     the answer's words stand nearby in any order, and an `excerpt` with `excerpt_words` in a row.
-    At least `min_words` must be aligned, or a shorter item as a whole. Items of fewer than
-    `min_item_words` occur by chance, and are not looked for.
+    At least `min_words` must be aligned, or a shorter item as a whole.
+
+    Items of fewer than `min_item_words`, and those in a script without spaces, are looked for as
+    exact copies, letter by letter. An item with fewer than `min_item_letters` as well as few words
+    occurs by chance, and is no leak. In a script without spaces, a character counts as two letters.
     """
 
     min_latent_cosine: float = 0.35
@@ -57,6 +60,7 @@ class Criteria:
     excerpt_words: int = 13
     min_words: int = 10
     min_item_words: int = 5
+    min_item_letters: int = 16
 
 
 def find_leaks(
@@ -155,9 +159,38 @@ class ItemIndex:
         self._runs = RunIndex(words.hashes(), starts, run_words[owners], owners)
         self._run_windows = _windows_at(passages, self._windows, starts)
 
+        letters, answer_letters = Letters(words), Letters(answers)
+        exact = [at for at, own in enumerate(words.counts) if self._is_phrase(letters.of(at), own)]
+        self._phrases = PhraseIndex(letters, exact) if exact else None
+        self._phrase_answers = {item: answer_letters.of(item) for item in exact}
+
     def search(self, texts: pa.Array) -> list[tuple]:
         """The number of a text and the other columns of `find_leaks`, for each leak."""
         words = folded_words(texts)
+        leaks = self._aligned_leaks(words) | self._exact_copies(words)
+        return [(text, self._ids[item], *leak) for (text, item), leak in leaks.items()]
+
+    def _is_phrase(self, letters: str, words: int) -> bool:
+        """Whether an item is long enough to be a leak, but cannot be found by its words."""
+        unspaced, criteria = unspaced_count(letters), self._criteria
+        if words >= criteria.min_item_words:
+            return unspaced > 0
+        return len(letters) + unspaced >= max(criteria.min_item_letters, 1)
+
+    def _exact_copies(self, words: Words) -> dict[tuple[int, int], tuple]:
+        if self._phrases is None:
+            return {}
+        letters, copies = Letters(words), {}
+        for text, item, start, end in self._phrases.find(letters):
+            if (text, item) not in copies:
+                answer, (first, last) = self._phrase_answers[item], letters.offsets[text : text + 2]
+                reach = end - start + len(answer)
+                nearby = letters.text[max(start - reach, first) : min(end + reach, last)]
+                span = letters.span(text, start, end)
+                copies[text, item] = "copy", 1.0, 1.0, answer in nearby, *span
+        return copies
+
+    def _aligned_leaks(self, words: Words) -> dict[tuple[int, int], tuple]:
         hashes = words.hashes()
         passages = Passages.cut(words, hashes)
         best: dict[tuple[int, int], _Leak] = {}
@@ -173,12 +206,12 @@ class ItemIndex:
             if leak and (not known or leak.overlap > known.overlap):
                 best[text, item] = leak
         if not best:
-            return []
+            return {}
         ends = np.array([(leak.first_word, leak.last_word) for leak in best.values()])
-        return [
-            (text, self._ids[item], leak.kind, leak.cosine, leak.overlap, leak.has_answer, *span)
-            for ((text, item), leak), *span in zip(best.items(), *words.spans(*ends.T))
-        ]
+        return {
+            pair: (leak.kind, leak.cosine, leak.overlap, leak.has_answer, *span)
+            for (pair, leak), *span in zip(best.items(), *words.spans(*ends.T))
+        }
 
     def _candidates(
         self, passages: Passages, hashes: np.ndarray, offsets: np.ndarray

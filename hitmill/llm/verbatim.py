@@ -1,12 +1,21 @@
 """Looking up many exact pieces of text in one pass, by the hashes of runs."""
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 
-from hitmill.llm.words import chain
+from hitmill.llm.words import Words, chain, scramble
 
 _FILTER_BITS = 22
+_ENDING_LETTERS = 24
+# Scripts whose words run together: Thai to Burmese, Khmer, Chinese, Japanese and Korean.
+_UNSPACED = re.compile(
+    "[฀-႟ក-៿⺀-鿿가-힯豈-﫿ｦ-ﾟ"
+    "\U00020000-\U0003ffff]"
+)
+_GAPS = [code for code in range(2**16) if unicodedata.category(chr(code))[0] in "PZ"]
 
 
 class RunIndex:
@@ -47,3 +56,61 @@ class RunIndex:
                 runs = chain(runs[:-1], hashes[length - 1 :])
             if length in self._lengths:
                 yield length, runs
+
+
+class Letters:
+    """The characters of some texts' words, joined without spaces and punctuation.
+
+    Those of text i are `text[offsets[i] : offsets[i + 1]]`.
+    """
+
+    def __init__(self, words: Words):
+        codes = np.frombuffer(words.data.decode().encode("utf-32-le"), "<u4")
+        continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
+        self._origins = words.text_starts - np.searchsorted(continuations, words.text_starts)
+        self._places = np.flatnonzero(np.isin(codes, _GAPS, invert=True))
+        self.offsets = np.searchsorted(self._places, self._origins)
+        self.text = codes[self._places].tobytes().decode("utf-32-le")
+        self.hashes = scramble(codes[self._places].astype(np.uint64))
+
+    def of(self, text: int) -> str:
+        """The letters of one text."""
+        return self.text[self.offsets[text] : self.offsets[text + 1]]
+
+    def is_border(self, at: int) -> bool:
+        """Whether a word can end before this letter."""
+        if at in (0, len(self.text)) or self._places[at] > self._places[at - 1] + 1:
+            return True
+        return unspaced_count(self.text[at - 1 : at + 1]) > 0
+
+    def span(self, text: int, start: int, end: int) -> tuple[int, int]:
+        """Where these letters start and end, in characters of their text."""
+        origin = self._origins[text]
+        return self._places[start] - origin, self._places[end - 1] + 1 - origin
+
+
+class PhraseIndex:
+    """Whole texts that are looked for letter by letter, by their endings first."""
+
+    def __init__(self, letters: Letters, texts: list[int]):
+        self._phrases = [(text, letters.of(text)) for text in texts]
+        self._lengths = np.minimum(np.diff(letters.offsets)[texts], _ENDING_LETTERS)
+        starts = letters.offsets[1:][texts] - self._lengths
+        self._runs = RunIndex(letters.hashes, starts, self._lengths, np.array(texts))
+
+    def find(self, letters: Letters) -> Iterator[tuple[int, int, int, int]]:
+        """(text, phrase, start, end) for each copy that is not part of a longer word."""
+        for starts, runs in self._runs.find(letters.hashes, letters.offsets):
+            texts = np.searchsorted(letters.offsets, starts, "right") - 1
+            ends = starts + self._lengths[runs]
+            for text, run, end in zip(texts.tolist(), runs.tolist(), ends.tolist()):
+                number, phrase = self._phrases[run]
+                start = end - len(phrase)
+                is_copy = letters.text.endswith(phrase, letters.offsets[text], end)
+                if is_copy and letters.is_border(start) and letters.is_border(end):
+                    yield text, number, start, end
+
+
+def unspaced_count(text: str) -> int:
+    """The number of characters from scripts that put no spaces between their words."""
+    return len(_UNSPACED.findall(text))

@@ -109,6 +109,32 @@ def test_the_shortest_excerpts_are_found_at_every_offset_whatever_their_cosine(s
     assert [row[:3] for row in by_id(leaks)] == [*excerpts, (len(cases), len(cases), "copy")]
 
 
+def test_long_items_of_few_words_are_found_as_exact_copies(spark):
+    # The questions and texts are made up for the test.
+    items = [
+        "小明有三个红苹果，他又买了五个，现在一共有几个？",
+        "日本で一番高い山の名前は何ですか",
+        "Define photosynthetic phosphorylation.",
+        "你好",
+        "甲先走,乙后走,丙不走,丁也走,谁最快",
+    ]
+    texts = [
+        "你好。请回答小明有三个红苹果, 他又买了五个。现在一共有几个呢",
+        "問題は日本で一番高い山の名前は何ですかという文です",
+        "Täsk: DEFINE  photosynthetic-phosphorylation now",
+        "Redefine photosynthetic phosphorylation. 日本で一番高い山の",
+        "名前は何ですか",
+        "已知甲先走,乙后走,丙不走,丁也走,谁最快呢",
+    ]
+    leaks = find_leaks(documents(spark, texts).coalesce(1), frame(spark, enumerate(items), ITEMS))
+    assert [(*row[:3], texts[row.doc_id][row.start : row.end]) for row in by_id(leaks)] == [
+        (0, 0, "copy", "小明有三个红苹果, 他又买了五个。现在一共有几个"),
+        (1, 1, "copy", items[1]),
+        (2, 2, "copy", "DEFINE  photosynthetic-phosphorylation"),
+        (5, 4, "copy", items[4]),
+    ]
+
+
 def test_a_loose_match_needs_the_answer(spark):
     rng = random.Random(3)
     question = " ".join(f"q{number}" for number in range(20))
