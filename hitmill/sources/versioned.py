@@ -85,15 +85,19 @@ class VersionedTable:
         rows: DataFrame,
         partition_by: str | None = None,
         sort_by: str | None = None,
+        is_grouped: bool = False,
         **notes: Any,
     ) -> None:
         """Replace the rows, the schema, the layout and the notes.
 
         `partition_by` is a column, or a SQL expression over the columns, with a modest number
         of values, such as dates or bucket numbers. Files are sorted by the column `sort_by`.
+
+        With `is_grouped`, the caller has already grouped the rows by partition into tasks of a
+        modest size, so they are written without a shuffle.
         """
         layout = {"partition_by": partition_by, "sort_by": sort_by}
-        folders = self._write(rows, **layout)
+        folders = self._write(rows, is_grouped=is_grouped, **layout)
         self._commit(schema=_schema_of(rows), folders=folders, notes=notes, **layout)
 
     def replace_partitions(
@@ -101,24 +105,28 @@ class VersionedTable:
         rows: DataFrame,
         partitions: Collection[str],
         carried_over: DataFrame | None = None,
+        is_grouped: bool = False,
         **notes: Any,
     ) -> None:
         """Put `rows` in the place of the given partitions and leave the others' files alone.
 
         `carried_over` are rows read from those partitions that stay in them. They are already
-        grouped by partition, so they are copied without a shuffle.
+        grouped by partition, so they are copied without a shuffle. So are `rows` if `is_grouped`.
         """
         if self.exists:
-            written = self.write_folders(rows, carried_over)
+            written = self.write_folders(rows, carried_over, is_grouped)
             self.swap_folders(self._folders(partitions), written, **notes)
         else:
             self.replace(rows, **notes)
 
-    def write_folders(self, rows: DataFrame, carried_over: DataFrame | None = None) -> list[str]:
+    def write_folders(
+        self, rows: DataFrame, carried_over: DataFrame | None = None, is_grouped: bool = False
+    ) -> list[str]:
         """Write rows in the table's layout. They stay invisible until `swap_folders` adds them."""
         if _schema_of(rows) != self.version.schema:
             raise TableConflictError(f"{rows.schema.simpleString()} does not fit {self.path}")
-        return self._write(rows, self.version.partition_by, self.version.sort_by, carried_over)
+        layout = self.version.partition_by, self.version.sort_by
+        return self._write(rows, *layout, carried_over, is_grouped)
 
     def swap_folders(self, old: Collection[str], new: Collection[str], **notes: Any) -> None:
         """Commit a version that has the `new` folders in the place of the `old`."""
@@ -153,12 +161,14 @@ class VersionedTable:
         partition_by: str | None,
         sort_by: str | None,
         carried_over: DataFrame | None = None,
+        is_grouped: bool = False,
     ) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
         columns, computed = _partition_columns(rows, partition_by)
-        if columns:
+        rows = rows.withColumns(computed)
+        if columns and not is_grouped:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.withColumns(computed).hint("rebalance", *columns)
+            rows = rows.hint("rebalance", *columns)
         if carried_over is not None:
             rows = rows.unionByName(carried_over.withColumns(computed))
         if sort_by:
